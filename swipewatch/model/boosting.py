@@ -1,0 +1,169 @@
+"""Gradient-boosted trees with L1 and L2 penalties, trained on all rows by distributed histograms.
+
+A tree grows by one level per pass over the data, so growing 200 trees of depth 12 one after another
+would take 2,600 passes. Here the trees overlap: every pass deepens all growing trees, starts a new one
+and finishes the oldest, which takes about 213. A split may thus be chosen on gradients that are a few
+rounds old, but leaf values are always fitted to the gradients that all earlier trees leave.
+"""
+
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from swipewatch.model.forest import NODE, Forest
+from swipewatch.model.layout import fit_model_inputs
+from swipewatch.model.saved import Model, binning_of
+from swipewatch.model.settings import BoostingSettings
+from swipewatch.model.training_rows import TrainingRows
+from swipewatch.operators.frames import aggregate, derive, fan_out
+from swipewatch.schemas import NUMERIC_FEATURES
+
+log = logging.getLogger(__name__)
+
+MIN_GAIN = 1e-6
+# Thresholds are chosen from a grid with this many cells per unit of asinh, about 0.4 percent apart.
+GRID_CELLS = 256
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A trained model, and the mean log loss of the fitted and the held-out rows after each round."""
+
+    model: Model
+    fit_rows: int
+    held_out_rows: int
+    fit_losses: list[float]
+    held_out_losses: list[float]
+
+    @property
+    def best_round(self) -> int:
+        """The first round, counted from 1, with the lowest held-out loss."""
+        return int(np.argmin(self.held_out_losses)) + 1
+
+
+def fit_model(labelled: DataFrame, settings: BoostingSettings, held_out: str = "false", patience: int | None = None) -> Fit:
+    """Fit preprocessing and trees on rows with the features, ``idx`` and ``is_fraud``, read several times.
+
+    Rows that meet the condition ``held_out`` affect neither. With ``patience``, boosting stops after that
+    many rounds without a new lowest loss on them.
+    """
+    rows = derive(labelled, held_out=held_out)
+    fit_rows, held_out_rows = rows.selectExpr("count_if(NOT held_out)", "count_if(held_out)").first()
+    fitted = rows.where("NOT held_out")
+    inputs = fit_model_inputs(fitted)
+    binning = binning_of(inputs, _bin_edges(fitted, inputs, settings.max_bins))
+
+    fit_losses, held_out_losses = [], []
+    with TrainingRows(rows, fit_rows + held_out_rows, binning, settings) as training:
+        for fit_loss, held_out_loss in _boost(training, settings):
+            fit_losses.append(float(fit_loss) / max(fit_rows, 1))
+            held_out_losses.append(float(held_out_loss) / max(held_out_rows, 1))
+            log.debug("Tree %d: loss %.5f, held out %.5f", len(fit_losses), fit_losses[-1], held_out_losses[-1])
+            if patience is not None and len(held_out_losses) - 1 - np.argmin(held_out_losses) >= patience:
+                break
+    model = Model.from_compiled(inputs, binning, np.concatenate(training.trees))
+    log.info("Fitted %d trees with %d nodes on %d rows.", len(training.trees), len(model.nodes), fit_rows)
+    return Fit(model, fit_rows, held_out_rows, fit_losses, held_out_losses)
+
+
+def refit_values(model: Model, labelled: DataFrame, settings: BoostingSettings) -> Model:
+    """Keep the model's inputs and splits, and boost its node values again on all of ``labelled``.
+
+    The nodes of the result also tell how many ``train_rows`` end in each leaf.
+    """
+    binning, forest = model.compile()
+    rows = derive(labelled, held_out="false")
+    train_rows = []
+    with TrainingRows(rows, rows.count(), binning, replace(settings, subsample=1)) as training:
+        for tree in np.split(forest.nodes, forest.roots[1:]):
+            measured = training.measure([tree])
+            training.add_tree(_with_values(tree, measured.leaf_sums, settings))
+            train_rows.append(measured.leaf_rows.astype(np.int64))
+    values = np.concatenate(training.trees)["value"]
+    return Model(model.inputs, model.sorted_nodes().assign(node_value=values, train_rows=np.concatenate(train_rows)))
+
+
+class _GrowingTree:
+    """A tree whose deepest leaves are open as long as they are shallow and heavy enough to split."""
+
+    def __init__(self, index: int, settings: BoostingSettings):
+        self._index = index
+        self._settings = settings
+        self.nodes = self._leaves(np.array([1]))
+        self.is_open = np.array([True])
+
+    def deepen(self, splits: np.ndarray) -> None:
+        """Apply the best split of each open node where it lowers the loss."""
+        useful = splits["gain"] > MIN_GAIN
+        parents, splits = np.flatnonzero(self.is_open)[useful], splits[useful]
+        self.nodes["is_leaf"][parents] = False
+        for field in "feature", "low", "span":
+            self.nodes[field][parents] = splits[field]
+
+        children = (2 * self.nodes["number"][parents, None] + [0, 1]).ravel()
+        heavy = splits["child_weights"].ravel() >= 2 * self._settings.min_child_weight
+        self.is_open = np.concatenate([np.zeros(len(self.nodes), bool), heavy & (children < 2**self._settings.max_depth)])
+        self.nodes = np.concatenate([self.nodes, self._leaves(children)])
+
+    def _leaves(self, numbers: np.ndarray) -> np.ndarray:
+        leaves = np.zeros(len(numbers), NODE)
+        leaves["tree"], leaves["number"], leaves["is_leaf"] = self._index, numbers, True
+        return leaves
+
+
+def _boost(training: TrainingRows, settings: BoostingSettings) -> Iterator[tuple[float, float]]:
+    """Add trees to ``training``, yielding the summed loss of the fitted and the held-out rows after each."""
+    at_once = settings.max_depth + 1 if settings.overlap else 1
+    growing: list[_GrowingTree] = []
+    reported = 0
+    while reported < settings.trees:
+        started = len(training.trees) + len(growing)
+        if started < settings.trees and len(growing) < at_once:
+            growing.append(_GrowingTree(started, settings))
+        measured = training.measure([tree.nodes for tree in growing], [tree.is_open for tree in growing])
+        if reported < len(training.trees):
+            reported += 1
+            yield measured.fit_loss, measured.held_out_loss
+        if growing and not growing[0].is_open.any():
+            training.add_tree(_with_values(growing.pop(0).nodes, measured.leaf_sums, settings))
+        open_counts = np.cumsum([tree.is_open.sum() for tree in growing], dtype=int)
+        for tree, splits in zip(growing, np.split(measured.splits, open_counts)):
+            tree.deepen(splits)
+
+
+def _with_values(tree: np.ndarray, leaf_sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Give every node the step for its rows; those of inner nodes serve to explain scores."""
+    shape, sums = Forest(tree), leaf_sums.copy()
+    for depth in range(shape.depths.max(), 0, -1):
+        level = shape.depths == depth
+        np.add.at(sums, shape.parents[level], sums[level])
+    valued = tree.copy()
+    valued["value"] = settings.learning_rate * settings.newton_step(sums.real, sums.imag)
+    return valued
+
+
+def _bin_edges(rows: DataFrame, inputs: pd.DataFrame, max_bins: int) -> list[np.ndarray]:
+    """Standardized thresholds per numeric feature: quantiles in which both classes weigh the same.
+
+    Plain quantiles would leave the rare frauds with a bin or two. Counting on a fixed grid bounds what is
+    collected and, unlike a sketch, gives the same edges however the rows are divided.
+    """
+    records = ({"feature": repr(name), "cell": f"rint(asinh({name}) * {GRID_CELLS})"} for name in NUMERIC_FEATURES)
+    cells = rows.selectExpr("is_fraud", fan_out(*records)).where("cell IS NOT NULL")
+    counts = aggregate(cells, ["feature", "cell"], frauds="sum(is_fraud)", others="sum(1 - is_fraud)").toArrow().to_pandas()
+
+    edges = []
+    for scale in inputs[inputs["feature"].isin(NUMERIC_FEATURES)].itertuples():
+        grid = counts[counts["feature"] == scale.feature].sort_values("cell")
+        cell = grid["cell"].to_numpy()
+        between = np.sinh((cell[:-1] + cell[1:]) / (2 * GRID_CELLS))
+        if len(between) >= max_bins:
+            mass = sum(grid[label].cumsum() / max(grid[label].sum(), 1) for label in ("frauds", "others")).to_numpy()
+            quantiles = mass.searchsorted(mass[-1] * np.arange(1, max_bins) / max_bins)
+            between = between[quantiles.clip(max=len(between) - 1)]
+        edges.append(np.unique((between - scale.center) / scale.spread))
+    return edges

@@ -1,0 +1,155 @@
+"""The two halves of a boosting pass: tasks sum up their rows, and reducers pick splits from the sums.
+
+A row's gradient and curvature travel as one complex number, so that one scatter adds both.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from swipewatch.model.forest import LAST_BIN, Forest, log_losses, probabilities
+from swipewatch.model.settings import BoostingSettings
+from swipewatch.schemas import NUMERIC_FEATURES
+
+# The reduce keys of a pass: these three, and from 0 upwards one per group of open nodes.
+LOSSES, LEAF_SUMS, LEAF_ROWS = -3, -2, -1
+CELLS_PER_KEY = 50_000
+
+SPLIT = np.dtype(
+    [
+        ("gain", np.float64),
+        ("feature", np.uint16),
+        ("low", np.uint16),
+        ("span", np.uint16),
+        ("child_weights", np.float64, 2),
+    ]
+)
+
+# Multiples of this add up exactly, so ties between splits do not depend on how rows are divided.
+_QUANTUM = 2.0**-22
+
+SparseSums = tuple[np.ndarray, np.ndarray]
+
+
+class Block(NamedTuple):
+    """Some thousand training rows. ``draws`` are their hashes, from which each tree's subsample follows."""
+
+    bins: np.ndarray
+    is_fraud: np.ndarray
+    draws: np.ndarray
+    margins: np.ndarray
+    held_out: bool
+
+
+@dataclass(frozen=True)
+class Pass:
+    """What to measure. ``nodes`` holds ``finished`` trees that the margins still lack, then the growing ones."""
+
+    settings: BoostingSettings
+    bin_counts: Sequence[int]
+    nodes: np.ndarray
+    finished: int
+    open_nodes: np.ndarray
+
+    @property
+    def cells(self) -> int:
+        return len(self.open_nodes) * sum(self.bin_counts)
+
+    def sum_rows(self, blocks: Iterable[Block]) -> Iterator[tuple[int, SparseSums]]:
+        """Sum the loss, the leaves of the oldest growing tree, and every bin of every open node."""
+        forest = Forest(self.nodes)
+        feature_starts = np.cumsum([0, *self.bin_counts])
+        first_cell = np.full(len(self.nodes), -1)
+        first_cell[self.open_nodes] = np.arange(len(self.open_nodes)) * feature_starts[-1]
+        totals = {key: self._zeros(key) for key in (LOSSES, LEAF_SUMS, LEAF_ROWS)}
+        histograms = np.zeros(self.cells, complex)
+
+        for block in blocks:
+            leaves = forest.leaves(block.bins)
+            scores = probabilities(sum(forest.values.take(leaves[: self.finished]), block.margins))
+            totals[LOSSES][int(block.held_out)] += log_losses(scores, block.is_fraud).sum()
+            growing = leaves[self.finished :]
+            if block.held_out or not len(growing):
+                continue
+            weights = np.where(block.is_fraud, self.settings.fraud_weight, 1)
+            slopes = weights * (scores - block.is_fraud + 1j * scores * (1 - scores))
+            drawn = self._subsample(block.draws, self.nodes["tree"][forest.roots[self.finished :]])
+            np.add.at(totals[LEAF_SUMS], growing[0], slopes * drawn[0])
+            totals[LEAF_ROWS] += np.bincount(growing[0], minlength=len(self.nodes))
+
+            cells = first_cell.take(growing)
+            wanted = np.flatnonzero(drawn & (cells >= 0))
+            cells, rows = cells.take(wanted), wanted % len(scores)
+            rounded = (np.round(slopes / _QUANTUM) * _QUANTUM).take(rows)
+            for bins, start in zip(block.bins, feature_starts):
+                np.add.at(histograms[start:], cells + bins.take(rows), rounded)
+
+        step = self._nodes_per_key * feature_starts[-1]
+        totals.update(enumerate(histograms[start : start + step] for start in range(0, self.cells, step)))
+        for key, sums in totals.items():
+            filled = np.flatnonzero(sums != 0).astype(np.int32)
+            yield key, (filled, sums[filled])
+
+    def reduce(self, key: int, parts: Iterable[SparseSums]) -> np.ndarray:
+        """Add up the tasks' sums. For a group of open nodes, return only each node's best ``SPLIT``."""
+        sums = self._zeros(key)
+        for cells, values in parts:
+            np.add.at(sums, cells, values)
+        return sums if key < 0 else self._best_splits(sums.reshape(-1, sum(self.bin_counts)))
+
+    @property
+    def _nodes_per_key(self) -> int:
+        return max(1, CELLS_PER_KEY // sum(self.bin_counts))
+
+    def _zeros(self, key: int) -> np.ndarray:
+        if key < 0:
+            return np.zeros(2 if key == LOSSES else len(self.nodes), complex if key == LEAF_SUMS else float)
+        nodes = min(self._nodes_per_key, len(self.open_nodes) - key * self._nodes_per_key)
+        return np.zeros(nodes * sum(self.bin_counts), complex)
+
+    def _subsample(self, draws: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """As [tree, row], whether the tree learns from the row: a multiplicative hash, so retries agree."""
+        odd_factors = np.random.default_rng(self.settings.seed).integers(2**32, size=trees[-1] + 1, dtype=np.uint32) | 1
+        return odd_factors[trees, None] * draws <= np.uint32(self.settings.subsample * (2**32 - 1))
+
+    def _best_splits(self, histograms: np.ndarray) -> np.ndarray:
+        feature, first, last = _candidate_ranges(self.bin_counts)
+        start = np.cumsum([0, *self.bin_counts])[feature]
+        cumulative = np.pad(histograms, ((0, 0), (1, 0))).cumsum(axis=1)
+        whole = cumulative[:, [self.bin_counts[0]]]
+        inside = cumulative.take(start + last + 1, axis=1) - cumulative.take(start + first, axis=1)
+        outside = whole - inside
+
+        def saved(sums: np.ndarray) -> np.ndarray:
+            return self.settings.loss_reduction(sums.real, sums.imag)
+
+        allowed = np.minimum(inside.imag, outside.imag) >= self.settings.min_child_weight
+        after_split = np.zeros(inside.shape)
+        after_split[allowed] = saved(inside[allowed]) + saved(outside[allowed])
+        best = after_split.argmax(axis=1)
+        chosen = np.arange(len(best)), best
+        weights = np.column_stack([inside[chosen].imag, outside[chosen].imag])
+
+        # The range of a numeric feature goes left; the single value of a categorical one goes right.
+        is_numeric = feature[best] < len(NUMERIC_FEATURES)
+        splits = np.zeros(len(best), SPLIT)
+        splits["gain"] = after_split[chosen] - saved(whole[:, 0])
+        splits["feature"] = feature[best]
+        splits["low"] = np.where(is_numeric, first[best], last[best] + 1)
+        splits["span"] = np.where(is_numeric, last[best] - first[best], LAST_BIN - 1)
+        splits["child_weights"] = np.where(is_numeric[:, None], weights, weights[:, ::-1])
+        return splits
+
+
+def _candidate_ranges(bin_counts: Sequence[int]) -> np.ndarray:
+    """Feature, first and last bin of each range that a split can set apart from the rest."""
+    ranges = []
+    for feature, count in enumerate(bin_counts):
+        if feature < len(NUMERIC_FEATURES):
+            ranges += [(feature, first, last) for first in (0, 1) for last in range(1, count - 1)]
+        else:
+            ranges += [(feature, value, value) for value in range(1, count)]
+    # All bins of a feature set nothing apart; this candidate only keeps the list from being empty.
+    return np.array([*ranges, (0, 0, bin_counts[0] - 1)]).T

@@ -1,0 +1,99 @@
+"""Choose boosting settings by recall under stratified cross-validation."""
+
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from itertools import product
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from swipewatch.functions.numbers import double, ratio
+from swipewatch.model.boosting import fit_model
+from swipewatch.model.saved import Model
+from swipewatch.model.scoring import Scorer
+from swipewatch.model.settings import BoostingSettings
+from swipewatch.operators.frames import aggregate, derive, stack
+from swipewatch.operators.running import with_position
+from swipewatch.workspace import materialize
+
+FOLDS = 3
+# Settings are compared at the natural cut of a classifier, not at the alert threshold.
+SELECTION_CUT = 0.5
+CONCURRENT_FITS = 8
+
+_PIECE_BITS = 14
+
+
+def with_folds(labelled: DataFrame, seed: int, folds: int = FOLDS) -> DataFrame:
+    """Shuffle each class by a hash of idx and deal its rows out in turn, so fold sizes differ by at most one."""
+    shuffled = derive(labelled, _draw=f"xxhash64(idx, {seed}L, 'folds')")
+    piece = F.expr(f"shiftright(_draw, {64 - _PIECE_BITS})")
+    dealt = with_position(shuffled, ["is_fraud"], ["_draw", "idx"], piece, "fold")
+    return derive(dealt, fold=f"int(fold % {folds})").drop("_draw")
+
+
+def settings_grid(base: BoostingSettings, values: Mapping[str, Sequence[object]]) -> list[BoostingSettings]:
+    """Every combination of the values given for some settings."""
+    return [replace(base, **dict(zip(values, combination))) for combination in product(*values.values())]
+
+
+class CrossValidation:
+    """Scores every row with each candidate's model of the other folds, preprocessing included.
+
+    ``scores`` has ``candidate`` (an index), ``idx``, ``is_fraud``, ``fold`` and ``fraud_probability``;
+    ``recalls[candidate][fold]`` sums them up. Candidates that differ only in their number of trees
+    share one fit, since a model's first trees do not depend on how many follow.
+    """
+
+    def __init__(self, labelled: DataFrame, candidates: Sequence[BoostingSettings], folds: int = FOLDS):
+        self.candidates = candidates
+        rows = materialize(with_folds(labelled, candidates[0].seed, folds))
+        longest = [
+            max((other for other in candidates if replace(other, trees=one.trees) == one), key=lambda other: other.trees)
+            for one in candidates
+        ]
+        needed = list(product(dict.fromkeys(longest), range(folds)))
+        models = dict(zip(needed, _fit_together([(rows.where(f"fold != {fold}"), each) for each, fold in needed])))
+
+        def held_out_scores(candidate: int, fold: int) -> DataFrame:
+            model = models[longest[candidate], fold].first_trees(candidates[candidate].trees)
+            scored = Scorer(rows.sparkSession, model).with_probability(rows.where(f"fold = {fold}"))
+            return scored.selectExpr(f"{candidate} AS candidate", "idx", "is_fraud", "fold", "fraud_probability")
+
+        pairs = product(range(len(candidates)), range(folds))
+        self.scores = materialize(stack(*(held_out_scores(*pair) for pair in pairs)))
+        recall = ratio(f"count_if(fraud_probability > {double(SELECTION_CUT)})", "count(*)")
+        self.recalls = [[0.0] * folds for _ in candidates]
+        for row in aggregate(self.scores.where("is_fraud = 1"), ["candidate", "fold"], recall=recall).collect():
+            self.recalls[row.candidate][row.fold] = row.recall
+
+    def mean_recall(self, candidate: int) -> float:
+        return sum(self.recalls[candidate]) / len(self.recalls[candidate])
+
+    @property
+    def best(self) -> int:
+        """The candidate with the highest mean recall; ties go to less depth, then to fewer trees."""
+
+        def rank(index: int) -> tuple:
+            return -round(self.mean_recall(index), 12), self.candidates[index].max_depth, self.candidates[index].trees
+
+        return min(range(len(self.candidates)), key=rank)
+
+
+def select_and_refit(labelled: DataFrame, candidates: Sequence[BoostingSettings]) -> tuple[CrossValidation, Model]:
+    """Cross-validate the candidates and fit the best on all rows; a lone one is fitted alongside its folds."""
+    if len(candidates) > 1:
+        validation = CrossValidation(labelled, candidates)
+        return validation, fit_model(labelled, candidates[validation.best]).model
+    with ThreadPoolExecutor(1) as pool:
+        refit = pool.submit(inheritable_thread_target(labelled.sparkSession)(fit_model), labelled, candidates[0])
+        return CrossValidation(labelled, candidates), refit.result().model
+
+
+def _fit_together(fits: Sequence[tuple[DataFrame, BoostingSettings]]) -> list[Model]:
+    """Run fits side by side, so that one's passes fill the gaps between those of another."""
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        running = [pool.submit(inheritable_thread_target(rows.sparkSession)(fit_model), rows, each) for rows, each in fits]
+        return [fit.result().model for fit in running]

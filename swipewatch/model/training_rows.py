@@ -1,0 +1,126 @@
+"""Labelled rows spread over the cluster in binned blocks, and the Spark job that measures them.
+
+Boosting runs a few hundred short jobs over the same rows. They go through a cached RDD of blocks
+because planning a DataFrame anew costs more than such a pass does.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+
+from swipewatch.model.forest import NODE, Binning, Forest
+from swipewatch.model.histograms import LEAF_ROWS, LEAF_SUMS, LOSSES, SPLIT, Block, Pass
+from swipewatch.model.settings import BoostingSettings
+from swipewatch.schemas import FEATURES
+from swipewatch.workspace import materialize
+
+# Every task sends a full set of histograms, so there is one per core until tasks get this large.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 20_000_000
+# Finished trees are walked again in each pass until this many are added to the cached margins.
+TREES_PER_MARGIN_UPDATE = 24
+# Sums up to this size are merged without a shuffle, which saves a stage per pass.
+MAX_COLLECTED_BYTES = 128 << 20
+_CELL_BYTES = 20
+
+
+@dataclass(frozen=True)
+class Measurement:
+    """Summed losses under the finished trees; sums per node of the oldest growing tree; a split per open node."""
+
+    fit_loss: float
+    held_out_loss: float
+    leaf_sums: np.ndarray
+    leaf_rows: np.ndarray
+    splits: np.ndarray
+
+
+class TrainingRows:
+    """``rows`` need the features, ``idx``, ``is_fraud`` and ``held_out`` (measured, but not learned from).
+
+    The blocks are checkpointed. After the loss of an executor, its margins are rebuilt from there by one
+    walk through the finished trees, so the lineage does not grow with the rounds.
+    """
+
+    def __init__(self, rows: DataFrame, row_count: int, binning: Binning, settings: BoostingSettings):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(2, min(cores, math.ceil(row_count / MIN_TASK_ROWS)), math.ceil(row_count / MAX_TASK_ROWS))
+        columns = rows.selectExpr(*FEATURES, "is_fraud", "held_out", f"xxhash64(idx, {settings.seed}L) AS draw")
+        packed = columns.repartition(self._tasks, "draw").mapInArrow(
+            partial(_pack, binning), "bins binary, is_fraud binary, draws binary, held_out boolean"
+        )
+        self._packed = materialize(packed).rdd
+        self._bin_counts = binning.sizes
+        self._settings = settings
+        self.trees: list[np.ndarray] = []
+        self._trees_in_margins = 0
+        self._blocks = self._cache_blocks()
+
+    def __enter__(self) -> "TrainingRows":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._blocks.unpersist()
+
+    def add_tree(self, nodes: np.ndarray) -> None:
+        self.trees.append(nodes)
+        if len(self.trees) - self._trees_in_margins >= TREES_PER_MARGIN_UPDATE:
+            self._blocks.unpersist()
+            self._blocks, self._trees_in_margins = self._cache_blocks(), len(self.trees)
+
+    def measure(self, growing: Sequence[np.ndarray] = (), is_open: Sequence[np.ndarray] = ()) -> Measurement:
+        """One pass over all rows. ``is_open`` marks the nodes of each growing tree that need a split."""
+        finished = self.trees[self._trees_in_margins :]
+        start = sum(map(len, finished))
+        open_nodes = start + np.flatnonzero(_concatenate(is_open, bool))
+        job = Pass(self._settings, self._bin_counts, _concatenate([*finished, *growing], NODE), len(finished), open_nodes)
+
+        parts = self._blocks.mapPartitions(job.sum_rows)
+        if self._tasks * (job.cells + 2 * len(job.nodes)) * _CELL_BYTES <= MAX_COLLECTED_BYTES:
+            by_key = defaultdict(list)
+            for key, part in parts.collect():
+                by_key[key].append(part)
+            results = {key: job.reduce(key, group) for key, group in by_key.items()}
+        else:
+            # A task emits each key once, so there is nothing left to combine before this shuffle.
+            results = parts.groupByKey().map(lambda group: (group[0], job.reduce(*group))).collectAsMap()
+
+        oldest = slice(start, start + sum(map(len, growing[:1])))
+        splits = _concatenate([results[key] for key in sorted(results) if key >= 0], SPLIT)
+        return Measurement(*results[LOSSES], results[LEAF_SUMS][oldest], results[LEAF_ROWS][oldest], splits)
+
+    def _cache_blocks(self) -> RDD:
+        blocks = self._packed.mapPartitions(partial(_unpack, _concatenate(self.trees, NODE)))
+        return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for held_out in pc.unique(batch["held_out"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["held_out"], held_out))
+            block = {
+                "bins": binning.apply(rows.columns[: len(FEATURES)]).tobytes(),
+                "is_fraud": (rows["is_fraud"].to_numpy() == 1).tobytes(),
+                "draws": rows["draw"].to_numpy().astype(np.uint32).tobytes(),
+                "held_out": held_out,
+            }
+            yield pa.RecordBatch.from_pylist([block])
+
+
+def _unpack(finished_nodes: np.ndarray, packed: Iterator[Row]) -> Iterator[Block]:
+    forest = Forest(finished_nodes)
+    for row in packed:
+        bins = np.frombuffer(row.bins, np.uint16).reshape(len(FEATURES), -1)
+        is_fraud, draws = np.frombuffer(row.is_fraud, bool), np.frombuffer(row.draws, np.uint32)
+        yield Block(bins, is_fraud, draws, forest.margins(bins), row.held_out)
+
+
+def _concatenate(arrays: Sequence[np.ndarray], dtype: np.dtype | type) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *arrays])
