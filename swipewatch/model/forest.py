@@ -17,6 +17,7 @@ from swipewatch.functions.scores import SMALLEST_LIKELIHOOD
 
 MAX_DEPTH = 16
 LAST_BIN = 2**16 - 1
+_TESTS_AT_ONCE = 16
 
 # Trees count from 0. The root is node 1, and node n has the children 2n and 2n + 1.
 NODE = np.dtype(
@@ -83,18 +84,21 @@ class Forest:
         """
         rows = bins.shape[1]
         tests, levels = self._splits
-        padded = np.pad(bins, ((0, 0), (0, -rows % 64)))
-        goes_right = padded[tests[:, 0]] - tests[:, 1:2] > tests[:, 2:3]
-        goes_right = np.packbits(goes_right, axis=1).view(np.uint64)
+        goes_right = _decide(tests, np.pad(bins, ((0, 0), (0, -rows % 64))))
 
         paths = np.zeros((len(self.roots), rows), np.uint16)
         reached = ~np.zeros((1, goes_right.shape[1]), np.uint64)
-        for depth, (source, test, trees, tree_starts) in enumerate(levels, 1):
-            here = reached[source]
-            right = here & goes_right[test]
-            reached = np.concatenate([here ^ right, right])
-            turns = np.unpackbits(np.bitwise_or.reduceat(right, tree_starts).view(np.uint8), axis=1, count=rows)
-            paths[trees] += turns * np.uint16(1 << (len(levels) - depth))
+        for source, test, trees, tree_starts in levels:
+            above, reached = reached, np.empty((2 * len(source), reached.shape[1]), np.uint64)
+            left, right = np.split(reached, 2)
+            above.take(source, axis=0, out=left, mode="clip")
+            goes_right.take(test, axis=0, out=right, mode="clip")
+            right &= left
+            left ^= right
+            turned_right = np.zeros((len(self.roots), reached.shape[1]), np.uint64)
+            turned_right[trees] = np.bitwise_or.reduceat(right, tree_starts)
+            paths += paths
+            paths += np.unpackbits(turned_right.view(np.uint8), axis=1, count=rows)
         return self._leaf_of_path.take(paths + (np.arange(len(self.roots)) << len(levels))[:, None])
 
     @cached_property
@@ -133,6 +137,15 @@ class Forest:
         return np.repeat(leaves[left_to_right], 1 << unused_turns[left_to_right])
 
 
+def _decide(tests: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """For each (feature, low, span), the rows that go right as a bit set; a few tests at a time stay in cache."""
+    goes_right = np.empty((len(tests), bins.shape[1] // 8), np.uint8)
+    for start in range(0, len(tests), _TESTS_AT_ONCE):
+        feature, low, span = tests[start : start + _TESTS_AT_ONCE].T
+        goes_right[start : start + _TESTS_AT_ONCE] = np.packbits(bins[feature] - low[:, None] > span[:, None], axis=1)
+    return goes_right.view(np.uint64)
+
+
 def probabilities(margins: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margins))
