@@ -1,5 +1 @@
-"""Scalar functions. Each takes and returns Spark SQL text, for ``selectExpr``, ``where`` and ``expr``.
-
-Text reaches the JVM in one call where a ``Column`` needs several per operator, and a stream builds its
-plan again for every micro-batch.
-"""
+"""Column functions. Like those of ``pyspark.sql.functions`` they take columns or column names."""

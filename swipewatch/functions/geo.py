@@ -1,20 +1,30 @@
 """Distances on the globe."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from swipewatch.functions.columns import ColumnOrName
 from swipewatch.functions.numbers import finite
 
 EARTH_RADIUS_KM = 6371
 
+Position = tuple[ColumnOrName, ColumnOrName]
+
+
+def is_known(position: Position) -> Column:
+    """Whether latitude and longitude are both finite numbers."""
+    latitude, longitude = position
+    return finite(latitude).isNotNull() & finite(longitude).isNotNull()
+
 
-def great_circle_km(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> str:
-    """Haversine distance between two points in degrees; null unless all four numbers are finite."""
-    known = " AND ".join(f"{finite(degrees)} IS NOT NULL" for degrees in (from_lat, from_lon, to_lat, to_lon))
-    haversine = (
-        f"{_haversine(from_lat, to_lat)}"
-        f" + cos(radians({from_lat})) * cos(radians({to_lat})) * {_haversine(from_lon, to_lon)}"
-    )
+def great_circle_km(start: Position, end: Position) -> Column:
+    """Haversine distance between two positions of latitude and longitude in degrees; null unless both are known."""
+    north_south, east_west = (_haversine(F.radians(to) - F.radians(since)) for since, to in zip(start, end))
+    of_central_angle = north_south + F.cos(F.radians(start[0])) * F.cos(F.radians(end[0])) * east_west
     # Rounding can push the haversine of opposite points just past 1, where asin is undefined.
-    return f"IF({known}, {2 * EARTH_RADIUS_KM} * asin(sqrt(least(1D, greatest(0D, {haversine})))), NULL)"
+    clamped = F.least(F.lit(1.0), F.greatest(F.lit(0.0), of_central_angle))
+    return F.when(is_known(start) & is_known(end), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamped)))
 
 
-def _haversine(from_degrees: str, to_degrees: str) -> str:
-    return f"pow(sin((radians({to_degrees}) - radians({from_degrees})) / 2), 2)"
+def _haversine(angle: Column) -> Column:
+    return F.pow(F.sin(angle / 2), 2)

@@ -1,37 +1,41 @@
 """Numbers that are safe to aggregate: NaN and infinities count as missing."""
 
-# Plain decimal notation. A bare cast would also accept "1d", "2f" and "0x1p3".
-_DECIMAL = r"r'^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z'"
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def double(value: float) -> str:
-    """A literal that Spark reads as exactly this double, not as a decimal."""
-    return f"{float(value)!r}D"
+from swipewatch.functions.columns import ColumnOrName, as_column
 
 
-def finite(number: str) -> str:
-    """The number, or null if it is NaN or infinite (infinity times zero is NaN)."""
-    return f"nanvl({number} + {number} * 0D, NULL)"
+def finite(number: ColumnOrName) -> Column:
+    """The number, or null if it is infinite or NaN, which Spark orders above infinity."""
+    number = as_column(number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def parse_double(text: str) -> str:
-    return f"IF({text} RLIKE {_DECIMAL}, try_cast({text} AS double), NULL)"
+def parse_double(text: ColumnOrName) -> Column:
+    """A number in decimal notation, else null. A bare cast would also accept ``1d``, ``2f`` and ``0x1p3``."""
+    text = as_column(text)
+    return F.when(~text.rlike("[dDfFxX]"), text.try_cast("double"))
 
 
-def finite_sum(number: str, condition: str = "true") -> str:
-    """Aggregate: the sum of the finite numbers in the rows that meet the condition, 0 if there are none."""
-    return f"coalesce(sum(IF({condition}, {finite(number)}, NULL)), 0D)"
+def finite_sum(number: ColumnOrName) -> Column:
+    """Aggregate: the sum of the finite numbers, 0 if there are none."""
+    return F.coalesce(F.sum(finite(number)), F.lit(0.0))
 
 
-def ratio(part: str, whole: str, if_empty: float = 0) -> str:
-    return f"coalesce(try_divide({part}, {whole}), {double(if_empty)})"
+def ratio(part: ColumnOrName, whole: ColumnOrName, if_empty: float = 0.0) -> Column:
+    """``part / whole``, or ``if_empty`` where the whole is 0."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(if_empty))
 
 
-def round_down(integer: str, step: int | str) -> str:
+def round_down(integer: ColumnOrName, step: int) -> Column:
     """The greatest multiple of ``step`` that does not exceed the integer, also below zero."""
-    return f"({integer} - pmod({integer}, {step}))"
+    return as_column(integer) - F.pmod(integer, step)
 
 
-def floor_div(integer: str, divisor: int) -> str:
+def floor_div(integer: ColumnOrName, divisor: int) -> Column:
     """Integer division that rounds down and, unlike ``floor(a / b)``, is exact for all 64-bit values."""
-    return f"(({integer}) div {divisor} - IF(({integer}) % {divisor} < 0, 1, 0))"
+    integer = as_column(integer)
+    return F.call_function("div", integer, F.lit(divisor)) - (integer % divisor < 0).cast("int")

@@ -1,23 +1,31 @@
 """From a fraud probability to a decision, and what a probability costs once the label is known."""
 
-from swipewatch.functions.numbers import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from swipewatch.functions.columns import ColumnOrName, as_column
 
 # Well below one half, because a missed fraud costs more than a false alert.
 ALERT_THRESHOLD = 0.3
 # Keeps the loss of a confidently wrong score finite.
 SMALLEST_LIKELIHOOD = 1e-15
 
-IS_LABELLED = "is_fraud IN (0, 1)"
+
+def prediction(probability: ColumnOrName = "fraud_probability", threshold: float = ALERT_THRESHOLD) -> Column:
+    """1 if the probability is at least the threshold, else 0."""
+    return (as_column(probability) >= threshold).cast("int")
 
 
-def is_flagged(probability: str = "fraud_probability", threshold: float = ALERT_THRESHOLD) -> str:
-    return f"({probability} >= {double(threshold)})"
+def is_flagged() -> Column:
+    return F.col("fraud_prediction") == 1
 
 
-def prediction(probability: str = "fraud_probability", threshold: float = ALERT_THRESHOLD) -> str:
-    return f"CAST({is_flagged(probability, threshold)} AS int)"
+def is_labelled() -> Column:
+    """Whether ``is_fraud`` is 0 or 1; never null, so it can be negated."""
+    label = F.col("is_fraud")
+    return label.isNotNull() & label.isin(0, 1)
 
 
-def log_loss(likelihood: str) -> str:
+def log_loss(likelihood: ColumnOrName) -> Column:
     """The loss of a row whose true class was given this probability."""
-    return f"-ln(greatest({likelihood}, {double(SMALLEST_LIKELIHOOD)}))"
+    return -F.log(F.greatest(likelihood, F.lit(SMALLEST_LIKELIHOOD)))

@@ -2,24 +2,29 @@
 
 from datetime import UTC, datetime, timedelta
 
-from swipewatch.functions.numbers import floor_div, round_down
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from swipewatch.functions.columns import ColumnOrName, as_column
+from swipewatch.functions.numbers import round_down
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_DATE = r"r'^(?!0000)\d{4}-\d\d-\d\d\z'"
-_TIME = r"r'^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z'"
+_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def parse_time(text: str) -> str:
+def parse_time(text: ColumnOrName) -> Column:
     """A real UTC time written exactly ``yyyy-MM-dd HH:mm:ss``; anything else is null."""
-    return f"IF({text} RLIKE {_TIME}, try_cast(concat({text}, 'Z') AS timestamp), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
-def parse_date(text: str) -> str:
+def parse_date(text: ColumnOrName) -> Column:
     """A real date written exactly ``yyyy-MM-dd``; anything else is null."""
-    return f"IF({text} RLIKE {_DATE}, try_cast({text} AS date), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -27,35 +32,40 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant(moment: datetime) -> str:
-    return f"timestamp_micros({(as_utc(moment) - _EPOCH) // timedelta(microseconds=1)})"
+def wall_clock_as_utc(time: ColumnOrName) -> Column:
+    """Read a ``timestamp_ntz`` as UTC; a cast would read it in the session's zone."""
+    since_epoch = as_column(time) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
 
 
-def wall_clock_as_utc(time: str) -> str:
-    """Read a ``timestamp_ntz`` as UTC; a cast would read it in the session's zone."""
-    day = f"CAST({time} AS date)"
-    seconds_of_day = f"CAST({time} - CAST({day} AS timestamp_ntz) AS decimal(11, 6))"
-    return f"timestamp_micros(unix_date({day}) * {DAY_SECONDS * 10**6}L + CAST({seconds_of_day} * 1000000 AS bigint))"
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Elapsed microseconds. Subtracting timestamps would follow the session's clock changes."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def micros_of(length: timedelta) -> int:
+    return length // timedelta(microseconds=1)
 
 
-def utc_date(time: str) -> str:
-    return f"date_from_unix_date(CAST({floor_div(f'unix_seconds({time})', DAY_SECONDS)} AS int))"
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
 
-def utc_hour(time: str) -> str:
-    return f"(pmod(unix_seconds({time}), {DAY_SECONDS}) div {HOUR_SECONDS})"
+def utc_hour(time: ColumnOrName) -> Column:
+    return F.floor(F.pmod(F.unix_seconds(time), DAY_SECONDS) / HOUR_SECONDS)
 
 
-def month_key(time: str) -> str:
+def month_key(time: ColumnOrName) -> Column:
     """Year times 100 plus month."""
-    return f"(year({utc_date(time)}) * 100 + month({utc_date(time)}))"
+    day = utc_date(time)
+    return F.year(day) * 100 + F.month(day)
 
 
-def bucket_start(time: str, seconds: int) -> str:
+def bucket_start(time: ColumnOrName, seconds: int) -> Column:
     """The start of the interval that holds the time; intervals count from the epoch."""
-    return f"timestamp_seconds({round_down(f'unix_seconds({time})', seconds)})"
+    return F.timestamp_seconds(round_down(F.unix_seconds(time), seconds))
 
 
-def bucket_millis(time: str, seconds: int) -> str:
+def bucket_millis(time: ColumnOrName, seconds: int) -> Column:
     """``bucket_start`` in epoch milliseconds, the time axis of a chart."""
-    return f"unix_millis({bucket_start(time, seconds)})"
+    return F.unix_millis(bucket_start(time, seconds))

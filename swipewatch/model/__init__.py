@@ -1 +1 @@
-"""Boosted trees: their saved form, scoring with them, and training them across the cluster."""
+"""Fraud models: their inputs, their saved form, and scoring with them on the executors."""

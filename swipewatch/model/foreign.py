@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.filesystem import FileSystem
-from swipewatch.functions.scores import ALERT_THRESHOLD, prediction
+from swipewatch.functions.scores import ALERT_THRESHOLD
 from swipewatch.model.saved import ModelError
-from swipewatch.operators.frames import derive
+from swipewatch.model.scoring import Scorer
 from swipewatch.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
 MAX_FILE_BYTES = 256 << 20
@@ -27,40 +27,37 @@ _TENSOR_TYPES = {"tensor(float)": np.float32, "tensor(double)": np.float64, "ten
 PredictProba = Callable[[pd.DataFrame], np.ndarray]
 
 
-class ForeignScorer:
-    """Reads and tries the file at once, so a bad one stops the job before any row is read."""
-
-    def __init__(self, spark: SparkSession, path: str, threshold: float = ALERT_THRESHOLD):
-        files = FileSystem(spark, path)
-        if not files.exists(path):
-            raise ModelError(f"There is no model file {path}.")
-        if files.size(path) > MAX_FILE_BYTES:
-            raise ModelError(f"{path} is too large to send to every executor.")
-        content = files.read_bytes(path)
-        self._open = _open_onnx if path.endswith(".onnx") else _open_pickle
-        try:
-            self._open(content)
-        except Exception as error:
-            raise ModelError(f"{path} is not a usable model: {error}") from error
-        self._content = spark.sparkContext.broadcast(content)
-        self.threshold = threshold
-
-    def score(self, features: DataFrame) -> DataFrame:
-        """Add ``fraud_probability`` and ``fraud_prediction``. Each task opens the model once."""
-        open_model, content = self._open, self._content
-
-        def fraud_probability(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-            predict_proba = open_model(content.value)
-            for batch in batches:
-                scores = pd.Series(np.asarray(predict_proba(batch), float).reshape(len(batch), -1)[:, -1])
-                if not scores.between(0, 1).all():
-                    raise ValueError("The model returned something other than probabilities.")
-                yield scores
-
-        once_per_row = F.pandas_udf(fraud_probability, "double").asNondeterministic()
-        inputs = [*(f"double({name}) AS {name}" for name in NUMERIC_FEATURES), *CATEGORICAL_FEATURES]
-        scored = features.withColumn("fraud_probability", once_per_row(F.expr(f"struct({', '.join(inputs)})")))
-        return derive(scored, fraud_prediction=prediction(threshold=self.threshold))
+def load_foreign_scorer(spark: SparkSession, path: str, threshold: float = ALERT_THRESHOLD) -> Scorer:
+    """Read and try the file at once, so a bad one stops the job before any row is read. Each task opens it once."""
+    content = _read_model_file(spark, path)
+    open_model = _open_onnx if path.endswith(".onnx") else _open_pickle
+    try:
+        open_model(content)
+    except Exception as error:
+        raise ModelError(f"{path} is not a usable model: {error}") from error
+    shared = spark.sparkContext.broadcast(content)
+
+    def fraud_probability(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        predict_proba = open_model(shared.value)
+        for batch in batches:
+            scores = pd.Series(np.asarray(predict_proba(batch), float).reshape(len(batch), -1)[:, -1])
+            if not scores.between(0, 1).all():
+                raise ValueError("The model returned something other than probabilities.")
+            yield scores
+
+    # The mark only stops a later filter from scoring every row again.
+    once_per_row = F.pandas_udf(fraud_probability, "double").asNondeterministic()
+    numbers = (F.col(name).cast("double").alias(name) for name in NUMERIC_FEATURES)
+    return Scorer(once_per_row(F.struct(*numbers, *CATEGORICAL_FEATURES)), threshold)
+
+
+def _read_model_file(spark: SparkSession, path: str) -> bytes:
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise ModelError(f"There is no model file {path}.")
+    if files.size(path) > MAX_FILE_BYTES:
+        raise ModelError(f"{path} is too large to send to every executor.")
+    return files.read_bytes(path)
 
 
 def _open_pickle(content: bytes) -> PredictProba:

@@ -1,13 +1,14 @@
-"""Trees in the form that tasks evaluate on blocks of rows.
+"""Trees in the form that a task evaluates on a batch of rows.
 
 Features are first reduced to small integers, their *bins*; bin 0 is a missing or unknown value. Every
-split is then the same test: a row goes left if its bin is one of ``low`` to ``low + span``, counted
-modulo 2**16.
+split is then the same test: a row goes left if its bin is one of ``low`` to ``low + span``. Bins count
+modulo 2**16, so a range that wraps around stands for "every category but one".
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,19 @@ class Binning:
         return bins
 
 
+class _Level(NamedTuple):
+    """The splits of all trees at one depth.
+
+    Per split, ``sources`` is its place among the left and then the right children of the level above, and
+    ``tests`` the number of its test. The splits of tree ``trees[i]`` begin at ``tree_starts[i]``.
+    """
+
+    sources: np.ndarray
+    tests: np.ndarray
+    trees: np.ndarray
+    tree_starts: np.ndarray
+
+
 class Forest:
     """Complete trees from an array of ``NODE``, sorted by tree and node number."""
 
@@ -66,55 +80,60 @@ class Forest:
         self.nodes = nodes
         self.values = np.ascontiguousarray(nodes["value"])
         self.roots = np.flatnonzero(nodes["number"] == 1)
-        self.depths = np.frexp(nodes["number"])[1] - 1
-        keys = nodes["tree"] << (MAX_DEPTH + 1)
-        self.parents = (keys | nodes["number"]).searchsorted(keys | nodes["number"] >> 1)
+        self.depths = np.log2(nodes["number"]).astype(int)
+        tree_keys = nodes["tree"] << (MAX_DEPTH + 1)
+        self.parents = (tree_keys + nodes["number"]).searchsorted(tree_keys + nodes["number"] // 2)
+
+    def leaves(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the index in ``nodes`` of the leaf that each row reaches."""
+        return map(np.take, self._leaf_of_path, self._paths(bins))
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
-        """The sum of each row's leaf values, added tree by tree so that it never depends on the block."""
+        """The sum of each row's leaf values, added tree by tree so that it never depends on the batch."""
         margins = np.zeros(bins.shape[1])
         for leaves in self.leaves(bins):
             margins += self.values.take(leaves)
         return margins
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The index in ``nodes`` of the leaf that each row reaches, as [tree, row].
+    def contributions(self, bins: np.ndarray) -> np.ndarray:
+        """As [row, feature]: how much the splits on that feature changed the value along the row's paths."""
+        features, rows = bins.shape
+        on_the_way = np.zeros((len(self.nodes), features))
+        for depth in range(1, self.depths.max() + 1):
+            nodes = np.flatnonzero(self.depths == depth)
+            parents = self.parents[nodes]
+            on_the_way[nodes] = on_the_way[parents]
+            on_the_way[nodes, self.nodes["feature"][parents]] += self.values[nodes] - self.values[parents]
+        credits = np.zeros((rows, features))
+        for leaves in self.leaves(bins):
+            credits += on_the_way.take(leaves, axis=0)
+        return credits
+
+    def _paths(self, bins: np.ndarray) -> np.ndarray:
+        """As [tree, row], the row's turns as binary digits, 1 for right.
 
         The rows at a node are held as a bit set, so one machine word takes 64 rows through a split.
         """
         rows = bins.shape[1]
         tests, levels = self._splits
         goes_right = _decide(tests, np.pad(bins, ((0, 0), (0, -rows % 64))))
+        words = goes_right.shape[1]
 
         paths = np.zeros((len(self.roots), rows), np.uint16)
-        reached = ~np.zeros((1, goes_right.shape[1]), np.uint64)
-        for source, test, trees, tree_starts in levels:
-            above, reached = reached, np.empty((2 * len(source), reached.shape[1]), np.uint64)
-            left, right = np.split(reached, 2)
-            above.take(source, axis=0, out=left, mode="clip")
-            goes_right.take(test, axis=0, out=right, mode="clip")
-            right &= left
-            left ^= right
-            turned_right = np.zeros((len(self.roots), reached.shape[1]), np.uint64)
-            turned_right[trees] = np.bitwise_or.reduceat(right, tree_starts)
+        reached = ~np.zeros((1, words), np.uint64)
+        for level in levels:
+            arrived = reached[level.sources]
+            right = arrived & goes_right[level.tests]
+            reached = np.concatenate([arrived ^ right, right])
+            turned_right = np.zeros((len(self.roots), words), np.uint64)
+            turned_right[level.trees] = np.bitwise_or.reduceat(right, level.tree_starts)
             paths += paths
             paths += np.unpackbits(turned_right.view(np.uint8), axis=1, count=rows)
-        return self._leaf_of_path.take(paths + (np.arange(len(self.roots)) << len(levels))[:, None])
+        return paths
 
     @cached_property
-    def contributions(self) -> np.ndarray:
-        """As [node, feature]: how much the splits on that feature changed the value on the way to the node."""
-        credits = np.zeros((len(self.nodes), int(self.nodes["feature"].max()) + 1))
-        for depth in range(1, self.depths.max() + 1):
-            nodes = np.flatnonzero(self.depths == depth)
-            parents = self.parents[nodes]
-            credits[nodes] = credits[parents]
-            credits[nodes, self.nodes["feature"][parents]] += self.values[nodes] - self.values[parents]
-        return credits
-
-    @cached_property
-    def _splits(self) -> tuple[np.ndarray, list[tuple]]:
-        """The distinct tests; and per depth each split's row set and test, and where each tree's splits start."""
+    def _splits(self) -> tuple[np.ndarray, list[_Level]]:
+        """The distinct tests as rows of (feature, low, span), and the splits that use them."""
         inner = np.flatnonzero(~self.nodes["is_leaf"])
         fields = np.column_stack([self.nodes[name][inner] for name in ("feature", "low", "span")])
         _, distinct, test_of = np.unique(fields @ [2**32, 2**16, 1], return_index=True, return_inverse=True)
@@ -122,28 +141,19 @@ class Forest:
         for depth in range(self.depths.max(initial=0)):
             at_depth = self.depths[inner] == depth
             splits = inner[at_depth]
-            source = above.searchsorted(self.parents[splits]) + len(above) * (self.nodes["number"][splits] & 1)
+            sources = above.searchsorted(self.parents[splits]) + len(above) * (self.nodes["number"][splits] % 2)
             trees, tree_starts = np.unique(self.roots.searchsorted(splits, "right") - 1, return_index=True)
-            levels.append((source, test_of[at_depth], trees, tree_starts))
+            levels.append(_Level(sources, test_of[at_depth], trees, tree_starts))
             above = splits
         return fields[distinct], levels
 
     @cached_property
     def _leaf_of_path(self) -> np.ndarray:
-        """Per tree, the leaf on each of the 2**depth sequences of left and right turns."""
-        leaves = np.flatnonzero(self.nodes["is_leaf"])
-        unused_turns = self.depths.max(initial=0) - self.depths[leaves]
+        """As [tree, path], the leaf on each of the 2**depth sequences of left and right turns."""
+        leaves, depth = np.flatnonzero(self.nodes["is_leaf"]), self.depths.max(initial=0)
+        unused_turns = depth - self.depths[leaves]
         left_to_right = np.lexsort((self.nodes["number"][leaves] << unused_turns, self.nodes["tree"][leaves]))
-        return np.repeat(leaves[left_to_right], 1 << unused_turns[left_to_right])
-
-
-def _decide(tests: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """For each (feature, low, span), the rows that go right as a bit set; a few tests at a time stay in cache."""
-    goes_right = np.empty((len(tests), bins.shape[1] // 8), np.uint8)
-    for start in range(0, len(tests), _TESTS_AT_ONCE):
-        feature, low, span = tests[start : start + _TESTS_AT_ONCE].T
-        goes_right[start : start + _TESTS_AT_ONCE] = np.packbits(bins[feature] - low[:, None] > span[:, None], axis=1)
-    return goes_right.view(np.uint64)
+        return np.repeat(leaves[left_to_right], 1 << unused_turns[left_to_right]).reshape(-1, 1 << depth)
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:
@@ -154,3 +164,13 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
 def log_losses(fraud_probabilities: np.ndarray, is_fraud: np.ndarray) -> np.ndarray:
     likelihoods = np.where(is_fraud, fraud_probabilities, 1 - fraud_probabilities)
     return -np.log(np.maximum(likelihoods, SMALLEST_LIKELIHOOD))
+
+
+def _decide(tests: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """For each test, the rows that go right as a bit set. A few tests at a time stay in the processor's cache."""
+    goes_right = np.empty((len(tests), bins.shape[1] // 8), np.uint8)
+    for start in range(0, len(tests), _TESTS_AT_ONCE):
+        some = slice(start, start + _TESTS_AT_ONCE)
+        feature, low, span = tests[some].T
+        goes_right[some] = np.packbits(bins[feature] - low[:, None] > span[:, None], axis=1)
+    return goes_right.view(np.uint64)

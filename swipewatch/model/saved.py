@@ -8,21 +8,27 @@ is missing and ``missing_left`` is set. The probability is the logistic of the s
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.filesystem import FileSystem
-from swipewatch.model.forest import LAST_BIN, MAX_DEPTH, NODE, Binning, Forest
-from swipewatch.schemas import CATEGORICAL_FEATURES, FEATURES, MODEL_INPUT, MODEL_NODE, NUMERIC_FEATURES, ddl
-from swipewatch.sources.tables import read_table, table_path
+from swipewatch.model.forest import MAX_DEPTH
+from swipewatch.operators.frames import from_pandas
+from swipewatch.schemas import CATEGORICAL_FEATURES, FEATURES, MODEL_INPUT, MODEL_NODE
+from swipewatch.sources.tables import TABLES, read_table, table_path
+from swipewatch.threads import concurrently
+
+LIVE_MODEL = "live"
+CANDIDATE_MODEL = "candidate"
+TRAINED_MODEL = "trained"
 
 # A model is sent to every executor, so its size is checked whenever one is loaded or built.
 MAX_INPUTS = 50_000
-MAX_INPUT_BYTES = 16 << 20
+MAX_INPUT_CHARACTERS = 16 << 20
 MAX_NODES = 2_000_000
 MAX_PATHS = 2**24
 
@@ -51,7 +57,7 @@ class Model:
         return Model(self.inputs, self.nodes[self.nodes["tree_no"].isin(self.tree_numbers[:count])])
 
     def sorted_nodes(self) -> pd.DataFrame:
-        """The nodes in the order that the compiled forest holds them."""
+        """The nodes in the order in which a ``Forest`` holds them."""
         return self.nodes.sort_values(["tree_no", "node_no"], ignore_index=True)
 
     def scores_like(self, other: "Model") -> bool:
@@ -63,70 +69,20 @@ class Model:
 
         return content(self) == content(other)
 
-    def compile(self) -> tuple[Binning, Forest]:
-        """Restate the model on bins, with its own thresholds as their edges, so that nothing is approximated."""
-        nodes = self.sorted_nodes()
-        threshold, missing_left = nodes["threshold"].to_numpy(), nodes["missing_left"].to_numpy()
-        tested = self.inputs.set_index("slot").reindex(nodes["slot"])
-        feature = np.where(nodes["is_leaf"], -1, pd.Index(FEATURES).get_indexer(tested["feature"]))
-        binning = binning_of(
-            self.inputs, [np.unique(threshold[feature == index]) for index in range(len(NUMERIC_FEATURES))]
-        )
-        _require(max(binning.sizes) <= LAST_BIN, "a feature has too many different thresholds")
-
-        compiled = np.zeros(len(nodes), NODE)
-        compiled["tree"] = self.tree_numbers.searchsorted(nodes["tree_no"])
-        compiled["number"], compiled["is_leaf"] = nodes["node_no"], nodes["is_leaf"]
-        compiled["feature"], compiled["value"] = feature.clip(0), nodes["node_value"]
-        for index, edges in enumerate(binning.edges):
-            at = feature == index
-            compiled["low"][at] = ~missing_left[at]
-            compiled["span"][at] = edges.searchsorted(threshold[at]) + missing_left[at]
-        for index, values in enumerate(binning.vocabularies, len(NUMERIC_FEATURES)):
-            at = feature == index
-            own_bin = pd.Index(values).get_indexer(tested["category_value"][at]) + 1
-            # Usually every bin but the value's own goes left; a threshold outside (0, 1] sends none or all.
-            compiled["low"][at] = np.where(threshold[at] <= 0, LAST_BIN, own_bin + 1)
-            compiled["span"][at] = np.select([threshold[at] <= 0, threshold[at] > 1], [0, LAST_BIN], LAST_BIN - 1)
-        return binning, Forest(compiled)
-
-    @classmethod
-    def from_compiled(cls, inputs: pd.DataFrame, binning: Binning, nodes: np.ndarray) -> "Model":
-        """The inverse of ``compile`` for trained trees, whose ``inputs`` are numbered in feature order."""
-        slot, threshold = np.zeros(len(nodes), np.int64), np.zeros(len(nodes))
-        first_slots = inputs.groupby("feature")["slot"].min()
-        for index in np.unique(nodes["feature"][~nodes["is_leaf"]]):
-            at = ~nodes["is_leaf"] & (nodes["feature"] == index)
-            low, span = nodes["low"][at].astype(np.int64), nodes["span"][at]
-            if index < len(NUMERIC_FEATURES):
-                slot[at], threshold[at] = first_slots[FEATURES[index]], binning.edges[index][low + span - 1]
-            else:
-                slot[at], threshold[at] = first_slots[FEATURES[index]] + low - 2, 0.5
-        columns = (nodes["tree"] + 1, nodes["number"], nodes["is_leaf"], slot, threshold, nodes["low"] == 0, nodes["value"])
-        return cls(inputs, pd.DataFrame(dict(zip(MODEL_NODE, columns))))
-
-
-def binning_of(inputs: pd.DataFrame, edges: list[np.ndarray]) -> Binning:
-    numeric = inputs[inputs["feature"].isin(NUMERIC_FEATURES)].set_index("feature").reindex(NUMERIC_FEATURES)
-    by_slot = inputs.sort_values("slot")
-    return Binning(
-        centers=numeric["center"].fillna(0).tolist(),
-        spreads=numeric["spread"].fillna(1).tolist(),
-        edges=edges,
-        vocabularies=[by_slot["category_value"][by_slot["feature"] == name].tolist() for name in CATEGORICAL_FEATURES],
-    )
-
 
 def load_model(spark: SparkSession, folder: str, name: str) -> Model:
     """Read and check the model ``name``; raises ``ModelError`` so that no job starts without a sound one."""
 
     def read(table: str, max_rows: int) -> pd.DataFrame:
-        if not FileSystem(spark, str(folder)).exists(table_path(folder, table)):
+        path = table_path(folder, table)
+        if not FileSystem(spark, path).exists(path):
             raise ModelError(f"{folder} holds no model: {table} is missing.")
         rows = read_table(spark, folder, table).where(F.col("model_name") == name).drop("model_name")
         return rows.limit(max_rows + 1).toArrow().to_pandas()
 
-    inputs, nodes = read("model_inputs", MAX_INPUTS), read("model_nodes", MAX_NODES)
+    inputs, nodes = concurrently(
+        spark, partial(read, "model_inputs", MAX_INPUTS), partial(read, "model_nodes", MAX_NODES)
+    )
     if inputs.empty or nodes.empty:
         raise ModelError(f"{folder} holds no model named {name!r}.")
     return Model(inputs, nodes)
@@ -134,41 +90,41 @@ def load_model(spark: SparkSession, folder: str, name: str) -> Model:
 
 def save_model(spark: SparkSession, model: Model, folder: str, name: str, notes: Mapping[str, object]) -> None:
     """Write the model, and ``notes`` on how it was made, to a new folder that appears whole or not at all."""
+    tables = {"model_inputs": model.inputs, "model_nodes": model.nodes}
     files = FileSystem(spark, folder)
     with files.atomic(folder) as draft:
-        for table, rows, columns in ("model_inputs", model.inputs, MODEL_INPUT), ("model_nodes", model.nodes, MODEL_NODE):
-            frame = spark.createDataFrame(pa.Table.from_pandas(rows[list(columns)], preserve_index=False), ddl(columns))
-            frame.select(F.lit(name).alias("model_name"), "*").write.parquet(table_path(draft, table))
+        for table, rows in tables.items():
+            from_pandas(spark, rows.assign(model_name=name), TABLES[table]).write.parquet(table_path(draft, table))
         files.keep_text(f"{draft}/notes.json", json.dumps(notes, indent=2))
 
 
+def require(condition: bool, problem: str) -> None:
+    if not condition:
+        raise ModelError(f"The model is unusable: {problem}.")
+
+
 def check_inputs(inputs: pd.DataFrame) -> None:
-    _require(len(inputs) <= MAX_INPUTS, f"it has more than {MAX_INPUTS} inputs")
-    _require(inputs.notna().all(axis=None), "an input has a null")
-    _require(inputs["category_value"].str.len().sum() <= MAX_INPUT_BYTES, "its category values are too long")
-    _require(inputs["feature"].isin(FEATURES).all(), "an input names an unknown feature")
-    _require((inputs["spread"] > 0).all(), "an input has no positive spread")
+    require(len(inputs) <= MAX_INPUTS, f"it has more than {MAX_INPUTS} inputs")
+    require(inputs.notna().all(axis=None), "an input has a null")
+    require(inputs["category_value"].str.len().sum() <= MAX_INPUT_CHARACTERS, "its category values are too long")
+    require(inputs["feature"].isin(FEATURES).all(), "an input names an unknown feature")
+    require((inputs["spread"] > 0).all(), "an input has no positive spread")
     value = inputs["category_value"].where(inputs["feature"].isin(CATEGORICAL_FEATURES), "")
     repeated = inputs.assign(value=value).duplicated(["feature", "value"]) | inputs["slot"].duplicated()
-    _require(not repeated.any(), "an input occurs twice")
+    require(not repeated.any(), "an input occurs twice")
 
 
 def _check_nodes(nodes: pd.DataFrame, inputs: pd.DataFrame) -> None:
-    _require(0 < len(nodes) <= MAX_NODES, f"it must have from 1 to {MAX_NODES} nodes")
-    _require(nodes.notna().all(axis=None) and np.isfinite(nodes["node_value"]).all(), "a node lacks a number")
-    _require(nodes["node_no"].between(1, 2 ** (MAX_DEPTH + 1) - 1).all(), f"a tree is deeper than {MAX_DEPTH}")
+    require(0 < len(nodes) <= MAX_NODES, f"it must have from 1 to {MAX_NODES} nodes")
+    require(nodes.notna().all(axis=None) and np.isfinite(nodes["node_value"]).all(), "a node lacks a number")
+    require(nodes["node_no"].between(1, 2 ** (MAX_DEPTH + 1) - 1).all(), f"a tree is deeper than {MAX_DEPTH}")
     trees, tree_index = np.unique(nodes["tree_no"], return_inverse=True)
     depth = int(nodes["node_no"].max()).bit_length() - 1
-    _require(len(trees) << depth <= MAX_PATHS, "it has too many trees for their depth")
+    require(len(trees) << depth <= MAX_PATHS, "it has too many trees for their depth")
 
     is_split, number = ~nodes["is_leaf"].to_numpy(), nodes["node_no"].to_numpy()
-    _require(nodes["slot"][is_split].isin(inputs["slot"]).all(), "a node tests an unknown input")
+    require(nodes["slot"][is_split].isin(inputs["slot"]).all(), "a node tests an unknown input")
     tree_key = tree_index << (MAX_DEPTH + 2)
-    left_children = (tree_key + 2 * number)[is_split]
-    expected = np.concatenate([np.unique(tree_key) + 1, left_children, left_children + 1])
-    _require(np.array_equal(np.sort(expected), np.sort(tree_key + number)), "a node is missing, repeated or unreachable")
-
-
-def _require(condition: bool, problem: str) -> None:
-    if not condition:
-        raise ModelError(f"The model is unusable: {problem}.")
+    roots, left_children = np.unique(tree_key) + 1, (tree_key + 2 * number)[is_split]
+    expected = np.sort(np.concatenate([roots, left_children, left_children + 1]))
+    require(np.array_equal(expected, np.sort(tree_key + number)), "a node is missing, repeated or unreachable")

@@ -1,100 +1,112 @@
-"""Apply a model on the executors. Only the 14 features cross into Python, as Arrow batches."""
+"""Apply a saved model on the executors. Only the 14 features cross into Python, as Arrow batches."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.scores import ALERT_THRESHOLD, prediction
+from swipewatch.model.conversion import to_bins
 from swipewatch.model.forest import Binning, Forest, log_losses, probabilities
-from swipewatch.model.saved import Model, load_model
-from swipewatch.operators.frames import aggregate, derive, fan_out
-from swipewatch.schemas import FEATURES
+from swipewatch.model.saved import LIVE_MODEL, Model, load_model
+from swipewatch.schemas import FEATURES, ddl
 
-LIVE_MODEL = "live"
-CANDIDATE_MODEL = "candidate"
+_TREE_SUMS = {"tree_no": "bigint", "loss": "double", "size": "bigint", "flagged": "bigint", "caught": "bigint"}
 
 
 class Scorer:
-    """A model, broadcast once, and the threshold at which it flags. Its inputs must hold all features."""
+    """A fraud probability, as a column over the features, and the threshold at which it flags a payment."""
 
-    def __init__(self, spark: SparkSession, model: Model, threshold: float = ALERT_THRESHOLD):
+    def __init__(self, probability: Column, threshold: float = ALERT_THRESHOLD):
+        self.probability = probability
         self.threshold = threshold
-        self._tree_numbers = model.tree_numbers
-        binning, forest = model.compile()
-        shared = spark.sparkContext.broadcast((vars(binning), forest.nodes))
-        self._open = lambda: (Binning(**shared.value[0]), Forest(shared.value[1]))
-        self._probability = self._per_row(lambda trees, bins: pa.array(probabilities(trees.margins(bins))), "double")
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, name: str = LIVE_MODEL, threshold: float = ALERT_THRESHOLD) -> "Scorer":
-        return cls(spark, load_model(spark, folder, name), threshold)
-
-    def with_probability(self, features: DataFrame, name: str = "fraud_probability") -> DataFrame:
-        return features.withColumn(name, self._probability)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` and ``fraud_prediction``."""
-        return derive(self.with_probability(features), fraud_prediction=prediction(threshold=self.threshold))
+        scored = features.withColumn("fraud_probability", self.probability)
+        return scored.withColumn("fraud_prediction", prediction(threshold=self.threshold))
+
+
+class TreeScorer(Scorer):
+    """Scores with boosted trees, which are broadcast once, and looks inside them."""
+
+    def __init__(self, spark: SparkSession, model: Model, threshold: float = ALERT_THRESHOLD):
+        binning, nodes = to_bins(model)
+        self._tree_numbers = model.tree_numbers
+        self._shared = spark.sparkContext.broadcast((vars(binning), nodes))
+        super().__init__(_per_row(self._shared, _probabilities, "double"), threshold)
 
     def explain(self, features: DataFrame) -> DataFrame:
         """One row per input row and ``feature``, with the feature's ``contribution`` to the margin.
 
         Every step from a node to its child credits the change in node value to the node's feature.
         """
-        credited = features.withColumn("_credits", self._per_row(_contributions, "array<double>"))
-        records = ({"feature": repr(name), "contribution": f"_credits[{index}]"} for index, name in enumerate(FEATURES))
-        return credited.selectExpr("*", fan_out(*records)).drop("_credits")
+        credited = features.withColumn("_credits", _per_row(self._shared, _contributions, "array<double>"))
+        per_feature = credited.select("*", F.posexplode("_credits").alias("feature", "contribution"))
+        return per_feature.withColumn("feature", F.get(F.lit(list(FEATURES)), "feature")).drop("_credits")
 
     def quality_by_tree(self, labelled: DataFrame) -> DataFrame:
         """Per ``tree_no``, the ``log_loss``, ``flagged`` rows and ``true_positives`` of the trees up to it.
 
         Tasks sum over their rows before anything is shuffled, so rows are never multiplied by trees.
         """
-        open_model, tree_numbers, threshold = self._open, self._tree_numbers, self.threshold
-
-        def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            binning, forest = open_model()
-            sums = np.zeros((len(tree_numbers), 4))
-            for batch in batches:
-                is_fraud = batch["is_fraud"].to_numpy() == 1
-                margins = np.zeros(len(batch))
-                for tree, leaves in enumerate(forest.leaves(binning.apply(batch.columns[:-1]))):
-                    margins += forest.values.take(leaves)
-                    scores = probabilities(margins)
-                    flagged = scores >= threshold
-                    sums[tree] += len(batch), log_losses(scores, is_fraud).sum(), flagged.sum(), flagged[is_fraud].sum()
-            if sums.any():
-                yield pa.record_batch([tree_numbers, *sums.T], ["tree_no", "size", "loss", "flagged", "caught"])
-
-        sums = labelled.selectExpr(*FEATURES, "is_fraud").mapInArrow(
-            sum_up, "tree_no bigint, size double, loss double, flagged double, caught double"
-        )
-        return aggregate(
-            sums,
-            ["tree_no"],
-            log_loss="sum(loss) / sum(size)",
-            flagged="sum(CAST(flagged AS bigint))",
-            true_positives="sum(CAST(caught AS bigint))",
+        sum_by_tree = partial(_sum_by_tree, self._shared, self._tree_numbers, self.threshold)
+        sums = labelled.select(*FEATURES, "is_fraud").mapInArrow(sum_by_tree, ddl(_TREE_SUMS))
+        return sums.groupBy("tree_no").agg(
+            (F.sum("loss") / F.sum("size")).alias("log_loss"),
+            F.sum("flagged").alias("flagged"),
+            F.sum("caught").alias("true_positives"),
         )
 
-    def _per_row(self, evaluate: Callable[[Forest, np.ndarray], pa.Array], sql_type: str) -> Column:
-        open_model = self._open
 
-        def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            binning, forest = open_model()
-            for features in batches:
-                yield evaluate(forest, binning.apply(features.flatten()))
+def load_scorer(
+    spark: SparkSession, folder: str, name: str = LIVE_MODEL, threshold: float = ALERT_THRESHOLD
+) -> TreeScorer:
+    """A scorer for the model ``name`` of a folder; raises ``ModelError`` if that is missing or broken."""
+    return TreeScorer(spark, load_model(spark, folder, name), threshold)
+
+
+def _open(shared: Broadcast) -> tuple[Binning, Forest]:
+    binning, nodes = shared.value
+    return Binning(**binning), Forest(nodes)
+
+
+def _per_row(shared: Broadcast, evaluate: Callable[[Forest, np.ndarray], pa.Array], sql_type: str) -> Column:
+    def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        binning, forest = _open(shared)
+        for features in batches:
+            yield evaluate(forest, binning.apply(features.flatten()))
+
+    # The scores are deterministic. The mark only stops a later filter from scoring every row again.
+    return F.arrow_udf(apply_model, sql_type).asNondeterministic()(F.struct(*FEATURES))
+
 
-        # The scores are deterministic. The mark only stops a later filter from scoring every row again.
-        return F.arrow_udf(apply_model, sql_type).asNondeterministic()(F.expr(f"struct({', '.join(FEATURES)})"))
+def _probabilities(forest: Forest, bins: np.ndarray) -> pa.Array:
+    return pa.array(probabilities(forest.margins(bins)))
 
 
 def _contributions(forest: Forest, bins: np.ndarray) -> pa.Array:
     features, rows = bins.shape
-    credits = np.zeros((rows, features))
-    for leaves in forest.leaves(bins):
-        credits[:, : forest.contributions.shape[1]] += forest.contributions[leaves]
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * features, credits.ravel())
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * features, forest.contributions(bins).ravel())
+
+
+def _sum_by_tree(
+    shared: Broadcast, tree_numbers: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    binning, forest = _open(shared)
+    losses, counts = np.zeros(len(tree_numbers)), np.zeros((len(tree_numbers), 3), np.int64)
+    for batch in batches:
+        is_fraud = batch["is_fraud"].to_numpy() == 1
+        margins = np.zeros(len(batch))
+        for tree, leaves in enumerate(forest.leaves(binning.apply(batch.select(FEATURES).columns))):
+            margins += forest.values.take(leaves)
+            scores = probabilities(margins)
+            flagged = scores >= threshold
+            losses[tree] += log_losses(scores, is_fraud).sum()
+            counts[tree] += len(batch), np.count_nonzero(flagged), np.count_nonzero(flagged & is_fraud)
+    if counts.any():
+        yield pa.record_batch([tree_numbers, losses, *counts.T], list(_TREE_SUMS))

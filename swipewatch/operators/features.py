@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from swipewatch.functions.columns import built_once
 from swipewatch.functions.geo import great_circle_km
 from swipewatch.functions.numbers import finite
+from swipewatch.functions.scores import is_labelled
 from swipewatch.functions.times import bucket_start, utc_date, utc_hour
-from swipewatch.operators.frames import derive
 from swipewatch.operators.history import MESSAGE_ORDER, TABLE_ORDER, CardHistory, Ordering
+from swipewatch.schemas import FEATURES
+
+HOME, PLACE_OF_PAYMENT = ("lat", "lon"), ("merch_lat", "merch_long")
 
 # Calendar conventions that saved models were trained with. Weekdays count from Monday = 0.
 DAYS_PER_YEAR = 365
@@ -21,22 +26,7 @@ BATCH_SECONDS = 10
 
 def with_row_features(payments: DataFrame) -> DataFrame:
     """Add the features that need no other row. An unusable input nulls only the features that need it."""
-    day = utc_date("trans_date_trans_time")
-    basic = derive(
-        payments,
-        age=f"floor(datediff({day}, dob) / {DAYS_PER_YEAR})",
-        hour=utc_hour("trans_date_trans_time"),
-        day_of_week=f"weekday({day})",
-        distance_user_to_merch=great_circle_km("lat", "lon", "merch_lat", "merch_long"),
-    )
-    return derive(
-        basic,
-        is_night=f"CAST(hour < {NIGHT_ENDS} OR hour >= {NIGHT_STARTS} AS int)",
-        is_weekend=f"CAST(day_of_week >= {SATURDAY} AS int)",
-        log_amt=f"log1p({finite('amt')})",
-        log_city_pop="log1p(city_pop)",
-        log_distance="log1p(distance_user_to_merch)",
-    )
+    return payments.withColumns(_measures()).withColumns(_flags_and_logarithms())
 
 
 def with_features(payments: DataFrame, ordering: Ordering = TABLE_ORDER, scope: Sequence[str] = ()) -> DataFrame:
@@ -46,5 +36,32 @@ def with_features(payments: DataFrame, ordering: Ordering = TABLE_ORDER, scope:
 
 def with_batch_features(messages: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Add all features to valid messages as the scorer sees them: history restarts with every interval."""
-    batched = derive(messages, _batch=bucket_start("sent_at", seconds))
+    batched = messages.withColumn("_batch", bucket_start("sent_at", seconds))
     return with_features(batched, MESSAGE_ORDER, ["_batch"]).drop("_batch")
+
+
+def labelled_features(payments: DataFrame, *also: str) -> DataFrame:
+    """``idx``, features and label of the labelled payments. Unlabelled ones still count in card history."""
+    return with_features(payments).where(is_labelled()).select("idx", *FEATURES, "is_fraud", *also)
+
+
+@built_once
+def _measures() -> dict[str, Column]:
+    day = utc_date("trans_date_trans_time")
+    return {
+        "age": F.floor(F.datediff(day, "dob") / DAYS_PER_YEAR),
+        "hour": utc_hour("trans_date_trans_time"),
+        "day_of_week": F.weekday(day),
+        "distance_user_to_merch": great_circle_km(HOME, PLACE_OF_PAYMENT),
+    }
+
+
+@built_once
+def _flags_and_logarithms() -> dict[str, Column]:
+    return {
+        "is_night": ((F.col("hour") < NIGHT_ENDS) | (F.col("hour") >= NIGHT_STARTS)).cast("int"),
+        "is_weekend": (F.col("day_of_week") >= SATURDAY).cast("int"),
+        "log_amt": F.log1p(finite("amt")),
+        "log_city_pop": F.log1p("city_pop"),
+        "log_distance": F.log1p("distance_user_to_merch"),
+    }

@@ -1,39 +1,38 @@
-"""Shorthands for applying SQL expressions to DataFrames."""
+"""Small tools for whole DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.schemas import Columns
+from swipewatch.functions.columns import fan_out, named
+from swipewatch.schemas import Columns, ddl
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+    """An empty frame that, unlike one from ``createDataFrame``, the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns."""
-    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A few given rows, such as those that keep a group in a report although it has no data."""
+    literals = ({name: F.lit(value) for name, value in record.items()} for record in records)
+    return spark.range(0, 1, numPartitions=1).select(fan_out(literals))
 
 
-def aggregate(rows: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
-    """Group by ``keys`` (names, or expressions with ``AS``); without keys the result is always one row."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+def from_pandas(spark: SparkSession, rows: pd.DataFrame, columns: Columns) -> DataFrame:
+    """The declared columns of a small local table, such as a model's nodes, sent as one Arrow table."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows[list(columns)], preserve_index=False), ddl(columns))
 
 
-def pick_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: Literal["min_by", "max_by"], rank: str, /, **aggregates: str
-) -> DataFrame:
-    """One whole row per key. As an aggregation it thins out a much repeated key before the shuffle."""
-    others = ", ".join(name for name in rows.columns if name not in keys and name not in aggregates)
-    picked = aggregate(rows, keys, _picked=f"{pick}(struct({others}), {rank})", **aggregates)
-    return picked.selectExpr(*keys, "_picked.*", *aggregates)
+def conform(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Exactly the declared columns, in their order and with their types."""
+    return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items()))
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -41,16 +40,21 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def fan_out(*records: dict[str, str]) -> str:
-    """A generator expression that turns each row into one row per record of named expressions."""
-    structs = (", ".join(f"{sql} AS {name}" for name, sql in record.items()) for record in records)
-    return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
+def by_split(frames: dict[str, DataFrame]) -> DataFrame:
+    """One frame with the key of each part in a leading column ``data_split``."""
+    return stack(*(rows.select(F.lit(split).alias("data_split"), "*") for split, rows in frames.items()))
+
 
+def pick_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column, Column], Column], rank: Column, **aggregates: Column
+) -> DataFrame:
+    """One whole row per key, picked by ``F.min_by`` or ``F.max_by``, and any other aggregates of the key.
 
-def over(partition: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
-    """A window clause."""
-    order_by = ", ".join(order)
-    return f"OVER (PARTITION BY {', '.join(partition)} {f'ORDER BY {order_by}' if order_by else ''} {frame})"
+    As an aggregation it thins out a much repeated key before the shuffle.
+    """
+    others = [name for name in rows.columns if name not in keys and name not in aggregates]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), rank).alias("_picked"), *named(aggregates))
+    return picked.select(*keys, "_picked.*", *aggregates)
 
 
 @contextmanager

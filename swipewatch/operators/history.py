@@ -9,10 +9,11 @@ the pieces into which a very busy card is cut.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import finite
-from swipewatch.operators.frames import aggregate, derive, over, stack
+from swipewatch.operators.frames import stack
 from swipewatch.operators.pieces import find_pieces
 from swipewatch.operators.running import THROUGH_CURRENT
 
@@ -26,8 +27,7 @@ CARD_STATE = {
     "last_at": "timestamp",
 }
 
-_RECENT = f"ROWS BETWEEN {RECENT_PAYMENTS - 1} PRECEDING AND CURRENT ROW"
-_EARLIER_STATE_PIECE = "-1"
+_RECENT = (1 - RECENT_PAYMENTS, Window.currentRow)
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,9 @@ class Ordering:
     def columns(self) -> tuple[str, ...]:
         return self.by + self.row_id
 
-    @property
-    def position(self) -> str:
+    def position(self) -> Column:
         """One comparable value, for ``min_by`` and the like."""
-        return f"struct({', '.join(self.columns)})"
+        return F.struct(*self.columns)
 
 
 TABLE_ORDER = Ordering(("trans_date_trans_time",), ("idx",))
@@ -69,71 +68,80 @@ class CardHistory:
         self._keys = [*scope, "cc_num"]
         self._order = ordering.columns
         self._pieces = find_pieces(payments, self._keys, ordering.columns, ordering.row_id)
-        self._payments = derive(payments.withColumn("_piece", self._pieces.number), _amount=finite("amt"))
-        self._earlier = [] if earlier is None else [derive(earlier, _piece=_EARLIER_STATE_PIECE)]
+        self._payments = payments.withColumns({"_piece": self._pieces.number, "_amount": finite("amt")})
+        # An earlier state acts as one more piece, ahead of all the others.
+        self._earlier = [] if earlier is None else [earlier.withColumn("_piece", F.lit(-1))]
+
+    def features(self, with_amounts_before: bool = False) -> DataFrame:
+        """The payments with ``user_id``, ``tx_count_user`` and ``amt_mean_user``.
 
-    def features(self) -> DataFrame:
-        """The payments with ``user_id``, ``tx_count_user`` and ``amt_mean_user``."""
+        ``amounts_before``, if wanted, lets history be taken up again just ahead of any payment.
+        """
         states = list(self._earlier)
-        if self._pieces.split is not None:
-            states.append(self._piece_states(self._payments.where(self._pieces.split)))
-        rows = derive(self._payments, _stands_for="1L", _lead_in="CAST(NULL AS int)")
+        if self._pieces.is_split is not None:
+            states.append(self._piece_states(self._payments.where(self._pieces.is_split)))
+        rows = self._payments.withColumns({"_stands_for": F.lit(1), "_lead_in": F.lit(None).cast("int")})
         if states:
             rows = stack(rows, self._lead_ins(stack(*states)))
 
-        partition, order = [*self._keys, "_piece"], ["_lead_in NULLS LAST", *self._order]
-        rows = derive(
-            rows,
-            user_id="cc_num",
-            tx_count_user=f"sum(_stands_for) {over(partition, order, THROUGH_CURRENT)} - 1",
-            amt_mean_user=f"avg(_amount) {over(partition, order, _RECENT)}",
-        )
-        return rows.where("_lead_in IS NULL").drop("_piece", "_amount", "_stands_for", "_lead_in")
+        in_order = Window.partitionBy(*self._keys, "_piece").orderBy(F.asc_nulls_last("_lead_in"), *self._order)
+        history = {
+            "user_id": F.col("cc_num"),
+            "tx_count_user": F.sum("_stands_for").over(in_order.rowsBetween(*THROUGH_CURRENT)) - 1,
+            "amt_mean_user": F.avg("_amount").over(in_order.rowsBetween(*_RECENT)),
+        }
+        if with_amounts_before:
+            steps_back = reversed(range(1, RECENT_PAYMENTS))
+            history["amounts_before"] = F.array(*(F.lag("_amount", back).over(in_order) for back in steps_back))
+        return rows.withColumns(history).where(F.isnull("_lead_in")).drop("_piece", "_amount", "_stands_for", "_lead_in")
 
     def states(self) -> DataFrame:
         """Each card's state after its last payment, for the cards of ``earlier`` too."""
         return merge_states(stack(self._piece_states(self._payments), *self._earlier), self._keys, "_piece")
 
     def _piece_states(self, payments: DataFrame) -> DataFrame:
-        partition, time = [*self._keys, "_piece"], self._order[0]
-        newest_first = over(partition, [f"{name} DESC" for name in self._order])
-        recent = f"collect_list(IF(_age <= {RECENT_PAYMENTS}, struct(_age, _amount), NULL))"
-        return aggregate(
-            derive(payments, _age=f"row_number() {newest_first}"),
-            partition,
-            tx_count="count(*)",
-            last_amounts=f"sort_array({recent}, false)._amount",
-            first_at=f"min({time})",
-            last_at=f"max({time})",
+        piece, time = [*self._keys, "_piece"], self._order[0]
+        newest_first = Window.partitionBy(*piece).orderBy(*map(F.desc, self._order))
+        recent = F.collect_list(F.when(F.col("_age") <= RECENT_PAYMENTS, F.struct("_age", "_amount")))
+        return (
+            payments.withColumn("_age", F.row_number().over(newest_first))
+            .groupBy(*piece)
+            .agg(
+                F.count("*").alias("tx_count"),
+                F.sort_array(recent, asc=False)["_amount"].alias("last_amounts"),
+                F.min(time).alias("first_at"),
+                F.max(time).alias("last_at"),
+            )
         )
 
     def _lead_ins(self, states: DataFrame) -> DataFrame:
         """Rows to put ahead of each piece: the amounts before it, the first standing for all earlier payments."""
-        by_piece = (self._keys, ["_piece"])
-        carried = derive(
-            states,
-            tx_count=f"sum(tx_count) {over(*by_piece, THROUGH_CURRENT)}",
-            last_amounts=f"flatten(collect_list(last_amounts) {over(*by_piece, _RECENT)})",
-            _piece=f"coalesce(lead(_piece) {over(*by_piece)}, _piece + 1)",
+        by_piece = Window.partitionBy(*self._keys).orderBy("_piece")
+        carried = states.select(
+            *self._keys,
+            F.coalesce(F.lead("_piece").over(by_piece), F.col("_piece") + 1).alias("_piece"),
+            F.sum("tx_count").over(by_piece.rowsBetween(*THROUGH_CURRENT)).alias("tx_count"),
+            F.flatten(F.collect_list("last_amounts").over(by_piece.rowsBetween(*_RECENT))).alias("amounts"),
+        )
+        return (
+            carried.select("*", F.posexplode(_most_recent(F.col("amounts"))).alias("_lead_in", "_amount"))
+            .withColumn("_stands_for", F.when(F.col("_lead_in") == 0, F.col("tx_count")).otherwise(0))
+            .drop("tx_count", "amounts")
         )
-        amounts = f"posexplode({_most_recent('last_amounts')}) AS (_lead_in, _amount)"
-        lead_ins = carried.selectExpr(*self._keys, "_piece", "tx_count", amounts)
-        return derive(lead_ins, _stands_for="IF(_lead_in = 0, tx_count, 0)").drop("tx_count")
 
 
-def merge_states(states: DataFrame, keys: Sequence[str], order: str, **aggregates: str) -> DataFrame:
+def merge_states(states: DataFrame, keys: Sequence[str], order: str, *aggregates: Column) -> DataFrame:
     """Join up the states of consecutive stretches, ascending in column ``order``, into one per key."""
-    amounts = f"flatten(sort_array(collect_list(struct({order}, last_amounts))).last_amounts)"
-    return aggregate(
-        states,
-        keys,
-        tx_count="sum(tx_count)",
-        last_amounts=_most_recent(amounts),
-        first_at="min(first_at)",
-        last_at="max(last_at)",
-        **aggregates,
+    stretches = F.sort_array(F.collect_list(F.struct(order, "last_amounts")))
+    return states.groupBy(*keys).agg(
+        F.sum("tx_count").alias("tx_count"),
+        _most_recent(F.flatten(stretches["last_amounts"])).alias("last_amounts"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        *aggregates,
     )
 
 
-def _most_recent(amounts: str) -> str:
-    return f"slice({amounts}, greatest(size({amounts}) - {RECENT_PAYMENTS - 1}, 1), {RECENT_PAYMENTS})"
+def _most_recent(amounts: Column) -> Column:
+    start = F.greatest(F.size(amounts) - (RECENT_PAYMENTS - 1), F.lit(1))
+    return F.slice(amounts, start, RECENT_PAYMENTS)

@@ -1,11 +1,11 @@
 """Look rows up in a table with one row per key, however large the table or uneven the keys."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.frames import derive
 from swipewatch.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.swipewatch.broadcastBytes"
@@ -17,38 +17,39 @@ SALTS = 256
 
 _FIELD_BYTES = 16
 
+JoinType = Literal["inner", "left"]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of numbers, times and text against the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [f"coalesce(octet_length({name}), 0)" for name, sql_type in table.dtypes if sql_type == "string"]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *texts])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
-
+    text_bytes = (F.zeroifnull(F.octet_length(name)) for name, sql_type in table.dtypes if sql_type == "string")
+    row_bytes = sum(text_bytes, F.lit(_FIELD_BYTES * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str) -> DataFrame:
-    """Join (``how`` is inner or left) on keys that may be null.
 
-    The table is broadcast if its measured size allows; otherwise the join is a ``salted_join``.
-    """
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: JoinType) -> DataFrame:
+    """Join on keys that may be null: by broadcast if the table's measured size allows, else by ``salted_join``."""
     table = materialize(table)
     if fits_broadcast(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, row_id, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: JoinType
+) -> DataFrame:
     """A shuffle join that spreads the rows of frequent keys by ``row_id`` and repeats only their table rows."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    frequent = rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
-    salted = derive(rows, _salt=f"IF({is_hot}, pmod(hash({', '.join(row_id)}), {SALTS}), 0)")
-    repeated = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {SALTS - 1}, 0))) AS _salt")
+    key_hash = F.xxhash64(*keys)
+    frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
+    salts = F.when(key_hash.isin(frequent), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
     """A join in which a null key matches a null key."""
     renamed = {key: f"_table_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,29 +1,46 @@
-"""Make keyed messages from file lines or from table rows."""
+"""Make keyed messages, with ``file_name``, ``message_no``, ``msg_key`` and ``msg_value``, from lines or rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.frames import derive
-from swipewatch.operators.parsing import encode_lines
+from swipewatch.functions.columns import ColumnOrName, named
+from swipewatch.functions.numbers import floor_div
+from swipewatch.operators.parsing import with_payload
 from swipewatch.operators.running import with_position
 
 KEY_PREFIX = "key-"
-MESSAGE_NUMBER = f"try_cast(substring(string(msg_key), {len(KEY_PREFIX) + 1}) AS bigint)"
 
 _LINES_PER_PIECE = 50_000
 
 
 def messages_from_lines(lines: DataFrame) -> DataFrame:
-    """Each line but the first of its file, unchanged, numbered from 0 within the file."""
-    numbered = with_position(lines, ["file_name"], ["line_no"], F.expr(f"line_no div {_LINES_PER_PIECE}"), "position")
-    return _keyed(numbered.where("position > 0").selectExpr("file_name", "position - 1 AS message_no", "line_text AS msg_value"))
+    """Each line but the first of its file, unchanged, numbered from 0 within the file.
+
+    Lines are shuffled only if their ``line_no`` has gaps, so that they have to be counted.
+    """
+    if _has_gaps(lines):
+        numbered = with_position(lines, ["file_name"], ["line_no"], floor_div("line_no", _LINES_PER_PIECE), "position")
+    else:
+        numbered = lines.withColumn("position", F.col("line_no") - 1)
+    return _keyed(numbered.where(F.col("position") > 0), "file_name", F.col("position") - 1, "line_text")
 
 
 def messages_from_transactions(transactions: DataFrame) -> DataFrame:
     """Each raw row, valid or not, as a CSV line numbered by its idx."""
-    encoded = encode_lines(transactions, "msg_value")
-    return _keyed(encoded.selectExpr("string(NULL) AS file_name", "idx AS message_no", "msg_value"))
+    return _keyed(with_payload(transactions), F.lit(None).cast("string"), F.col("idx"), "payload")
+
+
+def message_number(key: ColumnOrName = "msg_key") -> Column:
+    """The number in a message's key, or null if it holds none."""
+    return F.substr(key, F.lit(len(KEY_PREFIX) + 1)).cast("string").try_cast("bigint")
+
+
+def _has_gaps(lines: DataFrame) -> bool:
+    counts_from_one = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
+    files = lines.groupBy("file_name").agg(counts_from_one.alias("counts_from_one"))
+    return not files.where(~F.col("counts_from_one")).isEmpty()
 
 
-def _keyed(messages: DataFrame) -> DataFrame:
-    return derive(messages, msg_key=f"concat('{KEY_PREFIX}', message_no)")
+def _keyed(rows: DataFrame, file_name: ColumnOrName, number: Column, value: ColumnOrName) -> DataFrame:
+    key = F.concat(F.lit(KEY_PREFIX), number)
+    return rows.select(*named({"file_name": file_name, "message_no": number, "msg_key": key, "msg_value": value}))

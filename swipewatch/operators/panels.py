@@ -1,171 +1,143 @@
 """The dashboard's panels. Each takes scored payments, usually those of one ``TimeRange``."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from swipewatch.functions.amounts import ALL_AMOUNTS, FLAGGED_AMOUNTS, AmountRanges
-from swipewatch.functions.numbers import finite, finite_sum, round_down
-from swipewatch.functions.times import as_utc, bucket_millis, instant, wall_clock_as_utc
-from swipewatch.operators.frames import aggregate, derive, fan_out, over, stack
-from swipewatch.operators.running import THROUGH_CURRENT
+from swipewatch.functions.columns import ColumnOrName, as_column, built_once, fan_out
+from swipewatch.functions.numbers import finite, finite_sum
+from swipewatch.functions.scores import is_flagged
+from swipewatch.functions.times import as_utc, bucket_millis
+from swipewatch.operators.frames import constant_rows, stack
 
 # What the dashboard shows unless told otherwise: its range, time step and refresh period.
 RANGE_LENGTH = timedelta(hours=3)
 STEP_SECONDS = 30
 REFRESH_SECONDS = 10
 
-FLAGGED = "fraud_prediction = 1"
-COUNTS = {"transactions": "count(*)", "frauds": f"count_if({FLAGGED})"}
-ALERT_DETAILS = ("trans_num", "first_name", "last_name", "state", "amt AS amount", "fraud_probability")
+COUNTS = {"transactions": "bigint", "frauds": "bigint"}
+PANEL_COUNT = {"panel": "string", "bucket": "string", "transactions": "bigint"}
 
 
 @dataclass(frozen=True)
 class TimeRange:
-    """From ``length`` before ``now`` up to ``now``, both ends included."""
+    """From ``length`` before ``now`` up to ``now``, both ends included. A ``now`` without a zone is in UTC."""
 
     now: datetime
     length: timedelta = RANGE_LENGTH
 
-    def holds(self, time: str = "inserted_at") -> str:
-        return f"({time} >= {instant(as_utc(self.now) - self.length)} AND {time} <= {instant(self.now)})"
+    def end(self) -> Column:
+        return F.lit(as_utc(self.now))
+
+    def holds(self, time: ColumnOrName = "inserted_at") -> Column:
+        return as_column(time).between(as_utc(self.now) - self.length, as_utc(self.now))
+
+
+def counts() -> list[Column]:
+    """The aggregates ``COUNTS``: all payments, and the flagged ones."""
+    return [F.count("*").alias("transactions"), F.count_if(is_flagged()).alias("frauds")]
 
 
 def histogram(payments: DataFrame, ranges: AmountRanges) -> DataFrame:
     """``log_range`` and ``transactions`` of each non-empty amount range, with ``bar_no`` rising from 1."""
-    bars = range(len(ranges.labels))
-    counts = ", ".join(f"struct({ranges.labels[bar]!r} AS log_range, count_if(bar = {bar}) AS transactions)" for bar in bars)
-    one_row = payments.selectExpr(f"{ranges.index('amt')} AS bar").selectExpr(f"array({counts}) AS bars")
-    filled = one_row.selectExpr("posexplode(filter(bars, bar -> bar.transactions > 0))")
-    return filled.selectExpr("col.*", "pos + 1 AS bar_no")
-
-
-def time_series(payments: DataFrame, step_seconds: int = STEP_SECONDS, by: Sequence[str] = ()) -> DataFrame:
-    """``transactions`` and ``frauds`` per non-empty step of ``inserted_at``, which starts at ``t`` milliseconds."""
-    return aggregate(payments, [*by, f"{bucket_millis('inserted_at', step_seconds)} AS t"], **COUNTS)
-
-
-def count_by_steps(rows: DataFrame, time: str, steps: Sequence[int], time_range: TimeRange | None = None) -> DataFrame:
-    """Row counts of any table per time bucket, for several steps in seconds. Times without a zone are UTC."""
-    if dict(rows.dtypes)[time] == "timestamp_ntz":
-        time = wall_clock_as_utc(time)
-    rows = rows.where(time_range.holds(time) if time_range else f"{time} IS NOT NULL")
-    finest = aggregate(rows, [f"{bucket_millis(time, gcd(*steps))} AS start"], row_count="count(*)")
-    buckets = ({"step_seconds": str(step), "t": round_down("start", 1000 * step)} for step in dict.fromkeys(steps))
-    return aggregate(finest.selectExpr(fan_out(*buckets), "row_count"), ["step_seconds", "t"], row_count="sum(row_count)")
-
-
-def last_values(series: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduce each ``time_series`` to its last counts and its last count of frauds that is not zero."""
-    return aggregate(
-        derive(series, frauds="nullif(frauds, 0)", flagged_t="IF(frauds > 0, t, NULL)"),
-        by,
-        last_t="max(t)",
-        last_transactions="max_by(transactions, t)",
-        last_frauds="max_by(frauds, t)",
-        last_flagged_t="max(flagged_t)",
-        last_not_null_frauds="max_by(frauds, flagged_t)",
+    index = F.col("index")
+    bars = (
+        F.struct(F.lit(label).alias("log_range"), F.count_if(index == number).alias("transactions"))
+        for number, label in enumerate(ranges.labels)
+    )
+    return (
+        payments.select(ranges.index("amt").alias("index"))
+        .agg(F.array(*bars).alias("bars"))
+        .select(F.posexplode(F.filter("bars", lambda bar: bar["transactions"] > 0)))
+        .select("col.*", (F.col("pos") + 1).alias("bar_no"))
     )
 
 
+def alert_details() -> list[ColumnOrName]:
+    """What an analyst is shown of a flagged payment, beside its time."""
+    return ["trans_num", "first_name", "last_name", "state", F.col("amt").alias("amount"), "fraud_probability"]
+
+
 def alerts(payments: DataFrame) -> DataFrame:
     """The flagged payments in the order they were stored."""
-    listed = payments.where(FLAGGED).selectExpr("inserted_at", "trans_date_trans_time AS timestamp", *ALERT_DETAILS)
-    return listed.orderBy("inserted_at")
+    paid_at = F.col("trans_date_trans_time").alias("timestamp")
+    listed = payments.where(is_flagged()).select("inserted_at", paid_at, *alert_details())
+    # A whole write shares one inserted_at; the further columns let the sort divide it among tasks.
+    return listed.orderBy("inserted_at", "timestamp", "trans_num")
 
 
 def card_work_list(payments: DataFrame, time_range: TimeRange) -> DataFrame:
     """Each card with alerts in the range, beside its spending in all of ``payments``."""
-    cards = aggregate(
-        derive(payments, is_alert=f"{FLAGGED} AND {time_range.holds()}"),
-        ["cc_num"],
-        alerts="count_if(is_alert)",
-        alert_amount=finite_sum("amt", "is_alert"),
-        max_probability="max(fraud_probability) FILTER (WHERE is_alert)",
-        first_time="min(trans_date_trans_time) FILTER (WHERE is_alert)",
-        last_time="max(trans_date_trans_time) FILTER (WHERE is_alert)",
-        card_transactions="count(*)",
-        usual_amount=f"avg({finite('amt')}) FILTER (WHERE NOT {FLAGGED})",
+    is_alert = is_flagged() & time_range.holds()
+
+    def of_alerts(name: str) -> Column:
+        return F.when(is_alert, F.col(name))
+
+    cards = payments.groupBy("cc_num").agg(
+        F.count_if(is_alert).alias("alerts"),
+        finite_sum(of_alerts("amt")).alias("alert_amount"),
+        F.max(of_alerts("fraud_probability")).alias("max_probability"),
+        F.min(of_alerts("trans_date_trans_time")).alias("first_time"),
+        F.max(of_alerts("trans_date_trans_time")).alias("last_time"),
+        F.count("*").alias("card_transactions"),
+        F.avg(F.when(~is_flagged(), finite("amt"))).alias("usual_amount"),
     )
-    return cards.where("alerts > 0")
+    return cards.where(F.col("alerts") > 0)
 
 
 def heat_map(payments: DataFrame, cells_per_degree: int = 2) -> DataFrame:
     """Counts per map cell of the holder's home, for the cells with a flagged payment."""
-    on_the_map = payments.where("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
-    cell = [f"int(floor({axis} * {cells_per_degree})) AS cell_{axis}" for axis in ("lat", "lon")]
-    cells = aggregate(on_the_map, cell, **COUNTS).where("frauds > 0")
-    return cells.selectExpr("cell_lat", "cell_lon", "frauds", "transactions", "frauds / transactions AS flagged_share")
+    on_the_map = payments.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    cell = (F.floor(F.col(axis) * cells_per_degree).cast("int").alias(f"cell_{axis}") for axis in ("lat", "lon"))
+    cells = on_the_map.groupBy(*cell).agg(*counts()).where(F.col("frauds") > 0)
+    share = F.col("frauds") / F.col("transactions")
+    return cells.select("cell_lat", "cell_lon", "frauds", "transactions", share.alias("flagged_share"))
 
 
-def amount_cells(payments: DataFrame, time: str) -> DataFrame:
+def amount_cells(payments: DataFrame, time: ColumnOrName) -> DataFrame:
     """Counts per value of ``time`` and bar of either histogram, from which every count panel follows."""
-    bars = [f"{ALL_AMOUNTS.index('amt')} AS bar", f"{FLAGGED_AMOUNTS.index('amt')} AS flagged_bar"]
-    return aggregate(payments, [time, *bars], **COUNTS)
+    return payments.groupBy(time, *_bars()).agg(*counts())
+
+
+def amount_panels(cells: DataFrame) -> DataFrame:
+    """Both histograms from ``amount_cells``, as ``PANEL_COUNT`` rows."""
+    return _sum_panels(_shares(cells, _amount_buckets()))
 
 
-def _panel(name: str, bucket: str, count: str) -> dict[str, str]:
-    return {"panel": repr(name), "bucket": bucket, "transactions": count}
+def count_panels(payments: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFrame:
+    """All six count panels from one scan, as ``PANEL_COUNT`` rows. The two totals are there even if they are 0."""
+    cells = amount_cells(payments, bucket_millis("inserted_at", step_seconds).alias("t"))
+    whole, step = F.lit("all"), F.col("t").cast("string")
+    totals = {"total": (whole, "transactions"), "detected": (whole, "frauds")}
+    series = {"over_time": (step, "transactions"), "flagged_over_time": (step, "frauds")}
+    zeros = ({"panel": panel, "bucket": "all", "transactions": 0} for panel in totals)
+    shares = _shares(cells, totals | series | _amount_buckets())
+    return _sum_panels(stack(shares, constant_rows(payments.sparkSession, zeros)))
 
 
-_TOTAL_PANELS = (_panel("total", "'all'", "transactions"), _panel("detected", "'all'", "frauds"))
-_SERIES_PANELS = (_panel("over_time", "string(t)", "transactions"), _panel("flagged_over_time", "string(t)", "frauds"))
-_AMOUNT_PANELS = (
-    _panel("amounts", ALL_AMOUNTS.label("bar"), "transactions"),
-    _panel("flagged_amounts", FLAGGED_AMOUNTS.label("flagged_bar"), "frauds"),
-)
+@built_once
+def _bars() -> list[Column]:
+    return [ALL_AMOUNTS.index("amt").alias("bar"), FLAGGED_AMOUNTS.index("amt").alias("flagged_bar")]
 
 
-def amount_panels(cells: DataFrame) -> DataFrame:
-    """Both histograms from ``amount_cells``, as ``panel``, ``bucket`` and ``transactions``."""
-    return _sum_panels(cells.selectExpr(fan_out(*_AMOUNT_PANELS)).where("transactions > 0"))
+@built_once
+def _amount_buckets() -> dict[str, tuple[Column, str]]:
+    return {
+        "amounts": (ALL_AMOUNTS.label("bar"), "transactions"),
+        "flagged_amounts": (FLAGGED_AMOUNTS.label("flagged_bar"), "frauds"),
+    }
 
 
-def count_panels(payments: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFrame:
-    """All six count panels from one scan. The two totals are there even if they are 0."""
-    cells = amount_cells(payments, f"{bucket_millis('inserted_at', step_seconds)} AS t")
-    shares = cells.selectExpr(fan_out(*_TOTAL_PANELS, *_SERIES_PANELS, *_AMOUNT_PANELS)).where("transactions > 0")
-    zeros = payments.sparkSession.sql(f"SELECT {fan_out(*(panel | {'transactions': '0L'} for panel in _TOTAL_PANELS))}")
-    return _sum_panels(stack(shares, zeros))
+def _shares(cells: DataFrame, panels: dict[str, tuple[Column, str]]) -> DataFrame:
+    """What each cell adds to each panel, given the panel's bucket and the count that it shows."""
+    per_panel = fan_out(
+        {"panel": F.lit(panel), "bucket": bucket, "transactions": count} for panel, (bucket, count) in panels.items()
+    )
+    return cells.select(per_panel).where(F.col("transactions") > 0)
 
 
 def _sum_panels(shares: DataFrame) -> DataFrame:
-    return aggregate(shares, ["panel", "bucket"], transactions="sum(transactions)")
-
-
-def sliding_totals(payments: DataFrame, length: timedelta = RANGE_LENGTH, every: int = REFRESH_SECONDS) -> DataFrame:
-    """The two totals as each refresh, ``every`` seconds, would see them, without a copy of a row per refresh.
-
-    A row enters the totals at one refresh and leaves them at another. Time is cut into blocks of one
-    range length; a row touches at most two, and each block sums up its own entries and exits.
-    """
-    seconds = int(length.total_seconds())
-    block = max(1, -(-seconds // every)) * every
-    stays = aggregate(
-        payments,
-        [
-            f"-{round_down('(-unix_micros(inserted_at))', every * 10**6)} div {10**6} AS enters",
-            f"{round_down(f'(unix_seconds(inserted_at) + {seconds})', every)} + {every} AS leaves",
-        ],
-        **COUNTS,
-    ).where("enters < leaves")
-    blocks = f"explode(sequence({round_down('enters', block)}, leaves - 1, {block})) AS block"
-    moves = fan_out(
-        {"second": "greatest(enters, block)", "sign": "1"},
-        {"second": f"least(leaves, block + {block})", "sign": "-1"},
-    )
-    changes = aggregate(
-        stays.selectExpr("*", blocks).selectExpr("*", moves),
-        ["block", "second"],
-        **{name: f"sum(sign * {name})" for name in COUNTS},
-    )
-    levels = derive(
-        changes,
-        next_change=f"lead(second) {over(['block'], ['second'])}",
-        **{name: f"sum({name}) {over(['block'], ['second'], THROUGH_CURRENT)}" for name in COUNTS},
-    )
-    refreshes = levels.where("transactions > 0").selectExpr(f"explode(sequence(second, next_change - 1, {every}))", *COUNTS)
-    return refreshes.selectExpr("timestamp_seconds(col) AS refresh_at", *COUNTS)
+    return shares.groupBy("panel", "bucket").agg(F.sum("transactions").alias("transactions"))

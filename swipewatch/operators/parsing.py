@@ -1,86 +1,54 @@
-"""CSV lines to transactions and back. Damage costs a field or a row, never a batch."""
+"""CSV lines to transactions and back. Damage costs a field, never a row or a batch."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from swipewatch.functions.columns import built_once
 from swipewatch.functions.numbers import finite, parse_double
-from swipewatch.functions.times import parse_date, parse_time
-from swipewatch.operators.frames import derive, fan_out
-from swipewatch.schemas import MESSAGE_ID, RAW_TRANSACTION, ddl
+from swipewatch.schemas import RAW_TRANSACTION, ddl
 
-_DOUBLES = [name for name, sql_type in RAW_TRANSACTION.items() if sql_type == "double"]
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Spark's CSV parser fails the task on a line of more than 20,480 fields. Extra fields are ignored
 # anyway, so a line that could hold that many loses them before it is parsed.
 _SAFE_LINE_BYTES = 20_000
-_DECLARED_FIELDS = f"""'^(?:(?:"[^"]*+")?+[^,]*+,?){{{len(RAW_TRANSACTION)}}}'"""
-
-
-class Checked(NamedTuple):
-    """Rows that can be scored, with time and birth date typed, and the others with a ``reason``."""
-
-    valid: DataFrame
-    rejected: DataFrame
-
-
-def parse_lines(rows: DataFrame, line: str) -> DataFrame:
-    """Add the fields of the CSV text in column ``line``. Empty, missing and unreadable fields are null."""
-    as_text = ddl(dict.fromkeys(RAW_TRANSACTION, "string"))
-    safe_line = f"IF(octet_length({line}) < {_SAFE_LINE_BYTES}, {line}, regexp_extract({line}, {_DECLARED_FIELDS}, 0))"
-    # As a generator the parse runs once per line; as a projection it would be copied into every filter.
-    fields = rows.selectExpr("*", f"inline(array(from_csv({safe_line}, '{as_text}', map('escape', '\"'))))")
-    numbers = {
-        name: parse_double(name) if sql_type == "double" else f"try_cast({name} AS {sql_type})"
-        for name, sql_type in RAW_TRANSACTION.items()
-        if sql_type != "string"
-    }
-    return with_finite_numbers(derive(fields, **numbers))
+_DECLARED_FIELDS = f'^(?:(?:"[^"]*+")*+[^,]*+,?){{{len(RAW_TRANSACTION)}}}'
 
 
-def encode_lines(transactions: DataFrame, line: str) -> DataFrame:
-    """Add column ``line``: the raw fields as the CSV text that ``parse_lines`` reads back."""
-    options = "map('escape', '\"', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')"
-    csv = f"to_csv(struct({', '.join(RAW_TRANSACTION)}), {options})"
-    return derive(with_finite_numbers(transactions), **{line: csv})
+def parse_payloads(rows: DataFrame) -> DataFrame:
+    """Add the fields of the CSV line in column ``payload``. Empty, missing and unreadable fields are null."""
+    return rows.select("*", _text_fields()).withColumns(_numbers()).withColumns(_finite_numbers())
 
 
-def with_finite_numbers(transactions: DataFrame) -> DataFrame:
-    return derive(transactions, **{name: finite(name) for name in _DOUBLES})
-
-
-def with_validity(transactions: DataFrame) -> DataFrame:
-    """Add the parsed ``paid_at`` and ``born_on``, and ``is_valid``: both are real and there is an idx."""
-    typed = transactions.selectExpr("*", fan_out({"paid_at": parse_time("trans_date_trans_time"), "born_on": parse_date("dob")}))
-    return derive(typed, is_valid="idx IS NOT NULL AND paid_at IS NOT NULL AND born_on IS NOT NULL")
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Decode messages: ``msg_key`` becomes text, and ``msg_value`` becomes ``payload`` and its fields."""
+    as_text = {"msg_key": F.col("msg_key").cast("string"), "payload": F.col("msg_value").cast("string")}
+    return parse_payloads(messages.withColumns(as_text).drop("msg_value"))
 
 
-def check_transactions(transactions: DataFrame, also_needed: str | None = None) -> Checked:
-    """Divide raw rows by ``with_validity``. No other field can reject a row, unless it is ``also_needed``."""
-    rows, helpers = with_validity(transactions), ("paid_at", "born_on", "is_valid")
-    accepted = "is_valid"
-    reason = "CASE WHEN idx IS NULL THEN 'bad_idx' WHEN paid_at IS NULL THEN 'bad_time' ELSE 'bad_dob' END"
-    if also_needed:
-        accepted = f"(is_valid AND {also_needed} IS NOT NULL)"
-        reason = f"IF(is_valid, 'no_{also_needed}', {reason})"
-    return Checked(
-        derive(rows.where(accepted), trans_date_trans_time="paid_at", dob="born_on").drop(*helpers),
-        derive(rows.where(f"NOT {accepted}"), reason=reason).drop(*helpers),
-    )
+def with_payload(transactions: DataFrame) -> DataFrame:
+    """Add ``payload``: the raw fields as the CSV line that ``parse_payloads`` reads back."""
+    line = F.to_csv(F.struct(*RAW_TRANSACTION), _DIALECT)
+    return transactions.withColumns(_finite_numbers()).withColumn("payload", line)
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages: ``msg_key`` becomes text, and ``msg_value`` becomes ``payload`` and its fields."""
-    decoded = derive(messages, msg_key="CAST(msg_key AS string)", payload="CAST(msg_value AS string)")
-    return parse_lines(decoded.drop("msg_value"), "payload")
+@built_once
+def _text_fields() -> Column:
+    line = F.col("payload")
+    safe = F.when(F.octet_length(line) < _SAFE_LINE_BYTES, line).otherwise(F.regexp_extract(line, _DECLARED_FIELDS, 0))
+    # As a generator the parse runs once per line; as a projection it would be copied into every filter.
+    return F.inline(F.array(F.from_csv(safe, ddl(dict.fromkeys(RAW_TRANSACTION, "string")), _DIALECT)))
 
 
-def check_messages(parsed: DataFrame, also_needed: str | None = None) -> Checked:
-    """Check the result of ``parse_messages``. A rejected message keeps its position and its payload."""
-    valid, rejected = check_transactions(parsed, also_needed)
-    reason = "IF(payload IS NULL OR payload = '', 'no_payload', reason) AS reason"
-    return Checked(valid.drop("payload"), rejected.selectExpr(*MESSAGE_ID, "payload", reason))
+@built_once
+def _numbers() -> dict[str, Column]:
+    return {
+        name: parse_double(name) if sql_type == "double" else F.col(name).try_cast(sql_type)
+        for name, sql_type in RAW_TRANSACTION.items()
+        if sql_type != "string"
+    }
 
 
-def valid_messages(messages: DataFrame) -> DataFrame:
-    return check_messages(parse_messages(messages)).valid
+@built_once
+def _finite_numbers() -> dict[str, Column]:
+    return {name: finite(name) for name, sql_type in RAW_TRANSACTION.items() if sql_type == "double"}

@@ -6,29 +6,35 @@ divided: every row is still processed, and any set of boundaries gives the same
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from swipewatch.functions.columns import count_below
+
 PIECE_ROWS_SETTING = "spark.swipewatch.pieceRows"
 DEFAULT_PIECE_ROWS = 20_000
 
 # Bounds on what is collected and on what is sent to tasks, however large the input or long its keys.
 # Beyond them, pieces grow instead.
-MAX_SAMPLED_ROWS = 250_000
+MAX_SAMPLED_ROWS = 100_000
+SAMPLING_TASKS = 4
 MAX_BOUNDARIES = 32_000
 MAX_BOUNDARY_TEXT_BYTES = 200
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """``number`` never falls along the order of a group. It is 0 throughout a group that is not ``split``."""
+    """``number`` never falls along the order of a group, and is 0 throughout a group that is left whole.
+
+    ``is_split`` tells the rows of the other groups; it is None if there are none.
+    """
 
     number: Column
-    split: Column | None = None
+    is_split: Column | None = None
 
 
 def find_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: Sequence[str]) -> Pieces:
@@ -37,47 +43,39 @@ def find_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_
     The sample is drawn by a hash of ``row_id``. Spark applies that filter right at the scan, so only
     the sampled rows are parsed.
     """
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     types = dict(rows.dtypes)
-    group = f"xxhash64({', '.join(keys)})"
-    coordinates = [f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order]
-    position = F.expr(f"struct({group} AS _group, {', '.join(coordinates)})")
-    row_hash = f"xxhash64({', '.join(row_id)}, 'pieces')"
-    short_texts = [f"octet_length({name}) <= {MAX_BOUNDARY_TEXT_BYTES}" for name in order if types[name] == "string"]
-    sample = (
-        rows.where(" AND ".join([f"pmod({row_hash}, {piece_rows}) = 0", *short_texts]))
-        .orderBy(F.expr(row_hash))
-        .limit(MAX_SAMPLED_ROWS)
-        .select(position)
-    )
-
-    boundaries = _choose_boundaries([row[0] for row in sample.collect()])
+    group = F.xxhash64(*keys)
+    coordinates = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order]
+    position = F.struct(group.alias("group_hash"), *coordinates)
+    for name in order:
+        if types[name] == "string":
+            rows = rows.where(F.octet_length(name) <= MAX_BOUNDARY_TEXT_BYTES)
+
+    sample = _sample(rows, position, row_id)
+    boundaries = _choose_boundaries([row.position for row in sample.collect()])
     if not boundaries:
         return Pieces(F.lit(0))
     # Spark folds this into one constant array; building it from literals takes a JVM call per number.
-    constant = F.from_json(
+    ascending = F.from_json(
         F.lit(json.dumps([boundary.asDict() for boundary in boundaries])),
-        f"array<{sample.schema[0].dataType.simpleString()}>",
-    )
-    split_groups = sorted({boundary[0] for boundary in boundaries})
-    split = F.expr(f"{group} IN ({', '.join(f'{value}L' for value in split_groups)})")
-    return Pieces(F.when(split, count_below(constant, len(boundaries), position)).otherwise(0), split)
-
-
-def count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array of at most ``size`` lie below ``value``, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(size, 1).bit_length())))
-    return F.aggregate(
-        F.expr(f"array({steps})"),
-        F.lit(0),
-        lambda found, step: F.when(F.try_element_at(ascending, found + step) < value, found + step).otherwise(found),
+        f"array<{sample.schema['position'].dataType.simpleString()}>",
     )
+    is_split = group.isin(sorted({boundary.group_hash for boundary in boundaries}))
+    return Pieces(F.when(is_split, count_below(ascending, len(boundaries), position)).otherwise(0), is_split)
+
+
+def _sample(rows: DataFrame, position: Column, row_id: Sequence[str]) -> DataFrame:
+    """The ``position`` of about one row per piece, thinned out evenly if those are too many."""
+    spark = rows.sparkSession
+    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    draw = F.xxhash64(*row_id, F.lit("pieces"))
+    drawn = rows.where(F.pmod(draw, piece_rows) == 0).select(draw.alias("draw"), position.alias("position"))
+    # Every task reports its own lowest draws, so they are first gathered in a few tasks.
+    return drawn.repartition(SAMPLING_TASKS, "draw").orderBy("draw").limit(MAX_SAMPLED_ROWS)
 
 
-def _choose_boundaries(positions: list[tuple]) -> list[tuple]:
+def _choose_boundaries(positions: list[Row]) -> list[Row]:
     """Evenly spaced positions of the groups that were sampled more than once."""
-    by_group = defaultdict(list)
-    for position in sorted(positions):
-        by_group[position[0]].append(position)
-    candidates = [position for group in by_group.values() if len(group) > 1 for position in group]
+    times_sampled = Counter(position.group_hash for position in positions)
+    candidates = sorted(position for position in positions if times_sampled[position.group_hash] > 1)
     return candidates[:: max(1, math.ceil(len(candidates) / MAX_BOUNDARIES))]

@@ -1,23 +1,25 @@
 """Running sums, maxima and row numbers over groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from swipewatch.operators.frames import aggregate, derive, over, stack
+from swipewatch.functions.columns import ColumnOrName, as_column, named
+from swipewatch.operators.frames import stack
 
-THROUGH_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-BEFORE_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+THROUGH_CURRENT = (Window.unboundedPreceding, Window.currentRow)
+BEFORE_CURRENT = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over a group's rows through this one, before this one, or all of them."""
+    """``F.sum``, ``F.min`` or ``F.max`` of ``value`` over a group's rows through this one, before it, or all."""
 
-    function: Literal["sum", "max"]
-    value: str
+    combine: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
     reach: Literal["through", "before", "all"] = "through"
 
 
@@ -29,28 +31,25 @@ def with_running(
     ``piece`` divides each group into consecutive stretches of ``order``. Every piece is preceded by
     one lead-in row that sums up the pieces before it, so a window over the piece alone is exact.
     """
-    inputs = {name: f"_{name}_input" for name in columns}
-    rows = derive(rows.withColumn("_piece", piece), **{inputs[name]: spec.value for name, spec in columns.items()})
-
-    per_piece, lead_in, result = {}, {}, {}
-    for name, spec in columns.items():
-        combined = f"{spec.function}({inputs[name]})"
-        frame = BEFORE_CURRENT if spec.reach == "before" else THROUGH_CURRENT
-        in_piece = over([*keys, "_piece"], ["_lead_in DESC", *order], frame)
-        per_piece[inputs[name]] = combined
-        if spec.reach == "all":
-            lead_in[inputs[name]] = f"{combined} {over(keys)}"
-            result[name] = f"first({inputs[name]}) {in_piece}"
+    all_pieces = Window.partitionBy(*keys)
+    earlier_pieces = all_pieces.orderBy("_piece").rowsBetween(*BEFORE_CURRENT)
+    in_piece = Window.partitionBy(*keys, "_piece").orderBy(F.desc_nulls_last("_is_lead_in"), *order)
+
+    of_piece, lead_in, result = {}, {}, {}
+    for name, running in columns.items():
+        of_piece[name] = running.combine(name)
+        frame = in_piece.rowsBetween(*(BEFORE_CURRENT if running.reach == "before" else THROUGH_CURRENT))
+        if running.reach == "all":
+            lead_in[name], result[name] = of_piece[name].over(all_pieces), F.first(name).over(frame)
         else:
-            lead_in[inputs[name]] = f"{combined} {over(keys, ['_piece'], BEFORE_CURRENT)}"
-            result[name] = f"{combined} {in_piece}"
+            lead_in[name], result[name] = of_piece[name].over(earlier_pieces), of_piece[name].over(frame)
 
-    lead_ins = derive(aggregate(rows, [*keys, "_piece"], **per_piece), _lead_in="true", **lead_in)
-    totals = derive(stack(derive(rows, _lead_in="false"), lead_ins), **result)
-    return totals.where("NOT _lead_in").drop("_piece", "_lead_in", *inputs.values())
+    rows = rows.withColumns({"_piece": piece} | {name: as_column(running.value) for name, running in columns.items()})
+    lead_ins = rows.groupBy(*keys, "_piece").agg(*named(of_piece)).withColumns(lead_in | {"_is_lead_in": F.lit(True)})
+    return stack(rows, lead_ins).withColumns(result).where(F.isnull("_is_lead_in")).drop("_piece", "_is_lead_in")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, name: str) -> DataFrame:
     """Number each group's rows from 0 in column ``name``; arguments as for ``with_running``."""
-    counted = with_running(rows, keys, order, piece, **{name: Running("sum", "1L")})
-    return derive(counted, **{name: f"{name} - 1"})
+    counted = with_running(rows, keys, order, piece, **{name: Running(F.sum, F.lit(1))})
+    return counted.withColumn(name, F.col(name) - 1)

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.amounts import ALL_AMOUNTS, FLAGGED_AMOUNTS
-from swipewatch.functions.times import DAY_SECONDS, HOUR_SECONDS, bucket_start, instant
-from swipewatch.operators import panels
-from swipewatch.operators.frames import aggregate
-from swipewatch.operators.panels import COUNTS, FLAGGED, STEP_SECONDS, TimeRange
+from swipewatch.functions.scores import is_flagged
+from swipewatch.functions.times import DAY_SECONDS, HOUR_SECONDS, bucket_start
+from swipewatch.operators import panels, series
+from swipewatch.operators.panels import STEP_SECONDS, TimeRange
 from swipewatch.schemas import PAYMENT, SCORE
-from swipewatch.sinks.versioned_table import Versions
+from swipewatch.sinks.dashboard import Dashboard
 from swipewatch.sources.tables import read_store, table_path
 from swipewatch.workspace import run_folder
 
@@ -19,33 +20,6 @@ from swipewatch.workspace import run_folder
 REPORT_RANGE = TimeRange(now=datetime(2025, 4, 8, 2, tzinfo=UTC))
 
 
-class Dashboard:
-    """The published panels: the tables ``counts``, ``map_points`` and ``alerts``, replaced together."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._refreshes = Versions(spark, path)
-
-    def refresh(self, store: DataFrame, time_range: TimeRange) -> int:
-        """Publish all eight panels and return the refresh's number.
-
-        A DataFrame lists its files once, so all panels see the same rows while the scorer appends more.
-        """
-        payments = store.where(time_range.holds())
-        number = max(self._refreshes.numbers(), default=0) + 1
-        with self._refreshes.commit(number) as draft:
-            panels.count_panels(payments).write.parquet(f"{draft}/counts")
-            payments.where(FLAGGED).write.parquet(f"{draft}/map_points")
-            flagged = self._spark.read.schema(payments.schema).parquet(f"{draft}/map_points")
-            panels.alerts(flagged).write.parquet(f"{draft}/alerts")
-        # The refresh before this one stays for readers that are still in it.
-        self._refreshes.discard_own(before=number - 1)
-        return number
-
-    def read(self, table: str = "counts") -> DataFrame:
-        return self._spark.read.parquet(f"{self._refreshes.folder(max(self._refreshes.numbers()))}/{table}")
-
-
 def refresh_dashboard(
     spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE, output: str | None = None
 ) -> DataFrame:
@@ -57,17 +31,17 @@ def refresh_dashboard(
 
 def total_transactions(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """The number of payments stored in the range, stamped with its end."""
-    return _recent(spark, data_dir, time_range).selectExpr(f"{instant(time_range.now)} AS t", "count(*) AS transactions")
+    return _recent(spark, data_dir, time_range).agg(time_range.end().alias("t"), F.count("*").alias("transactions"))
 
 
 def detected_frauds(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """The number of payments flagged in the range."""
-    return _recent(spark, data_dir, time_range).where(FLAGGED).selectExpr("count(*) AS frauds")
+    return _recent_alerts(spark, data_dir, time_range).agg(F.count("*").alias("frauds"))
 
 
 def all_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of all and of flagged payments in the whole store."""
-    return aggregate(read_store(spark, data_dir), [], **COUNTS)
+    return read_store(spark, data_dir).agg(*panels.counts())
 
 
 def amount_histogram(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
@@ -77,28 +51,33 @@ def amount_histogram(spark: SparkSession, data_dir: str, time_range: TimeRange =
 
 def flagged_amount_histogram(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """Flagged payments of the range by amount."""
-    return panels.histogram(_recent(spark, data_dir, time_range).where(FLAGGED), FLAGGED_AMOUNTS)
+    return panels.histogram(_recent_alerts(spark, data_dir, time_range), FLAGGED_AMOUNTS)
 
 
 def transactions_over_time(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """Payments stored per 30 seconds of the range."""
-    return panels.time_series(_recent(spark, data_dir, time_range)).drop("frauds").orderBy("t")
+    return series.time_series(_recent(spark, data_dir, time_range)).select("t", "transactions").orderBy("t")
 
 
 def flagged_over_time(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """Payments flagged per 30 seconds of the range."""
-    return panels.time_series(_recent(spark, data_dir, time_range).where(FLAGGED)).drop("transactions").orderBy("t")
+    return series.time_series(_recent_alerts(spark, data_dir, time_range)).select("t", "frauds").orderBy("t")
 
 
 def flagged_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged payments of the whole store by the hour in which they were made."""
-    hour = f"{bucket_start('trans_date_trans_time', HOUR_SECONDS)} AS hour_start"
-    return aggregate(read_store(spark, data_dir).where(FLAGGED), [hour], frauds="count(*)").orderBy("hour_start")
+    return (
+        read_store(spark, data_dir)
+        .where(is_flagged())
+        .groupBy(bucket_start("trans_date_trans_time", HOUR_SECONDS).alias("hour_start"))
+        .agg(F.count("*").alias("frauds"))
+        .orderBy("hour_start")
+    )
 
 
 def flagged_map_points(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """The full record of every payment flagged in the range, for markers on a map."""
-    return _recent(spark, data_dir, time_range).where(FLAGGED).selectExpr(*PAYMENT, *SCORE, "inserted_at")
+    return _recent_alerts(spark, data_dir, time_range).select(*PAYMENT, *SCORE, "inserted_at")
 
 
 def flagged_heat_map(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
@@ -118,13 +97,13 @@ def alerts_by_card(spark: SparkSession, data_dir: str, time_range: TimeRange = R
 
 def latest_series_values(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """Single figures per shop category: the end of its 30-second series, and its last step with an alert."""
-    series = panels.time_series(_recent(spark, data_dir, time_range), by=["category"])
-    return panels.last_values(series, ["category"])
+    by = ["category"]
+    return series.last_values(series.time_series(_recent(spark, data_dir, time_range), by=by), by)
 
 
 def sliding_range_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two three-hour totals as every 10-second refresh would have shown them."""
-    return panels.sliding_totals(read_store(spark, data_dir))
+    return series.sliding_totals(read_store(spark, data_dir))
 
 
 def count_over_time(
@@ -136,8 +115,12 @@ def count_over_time(
     time_range: TimeRange | None = None,
 ) -> DataFrame:
     """Row counts of any table of the folder per time bucket, at several zoom steps."""
-    return panels.count_by_steps(spark.read.parquet(table_path(data_dir, table)), time_column, steps, time_range)
+    return series.count_by_steps(spark.read.parquet(table_path(data_dir, table)), time_column, steps, time_range)
 
 
 def _recent(spark: SparkSession, data_dir: str, time_range: TimeRange) -> DataFrame:
     return read_store(spark, data_dir).where(time_range.holds())
+
+
+def _recent_alerts(spark: SparkSession, data_dir: str, time_range: TimeRange) -> DataFrame:
+    return _recent(spark, data_dir, time_range).where(is_flagged())

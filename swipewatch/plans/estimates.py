@@ -1,92 +1,41 @@
-"""Reports from mergeable sketches: no sort and no shuffle of rows, at a small stated error."""
+"""Reports that trade a small, stated error for a single pass without sorting."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from swipewatch.functions.numbers import double, finite
-from swipewatch.functions.scores import IS_LABELLED
-from swipewatch.functions.times import utc_date
-from swipewatch.operators.frames import aggregate, derive, over, stack
-from swipewatch.operators.panels import FLAGGED
-from swipewatch.operators.pieces import count_below
+from swipewatch.functions.numbers import finite
+from swipewatch.operators import sketches
 from swipewatch.sources.tables import read_store, read_table
-from swipewatch.workspace import materialize
-
-# A quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
-# 2**15 registers give distinct counts a standard error of 0.6 percent.
-SKETCH_BITS = 15
 
 ALERT_BUDGETS_PER_MILLE = (5, 10, 20, 50, 100)
 AMOUNT_PERCENTILES = (10, 25, 50, 75, 90, 99)
 RECALL_PERCENTS = range(1, 101)
-MAX_SPLITS = 100
 
 
 def approx_alert_budget_thresholds(
     spark: SparkSession, data_dir: str, budgets: Sequence[int] = ALERT_BUDGETS_PER_MILLE
 ) -> DataFrame:
     """The thresholds that would keep alerts to the share of traffic that analysts can review."""
+    scores = read_store(spark, data_dir).withColumnRenamed("fraud_probability", "threshold")
     shares = {budget: 1 - budget / 1000 for budget in budgets}
-    return quantiles(read_store(spark, data_dir), [], "fraud_probability", shares).toDF("budget_per_mille", "transactions", "threshold")
+    return sketches.quantiles(scores, [], "threshold", "budget_per_mille", shares)
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = AMOUNT_PERCENTILES) -> DataFrame:
+def approx_amount_quantiles(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = AMOUNT_PERCENTILES
+) -> DataFrame:
     """Amount percentiles per shop category and decision, to check the histograms' fixed edges against."""
-    by = ["category", "fraud_prediction"]
-    payments = read_store(spark, data_dir).where(f"{finite('amt')} IS NOT NULL")
+    payments = read_store(spark, data_dir).withColumn("amount", finite("amt")).dropna(subset="amount")
     shares = {percentile: percentile / 100 for percentile in percentiles}
-    return quantiles(payments, by, "amt", shares).toDF(*by, "percentile_no", "transactions", "amount")
+    return sketches.quantiles(payments, ["category", "fraud_prediction"], "amount", "percentile_no", shares)
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different cards that paid and were flagged per day, per month and overall, from daily sketches."""
-    counted = {
-        "cards": ("cc_num", "true"),
-        "flagged_cards": ("cc_num", FLAGGED),
-        "distinct_transactions": ("trans_num", "true"),
-    }
-    # Sketches skip empty text, so they are given hashes instead.
-    sketches = {
-        name: f"hll_sketch_agg(IF({column} IS NOT NULL AND {condition}, xxhash64({column}), NULL), {SKETCH_BITS})"
-        for name, (column, condition) in counted.items()
-    }
-    day = f"{utc_date('trans_date_trans_time')} AS day"
-    days = aggregate(read_store(spark, data_dir), [day], transactions="count(*)", **sketches)
-    periods = days.selectExpr("*", "explode(array(string(day), substring_index(string(day), '-', 2), 'all')) AS period_label")
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
-    return aggregate(periods, ["period_label"], transactions="sum(transactions)", **estimates)
+    """How many different cards paid and were flagged per day, per month and overall."""
+    return sketches.active_cards(read_store(spark, data_dir))
 
 
 def approx_precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A curve small enough to plot: thresholds about one percent of recall apart, with exact figures at each."""
-    scores = read_table(spark, data_dir, "evaluation_scores").where(IS_LABELLED)
-    shares = {percent: 1 - percent / 100 for percent in RECALL_PERCENTS}
-    found = quantiles(scores.where("is_fraud = 1"), ["data_split"], "fraud_probability", shares)
-    points = materialize(found.selectExpr("data_split", "name AS recall_percent", "quantile AS threshold"))
-
-    most = MAX_SPLITS * len(shares)
-    negated = sorted(-point.threshold for point in points.limit(most + 1).collect())
-    if len(negated) > most:
-        raise ValueError(f"The scores have more than {MAX_SPLITS} splits; use the exact curve instead.")
-    grid = F.expr(f"CAST(array({', '.join(map(double, negated))}) AS array<double>)")
-    highest_reached = -F.get(grid, count_below(grid, len(negated), F.expr("-fraud_probability")))
-    steps = aggregate(scores.withColumn("threshold", highest_reached), ["data_split", "threshold"], size="count(*)", frauds="sum(is_fraud)")
-
-    at_or_above = over(["data_split"], ["threshold DESC NULLS LAST"])
-    curve = derive(
-        stack(points, steps),
-        precision_score=f"try_divide(sum(frauds) {at_or_above}, sum(size) {at_or_above})",
-        recall_score=f"try_divide(sum(frauds) {at_or_above}, sum(frauds) {over(['data_split'])})",
-    )
-    return curve.where("recall_percent IS NOT NULL").drop("size", "frauds")
-
-
-def quantiles(rows: DataFrame, by: Sequence[str], value: str, shares: dict[int, float]) -> DataFrame:
-    """Per non-empty group and named share: ``name``, the group's ``size`` and a value at about that rank."""
-    wanted = f"array({', '.join(map(double, shares.values()))})"
-    groups = aggregate(rows, by, size="count(*)", found=f"percentile_approx({value}, {wanted}, {QUANTILE_ACCURACY})")
-    each = groups.selectExpr(*by, "size", "posexplode(found) AS (position, quantile)")
-    return each.selectExpr(*by, f"array({', '.join(map(str, shares))})[position] AS name", "size", "quantile")
+    return sketches.sketched_curve(read_table(spark, data_dir, "evaluation_scores"), RECALL_PERCENTS)

@@ -1,119 +1,111 @@
 """Features, preprocessing and folds of the trainer's two tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import floor_div
-from swipewatch.functions.scores import IS_LABELLED
+from swipewatch.functions.scores import is_labelled
 from swipewatch.model.layout import fit_layout, one_hot_positions, standardize
-from swipewatch.model.selection import with_folds
-from swipewatch.model.settings import BoostingSettings
-from swipewatch.operators.features import with_features, with_row_features
-from swipewatch.operators.frames import derive, stack
-from swipewatch.operators.history import CARD_STATE, CardHistory
-from swipewatch.operators.parsing import check_transactions
-from swipewatch.schemas import CATEGORICAL_FEATURES, FEATURES, HISTORY_FEATURES, NUMERIC_FEATURES, ROW_FEATURES
+from swipewatch.operators.features import with_row_features
+from swipewatch.operators.frames import by_split
+from swipewatch.operators.history import CARD_STATE, TABLE_ORDER, CardHistory
+from swipewatch.operators.validation import check_transactions, rejected
+from swipewatch.plans.inputs import labelled_split, labelled_splits, valid_split
+from swipewatch.schemas import CATEGORICAL_FEATURES, HISTORY_FEATURES, NUMERIC_FEATURES, ROW_FEATURES
 from swipewatch.sinks.append_table import AppendTable
 from swipewatch.sinks.results import write_result
 from swipewatch.sinks.versioned_table import VersionedTable
-from swipewatch.sources.tables import read_splits, read_table
+from swipewatch.sources.tables import read_splits
 from swipewatch.sources.topic import INTAKE_LIMIT
+from swipewatch.threads import concurrently
+from swipewatch.training.selection import with_folds
+from swipewatch.training.settings import BoostingSettings
 from swipewatch.workspace import materialize, run_folder
 
-SPLITS = ("train", "test")
 
+class HistoryByPeriod:
+    """Card history loaded period by period. A load reads only the new rows and each card's saved state."""
 
-def valid_rows(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    return check_transactions(read_table(spark, data_dir, f"{split}_transactions")).valid
-
-
-def labelled_features(valid: DataFrame) -> DataFrame:
-    """``idx``, features and label of the labelled rows. Unlabelled rows still count in card history."""
-    return with_features(valid).where(IS_LABELLED).selectExpr("idx", *FEATURES, "is_fraud")
-
+    def __init__(self, spark: SparkSession, path: str):
+        self.states = VersionedTable(spark, f"{path}/card_states", CARD_STATE, ["cc_num"])
+        self.features = AppendTable(spark, f"{path}/features", {"idx": "bigint"} | HISTORY_FEATURES)
 
-def by_split(frames: dict[str, DataFrame]) -> DataFrame:
-    """One frame with the key of each part in a leading column ``data_split``."""
-    return stack(*(rows.selectExpr(f"{split!r} AS data_split", "*") for split, rows in frames.items()))
+    def load(self, payments: DataFrame, period: int, keep_features: bool = True) -> None:
+        """Continue history with the next period, counted from 0. Loading a period again changes nothing."""
+        expected = self.states.next_version()
+        if period > expected:
+            raise ValueError(f"Period {expected} must be loaded before period {period}.")
+        if period == expected:
+            payments = materialize(payments.select(*TABLE_ORDER.columns, "cc_num", "amt"))
+            history = CardHistory(payments, earlier=self.states.read_keys(payments, before=period))
+            if keep_features:
+                self.features.append(history.features(), f"period-{period}")
+            self.states.upsert(history.states(), period)
 
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age, calendar, distance and logarithm features of each valid training row."""
-    return with_row_features(valid_rows(spark, data_dir, "train")).selectExpr("idx", *ROW_FEATURES)
+    return with_row_features(valid_split(spark, data_dir, "train")).select("idx", *ROW_FEATURES)
 
 
 def card_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid training row's place in its card's history, and the mean of the card's last ten amounts."""
-    return CardHistory(valid_rows(spark, data_dir, "train")).features().selectExpr("idx", *HISTORY_FEATURES)
+    return CardHistory(valid_split(spark, data_dir, "train")).features().select("idx", *HISTORY_FEATURES)
 
 
 def batch_scoped_card_history(spark: SparkSession, data_dir: str, batch_rows: int = INTAKE_LIMIT) -> DataFrame:
     """Card history of the training rows as the scorer would see it, starting afresh in every batch."""
-    batched = derive(valid_rows(spark, data_dir, "train"), batch_id=floor_div("idx", batch_rows))
-    return CardHistory(batched, scope=["batch_id"]).features().selectExpr("idx", "batch_id", "tx_count_user", "amt_mean_user")
-
-
-class HistoryByPeriod:
-    """Card history loaded period by period. A load reads only the new rows and each card's saved state."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.states = VersionedTable(spark, f"{path}/card_states", CARD_STATE, ["cc_num"])
-        self.features = AppendTable(spark, f"{path}/features", {"idx": "bigint"} | HISTORY_FEATURES)
-
-    def load(self, payments: DataFrame, period: int, keep_features: bool = True) -> None:
-        """Continue history with the next period, counted from 0. Loading a period again changes nothing."""
-        if period > self.states.next_version():
-            raise ValueError(f"Period {self.states.next_version()} must be loaded before period {period}.")
-        history = CardHistory(payments, earlier=self.states.read_keys(payments, before=period))
-        if keep_features:
-            self.features.append(history.features(), f"period-{period}")
-        self.states.upsert(history.states(), period)
+    batched = valid_split(spark, data_dir, "train").withColumn("batch_id", floor_div("idx", batch_rows))
+    history = CardHistory(batched, scope=["batch_id"])
+    return history.features().select("idx", "batch_id", "tx_count_user", "amt_mean_user")
 
 
 def extend_card_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each card's state after the training period, and continue from it with the test period."""
     history = HistoryByPeriod(spark, output or run_folder(spark, "card-history"))
-    history.load(valid_rows(spark, data_dir, "train"), period=0, keep_features=False)
-    history.load(valid_rows(spark, data_dir, "test"), period=1)
-    return history.features.read().selectExpr("idx", "tx_count_user", "amt_mean_user")
+    history.load(valid_split(spark, data_dir, "train"), period=0, keep_features=False)
+    history.load(valid_split(spark, data_dir, "test"), period=1)
+    return history.features.read().select("idx", "tx_count_user", "amt_mean_user")
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the 14 features and the label by split, free of names, addresses and card numbers."""
+    """Write the 14 features and the label by split, free of names, addresses and card numbers.
+
+    The idx of each invalid or unlabelled row goes to ``set_aside``, with the reason.
+    """
     output = output or run_folder(spark, "feature-matrix")
-    checked = {split: check_transactions(rows) for split, rows in read_splits(spark, data_dir).items()}
-    set_aside = {
-        split: stack(
-            rejected.selectExpr("idx", "reason"),
-            valid.where(f"({IS_LABELLED}) IS NOT TRUE").selectExpr("idx", "'bad_label' AS reason"),
-        )
-        for split, (valid, rejected) in checked.items()
-    }
-    write_result(by_split(set_aside), f"{output}/set_aside")
-    matrix = by_split({split: labelled_features(rows.valid) for split, rows in checked.items()})
-    return write_result(matrix, f"{output}/matrix", "data_split")
+    checked = check_transactions(by_split(read_splits(spark, data_dir)))
+    unusable = rejected(checked.withColumn("reason", F.coalesce("reason", F.when(~is_labelled(), "bad_label"))))
+    matrix, _ = concurrently(
+        spark,
+        lambda: write_result(by_split(labelled_splits(spark, data_dir)), f"{output}/matrix", "data_split"),
+        lambda: write_result(unusable.select("data_split", "idx", "reason"), f"{output}/set_aside"),
+    )
+    return matrix
 
 
 def fit_preprocessing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save a model's input layout: means, spreads and known categories of the training rows."""
-    layout = fit_layout(labelled_features(valid_rows(spark, data_dir, "train")))
-    return write_result(layout, f"{output or run_folder(spark, 'preprocessing')}/layout")
+    output = output or run_folder(spark, "preprocessing")
+    return write_result(fit_layout(labelled_split(spark, data_dir, "train")), f"{output}/layout")
 
 
 def standardize_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features of both splits, scaled by the mean and spread of the training rows alone."""
-    train, test = (labelled_features(valid_rows(spark, data_dir, split)).selectExpr("idx", *NUMERIC_FEATURES) for split in SPLITS)
-    train = materialize(train)
-    return standardize(by_split({"train": train, "test": test}), train)
+    splits = {split: rows.select("idx", *NUMERIC_FEATURES) for split, rows in labelled_splits(spark, data_dir).items()}
+    splits["train"] = materialize(splits["train"])
+    return standardize(by_split(splits), splits["train"])
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows' categories as positions in the one-hot code of the training rows."""
-    coded = one_hot_positions(valid_rows(spark, data_dir, "test"), valid_rows(spark, data_dir, "train").where(IS_LABELLED))
-    return coded.selectExpr("idx", "width", *(f"{name}_pos" for name in CATEGORICAL_FEATURES))
+    training = valid_split(spark, data_dir, "train").where(is_labelled())
+    coded = one_hot_positions(valid_split(spark, data_dir, "test").select("idx", *CATEGORICAL_FEATURES), training)
+    return coded.select("idx", "width", *(f"{name}_pos" for name in CATEGORICAL_FEATURES))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()) -> DataFrame:
     """The training weight of each labelled row, and its place in three folds that keep the fraud share."""
-    labelled = valid_rows(spark, data_dir, "train").where(IS_LABELLED).selectExpr("idx", "is_fraud")
-    weight = f"IF(is_fraud = 1, {settings.fraud_weight}, 1) AS class_weight"
-    return with_folds(labelled, settings.seed).selectExpr("idx", "is_fraud", weight, "fold")
+    labelled = materialize(valid_split(spark, data_dir, "train").where(is_labelled()).select("idx", "is_fraud"))
+    weight = F.when(F.col("is_fraud") == 1, settings.fraud_weight).otherwise(1)
+    return with_folds(labelled, settings.seed).select("idx", "is_fraud", weight.alias("class_weight"), "fold")

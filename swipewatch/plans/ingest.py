@@ -1,77 +1,56 @@
 """Getting payments in: publishing exports, loading them into a table, and checking what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.functions.numbers import finite
-from swipewatch.functions.scores import IS_LABELLED
-from swipewatch.functions.times import utc_date
-from swipewatch.operators.frames import aggregate, cached, fan_out, stack
+from swipewatch.operators.frames import by_split
 from swipewatch.operators.messages import messages_from_lines, messages_from_transactions
-from swipewatch.operators.parsing import check_transactions, parse_messages, with_validity
-from swipewatch.schemas import CATEGORICAL_FEATURES, MESSAGE_ID, PAYMENT, TRANSACTION
+from swipewatch.operators.parsing import parse_messages
+from swipewatch.operators.validation import accepted, check_transactions, count_flaws, rejected
+from swipewatch.schemas import MESSAGE_ID, PAYMENT, TRANSACTION
 from swipewatch.sinks.results import write_result
 from swipewatch.sources.csv_files import read_transactions
 from swipewatch.sources.tables import read_splits, read_table
 from swipewatch.sources.topic import FolderTopic
 from swipewatch.workspace import run_folder
 
-# What breaks or distorts a feature, as conditions on a raw row with its parsed paid_at and born_on.
-ROW_CHECKS = {
-    "bad_time": "paid_at IS NULL",
-    "bad_dob": "born_on IS NULL",
-    "bad_label": f"({IS_LABELLED}) IS NOT TRUE",
-    "born_later": f"born_on > {utc_date('paid_at')}",
-    "no_card": "cc_num IS NULL",
-    "bad_amount": f"({finite('amt')} > -1) IS NOT TRUE",
-    "bad_population": "(city_pop > -1) IS NOT TRUE",
-    "no_position": " OR ".join(f"{finite(name)} IS NULL" for name in ("lat", "lon", "merch_lat", "merch_long")),
-    "no_category": " OR ".join(f"{name} IS NULL" for name in CATEGORICAL_FEATURES),
-}
-
-_AS_TEXT = ("string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
-
 
 def publish_transaction_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every exported line but the headers as a keyed message, and return what the topic then holds."""
-    topic = FolderTopic(output or run_folder(spark, "topic"))
-    topic.publish(messages_from_lines(read_table(spark, data_dir, "export_lines")), "export_lines")
-    return topic.read(spark).selectExpr("file_name", *_AS_TEXT)
+    messages = messages_from_lines(read_table(spark, data_dir, "export_lines"))
+    return _publish(messages, "export_lines", output).select("file_name", "msg_key", "msg_value")
 
 
 def encode_transaction_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the test table as keyed CSV messages, to replay it through the scorer."""
-    topic = FolderTopic(output or run_folder(spark, "topic"))
-    topic.publish(messages_from_transactions(read_table(spark, data_dir, "test_transactions")), "test_transactions")
-    return topic.read(spark).selectExpr("msg_offset AS idx", *_AS_TEXT)
+    messages = messages_from_transactions(read_table(spark, data_dir, "test_transactions"))
+    published = _publish(messages, "test_transactions", output)
+    return published.select(F.col("msg_offset").alias("idx"), "msg_key", "msg_value")
 
 
 def parse_message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every retained message split into its fields, however damaged; the label is left out."""
     parsed = parse_messages(read_table(spark, data_dir, "topic_messages"))
-    return parsed.selectExpr(*MESSAGE_ID, "sent_at", "msg_key", *PAYMENT)
+    return parsed.select(*MESSAGE_ID, "sent_at", "msg_key", *PAYMENT)
 
 
-def load_csv_folder(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
+def load_csv_folder(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Load CSV exports into the typed table ``transactions``; invalid lines go to ``quarantine``."""
-    output = output or run_folder(spark, "load")
-    with cached(read_transactions(spark, csv_folder)) as lines:
-        valid, rejected = check_transactions(lines)
-        write_result(rejected.selectExpr("file_name", "line_text", "reason"), f"{output}/quarantine")
-        return write_result(valid.selectExpr("file_name", *TRANSACTION), f"{output}/transactions")
+    checked = check_transactions(read_transactions(spark, csv_folder))
+    write_result(rejected(checked).select("file_name", "payload", "reason"), f"{output}/quarantine")
+    return write_result(accepted(checked).select("file_name", *TRANSACTION), f"{output}/transactions")
 
 
 def validate_training_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count, before training, the rows of both labelled inputs that would break or distort features."""
-    reports = (
-        failed_checks(rows).selectExpr(f"{split!r} AS data_split", "*") for split, rows in read_splits(spark, data_dir).items()
-    )
-    return write_result(stack(*reports), f"{output or run_folder(spark, 'validation')}/report")
+    output = output or run_folder(spark, "validation")
+    reports = {split: count_flaws(rows) for split, rows in read_splits(spark, data_dir).items()}
+    return write_result(by_split(reports), f"{output}/report")
 
 
-def failed_checks(transactions: DataFrame) -> DataFrame:
-    """A row per check. Counting per transaction number first finds the repeats in the same scan."""
-    failures = {name: f"count_if({condition})" for name, condition in ROW_CHECKS.items()}
-    failures["repeated"] = "greatest(count(trans_num) - 1, 0)"
-    per_number = aggregate(with_validity(transactions), ["trans_num"], total_rows="count(*)", **failures)
-    totals = aggregate(per_number, [], **{name: f"coalesce(sum({name}), 0)" for name in ("total_rows", *failures)})
-    return totals.selectExpr(fan_out(*({"check_name": repr(name), "failed_rows": name} for name in failures)), "total_rows")
+def _publish(messages: DataFrame, publication: str, output: str | None) -> DataFrame:
+    """Publish to a folder topic, and read it back with key and value as text."""
+    spark = messages.sparkSession
+    topic = FolderTopic(output or run_folder(spark, "topic"))
+    topic.publish(messages, publication)
+    return topic.read(spark).withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})

@@ -3,174 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.numbers import floor_div
-from swipewatch.functions.scores import IS_LABELLED, is_flagged, prediction
-from swipewatch.functions.times import HOUR_SECONDS, bucket_start, month_key
-from swipewatch.model.layout import profile_features
-from swipewatch.model.scoring import LIVE_MODEL, Scorer
-from swipewatch.operators import metrics
-from swipewatch.operators.features import with_batch_features
-from swipewatch.operators.frames import aggregate, derive, stack
-from swipewatch.operators.history import MESSAGE_ORDER, CardHistory
-from swipewatch.operators.lookup import null_safe_join
-from swipewatch.operators.parsing import parse_messages, valid_messages, with_validity
-from swipewatch.operators.running import Running, with_running
-from swipewatch.plans.features import labelled_features, valid_rows
-from swipewatch.schemas import CATEGORICAL_FEATURES, FEATURES, MESSAGE_ID
+from swipewatch.model import drift
+from swipewatch.model.saved import LIVE_MODEL
+from swipewatch.model.scoring import load_scorer
+from swipewatch.operators import delivery
+from swipewatch.operators.validation import valid_messages
+from swipewatch.plans.inputs import labelled_split
 from swipewatch.sources.tables import read_store, read_table
-from swipewatch.workspace import materialize
-
-LATENCY_BUCKET_SECONDS = 600
-LATENCY_PERCENTILES = (50, 95, 99)
-
-# Offsets within a partition and counted latencies within a bucket are distinct, which bounds these pieces.
-_VALUES_PER_PIECE = 50_000
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition, what the scorer passes over silently: missing offsets, unusable messages, late payments."""
-    checked = with_validity(parse_messages(read_table(spark, data_dir, "topic_messages")))
-    messages = materialize(checked.selectExpr(*MESSAGE_ID, "IF(is_valid, unix_seconds(paid_at), NULL) AS paid"))
-    in_order = with_running(
-        messages,
-        ["partition_id"],
-        ["msg_offset"],
-        F.expr(f"msg_offset div {_VALUES_PER_PIECE}"),
-        previous_offset=Running("max", "msg_offset", "before"),
-        newest_before=Running("max", "paid", "before"),
-    )
-    return aggregate(
-        in_order,
-        ["partition_id"],
-        messages="count(*)",
-        first_offset="min(msg_offset)",
-        last_offset="max(msg_offset)",
-        missing_offsets="max(msg_offset) - min(msg_offset) - (count(*) - 1)",
-        gaps="count_if(msg_offset - previous_offset > 1)",
-        invalid_messages="count_if(paid IS NULL)",
-        late_messages="count_if(paid < newest_before)",
-        max_late_seconds="greatest(max(newest_before - paid), 0)",
-    )
+    return delivery.partition_health(_topic(spark, data_dir))
 
 
 def reconcile_topic_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the scorer lost, has not reached yet, or stored more often than they were sent."""
-    last_write = read_store(spark, data_dir).selectExpr("max(inserted_at)").scalar()
-    status = """CASE WHEN messages = 0 THEN 'expired'
-                     WHEN stored_rows = 0 THEN IF(sent_at <= last_write, 'lost', 'pending')
-                     WHEN stored_rows > messages THEN 'doubled'
-                     ELSE 'ok' END"""
-    journeys = _journeys(spark, data_dir).withColumn("last_write", last_write)
-    return journeys.selectExpr("trans_num", "messages", "stored_rows", f"{status} AS status")
+    return delivery.reconcile(_topic(spark, data_dir), read_store(spark, data_dir))
 
 
 def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time from first sent to first stored, per ten minutes of sending."""
-    latencies = aggregate(
-        _journeys(spark, data_dir).where("messages > 0 AND stored_rows > 0"),
-        [
-            f"{bucket_start('sent_at', LATENCY_BUCKET_SECONDS)} AS bucket_start",
-            f"{floor_div('unix_micros(inserted_at) - unix_micros(sent_at)', 1000)} AS latency",
-        ],
-        size="count(*)",
-    )
-    ranked = with_running(
-        latencies,
-        ["bucket_start"],
-        ["latency"],
-        F.expr(f"latency div {_VALUES_PER_PIECE}"),
-        reached=Running("sum", "size"),
-        total=Running("sum", "size", "all"),
-    )
-    percentiles = {f"p{p}_ms": f"min(latency) FILTER (WHERE 100 * reached >= {p} * total)" for p in LATENCY_PERCENTILES}
-    return aggregate(ranked, ["bucket_start"], transactions="sum(size)", **percentiles, max_ms="max(latency)")
+    return delivery.latency_percentiles(_topic(spark, data_dir), read_store(spark, data_dir))
 
 
 def production_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction's first stored decision against the label its messages carried, hour by hour."""
-    labels = _messages(spark, data_dir).where(IS_LABELLED).selectExpr("trans_num", "is_fraud")
-    stored = read_store(spark, data_dir).selectExpr("trans_num", "struct(inserted_at, -fraud_probability AS doubt) AS decision")
-    both = stack(labels, stored).where("trans_num IS NOT NULL")
-    judged = aggregate(both, ["trans_num"], is_fraud="max(is_fraud)", decision="min(decision)").where("decision IS NOT NULL")
-    hours = aggregate(
-        derive(judged, fraud_prediction=prediction("-decision.doubt")),
-        [f"{bucket_start('decision.inserted_at', HOUR_SECONDS)} AS hour_start"],
-        unlabelled="count_if(is_fraud IS NULL)",
-        **metrics.OUTCOMES,
-    )
-    return metrics.with_precision_and_recall(hours)
+    """Stored decisions, hour by hour, against the labels that the messages carried and the scorer dropped."""
+    return delivery.hourly_accuracy(_topic(spark, data_dir), read_store(spark, data_dir))
 
 
 def train_serve_skew(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
-    """Each message scored with the card history of its batch, as served, and of the whole topic, as trained."""
-    scorer = Scorer.load(spark, data_dir, model)
-    served = scorer.with_probability(with_batch_features(_messages(spark, data_dir)), "batch_probability")
-    served = served.selectExpr(*MESSAGE_ORDER.columns, "cc_num", "amt", *FEATURES, "batch_probability")
-    served = materialize(served.withColumnsRenamed({"tx_count_user": "batch_tx_count", "amt_mean_user": "batch_amt_mean"}))
-    return scorer.with_probability(CardHistory(served, MESSAGE_ORDER).features(), "full_probability").selectExpr(
-        *MESSAGE_ID,
-        "batch_tx_count",
-        "tx_count_user AS full_tx_count",
-        "batch_amt_mean",
-        "amt_mean_user AS full_amt_mean",
-        "batch_probability",
-        "full_probability",
-        f"{is_flagged('batch_probability')} != {is_flagged('full_probability')} AS flipped",
-    )
+    """How scores change because the scorer sees a card's history per batch while training sees all of it."""
+    return drift.history_skew(valid_messages(_topic(spark, data_dir)), load_scorer(spark, data_dir, model))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
     """The category values in live traffic that the model does not know and silently ignores."""
-    values = _messages(spark, data_dir).unpivot("sent_at", list(CATEGORICAL_FEATURES), "feature", "category_value")
-    seen = materialize(aggregate(values, ["feature", "category_value"], messages="count(*)", first_sent_at="min(sent_at)"))
-    all_messages = seen.selectExpr(f"sum(messages) div {len(CATEGORICAL_FEATURES)}").scalar()
-    known = read_table(spark, data_dir, "model_inputs").where(F.col("model_name") == model)
-    unseen = seen.where("category_value IS NOT NULL").join(known, ["feature", "category_value"], "left_anti")
-    return unseen.withColumn("all_messages", all_messages).selectExpr(
-        "feature", "category_value", "messages", "messages / all_messages AS message_share", "first_sent_at"
-    )
+    inputs = read_table(spark, data_dir, "model_inputs").where(F.col("model_name") == model)
+    return drift.unknown_values(valid_messages(_topic(spark, data_dir)), inputs)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how far each feature as the scorer sees it has moved from the training data.
-
-    A number's drift is the shift of its mean in training deviations. A category's is the total variation
-    distance, which is the share that its values have gained.
-    """
-    trained = materialize(profile_features(labelled_features(valid_rows(spark, data_dir, "train"))))
-    train_rows = trained.selectExpr(f"sum(total) div {len(FEATURES)}").scalar()
-    baseline = trained.selectExpr("feature", "category_value", "total AS train_total", "center AS train_center", "spread")
-
-    served = derive(with_batch_features(_messages(spark, data_dir)), month_key=month_key("trans_date_trans_time"))
-    profile = materialize(profile_features(served, ["month_key"]).drop("spread"))
-    # Four-digit years allow at most 120,000 months.
-    months = F.broadcast(aggregate(profile, ["month_key"], messages=f"sum(total) div {len(FEATURES)}"))
-    compared = null_safe_join(profile.join(months, "month_key"), baseline, ["feature", "category_value"], "left")
-
-    gained = "total / messages - coalesce(train_total, 0) / train_rows"
-    is_category = f"feature IN ({', '.join(map(repr, CATEGORICAL_FEATURES))})"
-    return aggregate(
-        compared.withColumn("train_rows", train_rows),
-        ["month_key", "feature"],
-        messages="sum(total)",
-        null_values="sum(total - filled)",
-        drift=f"sum(IF({is_category}, IF({gained} < 0, 0, {gained}), (center - train_center) / spread))",
-    )
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_messages(read_table(spark, data_dir, "topic_messages"))
-
-
-def _journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and when first each transaction was sent and stored. A union, so copies never pair up."""
-    sent = _messages(spark, data_dir).selectExpr("trans_num", "sent_at")
-    stored = read_store(spark, data_dir).selectExpr("trans_num", "inserted_at")
-    return aggregate(
-        stack(sent, stored).where("trans_num IS NOT NULL"),
-        ["trans_num"],
-        messages="count(sent_at)",
-        stored_rows="count(inserted_at)",
-        sent_at="min(sent_at)",
-        inserted_at="min(inserted_at)",
-    )
+    """Month by month, how far each feature as the scorer sees it has moved from the training data."""
+    return drift.monthly_drift(valid_messages(_topic(spark, data_dir)), labelled_split(spark, data_dir, "train"))
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_messages")

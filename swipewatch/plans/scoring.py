@@ -1,30 +1,32 @@
 """Scoring tables at rest with saved models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import finite_sum
-from swipewatch.functions.scores import IS_LABELLED, prediction
-from swipewatch.model.foreign import ForeignScorer
-from swipewatch.model.scoring import CANDIDATE_MODEL, LIVE_MODEL, Scorer
+from swipewatch.functions.scores import is_flagged, prediction
+from swipewatch.model.saved import CANDIDATE_MODEL, LIVE_MODEL
+from swipewatch.model.scoring import Scorer, load_scorer
 from swipewatch.operators.features import with_features
-from swipewatch.operators.frames import aggregate
-from swipewatch.operators.panels import FLAGGED
-from swipewatch.operators.parsing import check_transactions
-from swipewatch.plans.features import valid_rows
+from swipewatch.operators.validation import accepted, check_transactions, rejected
+from swipewatch.plans.inputs import labelled_split, valid_split
 from swipewatch.schemas import SCORE
 from swipewatch.sinks.results import write_result
 from swipewatch.sinks.scored_table import ScoredTable
 from swipewatch.sources.tables import read_table
+from swipewatch.threads import concurrently
 from swipewatch.workspace import run_folder
 
 
-def score_table(transactions: DataFrame, scorer: Scorer | ForeignScorer, output: str | None = None) -> DataFrame:
-    """Write the valid rows with features and scores to ``scored``, the others to ``quarantine``."""
-    output = output or run_folder(transactions.sparkSession, "batch-scores")
-    valid, rejected = check_transactions(transactions)
-    write_result(rejected, f"{output}/quarantine")
-    table = ScoredTable(transactions.sparkSession, f"{output}/scored")
-    table.append(scorer.score(with_features(valid)), "batch")
+def score_table(transactions: DataFrame, scorer: Scorer, output: str) -> DataFrame:
+    """Write the valid raw rows with features and scores to ``scored``, the others to ``quarantine``."""
+    spark, checked = transactions.sparkSession, check_transactions(transactions)
+    table = ScoredTable(spark, f"{output}/scored")
+    concurrently(
+        spark,
+        lambda: table.append(scorer.score(with_features(accepted(checked))), "batch"),
+        lambda: write_result(rejected(checked), f"{output}/quarantine"),
+    )
     return table.read()
 
 
@@ -32,29 +34,30 @@ def batch_score_transactions(
     spark: SparkSession, data_dir: str, model: str = LIVE_MODEL, output: str | None = None
 ) -> DataFrame:
     """Score the whole test table with a saved model and flag rows at the threshold."""
-    scored = score_table(read_table(spark, data_dir, "test_transactions"), Scorer.load(spark, data_dir, model), output)
-    return scored.selectExpr("idx", "trans_num", *SCORE)
+    scorer, transactions = load_scorer(spark, data_dir, model), read_table(spark, data_dir, "test_transactions")
+    return score_table(transactions, scorer, output or run_folder(spark, "scores")).select("idx", "trans_num", *SCORE)
 
 
 def explain_alerts(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
     """For each flagged test row, how much every feature pushed its score."""
-    scorer = Scorer.load(spark, data_dir, model)
-    flagged = scorer.score(with_features(valid_rows(spark, data_dir, "test"))).where(FLAGGED)
-    return scorer.explain(flagged).selectExpr("idx", "feature", "fraud_probability", "contribution")
+    scorer = load_scorer(spark, data_dir, model)
+    flagged = scorer.score(with_features(valid_split(spark, data_dir, "test"))).where(is_flagged())
+    return scorer.explain(flagged).select("idx", "feature", "fraud_probability", "contribution")
 
 
 def compare_saved_models(
     spark: SparkSession, data_dir: str, live: str = LIVE_MODEL, candidate: str = CANDIDATE_MODEL
 ) -> DataFrame:
     """Before a swap: where two models decide differently on labelled test rows, and how much money that concerns."""
-    rows = with_features(valid_rows(spark, data_dir, "test")).where(IS_LABELLED)
-    for role, name in ("live", live), ("candidate", candidate):
-        rows = Scorer.load(spark, data_dir, name).with_probability(rows, role)
-    return aggregate(
-        rows,
-        ["is_fraud", f"{prediction('live')} AS live_prediction", f"{prediction('candidate')} AS candidate_prediction"],
-        transactions="count(*)",
-        amount_sum=finite_sum("amt"),
-        live_mean="avg(live)",
-        candidate_mean="avg(candidate)",
+    models = {"live": live, "candidate": candidate}
+    probabilities = {role: load_scorer(spark, data_dir, name).probability for role, name in models.items()}
+    return (
+        labelled_split(spark, data_dir, "test", "amt")
+        .withColumns(probabilities)
+        .groupBy("is_fraud", *(prediction(role).alias(f"{role}_prediction") for role in models))
+        .agg(
+            F.count("*").alias("transactions"),
+            finite_sum("amt").alias("amount_sum"),
+            *(F.avg(role).alias(f"{role}_mean") for role in models),
+        )
     )

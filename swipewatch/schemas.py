@@ -5,7 +5,12 @@ from collections.abc import Mapping
 Columns = Mapping[str, str]
 
 
+class SchemaError(ValueError):
+    """A table lacks a declared column or holds it with another type."""
+
+
 def ddl(columns: Columns) -> str:
+    """The columns as a schema string for Spark's readers."""
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
@@ -77,7 +82,6 @@ FILE_LINE = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 MESSAGE_ID = {"partition_id": "bigint", "msg_offset": "bigint"}
 MESSAGE = MESSAGE_ID | {"sent_at": "timestamp", "msg_key": "binary", "msg_value": "binary"}
 PUBLISHED_MESSAGE = MESSAGE | {"file_name": "string"}
-PARSED_MESSAGE = without(PUBLISHED_MESSAGE, "msg_value") | {"msg_key": "string", "payload": "string"} | RAW_TRANSACTION
 
 # The columns that every store of scored payments has, and all that the dashboard needs.
 STORED_PAYMENT = PAYMENT | {"fraud_probability": "double", "inserted_at": "timestamp"}

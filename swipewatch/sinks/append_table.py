@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.filesystem import FileSystem
-from swipewatch.schemas import Columns, ddl
-from swipewatch.sources.tables import SchemaError
+from swipewatch.operators.frames import conform
+from swipewatch.schemas import Columns, SchemaError, ddl
 
 
 class AppendTable:
@@ -29,10 +29,12 @@ class AppendTable:
                 conform(rows, self.columns).write.options(**write_options).parquet(draft)
 
     def read(self) -> DataFrame:
-        """The rows committed so far. Later appends do not change the returned DataFrame."""
+        """The rows committed so far, with the partition columns. Later appends do not change the result."""
         return self.spark.read.schema(ddl({**self.columns, **self.partition_columns})).parquet(self.path)
 
-
-def conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Exactly the declared columns, in their order and with their types."""
-    return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items()))
+    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
+        """All rows, and those of later appends as they are committed."""
+        reader = self.spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        return reader.parquet(self.path)

@@ -1,32 +1,37 @@
-"""A table in a SQL database, reached through JDBC."""
+"""Tables in a SQL database, reached through JDBC."""
 
 import os
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.numbers import finite
-from swipewatch.operators.frames import derive
+from swipewatch.operators.frames import no_rows
+from swipewatch.schemas import MESSAGE_ID, SCORED_PAYMENT
+from swipewatch.sinks.scored_table import as_scored_payments
+from swipewatch.workspace import materialize
 
 SETTING_PREFIX = "spark.swipewatch.database"
 PASSWORD_VARIABLE = "SWIPEWATCH_DATABASE_PASSWORD"
-_ROWS_PER_ROUND_TRIP = 10_000
+_ROWS_PER_CALL = 10_000
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """``connections`` is the most that Spark opens at once."""
+    """``connections`` is the most that Spark opens at once; ``create_options`` end its ``CREATE TABLE``."""
 
     url: str
     table: str = "scored_payments"
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
+    create_options: str = ""
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "DatabaseTable":
-        """Take ``url``, ``table``, ``user`` and ``connections`` from the session, the password from the environment.
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "DatabaseTable":
+        """Take the settings under ``SETTING_PREFIX`` from the session, and the password from the environment.
 
         A local session without a url gets a new in-memory database inside its own process.
         """
@@ -35,26 +40,32 @@ class DatabaseTable:
             return spark.conf.get(f"{SETTING_PREFIX}.{name}", None)
 
         return cls(
-            url=setting("url") or _in_process_database(spark),
+            url=url or setting("url") or _in_process_database(spark),
             table=setting("table") or cls.table,
             user=setting("user"),
             password=os.environ.get(PASSWORD_VARIABLE),
             connections=int(setting("connections") or cls.connections),
+            create_options=setting("createOptions") or cls.create_options,
         )
 
     def append(self, rows: DataFrame) -> None:
         """Insert by column name, creating the table if it is absent. NaN and infinities are stored as null."""
-        storable = derive(rows, **{name: finite(name) for name, sql_type in rows.dtypes if sql_type == "double"})
-        writer = storable.write.format("jdbc").options(**self._login(), dbtable=self.table)
-        writer.options(numPartitions=self.connections, batchsize=_ROWS_PER_ROUND_TRIP).mode("append").save()
+        storable = rows.withColumns({name: finite(name) for name, sql_type in rows.dtypes if sql_type == "double"})
+        storable.write.format("jdbc").mode("append").options(
+            **self._login(),
+            dbtable=self.table,
+            createTableOptions=self.create_options,
+            numPartitions=self.connections,
+            batchsize=_ROWS_PER_CALL,
+        ).save()
 
     def read(self, spark: SparkSession, split_by: str = "idx") -> DataFrame:
         """Read ranges of an integer column side by side. Filters on the result run in the database."""
 
         def load(**options: object) -> DataFrame:
-            return spark.read.format("jdbc").options(**self._login(), fetchsize=_ROWS_PER_ROUND_TRIP, **options).load()
+            return spark.read.format("jdbc").options(**self._login(), fetchsize=_ROWS_PER_CALL, **options).load()
 
-        low, high = load(query=f'SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {self.table}').first()
+        low, high = load(query=f'SELECT MIN("{split_by}") low, MAX("{split_by}") high FROM {self.table}').first()
         bounds = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
         return load(dbtable=self.table, numPartitions=self.connections, **bounds)
 
@@ -63,6 +74,30 @@ class DatabaseTable:
         return {name: value for name, value in login.items() if value is not None}
 
 
+class DatabaseScores:
+    """A ``ScoreStore`` in a database table. Rows carry a ``write_key`` by which an interrupted append is completed."""
+
+    def __init__(self, spark: SparkSession, table: DatabaseTable):
+        self._spark = spark
+        self._table = table
+        self._may_be_a_retry = True
+        table.append(no_rows(spark, SCORED_PAYMENT | {"write_key": "bigint"}))
+
+    def append(self, rows: DataFrame, write_id: str) -> None:
+        """Only the first append after a start or a failure asks the database what it already holds."""
+        write_key = F.xxhash64(F.lit(write_id))
+        new = as_scored_payments(rows).withColumn("write_key", write_key)
+        if self._may_be_a_retry:
+            stored = self.read().where(F.col("write_key") == write_key).select(*MESSAGE_ID)
+            new = new.join(materialize(stored), list(MESSAGE_ID), "left_anti")
+        self._may_be_a_retry = True
+        self._table.append(new)
+        self._may_be_a_retry = False
+
+    def read(self) -> DataFrame:
+        return self._table.read(self._spark)
+
+
 def _in_process_database(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTING_PREFIX}.url: executors cannot reach a database inside this process.")

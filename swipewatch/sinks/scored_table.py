@@ -1,16 +1,30 @@
 """The table of scored payments, and the quarantine for messages that could not be scored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Protocol
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swipewatch.functions.columns import built_once
 from swipewatch.functions.scores import prediction
 from swipewatch.functions.times import bucket_start, month_key
-from swipewatch.operators.frames import derive
+from swipewatch.operators.frames import conform
 from swipewatch.schemas import HISTORY_FEATURES, MESSAGE_ID, ORIGIN, ROW_FEATURES, SCORED_PAYMENT
-from swipewatch.sinks.append_table import AppendTable, conform
+from swipewatch.sinks.append_table import AppendTable
 
 QUARANTINED_MESSAGE = MESSAGE_ID | {"payload": "string", "reason": "string"}
+# What tells one stored payment from another, and the order of each file.
+STORE_KEY = ("trans_date_trans_time", "idx")
+
+
+class ScoreStore(Protocol):
+    """Where a streaming scorer keeps its results."""
+
+    def append(self, rows: DataFrame, write_id: str) -> None:
+        """Add scored payments. Repeating the call after a failure leaves no copies."""
 
-_OPTIONAL_COLUMNS = (*ROW_FEATURES, *HISTORY_FEATURES, *ORIGIN, "inserted_at")
+    def read(self) -> DataFrame:
+        """The payments stored so far."""
 
 
 class ScoredTable(AppendTable):
@@ -22,29 +36,34 @@ class ScoredTable(AppendTable):
         super().__init__(spark, path, SCORED_PAYMENT)
 
     def append(self, rows: DataFrame, write_id: str, **write_options: object) -> None:
-        """Add payments with a probability, stamping ``inserted_at`` where they bring none.
+        """Add payments with a probability, completed by ``as_scored_payments``.
 
         Rows are not shuffled by month, because one month can hold most of them. An append that stopped
         halfway is completed by repeating it: months that already hold this ``write_id`` are skipped.
         """
+        by_month = as_scored_payments(rows).withColumn("month_key", month_key("trans_date_trans_time"))
+        writer = by_month.sortWithinPartitions("month_key", *STORE_KEY).write.options(**write_options)
         with self._files.draft(self.path) as draft:
-            in_order = self._complete(rows).sortWithinPartitions("month_key", "trans_date_trans_time", "idx")
-            in_order.write.options(**write_options).partitionBy("month_key").parquet(draft)
+            writer.partitionBy("month_key").parquet(draft)
             for month in self._files.names(draft):
                 target = f"{self.path}/{month}/write_id={write_id}"
                 if not self._files.exists(target):
                     self._files.rename(f"{draft}/{month}", target)
 
-    def _complete(self, rows: DataFrame) -> DataFrame:
-        defaults = dict.fromkeys(_OPTIONAL_COLUMNS, "NULL") | {"fraud_prediction": prediction()}
-        given = set(rows.columns)
-        filled = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in defaults.items() if name not in given))
-        return derive(
-            conform(filled, self.columns),
-            inserted_at=f"coalesce(inserted_at, {bucket_start('current_timestamp()', 1)})",
-            month_key=month_key("trans_date_trans_time"),
-        )
+
+def as_scored_payments(rows: DataFrame) -> DataFrame:
+    """The ``SCORED_PAYMENT`` columns: features and origin may be absent, and ``inserted_at`` defaults to now."""
+    given = set(rows.columns)
+    filled = rows.withColumns({name: default for name, default in _defaults().items() if name not in given})
+    stamp = F.coalesce("inserted_at", bucket_start(F.current_timestamp(), 1))
+    return conform(filled, SCORED_PAYMENT).withColumn("inserted_at", stamp)
 
 
 def open_quarantine(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, QUARANTINED_MESSAGE)
+
+
+@built_once
+def _defaults() -> dict[str, Column]:
+    optional = (*ROW_FEATURES, *HISTORY_FEATURES, *ORIGIN, "inserted_at")
+    return dict.fromkeys(optional, F.lit(None)) | {"fraud_prediction": prediction()}

@@ -3,13 +3,13 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from swipewatch.filesystem import FileSystem
-from swipewatch.operators.frames import derive, no_rows, over
+from swipewatch.operators.frames import conform, no_rows
 from swipewatch.operators.lookup import look_up
 from swipewatch.schemas import Columns, ddl
-from swipewatch.sinks.append_table import conform
 
 COMPACT_AFTER_UPSERTS = 16
 
@@ -65,32 +65,29 @@ class VersionedTable:
         """The current rows. ``only`` picks the wanted keys before their versions are shuffled together."""
         full, changes = self._live_versions(before)
         folders = [*map(self._full.folder, full), *map(self._changes.folder, changes)]
-        if folders:
-            rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*folders)
-        else:
-            rows = no_rows(self.spark, self._stored_columns)
+        if not folders:
+            return no_rows(self.spark, self.columns)
+        rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*folders)
         if only:
             rows = only(rows)
         if changes:
-            ranked = derive(rows, _age=f"row_number() {over(self._key, ['_version DESC'])}")
-            rows = ranked.where("_age = 1 AND NOT _removed")
+            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_removed"))
         return rows.drop("_version", "_removed", "_age")
 
     def read_keys(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows whose key occurs in ``wanted``; for few keys the table is scanned but not shuffled."""
-        if not any(self._live_versions(before)):
-            return self.read(before)
-        keys = wanted.selectExpr(*self._key).distinct()
+        keys = wanted.select(*self._key).distinct()
         return self.read(before, only=lambda rows: look_up(rows, keys, self._key, ["_version"], "inner"))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table. The full version before it stays, for readers and retries."""
-        self._write(self._full, rows, version, "false")
+        self._write(self._full, rows, version)
         for previous in self._full.numbers(before=version)[-1:]:
             self._full.discard_own(before=previous)
             self._changes.discard_own(before=previous)
 
-    def upsert(self, rows: DataFrame, version: int, remove_if: str = "false") -> None:
+    def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> None:
         """Update or insert one row per key; a row that meets ``remove_if`` removes its key instead."""
         self._write(self._changes, rows, version, remove_if)
         if len(self._live_versions(None)[1]) >= COMPACT_AFTER_UPSERTS:
@@ -100,8 +97,8 @@ class VersionedTable:
         full = self._full.numbers(before)[-1:]
         return full, [number for number in self._changes.numbers(before) if not full or number > full[0]]
 
-    def _write(self, versions: Versions, rows: DataFrame, version: int, removed: str) -> None:
+    def _write(self, versions: Versions, rows: DataFrame, version: int, remove_if: Column | None = None) -> None:
+        marks = {"_version": F.lit(version), "_removed": F.lit(False) if remove_if is None else remove_if}
         if version not in versions.numbers():
             with versions.commit(version) as draft:
-                marked = derive(rows, _version=str(version), _removed=removed)
-                conform(marked, self._stored_columns).write.parquet(draft)
+                conform(rows.withColumns(marks), self._stored_columns).write.parquet(draft)

@@ -1,29 +1,35 @@
 """Folders of CSV exports. Large files are split over tasks, as Spark splits any text file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.operators.parsing import parse_lines
+from swipewatch.operators.parsing import parse_payloads
 
-# A noncharacter as separator and no quoting make the CSV reader skip headers but leave lines whole.
-_WHOLE_LINES = {"header": True, "sep": "￿", "quote": ""}
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-_ROW_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1})"
+# A noncharacter as separator and no quoting make Spark's CSV format handle headers but leave lines whole.
+WHOLE_LINES = {"header": True, "sep": chr(0xFFFF), "quote": ""}
+
+# The low bits of monotonically_increasing_id count the rows of one task.
+_IDS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the folder's files as ``FILE_LINE`` rows. ``line_no`` rises within a file, with gaps."""
     # A split has fewer lines than twice its bytes, so the numbers of different splits cannot overlap.
-    return spark.read.text(folder).selectExpr(
-        f"{_FILE_NAME} AS file_name",
-        f"2 * _metadata.file_block_start + {_ROW_IN_TASK} AS line_no",
-        "value AS line_text",
+    line_no = 2 * F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % _IDS_PER_TASK
+    return spark.read.text(folder).select(
+        _file_name().alias("file_name"), line_no.alias("line_no"), F.col("value").alias("line_text")
     )
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared fields of each non-empty line below a header, with its ``file_name`` and ``line_text``.
+    """The declared fields of each non-empty line below a header, with ``file_name`` and the line as ``payload``.
 
     Exports that come in parts, each with the header, lie in subfolders ``file_name=<name>``.
     """
-    lines = spark.read.schema("line_text string, file_name string").options(**_WHOLE_LINES).csv(folder)
-    return parse_lines(lines.selectExpr(f"coalesce(file_name, {_FILE_NAME}) AS file_name", "line_text"), "line_text")
+    lines = spark.read.schema("payload string, file_name string").options(**WHOLE_LINES).csv(folder)
+    return parse_payloads(lines.select(F.coalesce("file_name", _file_name()).alias("file_name"), "payload"))
+
+
+def _file_name() -> Column:
+    """Spark gives the name as in a URI, where a plus sign is not an encoded blank."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

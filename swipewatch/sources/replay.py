@@ -1,7 +1,7 @@
 """Read a table at rest as a stream, to backfill a streaming job from an archive."""
 
 import math
-import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +23,18 @@ ARRIVAL_COLUMNS = {
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files as they lie, in no particular order, with a file's worth of bytes per core and trigger."""
     path = table_path(data_dir, name)
+    if FileSystem(spark, path).is_file(path):
+        # A file stream wants a folder or a pattern; braces make a pattern of a single file's name.
+        path = table_path(data_dir, f"{{{name}}}")
     intake = spark.sparkContext.defaultParallelism * MAX_FILE_BYTES
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", intake)
-    # A file stream wants a folder or a pattern; braces make a pattern of a single file's name.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}") if FileSystem(spark, path).is_file(path) else path)
+    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", intake).parquet(path)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, only: Sequence[str] = ()) -> DataFrame:
     """The table in the order in which its rows arrived, cut into micro-batches at arbitrary points.
 
     The rows are range-partitioned into files under ``work_dir``, once, so a restart reads the same files.
+    A micro-batch takes at most one file per core. ``only`` names the columns wanted beside those of the order.
     """
     folder, source = f"{work_dir}/replay/{name}", table_path(data_dir, name)
     size = FileSystem(spark, source).size(source)
@@ -40,12 +42,18 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str) -
     files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, size // (least_batches * MIN_FILE_BYTES)))
     batches = max(least_batches, math.ceil(size / (files_per_batch * MAX_FILE_BYTES)))
 
-    files = FileSystem(spark, folder)
-    if not files.exists(folder):
-        with files.atomic(folder) as draft:
-            ranges = read_table(spark, data_dir, name).repartitionByRange(batches * files_per_batch, *ARRIVAL_COLUMNS[name])
-            ranges.write.option("maxRecordsPerFile", 0).parquet(draft)
-            # A file stream takes the oldest files first.
-            for file in files.names(draft):
-                files.set_modified(f"{draft}/{file}", 1000 * (1 + int(re.match(r"part-(\d+)", file)[1])))
-    return spark.readStream.schema(ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    order = ARRIVAL_COLUMNS[name]
+    rows = read_table(spark, data_dir, name).select([*order, *only] if only else "*")
+    if not FileSystem(spark, folder).exists(folder):
+        _write_in_order(rows.repartitionByRange(batches * files_per_batch, *order), folder)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def _write_in_order(ranges: DataFrame, folder: str) -> None:
+    """Write a file per partition and date it by its number, since a file stream takes the oldest files first."""
+    files = FileSystem(ranges.sparkSession, folder)
+    with files.atomic(folder) as draft:
+        ranges.write.option("maxRecordsPerFile", 0).parquet(draft)
+        for name in files.names(draft):
+            partition = int(name.split("-")[1])
+            files.set_modified(f"{draft}/{name}", epoch_millis=1000 * (partition + 1))

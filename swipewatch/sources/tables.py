@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import schemas
 from swipewatch.functions.scores import prediction
-from swipewatch.operators.frames import derive
-from swipewatch.schemas import Columns, ddl
+from swipewatch.schemas import Columns, SchemaError, ddl
 
 TABLES = {
     "train_transactions": schemas.RAW_TRANSACTION,
@@ -17,10 +16,7 @@ TABLES = {
     "model_inputs": {"model_name": "string"} | schemas.MODEL_INPUT,
     "model_nodes": {"model_name": "string"} | schemas.MODEL_NODE,
 }
-
-
-class SchemaError(ValueError):
-    """A table lacks a declared column or holds it with another type."""
+SPLITS = ("train", "test")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,16 +24,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``TABLES``, with its declared columns."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored payments with their decisions."""
     return with_prediction(read_table(spark, data_dir, "scored_transactions"))
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add the ``fraud_prediction`` that a data folder's scored table does not store."""
-    return derive(scored, fraud_prediction=prediction())
+    return scored.withColumn("fraud_prediction", prediction())
 
 
 def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -51,12 +49,12 @@ def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{path}: {'; '.join(problems)}")
-    return table.selectExpr(*columns)
+    return table.select(*columns)
 
 
 def read_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The trainer's two inputs by the name of their split, checked against the transaction schema."""
     return {
         split: read_checked(spark, table_path(data_dir, f"{split}_transactions"), schemas.RAW_TRANSACTION)
-        for split in ("train", "test")
+        for split in SPLITS
     }

@@ -4,122 +4,168 @@ The state lives in tables, not in ``applyInPandasWithState``, which would hand a
 busy card to one task. Each step reads the states of the cards it touches and upserts them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
 
-from swipewatch.functions.times import HOUR_SECONDS, bucket_start
-from swipewatch.model.scoring import LIVE_MODEL, Scorer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from swipewatch.functions.columns import ColumnOrName
+from swipewatch.functions.numbers import floor_div
+from swipewatch.functions.times import micros_between, micros_of
+from swipewatch.model.saved import LIVE_MODEL
+from swipewatch.model.scoring import Scorer, load_scorer
 from swipewatch.operators.features import with_row_features
-from swipewatch.operators.frames import aggregate, cached, derive, over, stack
+from swipewatch.operators.frames import cached, pick_per_key, stack
 from swipewatch.operators.history import ARRIVAL_ORDER, CARD_STATE, MESSAGE_ORDER, CardHistory, merge_states
 from swipewatch.operators.lookup import look_up
-from swipewatch.operators.parsing import check_messages, parse_messages, valid_messages
-from swipewatch.schemas import HISTORY_FEATURES, MESSAGE, MESSAGE_ID, SCORE, TRANSACTION
-from swipewatch.sinks.scored_table import ScoredTable, open_quarantine
+from swipewatch.operators.validation import accepted, check_messages, rejected, valid_messages
+from swipewatch.schemas import HISTORY_FEATURES, MESSAGE, MESSAGE_ID, SCORE, TRANSACTION, without
+from swipewatch.sinks.scored_table import ScoredTable, ScoreStore, open_quarantine
 from swipewatch.sinks.versioned_table import VersionedTable
 from swipewatch.sources.replay import replay_table
 from swipewatch.streaming.runner import Step, StreamJob
+from swipewatch.threads import concurrently
 from swipewatch.workspace import materialize, run_folder
 
+CARD_EXPIRY = timedelta(hours=1)
+
 _HISTORY_INPUTS = {name: (MESSAGE | TRANSACTION)[name] for name in (*MESSAGE_ORDER.columns, "cc_num", "amt")}
+_HISTORY_ROW = _HISTORY_INPUTS | HISTORY_FEATURES | {"amounts_before": "array<double>"}
+_UNDATED_STATE = without(CARD_STATE, "first_at", "last_at")
 
 
 class ScoreWithCarriedHistory(StreamJob):
     """Scores each message with all earlier messages of its card, in the order they arrived."""
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, table: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, table: ScoreStore | None = None):
         super().__init__(spark, folder)
         self._scorer = scorer
-        self.table = ScoredTable(spark, table or f"{folder}/scored")
+        self.table = table or ScoredTable(spark, f"{folder}/scored")
         self.quarantine = open_quarantine(spark, f"{folder}/quarantine")
         self.states = VersionedTable(spark, f"{folder}/card_states", CARD_STATE, ["cc_num"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream)
+        return check_messages(stream)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            valid, rejected = check_messages(batch)
-            self.quarantine.append(rejected, step.write_id)
+            valid = accepted(batch)
             history = CardHistory(valid, ARRIVAL_ORDER, earlier=self.states.read_keys(valid, before=step.number))
-            self.table.append(self._scorer.score(with_row_features(history.features())), step.write_id)
-            self.states.upsert(history.states(), step.number)
+            concurrently(
+                self.spark,
+                lambda: self.table.append(self._scorer.score(with_row_features(history.features())), step.write_id),
+                lambda: self.quarantine.append(rejected(batch), step.write_id),
+                lambda: self.states.upsert(history.states(), step.number),
+            )
 
 
 class ActiveCards(StreamJob):
-    """Keeps the state of each card, and forgets a card that has been silent for longer than ``expiry_seconds``.
+    """Keeps the state of each card, and forgets a card that has been silent for longer than ``expiry``.
 
     Time is that of the messages, so the wall clock does not matter.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, expiry_seconds: int = HOUR_SECONDS):
+    def __init__(self, spark: SparkSession, folder: str, expiry: timedelta = CARD_EXPIRY):
         super().__init__(spark, folder)
-        self._expiry_seconds = expiry_seconds
+        self._expiry_micros = micros_of(expiry)
         self.table = VersionedTable(spark, f"{folder}/card_states", CARD_STATE, ["cc_num"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_messages(stream).selectExpr(*ARRIVAL_ORDER.columns, "cc_num", "amt")
+        # No silence long enough fits inside one span, so restarts can be found between the spans' states.
+        span = floor_div(F.unix_micros("sent_at"), self._expiry_micros)
+        return valid_messages(stream).select(*ARRIVAL_ORDER.columns, "cc_num", "amt", span.alias("span"))
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        # No silence long enough fits inside one span, so restarts can be found between the spans' states.
-        with cached(derive(batch, _span=bucket_start("sent_at", self._expiry_seconds))) as messages:
-            new = CardHistory(messages, ARRIVAL_ORDER, ["_span"]).states()
+        with cached(batch):
+            new = CardHistory(batch, ARRIVAL_ORDER, ["span"]).states()
+            # A stored state has no span, so it sorts ahead of the new ones.
             spans = materialize(stack(new, self.table.read(before=step.number)))
-        card = over(["cc_num"])
-        restarts = derive(spans, _restart=self._silent(f"lag(last_at) {over(['cc_num'], ['_span'])}", "first_at"))
-        current = derive(restarts, _since=f"max(IF(_restart, first_at, NULL)) {card}").where("_since IS NULL OR first_at >= _since")
-        states = merge_states(current, ["cc_num"], "_span", _touched="count(_span) > 0")
-        states = states.withColumn("_now", spans.selectExpr("max(last_at)").scalar())
-        expired = self._silent("last_at", "_now")
-        self.table.upsert(states.where(f"_touched OR {expired}"), step.number, remove_if=expired)
+        states = merge_states(self._since_restart(spans), ["cc_num"], "span", F.count("span").alias("new_spans"))
+        states = states.withColumn("is_expired", self._is_silent("last_at", spans.agg(F.max("last_at")).scalar()))
+        changed = states.where((F.col("new_spans") > 0) | F.col("is_expired"))
+        self.table.upsert(changed, step.number, remove_if=F.col("is_expired"))
 
-    def _silent(self, since: str, until: str) -> str:
-        return f"(unix_micros({until}) - unix_micros({since}) > {self._expiry_seconds * 10**6})"
+    def _since_restart(self, spans: DataFrame) -> DataFrame:
+        card = Window.partitionBy("cc_num")
+        restarts = self._is_silent(F.lag("last_at").over(card.orderBy("span")), "first_at")
+        return (
+            spans.withColumn("restart_at", F.when(restarts, F.col("first_at")))
+            .withColumn("restart_at", F.max("restart_at").over(card))
+            .where(F.isnull("restart_at") | (F.col("first_at") >= F.col("restart_at")))
+        )
+
+    def _is_silent(self, since: ColumnOrName, until: ColumnOrName) -> Column:
+        return micros_between(since, until) > self._expiry_micros
 
 
 class EventTimeHistory(StreamJob):
-    """Keeps card history in the order of payment. A late message revises the rows of its card that follow it."""
+    """Keeps card history in the order of payment. A late message revises the rows of its card that follow it.
+
+    Each row holds the state just ahead of it, so only those rows are read again, never a card's whole past.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/features", _HISTORY_INPUTS | HISTORY_FEATURES, list(MESSAGE_ID))
+        self.table = VersionedTable(spark, f"{folder}/features", _HISTORY_ROW, list(MESSAGE_ID))
+        self._states = VersionedTable(spark, f"{folder}/card_states", _UNDATED_STATE, ["cc_num"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_messages(stream).selectExpr(*_HISTORY_INPUTS)
+        return valid_messages(stream).select(*_HISTORY_INPUTS)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            touched = aggregate(batch, ["cc_num"], _revise_from="min(trans_date_trans_time)")
-            stored = materialize(
-                self.table.read(step.number, only=lambda rows: look_up(rows, touched, ["cc_num"], list(MESSAGE_ID), "inner"))
+            overtaken = self._overtaken(batch, step)
+            rewound = overtaken.select(
+                "cc_num", F.col("tx_count_user").alias("tx_count"), F.col("amounts_before").alias("last_amounts")
             )
-            settled = CardHistory(stored.where("trans_date_trans_time < _revise_from"), MESSAGE_ORDER).states()
-            unsettled = stored.where("trans_date_trans_time >= _revise_from")
-            rows = stack(batch, unsettled.selectExpr(*_HISTORY_INPUTS, "tx_count_user AS _stored_count"))
-            revised = CardHistory(rows, MESSAGE_ORDER, earlier=settled).features()
+            latest = self._states.read_keys(batch, before=step.number)
+            earliest = pick_per_key(stack(rewound, latest), ["cc_num"], F.min_by, F.col("tx_count"))
+
+            rows = stack(batch, overtaken.select(*_HISTORY_INPUTS, F.col("tx_count_user").alias("stored_count")))
+            history = CardHistory(rows, MESSAGE_ORDER, earlier=earliest)
             # A row whose count stands has nothing new before it, so its mean stands too.
-            self.table.upsert(revised.where("tx_count_user IS DISTINCT FROM _stored_count"), step.number)
+            changed = history.features(with_amounts_before=True).where(~F.equal_null("tx_count_user", "stored_count"))
+            concurrently(
+                self.spark,
+                lambda: self.table.upsert(changed, step.number),
+                lambda: self._states.upsert(history.states(), step.number),
+            )
+
+    def _overtaken(self, batch: DataFrame, step: Step) -> DataFrame:
+        """The stored rows that were paid no earlier than a new message of their card."""
+        paid_at = F.col("trans_date_trans_time")
+
+        def from_first_new(stored: DataFrame) -> DataFrame:
+            first_new = batch.groupBy("cc_num").agg(F.min(paid_at).alias("first_new"))
+            recent = stored.where(paid_at >= batch.agg(F.min(paid_at)).scalar())
+            touched = look_up(recent, first_new, ["cc_num"], list(MESSAGE_ID), "inner")
+            return touched.where(paid_at >= F.col("first_new"))
+
+        return materialize(self.table.read(before=step.number, only=from_first_new))
 
 
 def score_stream_carried_history(
     spark: SparkSession, data_dir: str, model: str = LIVE_MODEL, output: str | None = None
 ) -> DataFrame:
     """Score the retained messages with history carried across batches, closer to what training saw."""
-    job = ScoreWithCarriedHistory(spark, output or run_folder(spark, "carried-history"), Scorer.load(spark, data_dir, model))
-    job.run(replay_table(spark, data_dir, "topic_messages", job.folder))
-    return job.table.read().selectExpr(*MESSAGE_ID, "tx_count_user", "amt_mean_user", *SCORE)
+    folder = output or run_folder(spark, "carried-history")
+    job = ScoreWithCarriedHistory(spark, folder, load_scorer(spark, data_dir, model))
+    job.run(replay_table(spark, data_dir, "topic_messages", folder))
+    return job.table.read().select(*MESSAGE_ID, "tx_count_user", "amt_mean_user", *SCORE)
 
 
 def stream_card_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The count and last ten amounts of each card that is still active when the retained messages end."""
     job = ActiveCards(spark, output or run_folder(spark, "active-cards"))
     job.run(replay_table(spark, data_dir, "topic_messages", job.folder))
-    known = "array_compact(last_amounts)"
-    mean = f"try_divide(aggregate({known}, 0D, (total, amount) -> total + amount), size({known}))"
-    return job.table.read().selectExpr("cc_num", "last_at AS last_sent_at", "tx_count", "last_amounts", f"{mean} AS amt_mean")
+    known = F.array_compact("last_amounts")
+    mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, amount: total + amount), F.size(known))
+    last_sent_at = F.col("last_at").alias("last_sent_at")
+    return job.table.read().select("cc_num", last_sent_at, "tx_count", "last_amounts", mean.alias("amt_mean"))
 
 
 def stream_event_time_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A feature table that equals the trainer's card history although payments arrive late."""
     job = EventTimeHistory(spark, output or run_folder(spark, "event-time-history"))
     job.run(replay_table(spark, data_dir, "topic_messages", job.folder))
-    return job.table.read().selectExpr(*MESSAGE_ID, *HISTORY_FEATURES)
+    return job.table.read().select(*MESSAGE_ID, *HISTORY_FEATURES)

@@ -5,17 +5,21 @@ last rows forever when the streams end. Here stored rows shrink to two times per
 deadline period before messages are matched against them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.functions.numbers import round_down
-from swipewatch.operators.frames import aggregate, cached, derive, fan_out, stack
+from swipewatch.functions.columns import ColumnOrName, fan_out
+from swipewatch.functions.numbers import floor_div
+from swipewatch.functions.times import bucket_start, micros_between
+from swipewatch.operators.frames import cached, stack
 from swipewatch.operators.lookup import look_up
-from swipewatch.operators.parsing import valid_messages
+from swipewatch.operators.validation import valid_messages
 from swipewatch.schemas import MESSAGE_ID
 from swipewatch.sinks.append_table import AppendTable
 from swipewatch.sinks.versioned_table import VersionedTable
 from swipewatch.sources.replay import replay_table
 from swipewatch.streaming.runner import IDLE_SECONDS, Step, StreamJob
+from swipewatch.threads import concurrently
 from swipewatch.workspace import materialize, run_folder
 
 DEADLINE_SECONDS = 60
@@ -24,8 +28,8 @@ OVERDUE_MESSAGE = MESSAGE_ID | {"trans_num": "string", "sent_at": "timestamp"}
 
 def sent_and_stored(messages: DataFrame, store: DataFrame) -> DataFrame:
     """The one stream that ``ScoringDeadline`` reads: each row has either ``sent_at`` or ``inserted_at``."""
-    events = stack(valid_messages(messages).selectExpr(*OVERDUE_MESSAGE), store.selectExpr("trans_num", "inserted_at"))
-    return events.where("trans_num IS NOT NULL")
+    events = stack(valid_messages(messages).select(*OVERDUE_MESSAGE), store.select("trans_num", "inserted_at"))
+    return events.where(F.isnotnull("trans_num"))
 
 
 class ScoringDeadline(StreamJob):
@@ -42,44 +46,60 @@ class ScoringDeadline(StreamJob):
 
     def process(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            events = stack(self.undecided.read(before=step.number), derive(batch, _is_new="true"))
-            topic_second, store_micros = self._progress(events)
-            stored = events.where("inserted_at IS NOT NULL").selectExpr("trans_num", "inserted_at")
-            unmatched = materialize(self._unmatched(events.where("sent_at IS NOT NULL"), stored))
-
-            is_overdue = "true" if step.closing else f"({self._deadline_micros} < {store_micros}) IS TRUE"
-            self.table.append(unmatched.where(is_overdue), step.write_id)
-            may_still_match = stored.where(f"(unix_seconds(inserted_at) < {topic_second}) IS NOT TRUE").distinct()
-            self.undecided.replace(stack(unmatched.where(f"NOT ({is_overdue})"), may_still_match), step.number)
-
-    @property
-    def _deadline_micros(self) -> str:
-        return f"unix_micros(sent_at) + {self._seconds * 10**6}"
-
-    def _progress(self, events: DataFrame) -> list[str]:
-        """As literals: the second that all delivering partitions have reached, and the store's newest time."""
-        partitions = aggregate(events, ["partition_id"], sent="max(sent_at) FILTER (WHERE _is_new)", stored="max(inserted_at)")
-        reached = partitions.selectExpr("unix_seconds(min(sent))", "unix_micros(max(stored))").first()
-        return ["NULL" if time is None else str(time) for time in reached]
+            events = stack(batch.withColumn("is_new", F.lit(True)), self.undecided.read(before=step.number))
+            stored = events.where(F.isnotnull("inserted_at")).select("trans_num", "inserted_at")
+            topic_time, store_time = _progress(events)
+            unmatched = materialize(self._unmatched(events.where(F.isnotnull("sent_at")), stored))
+
+            is_overdue = F.lit(step.closing) | (store_time.isNotNull() & ~self._is_by_deadline(store_time))
+            may_still_match = topic_time.isNull() | (F.col("inserted_at") >= bucket_start(topic_time, 1))
+            undecided = stack(unmatched.where(~is_overdue), stored.where(may_still_match).distinct())
+            concurrently(
+                self.spark,
+                lambda: self.table.append(unmatched.where(is_overdue), step.write_id),
+                lambda: self.undecided.replace(undecided, step.number),
+            )
 
     def _unmatched(self, messages: DataFrame, stored: DataFrame) -> DataFrame:
         """A message's time to be stored covers the end of its own period and the start of the next."""
-        period = round_down("unix_seconds(inserted_at)", self._seconds)
-        seen_from = fan_out(
-            {"_period": period, "in_own": "inserted_at", "in_next": "timestamp(NULL)"},
-            {"_period": f"{period} - {self._seconds}", "in_own": "timestamp(NULL)", "in_next": "inserted_at"},
+        period, keys, absent = self._period("inserted_at"), ["trans_num", "period"], F.lit(None)
+        seen_from = [
+            {"period": period, "in_own": "inserted_at", "in_next": absent},
+            {"period": period - 1, "in_own": absent, "in_next": "inserted_at"},
+        ]
+        nearest = (
+            stored.select("trans_num", fan_out(seen_from))
+            .groupBy(*keys)
+            .agg(F.max("in_own").alias("last_own"), F.min("in_next").alias("first_next"))
         )
-        keys = ["trans_num", "_period"]
-        nearest = aggregate(stored.selectExpr("trans_num", seen_from), keys, last_own="max(in_own)", first_next="min(in_next)")
-        periods = derive(messages.selectExpr(*OVERDUE_MESSAGE), _period=round_down("unix_seconds(sent_at)", self._seconds))
-        on_time = f"unix_seconds(last_own) >= unix_seconds(sent_at) OR unix_micros(first_next) <= {self._deadline_micros}"
-        matched = look_up(periods, nearest, keys, list(MESSAGE_ID), "left")
-        return matched.where(f"({on_time}) IS NOT TRUE").selectExpr(*OVERDUE_MESSAGE)
+        sent = messages.select(*OVERDUE_MESSAGE, self._period("sent_at").alias("period"))
+        on_time = (F.col("last_own") >= bucket_start("sent_at", 1)) | self._is_by_deadline("first_next")
+        matched = look_up(sent, nearest, keys, list(MESSAGE_ID), "left")
+        return matched.where(~on_time.eqNullSafe(True)).select(*OVERDUE_MESSAGE)
+
+    def _period(self, time: ColumnOrName) -> Column:
+        return floor_div(F.unix_seconds(time), self._seconds)
+
+    def _is_by_deadline(self, time: ColumnOrName) -> Column:
+        return micros_between("sent_at", time) <= self._seconds * 10**6
 
 
 def stream_scoring_deadline(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The retained messages that were not stored within a minute of being sent."""
     job = ScoringDeadline(spark, output or run_folder(spark, "deadline"))
-    topic, store = (replay_table(spark, data_dir, name, job.folder) for name in ("topic_messages", "scored_transactions"))
+    topic, store = concurrently(
+        spark,
+        lambda: replay_table(spark, data_dir, "topic_messages", job.folder),
+        lambda: replay_table(spark, data_dir, "scored_transactions", job.folder, only=["trans_num"]),
+    )
     job.run(sent_and_stored(topic, store))
-    return job.table.read().drop("write_id")
+    return job.table.read().select(*OVERDUE_MESSAGE)
+
+
+def _progress(events: DataFrame) -> list[Column]:
+    """As constants, null if unknown: the time that all delivering partitions have reached, and the store's newest."""
+    partitions = events.groupBy("partition_id").agg(
+        F.max(F.when(F.col("is_new"), F.col("sent_at"))).alias("sent"), F.max("inserted_at").alias("stored")
+    )
+    reached = partitions.agg(F.unix_micros(F.min("sent")), F.unix_micros(F.max("stored"))).first()
+    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in reached]

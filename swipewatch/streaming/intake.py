@@ -1,15 +1,16 @@
 """Jobs at the mouth of the topic: quarantining bad messages, dropping replays, and auditing the intake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.functions.times import bucket_start
 from swipewatch.operators.features import BATCH_SECONDS
-from swipewatch.operators.frames import aggregate, cached, derive, pick_per_key, stack
+from swipewatch.operators.frames import cached, pick_per_key, stack
 from swipewatch.operators.history import ARRIVAL_ORDER
-from swipewatch.operators.parsing import check_messages, parse_messages, valid_messages, with_validity
+from swipewatch.operators.validation import accepted, check_messages, rejected, valid_messages
 from swipewatch.schemas import MESSAGE_ID, TRANSACTION
 from swipewatch.sinks.append_table import AppendTable
-from swipewatch.sinks.scored_table import open_quarantine
+from swipewatch.sinks.scored_table import QUARANTINED_MESSAGE, open_quarantine
 from swipewatch.sinks.versioned_table import VersionedTable
 from swipewatch.sources.replay import replay_table, stream_table
 from swipewatch.sources.topic import INTAKE_LIMIT
@@ -17,6 +18,14 @@ from swipewatch.streaming.runner import Step, StreamJob
 from swipewatch.workspace import run_folder
 
 ACCEPTED_MESSAGE = MESSAGE_ID | {"sent_at": "timestamp", "msg_key": "string"} | TRANSACTION
+AUDITED_BATCH = {
+    "batch_start": "timestamp",
+    "messages": "bigint",
+    "valid_messages": "bigint",
+    "invalid_messages": "bigint",
+    "payload_bytes": "bigint",
+    "over_limit": "boolean",
+}
 
 
 class Quarantine(StreamJob):
@@ -27,18 +36,20 @@ class Quarantine(StreamJob):
         self.table = AppendTable(spark, f"{folder}/accepted", ACCEPTED_MESSAGE)
         self.quarantine = open_quarantine(spark, f"{folder}/quarantine")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return check_messages(stream)
+
     def process(self, batch: DataFrame, step: Step) -> None:
-        with cached(parse_messages(batch)) as parsed:
-            valid, rejected = check_messages(parsed)
-            self.table.append(valid, step.write_id)
-            self.quarantine.append(rejected, step.write_id)
+        with cached(batch):
+            self.table.append(accepted(batch), step.write_id)
+            self.quarantine.append(rejected(batch), step.write_id)
 
 
 class DropReplays(StreamJob):
     """Passes on the first valid message of each transaction number, and all that have none.
 
-    ``dropDuplicates`` would pass an arbitrary copy from a micro-batch. Instead, Spark's state store counts
-    the messages per number: a number is new if all its messages so far are in the current micro-batch.
+    ``dropDuplicates`` would pass an arbitrary copy from a micro-batch. Instead, Spark's state store keeps a
+    ``tally`` of the messages per number: a number is new if all of them are in the current micro-batch.
     """
 
     output_mode = "update"
@@ -48,20 +59,20 @@ class DropReplays(StreamJob):
         self.table = AppendTable(spark, f"{folder}/passed", ACCEPTED_MESSAGE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = valid_messages(stream).selectExpr(*ACCEPTED_MESSAGE)
-        return stack(valid, aggregate(valid.where("trans_num IS NOT NULL"), ["trans_num"], tally="count(*)"))
+        valid = valid_messages(stream).select(*ACCEPTED_MESSAGE)
+        return stack(valid, valid.where(F.isnotnull("trans_num")).groupBy("trans_num").agg(F.count("*").alias("tally")))
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        own_group = derive(batch, _unnumbered="IF(trans_num IS NULL, struct(partition_id, msg_offset), NULL)")
+        is_message, is_unnumbered = F.isnull("tally"), F.isnull("trans_num")
         first = pick_per_key(
-            own_group,
-            ["trans_num", "_unnumbered"],
-            "min_by",
-            f"IF(tally IS NULL, {ARRIVAL_ORDER.position}, NULL)",
-            seen_now="count_if(tally IS NULL)",
-            seen_ever="max(tally)",
+            batch.withColumn("own_group", F.when(is_unnumbered, F.struct(*MESSAGE_ID))),
+            ["trans_num", "own_group"],
+            F.min_by,
+            F.when(is_message, ARRIVAL_ORDER.position()),
+            seen_now=F.count_if(is_message),
+            seen_ever=F.max("tally"),
         )
-        self.table.append(first.where("trans_num IS NULL OR seen_now = seen_ever"), step.write_id)
+        self.table.append(first.where(is_unnumbered | (F.col("seen_now") == F.col("seen_ever"))), step.write_id)
 
 
 class BatchAudit(StreamJob):
@@ -69,23 +80,25 @@ class BatchAudit(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS, intake_limit: int = INTAKE_LIMIT):
+    def __init__(
+        self, spark: SparkSession, folder: str, seconds: int = BATCH_SECONDS, intake_limit: int = INTAKE_LIMIT
+    ):
         super().__init__(spark, folder)
         self._seconds = seconds
         self._intake_limit = intake_limit
-        counts = dict.fromkeys(["messages", "valid_messages", "invalid_messages", "payload_bytes"], "bigint")
-        columns = {"batch_start": "timestamp"} | counts | {"over_limit": "boolean"}
-        self.table = VersionedTable(spark, f"{folder}/log", columns, ["batch_start"])
+        self.table = VersionedTable(spark, f"{folder}/log", AUDITED_BATCH, ["batch_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return aggregate(
-            with_validity(parse_messages(stream)),
-            [f"{bucket_start('sent_at', self._seconds)} AS batch_start"],
-            messages="count(*)",
-            valid_messages="count_if(is_valid)",
-            invalid_messages="count_if(NOT is_valid)",
-            payload_bytes="sum(coalesce(octet_length(payload), 0))",
-            over_limit=f"count(*) > {self._intake_limit}",
+        return (
+            check_messages(stream.withColumn("bytes", F.zeroifnull(F.octet_length("msg_value"))))
+            .groupBy(bucket_start("sent_at", self._seconds).alias("batch_start"))
+            .agg(
+                F.count("*").alias("messages"),
+                F.count_if(F.isnull("reason")).alias("valid_messages"),
+                F.count("reason").alias("invalid_messages"),
+                F.sum("bytes").alias("payload_bytes"),
+                (F.count("*") > self._intake_limit).alias("over_limit"),
+            )
         )
 
     def process(self, batch: DataFrame, step: Step) -> None:
@@ -96,14 +109,14 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, output: str | No
     """The retained messages that cannot be scored, each with its reason."""
     job = Quarantine(spark, output or run_folder(spark, "quarantine"))
     job.run(stream_table(spark, data_dir, "topic_messages"))
-    return job.quarantine.read().drop("write_id")
+    return job.quarantine.read().select(*QUARANTINED_MESSAGE)
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each retained transaction once, although the publisher resends lines and starts files over."""
     job = DropReplays(spark, output or run_folder(spark, "drop-replays"))
     job.run(replay_table(spark, data_dir, "topic_messages", job.folder))
-    return job.table.read().selectExpr(*MESSAGE_ID, "sent_at", "trans_num", "trans_date_trans_time", "cc_num", "amt")
+    return job.table.read().select(*MESSAGE_ID, "sent_at", "trans_num", "trans_date_trans_time", "cc_num", "amt")
 
 
 def stream_batch_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

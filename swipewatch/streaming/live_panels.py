@@ -5,16 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.operators import panels
-from swipewatch.operators.frames import aggregate, stack
-from swipewatch.operators.panels import COUNTS, RANGE_LENGTH
+from swipewatch.functions.times import micros_between, micros_of
+from swipewatch.operators.frames import stack
+from swipewatch.operators.panels import COUNTS, RANGE_LENGTH, amount_cells, amount_panels
+from swipewatch.operators.series import time_series
 from swipewatch.sinks.versioned_table import VersionedTable
 from swipewatch.sources.replay import replay_table, stream_table
 from swipewatch.sources.tables import with_prediction
 from swipewatch.streaming.runner import Step, StreamJob
+from swipewatch.threads import concurrently
 from swipewatch.workspace import materialize, run_folder
 
-_COUNT_COLUMNS = dict.fromkeys(COUNTS, "bigint")
+HISTOGRAM_BAR = {"panel": "string", "log_range": "string", "transactions": "bigint"}
+
+_CELL = {"inserted_at": "timestamp", "bar": "int", "flagged_bar": "int"}
 
 
 class CountsOverTime(StreamJob):
@@ -24,10 +28,10 @@ class CountsOverTime(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/series", {"t": "bigint"} | _COUNT_COLUMNS, ["t"])
+        self.table = VersionedTable(spark, f"{folder}/series", {"t": "bigint"} | COUNTS, ["t"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return panels.time_series(stream)
+        return time_series(stream)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         self.table.upsert(batch, step.number)
@@ -41,23 +45,23 @@ class MovingHistograms(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, length: timedelta = RANGE_LENGTH):
         super().__init__(spark, folder)
-        self._length_micros = length // timedelta(microseconds=1)
-        self._cell = {"inserted_at": "timestamp", "bar": "int", "flagged_bar": "int"}
-        self.cells = VersionedTable(spark, f"{folder}/cells", self._cell | _COUNT_COLUMNS)
-        self.table = VersionedTable(
-            spark, f"{folder}/histograms", {"panel": "string", "log_range": "string", "transactions": "bigint"}
-        )
+        self._length = length
+        self.cells = VersionedTable(spark, f"{folder}/cells", _CELL | COUNTS)
+        self.table = VersionedTable(spark, f"{folder}/histograms", HISTOGRAM_BAR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr("inserted_at", "amt", "fraud_prediction")
+        return stream.select("inserted_at", "amt", "fraud_prediction")
 
     def process(self, batch: DataFrame, step: Step) -> None:
-        both = stack(self.cells.read(before=step.number), panels.amount_cells(batch, "inserted_at"))
-        cells = materialize(aggregate(both, self._cell, **{name: f"sum({name})" for name in COUNTS}))
-        range_start = cells.selectExpr(f"unix_micros(max(inserted_at)) - {self._length_micros}").scalar()
-        self.cells.replace(cells.where(F.unix_micros("inserted_at") >= range_start), step.number)
-        histograms = panels.amount_panels(self.cells.read(before=step.number + 1))
-        self.table.replace(histograms.withColumnRenamed("bucket", "log_range"), step.number)
+        both = stack(amount_cells(batch, "inserted_at"), self.cells.read(before=step.number))
+        cells = materialize(both.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in COUNTS)))
+        now = cells.agg(F.max("inserted_at")).scalar()
+        in_range = cells.where(micros_between("inserted_at", now) <= micros_of(self._length))
+        concurrently(
+            self.spark,
+            lambda: self.cells.replace(in_range, step.number),
+            lambda: self.table.replace(amount_panels(in_range).toDF(*HISTOGRAM_BAR), step.number),
+        )
 
 
 def stream_counts_over_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,5 +74,6 @@ def stream_counts_over_time(spark: SparkSession, data_dir: str, output: str | No
 def stream_amount_histograms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the store in the order it was written and return both histograms of its last three hours."""
     job = MovingHistograms(spark, output or run_folder(spark, "moving-histograms"))
-    job.run(with_prediction(replay_table(spark, data_dir, "scored_transactions", job.folder)))
+    stream = replay_table(spark, data_dir, "scored_transactions", job.folder, only=["amt", "fraud_probability"])
+    job.run(with_prediction(stream))
     return job.table.read()

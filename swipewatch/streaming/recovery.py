@@ -2,8 +2,10 @@
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.model.scoring import LIVE_MODEL, Scorer
+from swipewatch.model.saved import LIVE_MODEL
+from swipewatch.model.scoring import load_scorer
 from swipewatch.operators.frames import stack
 from swipewatch.schemas import MESSAGE_ID, SCORE
 from swipewatch.sources.replay import replay_table
@@ -23,9 +25,11 @@ class _StoppingScorer(ScoreToTable):
         raise RuntimeError("Stopped on purpose by the recovery drill.")
 
 
-def resume_scoring_after_stop(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL, output: str | None = None) -> DataFrame:
+def resume_scoring_after_stop(
+    spark: SparkSession, data_dir: str, model: str = LIVE_MODEL, output: str | None = None
+) -> DataFrame:
     """Stop the scorer in mid-write, restart it, start it once more, and list what became of every message."""
-    folder, scorer = output or run_folder(spark, "recovery"), Scorer.load(spark, data_dir, model)
+    folder, scorer = output or run_folder(spark, "recovery"), load_scorer(spark, data_dir, model)
     messages = replay_table(spark, data_dir, "topic_messages", folder)
     first_start = _StoppingScorer(spark, folder, scorer)
     try:
@@ -37,6 +41,6 @@ def resume_scoring_after_stop(spark: SparkSession, data_dir: str, model: str = L
     last_start = ScoreToTable(spark, folder, scorer)
     last_start.run(messages)
     return stack(
-        last_start.table.read().selectExpr(*MESSAGE_ID, "'scored' AS outcome", "tx_count_user", *SCORE),
-        last_start.quarantine.read().selectExpr(*MESSAGE_ID, "'quarantined' AS outcome"),
+        last_start.table.read().select(*MESSAGE_ID, F.lit("scored").alias("outcome"), "tx_count_user", *SCORE),
+        last_start.quarantine.read().select(*MESSAGE_ID, F.lit("quarantined").alias("outcome")),
     )

@@ -96,6 +96,8 @@ class RunningJob:
         return ended
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # This session is the stream's own copy. Its caches last for one step, too briefly to repay compression.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
         with self._one_step_at_a_time:
             if batch_id == self._last_batch_before_start and self._job.output_mode == "update":
                 # A retry may skip all its writes, but Spark's state advances only if the batch is computed.

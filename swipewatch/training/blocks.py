@@ -1,0 +1,161 @@
+"""Training rows as a cached DataFrame of binned blocks, and the Spark job that measures trees against them.
+
+Boosting reads the same rows a few hundred times. Packed into blocks, a row takes 41 bytes and reaches
+NumPy without being converted again.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from swipewatch.model.forest import NODE, Binning, Forest
+from swipewatch.schemas import FEATURES
+from swipewatch.training.histograms import LEAF_ROWS, LEAF_SUMS, LOSSES, SPLIT, Block, PartialSums, Pass, concatenate
+from swipewatch.training.settings import BoostingSettings
+from swipewatch.workspace import materialize
+
+# Every task sends a full set of sums, so there is one task per core until tasks get this large.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 20_000_000
+# Finished trees are walked again in each pass until this many are added to the cached margins.
+TREES_PER_MARGIN_UPDATE = 24
+
+# While the sums of all tasks together cannot exceed this size, they are merged without a shuffle.
+COLLECTED_BYTES_SETTING = "spark.swipewatch.collectedSumsBytes"
+DEFAULT_COLLECTED_BYTES = 64 << 20
+_BYTES_PER_SUM = 20
+
+_BLOCK = "bins binary, is_fraud binary, draws binary, margins binary, held_out boolean"
+_PARTIAL_SUMS = "key bigint, positions binary, values binary"
+_REDUCED = "key bigint, result binary"
+
+
+@dataclass(frozen=True)
+class Measurement:
+    """Summed losses under the finished trees; sums per node of the oldest growing tree; a split per open node."""
+
+    fit_loss: float
+    held_out_loss: float
+    leaf_sums: np.ndarray
+    leaf_rows: np.ndarray
+    splits: np.ndarray
+
+
+class TrainingBlocks:
+    """``rows`` need the features, ``idx``, ``is_fraud`` and ``held_out`` (measured, but not learned from).
+
+    The blocks are checkpointed. After the loss of an executor, its margins are rebuilt from there by one
+    walk through the finished ``trees``, so the lineage does not grow as boosting goes on.
+    """
+
+    def __init__(self, rows: DataFrame, row_count: int, binning: Binning, settings: BoostingSettings):
+        spark = rows.sparkSession
+        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_TASK_ROWS))
+        self._tasks = max(2, busy_cores, math.ceil(row_count / MAX_TASK_ROWS))
+        self._max_collected_bytes = int(spark.conf.get(COLLECTED_BYTES_SETTING, str(DEFAULT_COLLECTED_BYTES)))
+        self._bin_counts = binning.sizes
+        self._settings = settings
+        self.trees: list[np.ndarray] = []
+
+        drawn = rows.select(*FEATURES, "is_fraud", "held_out", F.xxhash64("idx", F.lit(settings.seed)).alias("draw"))
+        self._packed = materialize(drawn.repartition(self._tasks, "draw").mapInArrow(partial(_pack, binning), _BLOCK))
+        self._cache_margins()
+
+    def __enter__(self) -> "TrainingBlocks":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._blocks.unpersist()
+
+    def add_tree(self, nodes: np.ndarray) -> None:
+        self.trees.append(nodes)
+        if len(self.trees) - self._trees_in_margins >= TREES_PER_MARGIN_UPDATE:
+            self._blocks.unpersist()
+            self._cache_margins()
+
+    def measure(self, growing: Sequence[np.ndarray] = (), is_open: Sequence[np.ndarray] = ()) -> Measurement:
+        """One pass over all rows. ``is_open`` marks the nodes of each growing tree that need a split."""
+        job = Pass(self._settings, self._bin_counts, self.trees[self._trees_in_margins :], growing, is_open)
+        sums = self._blocks.mapInArrow(partial(_sum_rows, job), _PARTIAL_SUMS)
+        is_small = self._tasks * sum(job.sizes.values()) * _BYTES_PER_SUM <= self._max_collected_bytes
+        results = _reduce_collected(job, sums) if is_small else _reduce_shuffled(job, sums)
+        return Measurement(
+            *results[LOSSES].real.tolist(),
+            leaf_sums=results[LEAF_SUMS],
+            leaf_rows=results[LEAF_ROWS].real.astype(np.int64),
+            splits=concatenate([results[key] for key in job.sizes if key >= 0], SPLIT),
+        )
+
+    def _cache_margins(self) -> None:
+        self._blocks = self._packed.mapInArrow(partial(_with_margins, concatenate(self.trees, NODE)), _BLOCK).persist()
+        self._trees_in_margins = len(self.trees)
+
+
+def _reduce_collected(job: Pass, sums: DataFrame) -> dict[int, np.ndarray]:
+    parts = list(_partial_sums(sums.toArrow().to_batches()))
+    return {key: job.reduce(key, (part for part in parts if part.key == key)) for key in job.sizes}
+
+
+def _reduce_shuffled(job: Pass, sums: DataFrame) -> dict[int, np.ndarray]:
+    def reduce(keys: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = keys[0].as_py()
+        yield _one_row(key=key, result=job.reduce(key, _partial_sums(batches)))
+
+    reduced = sums.groupBy("key").applyInArrow(reduce, _REDUCED).collect()
+    return {row.key: np.frombuffer(row.result, complex if row.key < 0 else SPLIT) for row in reduced}
+
+
+def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for held_out in pc.unique(batch["held_out"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["held_out"], held_out))
+            yield _one_row(
+                bins=binning.apply(rows.select(FEATURES).columns),
+                is_fraud=rows["is_fraud"].to_numpy() == 1,
+                draws=rows["draw"].to_numpy().astype(np.uint32),
+                margins=np.empty(0),
+                held_out=held_out,
+            )
+
+
+def _with_margins(nodes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forest = Forest(nodes)
+    for block in _blocks(batches):
+        yield _one_row(**block._replace(margins=forest.margins(block.bins))._asdict())
+
+
+def _sum_rows(job: Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in job.sum_rows(_blocks(batches)):
+        yield _one_row(**part._asdict())
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for row in _rows(batches):
+        yield Block(
+            bins=np.frombuffer(row["bins"], np.uint16).reshape(len(FEATURES), -1),
+            is_fraud=np.frombuffer(row["is_fraud"], bool),
+            draws=np.frombuffer(row["draws"], np.uint32),
+            margins=np.frombuffer(row["margins"], float),
+            held_out=row["held_out"],
+        )
+
+
+def _partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[PartialSums]:
+    for row in _rows(batches):
+        yield PartialSums(row["key"], np.frombuffer(row["positions"], np.int32), np.frombuffer(row["values"], complex))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _one_row(**fields: object) -> pa.RecordBatch:
+    """A batch of one row, with arrays as binary fields."""
+    row = {name: value.tobytes() if isinstance(value, np.ndarray) else value for name, value in fields.items()}
+    return pa.RecordBatch.from_pylist([row])

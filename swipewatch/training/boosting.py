@@ -3,7 +3,7 @@
 A tree grows by one level per pass over the data, so growing 200 trees of depth 12 one after another
 would take 2,600 passes. Here the trees overlap: every pass deepens all growing trees, starts a new one
 and finishes the oldest, which takes about 213. A split may thus be chosen on gradients that are a few
-rounds old, but leaf values are always fitted to the gradients that all earlier trees leave.
+trees old, but leaf values are always fitted to the gradients that all earlier trees leave.
 """
 
 import logging
@@ -12,15 +12,16 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from swipewatch.model.conversion import binning_of, from_bins, to_bins
 from swipewatch.model.forest import NODE, Forest
 from swipewatch.model.layout import fit_model_inputs
-from swipewatch.model.saved import Model, binning_of
-from swipewatch.model.settings import BoostingSettings
-from swipewatch.model.training_rows import TrainingRows
-from swipewatch.operators.frames import aggregate, derive, fan_out
+from swipewatch.model.saved import Model
 from swipewatch.schemas import NUMERIC_FEATURES
+from swipewatch.training.blocks import TrainingBlocks
+from swipewatch.training.settings import BoostingSettings
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ GRID_CELLS = 256
 
 @dataclass(frozen=True)
 class Fit:
-    """A trained model, and the mean log loss of the fitted and the held-out rows after each round."""
+    """A trained model, and the mean log loss of the fitted and the held-out rows after each tree."""
 
     model: Model
     fit_rows: int
@@ -40,33 +41,35 @@ class Fit:
     held_out_losses: list[float]
 
     @property
-    def best_round(self) -> int:
-        """The first round, counted from 1, with the lowest held-out loss."""
+    def best_trees(self) -> int:
+        """The least number of trees with the lowest held-out loss."""
         return int(np.argmin(self.held_out_losses)) + 1
 
 
-def fit_model(labelled: DataFrame, settings: BoostingSettings, held_out: str = "false", patience: int | None = None) -> Fit:
+def fit_model(
+    labelled: DataFrame, settings: BoostingSettings, held_out: Column | None = None, patience: int | None = None
+) -> Fit:
     """Fit preprocessing and trees on rows with the features, ``idx`` and ``is_fraud``, read several times.
 
     Rows that meet the condition ``held_out`` affect neither. With ``patience``, boosting stops after that
-    many rounds without a new lowest loss on them.
+    many trees without a new lowest loss on them.
     """
-    rows = derive(labelled, held_out=held_out)
-    fit_rows, held_out_rows = rows.selectExpr("count_if(NOT held_out)", "count_if(held_out)").first()
-    fitted = rows.where("NOT held_out")
+    rows = labelled.withColumn("held_out", F.lit(False) if held_out is None else held_out)
+    fit_rows, held_out_rows = rows.agg(F.count_if(~F.col("held_out")), F.count_if("held_out")).first()
+    fitted = rows.where(~F.col("held_out"))
     inputs = fit_model_inputs(fitted)
     binning = binning_of(inputs, _bin_edges(fitted, inputs, settings.max_bins))
 
     fit_losses, held_out_losses = [], []
-    with TrainingRows(rows, fit_rows + held_out_rows, binning, settings) as training:
-        for fit_loss, held_out_loss in _boost(training, settings):
-            fit_losses.append(float(fit_loss) / max(fit_rows, 1))
-            held_out_losses.append(float(held_out_loss) / max(held_out_rows, 1))
+    with TrainingBlocks(rows, fit_rows + held_out_rows, binning, settings) as blocks:
+        for fit_loss, held_out_loss in _boost(blocks, settings):
+            fit_losses.append(fit_loss / max(fit_rows, 1))
+            held_out_losses.append(held_out_loss / max(held_out_rows, 1))
             log.debug("Tree %d: loss %.5f, held out %.5f", len(fit_losses), fit_losses[-1], held_out_losses[-1])
             if patience is not None and len(held_out_losses) - 1 - np.argmin(held_out_losses) >= patience:
                 break
-    model = Model.from_compiled(inputs, binning, np.concatenate(training.trees))
-    log.info("Fitted %d trees with %d nodes on %d rows.", len(training.trees), len(model.nodes), fit_rows)
+    model = from_bins(inputs, binning, np.concatenate(blocks.trees))
+    log.info("Fitted %d trees with %d nodes on %d rows.", len(blocks.trees), len(model.nodes), fit_rows)
     return Fit(model, fit_rows, held_out_rows, fit_losses, held_out_losses)
 
 
@@ -75,15 +78,15 @@ def refit_values(model: Model, labelled: DataFrame, settings: BoostingSettings)
 
     The nodes of the result also tell how many ``train_rows`` end in each leaf.
     """
-    binning, forest = model.compile()
-    rows = derive(labelled, held_out="false")
+    binning, nodes = to_bins(model)
+    rows = labelled.withColumn("held_out", F.lit(False))
     train_rows = []
-    with TrainingRows(rows, rows.count(), binning, replace(settings, subsample=1)) as training:
-        for tree in np.split(forest.nodes, forest.roots[1:]):
-            measured = training.measure([tree])
-            training.add_tree(_with_values(tree, measured.leaf_sums, settings))
-            train_rows.append(measured.leaf_rows.astype(np.int64))
-    values = np.concatenate(training.trees)["value"]
+    with TrainingBlocks(rows, rows.count(), binning, replace(settings, subsample=1)) as blocks:
+        for tree in np.split(nodes, Forest(nodes).roots[1:]):
+            measured = blocks.measure([tree])
+            blocks.add_tree(_with_values(tree, measured.leaf_sums, settings))
+            train_rows.append(measured.leaf_rows)
+    values = np.concatenate(blocks.trees)["value"]
     return Model(model.inputs, model.sorted_nodes().assign(node_value=values, train_rows=np.concatenate(train_rows)))
 
 
@@ -105,8 +108,9 @@ class _GrowingTree:
             self.nodes[field][parents] = splits[field]
 
         children = (2 * self.nodes["number"][parents, None] + [0, 1]).ravel()
-        heavy = splits["child_weights"].ravel() >= 2 * self._settings.min_child_weight
-        self.is_open = np.concatenate([np.zeros(len(self.nodes), bool), heavy & (children < 2**self._settings.max_depth)])
+        is_heavy = splits["child_weights"].ravel() >= 2 * self._settings.min_child_weight
+        is_shallow = children < 2**self._settings.max_depth
+        self.is_open = np.concatenate([np.zeros(len(self.nodes), bool), is_heavy & is_shallow])
         self.nodes = np.concatenate([self.nodes, self._leaves(children)])
 
     def _leaves(self, numbers: np.ndarray) -> np.ndarray:
@@ -115,21 +119,21 @@ class _GrowingTree:
         return leaves
 
 
-def _boost(training: TrainingRows, settings: BoostingSettings) -> Iterator[tuple[float, float]]:
-    """Add trees to ``training``, yielding the summed loss of the fitted and the held-out rows after each."""
+def _boost(blocks: TrainingBlocks, settings: BoostingSettings) -> Iterator[tuple[float, float]]:
+    """Add trees to ``blocks``, yielding the summed loss of the fitted and the held-out rows after each."""
     at_once = settings.max_depth + 1 if settings.overlap else 1
     growing: list[_GrowingTree] = []
     reported = 0
     while reported < settings.trees:
-        started = len(training.trees) + len(growing)
+        started = len(blocks.trees) + len(growing)
         if started < settings.trees and len(growing) < at_once:
             growing.append(_GrowingTree(started, settings))
-        measured = training.measure([tree.nodes for tree in growing], [tree.is_open for tree in growing])
-        if reported < len(training.trees):
+        measured = blocks.measure([tree.nodes for tree in growing], [tree.is_open for tree in growing])
+        if reported < len(blocks.trees):
             reported += 1
             yield measured.fit_loss, measured.held_out_loss
         if growing and not growing[0].is_open.any():
-            training.add_tree(_with_values(growing.pop(0).nodes, measured.leaf_sums, settings))
+            blocks.add_tree(_with_values(growing.pop(0).nodes, measured.leaf_sums, settings))
         open_counts = np.cumsum([tree.is_open.sum() for tree in growing], dtype=int)
         for tree, splits in zip(growing, np.split(measured.splits, open_counts)):
             tree.deepen(splits)
@@ -152,9 +156,13 @@ def _bin_edges(rows: DataFrame, inputs: pd.DataFrame, max_bins: int) -> list[np.
     Plain quantiles would leave the rare frauds with a bin or two. Counting on a fixed grid bounds what is
     collected and, unlike a sketch, gives the same edges however the rows are divided.
     """
-    records = ({"feature": repr(name), "cell": f"rint(asinh({name}) * {GRID_CELLS})"} for name in NUMERIC_FEATURES)
-    cells = rows.selectExpr("is_fraud", fan_out(*records)).where("cell IS NOT NULL")
-    counts = aggregate(cells, ["feature", "cell"], frauds="sum(is_fraud)", others="sum(1 - is_fraud)").toArrow().to_pandas()
+    per_cell = (
+        rows.unpivot("is_fraud", list(NUMERIC_FEATURES), "feature", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("feature", F.rint(F.asinh("value") * GRID_CELLS).alias("cell"))
+        .agg(F.sum("is_fraud").alias("frauds"), F.sum(1 - F.col("is_fraud")).alias("others"))
+    )
+    counts = per_cell.toArrow().to_pandas()
 
     edges = []
     for scale in inputs[inputs["feature"].isin(NUMERIC_FEATURES)].itertuples():
