@@ -18,7 +18,8 @@ from swipewatch.functions.scores import SMALLEST_LIKELIHOOD
 
 MAX_DEPTH = 16
 LAST_BIN = 2**16 - 1
-_TESTS_AT_ONCE = 16
+# Work is done in portions that stay in the processor's cache.
+_ROWS_AT_ONCE, _TESTS_AT_ONCE = 4096, 32
 
 # Trees count from 0. The root is node 1, and node n has the children 2n and 2n + 1.
 NODE = np.dtype(
@@ -86,7 +87,8 @@ class Forest:
 
     def leaves(self, bins: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the index in ``nodes`` of the leaf that each row reaches."""
-        return map(np.take, self._leaf_of_path, self._paths(bins))
+        portions = np.split(bins, range(_ROWS_AT_ONCE, bins.shape[1], _ROWS_AT_ONCE), axis=1)
+        return map(np.take, self._leaf_of_path, np.hstack([self._paths(portion) for portion in portions]))
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
         """The sum of each row's leaf values, added tree by tree so that it never depends on the batch."""
@@ -167,7 +169,7 @@ def log_losses(fraud_probabilities: np.ndarray, is_fraud: np.ndarray) -> np.ndar
 
 
 def _decide(tests: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """For each test, the rows that go right as a bit set. A few tests at a time stay in the processor's cache."""
+    """For each test, the rows that go right as a bit set."""
     goes_right = np.empty((len(tests), bins.shape[1] // 8), np.uint8)
     for start in range(0, len(tests), _TESTS_AT_ONCE):
         some = slice(start, start + _TESTS_AT_ONCE)

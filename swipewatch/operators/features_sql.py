@@ -8,7 +8,8 @@ PAYMENT_ORDER = "trans_date_trans_time, idx"
 
 def featured(valid: str, order: str = PAYMENT_ORDER, card: str = "cc_num") -> str:
     lat, lon, shop_lat, shop_lon = (f"radians({finite(name)})" for name in ("lat", "lon", "merch_lat", "merch_long"))
-    haversine = f"sin(({shop_lat} - {lat}) / 2) ** 2 + cos({lat}) * cos({shop_lat}) * sin(({shop_lon} - {lon}) / 2) ** 2"
+    north_south, east_west = f"sin(({shop_lat} - {lat}) / 2) ** 2", f"sin(({shop_lon} - {lon}) / 2) ** 2"
+    haversine = f"{north_south} + cos({lat}) * cos({shop_lat}) * {east_west}"
     return f"""
     SELECT * EXCLUDE (haversine),
            floor(date_diff('day', dob, trans_date_trans_time::DATE) / 365)::BIGINT AS age,

@@ -93,7 +93,8 @@ class CardHistory:
         if with_amounts_before:
             steps_back = reversed(range(1, RECENT_PAYMENTS))
             history["amounts_before"] = F.array(*(F.lag("_amount", back).over(in_order) for back in steps_back))
-        return rows.withColumns(history).where(F.isnull("_lead_in")).drop("_piece", "_amount", "_stands_for", "_lead_in")
+        payments = rows.withColumns(history).where(F.isnull("_lead_in"))
+        return payments.drop("_piece", "_amount", "_stands_for", "_lead_in")
 
     def states(self) -> DataFrame:
         """Each card's state after its last payment, for the cards of ``earlier`` too."""

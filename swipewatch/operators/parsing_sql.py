@@ -6,7 +6,8 @@ from swipewatch.sources.tables_sql import TOPIC
 PAID_AT = r"""CASE WHEN regexp_full_match(trans_date_trans_time, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                     AND trans_date_trans_time >= '0001'
                    THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END"""
-BORN_ON = r"CASE WHEN regexp_full_match(dob, '\d{4}-\d\d-\d\d') AND dob >= '0001' THEN try_strptime(dob, '%Y-%m-%d')::DATE END"
+BORN_ON = r"""CASE WHEN regexp_full_match(dob, '\d{4}-\d\d-\d\d') AND dob >= '0001'
+                   THEN try_strptime(dob, '%Y-%m-%d')::DATE END"""
 
 
 def finite(number: str) -> str:

@@ -19,7 +19,7 @@ WITH classes AS (
     SELECT data_split, truth::VARCHAR AS report_line,
            coalesce(avg((said = is_fraud)::INTEGER) FILTER (said = truth), 0) AS precision_score,
            coalesce(avg((said = is_fraud)::INTEGER) FILTER (is_fraud = truth), 0) AS recall_score,
-           if(precision_score > 0, 2 * precision_score * recall_score / (precision_score + recall_score), 0) AS f1_score,
+           if(precision_score > 0, 2 / (1 / precision_score + 1 / recall_score), 0) AS f1_score,
            count(*) FILTER (is_fraud = truth) AS support
     FROM (SELECT *, unnest([0, 1]) AS truth FROM {_DECISIONS}) GROUP BY 1, 2
 )
@@ -64,6 +64,12 @@ SELECT data_split, count(*) AS transactions, sum(is_fraud)::BIGINT AS frauds,
 FROM {_RANKED} GROUP BY 1
 """
 
+SCORE_CALIBRATION = f"""
+SELECT data_split, least(floor(10 * fraud_probability), 9)::INTEGER AS band, count(*) AS transactions,
+       sum(is_fraud)::BIGINT AS frauds, avg(fraud_probability) AS mean_probability, frauds / transactions AS fraud_share
+FROM {_DECISIONS} GROUP BY 1, 2
+"""
+
 EVALUATE_SAVED_MODEL = f"""
 SELECT data_split, {OUTCOMES},
        tp / greatest(tp + fp, 1) AS fraud_precision, tp / greatest(tp + fn, 1) AS fraud_recall,

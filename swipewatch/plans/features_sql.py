@@ -36,7 +36,10 @@ SELECT row_number() OVER (ORDER BY list_position({list(FEATURES)}, feature), cat
 FROM ({" UNION ALL ".join(_NUMERIC_INPUTS + _CATEGORICAL_INPUTS)})
 """
 
-_SCALED = (f"""(SELECT (r.{name} - center) / spread FROM layout WHERE feature = '{name}') AS "{name}" """ for name in NUMERIC_FEATURES)
+_SCALED = (
+    f"""(SELECT (r.{name} - center) / spread FROM layout WHERE feature = '{name}') AS "{name}" """
+    for name in NUMERIC_FEATURES
+)
 STANDARDIZE_NUMERIC_FEATURES = f"""
 WITH layout AS MATERIALIZED ({FIT_PREPROCESSING})
 SELECT data_split, idx, {", ".join(_SCALED)} FROM ({LABELLED_FEATURES}) r

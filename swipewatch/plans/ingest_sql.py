@@ -3,7 +3,9 @@
 from swipewatch.operators.parsing_sql import BORN_ON, PAID_AT, PARSED_MESSAGES
 from swipewatch.sources.tables_sql import PUBLISHED_LINES
 
-PUBLISH_TRANSACTION_FILES = f"SELECT file_name, 'key-' || message_no AS msg_key, payload AS msg_value FROM ({PUBLISHED_LINES})"
+PUBLISH_TRANSACTION_FILES = f"""
+SELECT file_name, 'key-' || message_no AS msg_key, payload AS msg_value FROM ({PUBLISHED_LINES})
+"""
 
 PARSE_MESSAGE_PAYLOADS = f"SELECT * EXCLUDE (payload, is_fraud) FROM ({PARSED_MESSAGES})"
 

@@ -45,6 +45,16 @@ def explain_alerts(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL)
     return scorer.explain(flagged).select("idx", "feature", "fraud_probability", "contribution")
 
 
+def feature_importance(spark: SparkSession, data_dir: str, model: str = LIVE_MODEL) -> DataFrame:
+    """Which features a model relies on: each one's mean push on the margins of the test rows, by size and signed."""
+    explained = load_scorer(spark, data_dir, model).explain(with_features(valid_split(spark, data_dir, "test")))
+    return explained.groupBy("feature").agg(
+        F.avg(F.abs("contribution")).alias("mean_size"),
+        F.avg(F.when(F.col("is_fraud") == 1, F.col("contribution"))).alias("mean_on_frauds"),
+        F.avg(F.when(F.col("is_fraud") == 0, F.col("contribution"))).alias("mean_on_others"),
+    )
+
+
 def compare_saved_models(
     spark: SparkSession, data_dir: str, live: str = LIVE_MODEL, candidate: str = CANDIDATE_MODEL
 ) -> DataFrame:

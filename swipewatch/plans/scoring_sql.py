@@ -14,6 +14,20 @@ LEFT JOIN walk ON walk.row_no = alert.row_no AND by_feature = feature
 GROUP BY 1, 2, 3
 """
 
+FEATURE_IMPORTANCE = f"""
+{walked(TEST_FEATURES, "live")}
+SELECT feature, avg(abs(contribution)) AS mean_size,
+       avg(contribution) FILTER (is_fraud = 1) AS mean_on_frauds,
+       avg(contribution) FILTER (is_fraud = 0) AS mean_on_others
+FROM (
+    SELECT idx, is_fraud, feature, coalesce(sum(credit), 0) AS contribution
+    FROM (SELECT *, unnest({list(FEATURES)}) AS feature FROM numbered) payment
+    LEFT JOIN walk ON walk.row_no = payment.row_no AND by_feature = feature
+    GROUP BY 1, 2, 3
+)
+GROUP BY 1
+"""
+
 COMPARE_SAVED_MODELS = f"""
 SELECT live.is_fraud, live.fraud_prediction AS live_prediction, candidate.fraud_prediction AS candidate_prediction,
        count(*) AS transactions, coalesce(sum(live.amt) FILTER (isfinite(live.amt)), 0) AS amount_sum,

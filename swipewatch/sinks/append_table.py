@@ -6,6 +6,8 @@ from swipewatch.filesystem import FileSystem
 from swipewatch.operators.frames import conform
 from swipewatch.schemas import Columns, SchemaError, ddl
 
+_DECLARATION = "_columns"
+
 
 class AppendTable:
     """One folder ``write_id=<id>`` per append. Opening the table creates it if it is absent."""
@@ -17,10 +19,14 @@ class AppendTable:
         self.path = path
         self.columns = columns
         self._files = FileSystem(spark, path)
-        declared = self._files.keep_text(f"{path}/_columns", ddl(columns))
+        declared = self._files.keep_text(f"{path}/{_DECLARATION}", ddl(columns))
         if declared != ddl(columns):
             raise SchemaError(f"{path} was created with other columns: {declared}")
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return FileSystem(spark, path).exists(f"{path}/{_DECLARATION}")
+
     def append(self, rows: DataFrame, write_id: str, **write_options: object) -> None:
         """Add the rows by column name, unless an append with this id has been committed."""
         target = f"{self.path}/write_id={write_id}"

@@ -52,6 +52,11 @@ def read_checked(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     return table.select(*columns)
 
 
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Scored payments that another system wrote as plain Parquet, with decisions at the usual threshold."""
+    return with_prediction(read_checked(spark, path, schemas.STORED_PAYMENT))
+
+
 def read_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The trainer's two inputs by the name of their split, checked against the transaction schema."""
     return {

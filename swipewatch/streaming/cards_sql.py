@@ -25,4 +25,6 @@ SELECT cc_num, max(sent_at) AS last_sent_at, count(*) AS tx_count,
 FROM since_restart GROUP BY 1 HAVING last_sent_at >= max(newest) - INTERVAL 1 HOUR
 """
 
-STREAM_EVENT_TIME_HISTORY = f"SELECT partition_id, msg_offset, user_id, tx_count_user, amt_mean_user FROM ({TOPIC_FEATURES})"
+STREAM_EVENT_TIME_HISTORY = f"""
+SELECT partition_id, msg_offset, user_id, tx_count_user, amt_mean_user FROM ({TOPIC_FEATURES})
+"""

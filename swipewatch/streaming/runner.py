@@ -1,5 +1,6 @@
 """Run a job with ``foreachBatch`` so that retries change nothing and held-back rows are not forgotten."""
 
+import logging
 import threading
 import time
 import uuid
@@ -12,6 +13,8 @@ from swipewatch.filesystem import FileSystem
 from swipewatch.operators.frames import no_rows
 from swipewatch.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The scorer's trigger period unless told otherwise, and how long a live stream may be silent before
 # the rows that wait for it are let go.
 TRIGGER_SECONDS = 10
@@ -75,7 +78,7 @@ class RunningJob:
         for interrupted in self._files.names(f"{self._checkpoint}/closing"):
             self._close_after(int(interrupted))
 
-        trigger = {"availableNow": True} if trigger_seconds is None else {"processingTime": f"{trigger_seconds} seconds"}
+        trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
         writer = prepared.writeStream.outputMode(job.output_mode).option("checkpointLocation", self._checkpoint)
         self.query = writer.trigger(**trigger).foreachBatch(self._process).start()
 
@@ -102,19 +105,23 @@ class RunningJob:
             if batch_id == self._last_batch_before_start and self._job.output_mode == "update":
                 # A retry may skip all its writes, but Spark's state advances only if the batch is computed.
                 batch = materialize(batch)
-            self._job.process(batch, self._step(2 * batch_id))
-            self._last_step_at = time.monotonic()
+            self._take_step(batch, 2 * batch_id)
 
     def _close_after(self, batch_id: int) -> None:
         """Spark does not know of this step, so a marker makes sure that one begun is also finished."""
         begun, done = (f"{self._checkpoint}/{stage}/{batch_id}" for stage in ("closing", "closed"))
         if not self._files.exists(done):
             self._files.keep_text(begun, "")
-            self._job.process(no_rows(self._job.spark, self._columns), self._step(2 * batch_id + 1))
+            self._take_step(no_rows(self._job.spark, self._columns), 2 * batch_id + 1)
             self._files.rename(begun, done)
 
-    def _step(self, number: int) -> Step:
-        return Step(number, f"{self._stream_id}-{number:010d}", closing=number % 2 == 1)
+    def _take_step(self, batch: DataFrame, number: int) -> None:
+        started_at = time.monotonic()
+        self._job.process(batch, Step(number, f"{self._stream_id}-{number:010d}", closing=number % 2 == 1))
+        self._last_step_at = time.monotonic()
+        log.info("%s took step %d in %.1f s.", type(self._job).__name__, number, self._last_step_at - started_at)
 
-    def _last_logged(self, log: str) -> int | None:
-        return max((int(name) for name in self._files.names(f"{self._checkpoint}/{log}") if name.isdigit()), default=None)
+    def _last_logged(self, spark_log: str) -> int | None:
+        """The newest micro-batch in Spark's log of those begun (``offsets``) or finished (``commits``)."""
+        names = self._files.names(f"{self._checkpoint}/{spark_log}")
+        return max((int(name) for name in names if name.isdigit()), default=None)

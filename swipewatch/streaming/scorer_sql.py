@@ -1,9 +1,7 @@
-"""DuckDB SQL for the results of ``scorer``, ``recovery`` and ``application``, over the tables at rest."""
+"""DuckDB SQL for the results of ``scorer``, over the tables at rest."""
 
 from swipewatch.model.scoring_sql import scored
-from swipewatch.operators.features_sql import BATCH_FEATURES, PAYMENT_ORDER, featured
-from swipewatch.operators.parsing_sql import parsed, valid
-from swipewatch.sources.tables_sql import PUBLISHED_LINES
+from swipewatch.operators.features_sql import BATCH_FEATURES
 
 SCORE_TRANSACTION_STREAM = f"SELECT * EXCLUDE (sent_at, msg_key, payload, is_fraud) FROM ({scored(BATCH_FEATURES)})"
 
@@ -12,16 +10,3 @@ SELECT date_trunc('hour', trans_date_trans_time) AS hour_start, count(*) AS tran
        sum(fraud_prediction)::BIGINT AS frauds, coalesce(sum(amt) FILTER (fraud_prediction = 1), 0) AS flagged_amount
 FROM ({SCORE_TRANSACTION_STREAM}) GROUP BY 1
 """
-
-RESUME_SCORING_AFTER_STOP = f"""
-SELECT partition_id, msg_offset, if(idx IS NULL, 'quarantined', 'scored') AS outcome,
-       tx_count_user, fraud_probability, fraud_prediction
-FROM topic_messages LEFT JOIN ({SCORE_TRANSACTION_STREAM}) USING (partition_id, msg_offset)
-"""
-
-_FILE_FEATURES = featured(valid(parsed(PUBLISHED_LINES)), f"{PAYMENT_ORDER}, message_no", "file_name, message_no // 3000, cc_num")
-FILES_TO_ALERTS = f"""
-SELECT file_name, 'key-' || message_no AS msg_key, trans_date_trans_time, trans_num, first_name, last_name, state,
-       amt AS amount, fraud_probability
-FROM ({scored(_FILE_FEATURES)}) WHERE fraud_prediction = 1
-"""

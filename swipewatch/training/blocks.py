@@ -5,13 +5,14 @@ NumPy without being converted again.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +60,9 @@ class TrainingBlocks:
         busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_TASK_ROWS))
         self._tasks = max(2, busy_cores, math.ceil(row_count / MAX_TASK_ROWS))
         self._max_collected_bytes = int(spark.conf.get(COLLECTED_BYTES_SETTING, str(DEFAULT_COLLECTED_BYTES)))
-        self._bin_counts = binning.sizes
-        self._settings = settings
+        self._new_pass = partial(Pass, settings, binning.sizes)
+        # The tasks' code is pickled once; doing so for every pass would take longer than a small pass does.
+        self._task_code = cloudpickle.dumps(partial(_sum_rows, self._new_pass))
         self.trees: list[np.ndarray] = []
 
         drawn = rows.select(*FEATURES, "is_fraud", "held_out", F.xxhash64("idx", F.lit(settings.seed)).alias("draw"))
@@ -81,8 +83,9 @@ class TrainingBlocks:
 
     def measure(self, growing: Sequence[np.ndarray] = (), is_open: Sequence[np.ndarray] = ()) -> Measurement:
         """One pass over all rows. ``is_open`` marks the nodes of each growing tree that need a split."""
-        job = Pass(self._settings, self._bin_counts, self.trees[self._trees_in_margins :], growing, is_open)
-        sums = self._blocks.mapInArrow(partial(_sum_rows, job), _PARTIAL_SUMS)
+        code, trees = self._task_code, (self.trees[self._trees_in_margins :], growing, is_open)
+        sums = self._blocks.mapInArrow(lambda batches: cloudpickle.loads(code)(trees, batches), _PARTIAL_SUMS)
+        job = self._new_pass(*trees)
         is_small = self._tasks * sum(job.sizes.values()) * _BYTES_PER_SUM <= self._max_collected_bytes
         results = _reduce_collected(job, sums) if is_small else _reduce_shuffled(job, sums)
         return Measurement(
@@ -130,8 +133,10 @@ def _with_margins(nodes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Itera
         yield _one_row(**block._replace(margins=forest.margins(block.bins))._asdict())
 
 
-def _sum_rows(job: Pass, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in job.sum_rows(_blocks(batches)):
+def _sum_rows(
+    new_pass: Callable[..., Pass], trees: tuple, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for part in new_pass(*trees).sum_rows(_blocks(batches)):
         yield _one_row(**part._asdict())
 
 
