@@ -2,19 +2,38 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from swipewatch.catalog import data_folder_jobs
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """Rows as tuples, with times as UTC without a zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
-    return list(zip(*(column.to_pylist() for column in columns)))
+Rows = DataFrame | pa.Table | Iterable[Sequence]
+
+
+def rows_of(result: Rows) -> list[tuple]:
+    """Rows as tuples, with all times in UTC."""
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    if not isinstance(result, pa.Table):
+        return list(map(tuple, result))
+    in_utc = (each.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(each.type) else each for each in result)
+    return list(zip(*(column.to_pylist() for column in in_utc)))
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(result.select(column))]
+
+
+def sql_of(job: str) -> str | None:
+    """The constant of the job's name in the module beside the job's own."""
+    beside = f"{data_folder_jobs()[job].__module__}_sql"
+    return getattr(import_module(beside), job.upper(), None) if find_spec(beside) else None
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -27,14 +46,14 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert result.columns == expected.column_names
-    assert_same_rows(result, rows_of(expected))
+    assert_same_rows(result, expected)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
-    actual, expected = (sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_order) for rows in (actual, expected))
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
+    actual, expected = sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def _same(got: object, wanted: object) -> bool:
@@ -47,5 +66,5 @@ def _same(got: object, wanted: object) -> bool:
 
 def _order(row: Sequence) -> tuple:
     """Exact values first, so that rounding noise cannot change the order of distinct rows."""
-    exact = [repr(value) for value in row if isinstance(value, int | str | datetime | None)]
+    exact = [str(value) for value in row if isinstance(value, int | str | date | None)]
     return exact, [f"{value + 0.0:.6g}" for value in row if isinstance(value, float)]
