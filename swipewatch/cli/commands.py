@@ -106,7 +106,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     length, published = timedelta(hours=args.hours), Dashboard(spark, args.output)
     once = [TimeRange(args.now or datetime.now(UTC), length)]
     for time_range in clock_ranges(time.sleep, args.every, length) if args.every else once:
-        published.refresh(_read_store(spark, args.store), time_range)
+        published.refresh(_read_store(spark, args.store, time_range), time_range)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -157,11 +157,14 @@ def _open_store(spark: SparkSession, address: str) -> ScoreStore:
     return ScoredTable(spark, address)
 
 
-def _read_store(spark: SparkSession, address: str) -> DataFrame:
+def _read_store(spark: SparkSession, address: str, wanted: TimeRange | None = None) -> DataFrame:
     """The rows of a store that must exist, so that a mistyped address is not taken for an empty store."""
     if address.startswith("jdbc:"):
         return DatabaseTable.from_settings(spark, address).read(spark)
-    return ScoredTable(spark, address).read() if ScoredTable.exists(spark, address) else read_scores(spark, address)
+    if not ScoredTable.exists(spark, address):
+        return read_scores(spark, address)
+    table = ScoredTable(spark, address)
+    return table.read_range(wanted) if wanted else table.read()
 
 
 def _run_stream(job: StreamJob, stream: DataFrame, args: Namespace) -> None:

@@ -31,6 +31,13 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def paths_below(self, folder: str, depth: int) -> list[str]:
+        """The relative paths of what lies exactly so many levels below the folder."""
+        paths = [""]
+        for _ in range(depth):
+            paths = [posixpath.join(path, name) for path in paths for name in self.names(f"{folder}/{path}")]
+        return paths
+
     def read_bytes(self, path: str) -> bytes:
         with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())

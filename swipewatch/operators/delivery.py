@@ -23,7 +23,7 @@ LATENCY_BUCKET_SECONDS = 600
 LATENCY_PERCENTILES = (50, 95, 99)
 
 # Offsets within a partition and counted latencies within a bucket are distinct, which bounds these pieces.
-_VALUES_PER_PIECE = 50_000
+_VALUES_PER_PIECE = 10_000
 
 
 def partition_health(messages: DataFrame) -> DataFrame:

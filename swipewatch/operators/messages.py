@@ -10,7 +10,7 @@ from swipewatch.operators.running import with_position
 
 KEY_PREFIX = "key-"
 
-_LINES_PER_PIECE = 50_000
+_LINES_PER_PIECE = 10_000
 
 
 def messages_from_lines(lines: DataFrame) -> DataFrame:

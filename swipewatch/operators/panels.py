@@ -1,7 +1,7 @@
 """The dashboard's panels. Each takes scored payments, usually those of one ``TimeRange``."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +29,20 @@ class TimeRange:
     now: datetime
     length: timedelta = RANGE_LENGTH
 
-    def end(self) -> Column:
-        return F.lit(as_utc(self.now))
+    @property
+    def start(self) -> datetime:
+        return self.end - self.length
+
+    @property
+    def end(self) -> datetime:
+        return as_utc(self.now)
 
     def holds(self, time: ColumnOrName = "inserted_at") -> Column:
-        return as_column(time).between(as_utc(self.now) - self.length, as_utc(self.now))
+        return as_column(time).between(self.start, self.end)
+
+    def days(self) -> list[date]:
+        """The UTC days that the range touches."""
+        return [date.fromordinal(day) for day in range(self.start.toordinal(), self.end.toordinal() + 1)]
 
 
 def counts() -> list[Column]:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from swipewatch.functions.columns import count_below
 
 PIECE_ROWS_SETTING = "spark.swipewatch.pieceRows"
-DEFAULT_PIECE_ROWS = 20_000
+DEFAULT_PIECE_ROWS = 10_000
+# A group sampled less often is left whole: it is small, and cutting it would cost one more scan.
+MIN_TIMES_SAMPLED = 4
 
 # Bounds on what is collected and on what is sent to tasks, however large the input or long its keys.
 # Beyond them, pieces grow instead.
@@ -75,7 +77,7 @@ def _sample(rows: DataFrame, position: Column, row_id: Sequence[str]) -> DataFra
 
 
 def _choose_boundaries(positions: list[Row]) -> list[Row]:
-    """Evenly spaced positions of the groups that were sampled more than once."""
+    """Evenly spaced positions of the groups that are worth cutting."""
     times_sampled = Counter(position.group_hash for position in positions)
-    candidates = sorted(position for position in positions if times_sampled[position.group_hash] > 1)
+    candidates = sorted(each for each in positions if times_sampled[each.group_hash] >= MIN_TIMES_SAMPLED)
     return candidates[:: max(1, math.ceil(len(candidates) / MAX_BOUNDARIES))]

@@ -31,7 +31,8 @@ def refresh_dashboard(
 
 def total_transactions(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """The number of payments stored in the range, stamped with its end."""
-    return _recent(spark, data_dir, time_range).agg(time_range.end().alias("t"), F.count("*").alias("transactions"))
+    stamp = F.lit(time_range.end).alias("t")
+    return _recent(spark, data_dir, time_range).agg(stamp, F.count("*").alias("transactions"))
 
 
 def detected_frauds(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:

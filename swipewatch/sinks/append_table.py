@@ -1,5 +1,7 @@
 """A Parquet table that only grows, and in which repeating an append adds nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.filesystem import FileSystem
@@ -7,17 +9,17 @@ from swipewatch.operators.frames import conform
 from swipewatch.schemas import Columns, SchemaError, ddl
 
 _DECLARATION = "_columns"
+_STAGED_WRITES = "_writes"
 
 
 class AppendTable:
-    """One folder ``write_id=<id>`` per append. Opening the table creates it if it is absent."""
-
-    partition_columns: Columns = {"write_id": "string"}
+    """Each append adds a folder ``write_id=<id>`` to the partitions it touches. An absent table is created."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, partitions: Columns | None = None):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self.partitions = partitions or {}
         self._files = FileSystem(spark, path)
         declared = self._files.keep_text(f"{path}/{_DECLARATION}", ddl(columns))
         if declared != ddl(columns):
@@ -28,15 +30,23 @@ class AppendTable:
         return FileSystem(spark, path).exists(f"{path}/{_DECLARATION}")
 
     def append(self, rows: DataFrame, write_id: str, **write_options: object) -> None:
-        """Add the rows by column name, unless an append with this id has been committed."""
-        target = f"{self.path}/write_id={write_id}"
-        if not self._files.exists(target):
-            with self._files.atomic(target) as draft:
-                conform(rows, self.columns).write.options(**write_options).parquet(draft)
+        """Add the rows by column name, unless an append with this id has been committed.
+
+        With partitions, the write is committed out of sight and then moved into them; repeating an append
+        that stopped halfway moves the rest.
+        """
+        own_folder = f"write_id={write_id}"
+        committed = f"{self.path}/{_STAGED_WRITES}/{own_folder}" if self.partitions else f"{self.path}/{own_folder}"
+        if not self._files.exists(committed):
+            with self._files.atomic(committed) as draft:
+                self._arrange(rows).write.options(**write_options).partitionBy(*self.partitions).parquet(draft)
+        if self.partitions:
+            for partition in self._files.paths_below(committed, depth=len(self.partitions)):
+                self._files.rename(f"{committed}/{partition}", f"{self.path}/{partition}/{own_folder}")
 
     def read(self) -> DataFrame:
-        """The rows committed so far, with the partition columns. Later appends do not change the result."""
-        return self.spark.read.schema(ddl({**self.columns, **self.partition_columns})).parquet(self.path)
+        """The rows committed so far, with partitions and ``write_id``. Later appends do not change the result."""
+        return self._read_folders([self.path])
 
     def stream(self, files_per_trigger: int | None = None) -> DataFrame:
         """All rows, and those of later appends as they are committed."""
@@ -44,3 +54,11 @@ class AppendTable:
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(self.path)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written: the declared columns, and those of the partitions."""
+        return conform(rows, {**self.columns, **self.partitions})
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = ddl({**self.columns, **self.partitions, "write_id": "string"})
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.columns import built_once
 from swipewatch.functions.scores import prediction
-from swipewatch.functions.times import bucket_start, month_key
+from swipewatch.functions.times import bucket_start, month_key, utc_date
 from swipewatch.operators.frames import conform
+from swipewatch.operators.panels import TimeRange
 from swipewatch.schemas import HISTORY_FEATURES, MESSAGE_ID, ORIGIN, ROW_FEATURES, SCORED_PAYMENT
 from swipewatch.sinks.append_table import AppendTable
 
@@ -28,27 +29,23 @@ class ScoreStore(Protocol):
 
 
 class ScoredTable(AppendTable):
-    """Laid out as ``month_key=<month of payment>/write_id=<id>``, each file sorted by time and idx."""
+    """Laid out by month of payment and, within that, by day of storing. Each file is sorted by time and idx.
 
-    partition_columns = {"month_key": "int", "write_id": "string"}
+    Rows are not shuffled by month, because one month can hold most of them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCORED_PAYMENT)
+        super().__init__(spark, path, SCORED_PAYMENT, partitions={"month_key": "int", "inserted_on": "date"})
 
-    def append(self, rows: DataFrame, write_id: str, **write_options: object) -> None:
-        """Add payments with a probability, completed by ``as_scored_payments``.
+    def read_range(self, time_range: TimeRange) -> DataFrame:
+        """The payments stored in the range. Only the folders of its days are listed, however large the table."""
+        months = self._files.names(self.path)
+        days = (f"{self.path}/{month}/inserted_on={day}" for month in months for day in time_range.days())
+        return self._read_folders([day for day in days if self._files.exists(day)]).where(time_range.holds())
 
-        Rows are not shuffled by month, because one month can hold most of them. An append that stopped
-        halfway is completed by repeating it: months that already hold this ``write_id`` are skipped.
-        """
-        by_month = as_scored_payments(rows).withColumn("month_key", month_key("trans_date_trans_time"))
-        writer = by_month.sortWithinPartitions("month_key", *STORE_KEY).write.options(**write_options)
-        with self._files.draft(self.path) as draft:
-            writer.partitionBy("month_key").parquet(draft)
-            for month in self._files.names(draft):
-                target = f"{self.path}/{month}/write_id={write_id}"
-                if not self._files.exists(target):
-                    self._files.rename(f"{draft}/{month}", target)
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        placed = as_scored_payments(rows).withColumns(_partition_values())
+        return placed.sortWithinPartitions(*self.partitions, *STORE_KEY)
 
 
 def as_scored_payments(rows: DataFrame) -> DataFrame:
@@ -63,6 +60,11 @@ def open_quarantine(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, QUARANTINED_MESSAGE)
 
 
+@built_once
+def _partition_values() -> dict[str, Column]:
+    return {"month_key": month_key("trans_date_trans_time"), "inserted_on": utc_date("inserted_at")}
+
+
 @built_once
 def _defaults() -> dict[str, Column]:
     optional = (*ROW_FEATURES, *HISTORY_FEATURES, *ORIGIN, "inserted_at")

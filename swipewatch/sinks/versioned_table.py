@@ -70,7 +70,7 @@ class VersionedTable:
         rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*folders)
         if only:
             rows = only(rows)
-        if changes:
+        if changes and self._key:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_removed"))
         return rows.drop("_version", "_removed", "_age")
@@ -87,6 +87,10 @@ class VersionedTable:
             self._full.discard_own(before=previous)
             self._changes.discard_own(before=previous)
 
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Add rows to a table that has no key."""
+        self._write(self._changes, rows, version)
+
     def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> None:
         """Update or insert one row per key; a row that meets ``remove_if`` removes its key instead."""
         self._write(self._changes, rows, version, remove_if)

@@ -27,6 +27,8 @@ MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 20_000_000
 # Finished trees are walked again in each pass until this many are added to the cached margins.
 TREES_PER_MARGIN_UPDATE = 24
 
+# A shuffle key holds this many sums of one task, and fewer once that would overload its reducer.
+SUMS_PER_KEY, MAX_SUMS_PER_REDUCER = 50_000, 20_000_000
 # While the sums of all tasks together cannot exceed this size, they are merged without a shuffle.
 COLLECTED_BYTES_SETTING = "spark.swipewatch.collectedSumsBytes"
 DEFAULT_COLLECTED_BYTES = 64 << 20
@@ -60,7 +62,7 @@ class TrainingBlocks:
         busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_TASK_ROWS))
         self._tasks = max(2, busy_cores, math.ceil(row_count / MAX_TASK_ROWS))
         self._max_collected_bytes = int(spark.conf.get(COLLECTED_BYTES_SETTING, str(DEFAULT_COLLECTED_BYTES)))
-        self._new_pass = partial(Pass, settings, binning.sizes)
+        self._new_pass = partial(Pass, settings, binning.sizes, min(SUMS_PER_KEY, MAX_SUMS_PER_REDUCER // self._tasks))
         # The tasks' code is pickled once; doing so for every pass would take longer than a small pass does.
         self._task_code = cloudpickle.dumps(partial(_sum_rows, self._new_pass))
         self.trees: list[np.ndarray] = []

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from swipewatch.filesystem import FileSystem
+from swipewatch.operators.panels import TimeRange
 from swipewatch.schemas import MESSAGE_ID, STORED_PAYMENT, SchemaError
 from swipewatch.sinks import versioned_table
 from swipewatch.sinks.append_table import AppendTable
@@ -70,11 +71,22 @@ def test_a_table_is_not_opened_with_other_columns(spark, tmp_path):
 def test_scored_files_lie_in_their_utc_month_and_are_sorted(spark, tmp_path):
     times = ["2024-11-30 23:59:59", "2024-12-01 00:00:00", "2024-11-02 08:00:00", "2024-11-30 23:59:59"]
     ScoredTable(spark, str(tmp_path)).append(payments_on(spark, *times), "one")
-    files = {path.parts[-3]: pq.ParquetFile(path).read(STORE_KEY) for path in tmp_path.rglob("*.parquet")}
+    files = {path.parts[-4]: pq.ParquetFile(path).read(STORE_KEY) for path in tmp_path.rglob("*.parquet")}
     in_files = {month: rows["idx"].to_pylist() for month, rows in files.items()}
     assert in_files == {"month_key=202411": [2, 0, 3], "month_key=202412": [1]}
 
 
+def test_reading_a_range_lists_only_the_folders_of_its_days(spark, tmp_path):
+    table, seconds = ScoredTable(spark, str(tmp_path)), [-90_000, -10_801, -10_800, 0, 1, 90_000]
+    table.append(frame(spark, STORED_PAYMENT, [stored(second, second) for second in seconds]), "one")
+    in_range = table.read_range(TimeRange(MIDNIGHT))
+
+    assert sorted(values_of(in_range, "idx")) == [-10_800, 0]
+    assert {path.split("/")[-3] for path in in_range.inputFiles()} == {f"inserted_on=2025-04-0{day}" for day in (7, 8)}
+    outside = table.read_range(TimeRange(utc("2020-01-01")))
+    assert (outside.dtypes, outside.count()) == (in_range.dtypes, 0)
+
+
 def test_inserted_at_is_stamped_only_where_a_row_brings_none(spark, tmp_path):
     table, started = ScoredTable(spark, str(tmp_path)), datetime.now(UTC) - timedelta(seconds=1)
     table.append(frame(spark, STORED_PAYMENT, [stored(0), stored(1, inserted_at=None)]), "one")
