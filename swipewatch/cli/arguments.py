@@ -138,7 +138,8 @@ def _add_time_range(parser: ArgumentParser) -> ArgumentParser:
 def _add_jobs(parser: ArgumentParser) -> ArgumentParser:
     jobs = data_folder_jobs()
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
-    parser.add_argument("--output", help="a new folder for the job's result; without it the first rows are shown")
+    parser.add_argument("--output", help="for the job's tables and models (default: under spark.checkpoint.dir)")
+    parser.add_argument("--result", help="a new folder for the rows that the job returns (default: show the first)")
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "jobs:\n" + "\n".join(f"  {name}\n      {_summary(job)}" for name, job in jobs.items())
     return parser

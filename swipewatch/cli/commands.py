@@ -1,5 +1,6 @@
 """What each command does: open the sources and sinks that its options name, and run a job on them."""
 
+import inspect
 import time
 import uuid
 from argparse import Namespace
@@ -131,9 +132,12 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run any job of the library on the tables of a data folder."""
-    result = data_folder_jobs()[args.job](spark, args.data_dir)
-    if args.output:
-        write_result(result, args.output)
+    job = data_folder_jobs()[args.job]
+    if args.output and "output" not in inspect.signature(job).parameters:
+        raise SystemExit(f"swipewatch: {args.job} writes no tables of its own; use --result.")
+    result = job(spark, args.data_dir, output=args.output) if args.output else job(spark, args.data_dir)
+    if args.result:
+        write_result(result, args.result)
     else:
         result.show()
 

@@ -74,8 +74,8 @@ def alerts(payments: DataFrame) -> DataFrame:
     """The flagged payments in the order they were stored."""
     paid_at = F.col("trans_date_trans_time").alias("timestamp")
     listed = payments.where(is_flagged()).select("inserted_at", paid_at, *alert_details())
-    # A whole write shares one inserted_at; the further columns let the sort divide it among tasks.
-    return listed.orderBy("inserted_at", "timestamp", "trans_num")
+    # A whole write shares one inserted_at; the second key lets the sort divide such ties among tasks.
+    return listed.orderBy("inserted_at", F.spark_partition_id())
 
 
 def card_work_list(payments: DataFrame, time_range: TimeRange) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.filesystem import FileSystem
 from swipewatch.operators.history import ARRIVAL_ORDER
@@ -14,10 +15,7 @@ BATCHES_SETTING = "spark.swipewatch.replayBatches"
 DEFAULT_BATCHES = 2
 MIN_FILE_BYTES, MAX_FILE_BYTES = 1 << 20, 128 << 20
 
-ARRIVAL_COLUMNS = {
-    "topic_messages": ARRIVAL_ORDER.columns,
-    "scored_transactions": ("inserted_at", "trans_date_trans_time", "idx"),
-}
+ARRIVAL_COLUMNS = {"topic_messages": ARRIVAL_ORDER.columns, "scored_transactions": ("inserted_at",)}
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,7 +43,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, o
     order = ARRIVAL_COLUMNS[name]
     rows = read_table(spark, data_dir, name).select([*order, *only] if only else "*")
     if not FileSystem(spark, folder).exists(folder):
-        _write_in_order(rows.repartitionByRange(batches * files_per_batch, *order), folder)
+        # The last key lets rows that arrived at the same moment be divided among files.
+        _write_in_order(rows.repartitionByRange(batches * files_per_batch, *order, F.spark_partition_id()), folder)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

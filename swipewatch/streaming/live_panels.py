@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.times import micros_between, micros_of
 from swipewatch.operators.frames import stack
-from swipewatch.operators.panels import COUNTS, RANGE_LENGTH, amount_cells, amount_panels
-from swipewatch.operators.series import time_series
+from swipewatch.operators.panels import COUNTS, RANGE_LENGTH, STEP_SECONDS, amount_cells, amount_panels, counts
 from swipewatch.sinks.versioned_table import VersionedTable
 from swipewatch.sources.replay import replay_table, stream_table
 from swipewatch.sources.tables import with_prediction
@@ -22,16 +21,23 @@ _CELL = {"inserted_at": "timestamp", "bar": "int", "flagged_bar": "int"}
 
 
 class CountsOverTime(StreamJob):
-    """Both 30-second series. There is no watermark, so no row is too late; state is one row per bucket."""
+    """Both 30-second series, with one row of state per bucket.
+
+    No row is too late unless ``max_delay`` is given; with it, Spark forgets the buckets that lie further back.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta | None = None):
         super().__init__(spark, folder)
+        self._max_delay = max_delay
         self.table = VersionedTable(spark, f"{folder}/series", {"t": "bigint"} | COUNTS, ["t"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return time_series(stream)
+        if self._max_delay is not None:
+            stream = stream.withWatermark("inserted_at", f"{self._max_delay.total_seconds()} seconds")
+        buckets = stream.groupBy(F.window("inserted_at", f"{STEP_SECONDS} seconds")).agg(*counts())
+        return buckets.select(F.unix_millis("window.start").alias("t"), *COUNTS)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         self.table.upsert(batch, step.number)

@@ -64,6 +64,7 @@ class RunningJob:
 
     def __init__(self, job: StreamJob, stream: DataFrame, trigger_seconds: float | None = None):
         self._job = job
+        self._is_live = trigger_seconds is not None
         self._checkpoint = f"{job.folder}/checkpoint"
         self._files = FileSystem(job.spark, job.folder)
         self._stream_id = self._files.keep_text(f"{self._checkpoint}/_stream_id", uuid.uuid4().hex[:12])
@@ -78,7 +79,7 @@ class RunningJob:
         for interrupted in self._files.names(f"{self._checkpoint}/closing"):
             self._close_after(int(interrupted))
 
-        trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
+        trigger = {"processingTime": f"{trigger_seconds} seconds"} if self._is_live else {"availableNow": True}
         writer = prepared.writeStream.outputMode(job.output_mode).option("checkpointLocation", self._checkpoint)
         self.query = writer.trigger(**trigger).foreachBatch(self._process).start()
 
@@ -91,13 +92,23 @@ class RunningJob:
     def wait(self, seconds: float) -> bool:
         """Wait up to this long and tell whether the job has ended. A failure of the job is raised here."""
         ended = self.query.awaitTermination(seconds)
-        if self._job.holds_rows_back and (ended or time.monotonic() - self._last_step_at > self._job.idle_seconds):
+        committed = self._last_logged("commits") if self._job.holds_rows_back else None
+        if committed is not None and self._expects_no_more(ended):
             with self._one_step_at_a_time:
-                committed = self._last_logged("commits")
-                if committed is not None and committed == self._last_logged("offsets"):
+                if committed == self._last_logged("offsets"):
                     self._close_after(committed)
         return ended
 
+    def _expects_no_more(self, ended: bool) -> bool:
+        """Whether a backfill has ended, or a live stream has looked for rows in vain for long enough.
+
+        A live stream ends only by being stopped, and then its rows go on waiting for the restart.
+        """
+        if not self._is_live:
+            return ended
+        progress, idle_for = self.query.lastProgress, time.monotonic() - self._last_step_at
+        return not ended and idle_for > self._job.idle_seconds and progress is not None and progress.numInputRows == 0
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # This session is the stream's own copy. Its caches last for one step, too briefly to repay compression.
         batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)

@@ -1,10 +1,13 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -22,7 +25,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    log.info("Writing to %s.", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.streaming.noDataProgressEventInterval": "100ms",
         "spark.log.level": "OFF",
     }
     return build_session("tests", settings)

@@ -6,29 +6,32 @@ from swipewatch.catalog import data_folder_jobs
 from swipewatch.operators.lookup import BROADCAST_BYTES_SETTING
 from swipewatch.operators.pieces import PIECE_ROWS_SETTING
 from swipewatch.sources.replay import BATCHES_SETTING
+from swipewatch.threads import concurrently
 from tests.compare import assert_matches_sql, sql_of
 
 JOBS = data_folder_jobs()
 
-each_job = pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 
+@pytest.fixture(scope="module")
+def as_if_large(spark):
+    """A session in which even small tables take the plans for large ones: pieces, salted joins, more batches."""
+    session = spark.newSession()
+    for name, value in {PIECE_ROWS_SETTING: 4, BROADCAST_BYTES_SETTING: 0, BATCHES_SETTING: 3}.items():
+        session.conf.set(name, value)
+    return session
 
-@each_job
-def test_on_given_tables(spark, tiny_data, name):
-    assert_matches_sql(JOBS[name](spark, tiny_data), tiny_data, sql_of(name))
 
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+def test_on_given_odd_and_empty_tables(spark, as_if_large, tiny_data, odd_data, empty_data, name):
+    def compare(session, data_dir):
+        assert_matches_sql(JOBS[name](session, data_dir), data_dir, sql_of(name))
 
-@each_job
-def test_on_odd_tables_with_the_plans_for_large_data(spark, configure, odd_data, name):
-    configure(PIECE_ROWS_SETTING, 6)
-    configure(BROADCAST_BYTES_SETTING, 0)
-    configure(BATCHES_SETTING, 3)
-    assert_matches_sql(JOBS[name](spark, odd_data), odd_data, sql_of(name))
-
-
-@each_job
-def test_on_empty_tables(spark, empty_data, name):
-    assert_matches_sql(JOBS[name](spark, empty_data), empty_data, sql_of(name))
+    concurrently(
+        spark,
+        lambda: compare(spark, tiny_data),
+        lambda: compare(as_if_large, odd_data),
+        lambda: compare(spark, empty_data),
+    )
 
 
 def test_only_jobs_with_tests_of_their_own_lack_sql():

@@ -93,8 +93,11 @@ def test_watchers_follow_the_topic_the_table_or_both(spark, swipewatch, home, tm
 
 
 def test_any_job_runs_by_name(spark, swipewatch, odd_data, tmp_path):
-    swipewatch(f"run confusion_matrix --data-dir {odd_data} --output {tmp_path}/result")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), odd_data, sql_of("confusion_matrix"))
+    swipewatch(f"run validate_training_files --data-dir {odd_data} --output {tmp_path} --result {tmp_path}/result")
+    for folder in "report", "result":
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{folder}"), odd_data, sql_of("validate_training_files"))
+    with pytest.raises(SystemExit, match="writes no tables of its own"):
+        swipewatch(f"run confusion_matrix --data-dir {odd_data} --output {tmp_path}")
 
 
 def test_a_missing_model_ends_the_scorer_before_it_creates_anything(swipewatch, tmp_path):
