@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from swipewatch.model.forest import LAST_BIN, NODE, Binning
+from swipewatch.model.forest import ABOVE, ABOVE_OR_MISSING, EQUAL, LAST_BIN, NODE, Binning
 from swipewatch.model.saved import Model, require
 from swipewatch.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
@@ -39,15 +39,15 @@ def to_bins(model: Model) -> tuple[Binning, np.ndarray]:
     nodes["feature"], nodes["value"] = feature.clip(0), saved["node_value"]
     for index, edges in enumerate(binning.edges):
         at = feature == index
-        first_left, last_left = np.where(missing_left[at], 0, 1), edges.searchsorted(threshold[at]) + 1
-        nodes["low"][at], nodes["span"][at] = first_left, last_left - first_left
+        nodes["test"][at] = np.where(missing_left[at], ABOVE, ABOVE_OR_MISSING)
+        nodes["bin"][at] = edges.searchsorted(threshold[at]) + 1
     for index, values in enumerate(binning.vocabularies, len(NUMERIC_FEATURES)):
         at = feature == index
         own_bin = pd.Index(values).get_indexer(tested["category_value"][at]) + 1
-        # Usually every bin but the value's own goes left; a threshold outside (0, 1] sends none or all.
-        sends_none, sends_all = threshold[at] <= 0, threshold[at] > 1
-        nodes["low"][at] = np.where(sends_none, LAST_BIN, own_bin + 1)
-        nodes["span"][at] = np.select([sends_none, sends_all], [0, LAST_BIN], LAST_BIN - 1)
+        # Usually only the value's own bin goes right; a threshold outside (0, 1] sends all rows or none.
+        all_or_none = [threshold[at] <= 0, threshold[at] > 1]
+        nodes["test"][at] = np.select(all_or_none, [ABOVE_OR_MISSING, ABOVE], EQUAL)
+        nodes["bin"][at] = np.select(all_or_none, [0, LAST_BIN], own_bin)
     return binning, nodes
 
 
@@ -57,20 +57,18 @@ def from_bins(inputs: pd.DataFrame, binning: Binning, nodes: np.ndarray) -> Mode
     first_slots = inputs.groupby("feature")["slot"].min()
     for index in np.unique(nodes["feature"][~nodes["is_leaf"]]):
         at = ~nodes["is_leaf"] & (nodes["feature"] == index)
-        first_slot, low = first_slots[FEATURES[index]], nodes["low"][at].astype(np.int64)
+        first_slot, position = first_slots[FEATURES[index]], nodes["bin"][at] - 1
         if index < len(NUMERIC_FEATURES):
-            last_left = low + nodes["span"][at]
-            slot[at], threshold[at] = first_slot, binning.edges[index][last_left - 1]
+            slot[at], threshold[at] = first_slot, binning.edges[index][position]
         else:
-            own_bin = low - 1
-            slot[at], threshold[at] = first_slot + own_bin - 1, _ONE_HOT_THRESHOLD
+            slot[at], threshold[at] = first_slot + position, _ONE_HOT_THRESHOLD
     saved = {
         "tree_no": nodes["tree"] + 1,
         "node_no": nodes["number"],
         "is_leaf": nodes["is_leaf"],
         "slot": slot,
         "threshold": threshold,
-        "missing_left": nodes["low"] == 0,
+        "missing_left": nodes["test"] != ABOVE_OR_MISSING,
         "node_value": nodes["value"],
     }
     return Model(inputs, pd.DataFrame(saved))

@@ -1,13 +1,13 @@
 """Trees in the form that a task evaluates on a batch of rows.
 
-Features are first reduced to small integers, their *bins*; bin 0 is a missing or unknown value. Every
-split is then the same test: a row goes left if its bin is one of ``low`` to ``low + span``. Bins count
-modulo 2**16, so a range that wraps around stands for "every category but one".
+Features are first reduced to small integers, their *bins*; bin 0 is a missing or unknown value. A split
+sends a row to the right if the bin of its ``feature`` passes the node's ``test`` against the node's ``bin``.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +18,12 @@ from swipewatch.functions.scores import SMALLEST_LIKELIHOOD
 
 MAX_DEPTH = 16
 LAST_BIN = 2**16 - 1
-# Work is done in portions that stay in the processor's cache.
-_ROWS_AT_ONCE, _TESTS_AT_ONCE = 4096, 32
+# Few enough rows that their bit sets stay in the processor's cache.
+_ROWS_AT_ONCE = 4096
+
+# The tests: the first two are for numbers, the last for categories.
+ABOVE, ABOVE_OR_MISSING, EQUAL = range(3)
+SPLIT_FIELDS = ("feature", "test", "bin")
 
 # Trees count from 0. The root is node 1, and node n has the children 2n and 2n + 1.
 NODE = np.dtype(
@@ -28,8 +32,8 @@ NODE = np.dtype(
         ("number", np.int64),
         ("is_leaf", np.bool_),
         ("feature", np.uint16),
-        ("low", np.uint16),
-        ("span", np.uint16),
+        ("test", np.uint16),
+        ("bin", np.uint16),
         ("value", np.float64),
     ]
 )
@@ -65,11 +69,11 @@ class _Level(NamedTuple):
     """The splits of all trees at one depth.
 
     Per split, ``sources`` is its place among the left and then the right children of the level above, and
-    ``tests`` the number of its test. The splits of tree ``trees[i]`` begin at ``tree_starts[i]``.
+    ``questions`` its row among the distinct ``SPLIT_FIELDS``. Those of ``trees[i]`` begin at ``tree_starts[i]``.
     """
 
     sources: np.ndarray
-    tests: np.ndarray
+    questions: np.ndarray
     trees: np.ndarray
     tree_starts: np.ndarray
 
@@ -81,7 +85,7 @@ class Forest:
         self.nodes = nodes
         self.values = np.ascontiguousarray(nodes["value"])
         self.roots = np.flatnonzero(nodes["number"] == 1)
-        self.depths = np.log2(nodes["number"]).astype(int)
+        self.depths = (2 ** np.arange(1, MAX_DEPTH + 1)).searchsorted(nodes["number"], "right")
         tree_keys = nodes["tree"] << (MAX_DEPTH + 1)
         self.parents = (tree_keys + nodes["number"]).searchsorted(tree_keys + nodes["number"] // 2)
 
@@ -117,15 +121,15 @@ class Forest:
         The rows at a node are held as a bit set, so one machine word takes 64 rows through a split.
         """
         rows = bins.shape[1]
-        tests, levels = self._splits
-        goes_right = _decide(tests, np.pad(bins, ((0, 0), (0, -rows % 64))))
+        questions, levels = self._splits
+        goes_right = _answer(questions, np.pad(bins, ((0, 0), (0, -rows % 64))))
         words = goes_right.shape[1]
 
         paths = np.zeros((len(self.roots), rows), np.uint16)
         reached = ~np.zeros((1, words), np.uint64)
         for level in levels:
             arrived = reached[level.sources]
-            right = arrived & goes_right[level.tests]
+            right = arrived & goes_right[level.questions]
             reached = np.concatenate([arrived ^ right, right])
             turned_right = np.zeros((len(self.roots), words), np.uint64)
             turned_right[level.trees] = np.bitwise_or.reduceat(right, level.tree_starts)
@@ -135,17 +139,17 @@ class Forest:
 
     @cached_property
     def _splits(self) -> tuple[np.ndarray, list[_Level]]:
-        """The distinct tests as rows of (feature, low, span), and the splits that use them."""
+        """The distinct rows of ``SPLIT_FIELDS`` in ascending order, and the splits that ask them."""
         inner = np.flatnonzero(~self.nodes["is_leaf"])
-        fields = np.column_stack([self.nodes[name][inner] for name in ("feature", "low", "span")])
-        _, distinct, test_of = np.unique(fields @ [2**32, 2**16, 1], return_index=True, return_inverse=True)
+        fields = np.column_stack([self.nodes[name][inner] for name in SPLIT_FIELDS])
+        _, distinct, question_of = np.unique(fields @ [2**32, 2**16, 1], return_index=True, return_inverse=True)
         levels, above = [], inner[:0]
         for depth in range(self.depths.max(initial=0)):
             at_depth = self.depths[inner] == depth
             splits = inner[at_depth]
             sources = above.searchsorted(self.parents[splits]) + len(above) * (self.nodes["number"][splits] % 2)
             trees, tree_starts = np.unique(self.roots.searchsorted(splits, "right") - 1, return_index=True)
-            levels.append(_Level(sources, test_of[at_depth], trees, tree_starts))
+            levels.append(_Level(sources, question_of[at_depth], trees, tree_starts))
             above = splits
         return fields[distinct], levels
 
@@ -168,11 +172,13 @@ def log_losses(fraud_probabilities: np.ndarray, is_fraud: np.ndarray) -> np.ndar
     return -np.log(np.maximum(likelihoods, SMALLEST_LIKELIHOOD))
 
 
-def _decide(tests: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """For each test, the rows that go right as a bit set."""
-    goes_right = np.empty((len(tests), bins.shape[1] // 8), np.uint8)
-    for start in range(0, len(tests), _TESTS_AT_ONCE):
-        some = slice(start, start + _TESTS_AT_ONCE)
-        feature, low, span = tests[some].T
-        goes_right[some] = np.packbits(bins[feature] - low[:, None] > span[:, None], axis=1)
+def _answer(questions: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """For each of the sorted rows of ``SPLIT_FIELDS``, the rows that go right as a bit set."""
+    goes_right = np.empty((len(questions), bins.shape[1] // 8), np.uint8)
+    starts = np.flatnonzero(np.diff(questions[:, :2], axis=0, prepend=-1).any(axis=1))
+    for start, end in pairwise([*starts, len(questions)]):
+        feature, test, _ = questions[start]
+        values = np.where(bins[feature] == 0, LAST_BIN, bins[feature]) if test == ABOVE_OR_MISSING else bins[feature]
+        passes = np.equal if test == EQUAL else np.greater
+        goes_right[start:end] = np.packbits(passes(values, questions[start:end, 2:]), axis=1)
     return goes_right.view(np.uint64)

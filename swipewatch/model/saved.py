@@ -53,7 +53,7 @@ class Model:
         return np.unique(self.nodes["tree_no"])
 
     def first_trees(self, count: int) -> "Model":
-        """The model as it was after ``count`` rounds of boosting."""
+        """The model as it was when boosting had added ``count`` trees."""
         return Model(self.inputs, self.nodes[self.nodes["tree_no"].isin(self.tree_numbers[:count])])
 
     def sorted_nodes(self) -> pd.DataFrame:

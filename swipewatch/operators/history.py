@@ -103,12 +103,15 @@ class CardHistory:
     def _piece_states(self, payments: DataFrame) -> DataFrame:
         piece, time = [*self._keys, "_piece"], self._order[0]
         newest_first = Window.partitionBy(*piece).orderBy(*map(F.desc, self._order))
-        recent = F.collect_list(F.when(F.col("_age") <= RECENT_PAYMENTS, F.struct("_age", "_amount")))
+        places = {"_age": F.row_number().over(newest_first), "_is_oldest": F.lead(time).over(newest_first).isNull()}
+        is_recent = F.col("_age") <= RECENT_PAYMENTS
+        recent = F.collect_list(F.when(is_recent, F.struct("_age", "_amount")))
         return (
-            payments.withColumn("_age", F.row_number().over(newest_first))
+            payments.withColumns(places)
+            .where(is_recent | F.col("_is_oldest"))
             .groupBy(*piece)
             .agg(
-                F.count("*").alias("tx_count"),
+                F.max("_age").cast("bigint").alias("tx_count"),
                 F.sort_array(recent, asc=False)["_amount"].alias("last_amounts"),
                 F.min(time).alias("first_at"),
                 F.max(time).alias("last_at"),

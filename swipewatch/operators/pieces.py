@@ -6,9 +6,9 @@ divided: every row is still processed, and any set of boundaries gives the same
 
 import json
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from swipewatch.functions.columns import count_below
 
 PIECE_ROWS_SETTING = "spark.swipewatch.pieceRows"
-DEFAULT_PIECE_ROWS = 10_000
-# A group sampled less often is left whole: it is small, and cutting it would cost one more scan.
-MIN_TIMES_SAMPLED = 4
+DEFAULT_PIECE_ROWS = 20_000
+# Several samples per piece even out the pieces, and keep a small group from being cut by chance.
+SAMPLES_PER_PIECE = 4
 
 # Bounds on what is collected and on what is sent to tasks, however large the input or long its keys.
 # Beyond them, pieces grow instead.
-MAX_SAMPLED_ROWS = 100_000
+MAX_SAMPLED_ROWS = 200_000
 SAMPLING_TASKS = 4
 MAX_BOUNDARIES = 32_000
 MAX_BOUNDARY_TEXT_BYTES = 200
@@ -53,8 +53,10 @@ def find_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_
         if types[name] == "string":
             rows = rows.where(F.octet_length(name) <= MAX_BOUNDARY_TEXT_BYTES)
 
-    sample = _sample(rows, position, row_id)
-    boundaries = _choose_boundaries([row.position for row in sample.collect()])
+    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    samples_per_piece = min(SAMPLES_PER_PIECE, piece_rows)
+    sample = _sample(rows, position, row_id, one_in=piece_rows // samples_per_piece)
+    boundaries = _choose_boundaries([row.position for row in sample.collect()], samples_per_piece)
     if not boundaries:
         return Pieces(F.lit(0))
     # Spark folds this into one constant array; building it from literals takes a JVM call per number.
@@ -66,18 +68,16 @@ def find_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_
     return Pieces(F.when(is_split, count_below(ascending, len(boundaries), position)).otherwise(0), is_split)
 
 
-def _sample(rows: DataFrame, position: Column, row_id: Sequence[str]) -> DataFrame:
-    """The ``position`` of about one row per piece, thinned out evenly if those are too many."""
-    spark = rows.sparkSession
-    piece_rows = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+def _sample(rows: DataFrame, position: Column, row_id: Sequence[str], one_in: int) -> DataFrame:
+    """The ``position`` of one in so many rows, thinned out evenly if those are too many."""
     draw = F.xxhash64(*row_id, F.lit("pieces"))
-    drawn = rows.where(F.pmod(draw, piece_rows) == 0).select(draw.alias("draw"), position.alias("position"))
+    drawn = rows.where(F.pmod(draw, one_in) == 0).select(draw.alias("draw"), position.alias("position"))
     # Every task reports its own lowest draws, so they are first gathered in a few tasks.
     return drawn.repartition(SAMPLING_TASKS, "draw").orderBy("draw").limit(MAX_SAMPLED_ROWS)
 
 
-def _choose_boundaries(positions: list[Row]) -> list[Row]:
-    """Evenly spaced positions of the groups that are worth cutting."""
-    times_sampled = Counter(position.group_hash for position in positions)
-    candidates = sorted(each for each in positions if times_sampled[each.group_hash] >= MIN_TIMES_SAMPLED)
+def _choose_boundaries(positions: list[Row], samples_per_piece: int) -> list[Row]:
+    """In ascending order, the last sampled position of each piece that is followed by more of its group."""
+    groups = (list(members) for _, members in groupby(sorted(positions), key=lambda position: position.group_hash))
+    candidates = [last for members in groups for last in members[samples_per_piece - 1 : -1 : samples_per_piece]]
     return candidates[:: max(1, math.ceil(len(candidates) / MAX_BOUNDARIES))]

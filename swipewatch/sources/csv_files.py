@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.operators.parsing import parse_payloads
 
 # A noncharacter as separator and no quoting make Spark's CSV format handle headers but leave lines whole.
+# Spark then logs that a header differs from the one-column schema, which does no harm.
 WHOLE_LINES = {"header": True, "sep": chr(0xFFFF), "quote": ""}
 
 # The low bits of monotonically_increasing_id count the rows of one task.

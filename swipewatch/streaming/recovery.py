@@ -14,6 +14,10 @@ from swipewatch.streaming.scorer import ScoreToTable
 from swipewatch.workspace import run_folder
 
 
+class _PlannedStop(Exception):
+    """The failure that the drill causes."""
+
+
 class _StoppingScorer(ScoreToTable):
     """Fails right after its first write to the scored table."""
 
@@ -22,7 +26,7 @@ class _StoppingScorer(ScoreToTable):
     def store(self, scored: DataFrame, step: Step) -> None:
         super().store(scored, step)
         self.has_stopped = True
-        raise RuntimeError("Stopped on purpose by the recovery drill.")
+        raise _PlannedStop("Stopped on purpose by the recovery drill.")
 
 
 def resume_scoring_after_stop(
@@ -34,7 +38,7 @@ def resume_scoring_after_stop(
     first_start = _StoppingScorer(spark, folder, scorer)
     try:
         first_start.run(messages)
-    except StreamingQueryException:
+    except (_PlannedStop, StreamingQueryException):
         if not first_start.has_stopped:
             raise
     ScoreToTable(spark, folder, scorer).run(messages)

@@ -4,6 +4,7 @@ Boosting reads the same rows a few hundred times. Packed into blocks, a row take
 NumPy without being converted again.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ TREES_PER_MARGIN_UPDATE = 24
 SUMS_PER_KEY, MAX_SUMS_PER_REDUCER = 50_000, 20_000_000
 # While the sums of all tasks together cannot exceed this size, they are merged without a shuffle.
 COLLECTED_BYTES_SETTING = "spark.swipewatch.collectedSumsBytes"
-DEFAULT_COLLECTED_BYTES = 64 << 20
+DEFAULT_COLLECTED_BYTES = 8 << 20
 _BYTES_PER_SUM = 20
 
 _BLOCK = "bins binary, is_fraud binary, draws binary, margins binary, held_out boolean"
@@ -138,6 +139,9 @@ def _with_margins(nodes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Itera
 def _sum_rows(
     new_pass: Callable[..., Pass], trees: tuple, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A worker collects garbage after each task. Unless its modules are exempt, that takes as long as a small pass.
+    if not gc.get_freeze_count():
+        gc.freeze()
     for part in new_pass(*trees).sum_rows(_blocks(batches)):
         yield _one_row(**part._asdict())
 

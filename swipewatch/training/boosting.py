@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.model.conversion import binning_of, from_bins, to_bins
-from swipewatch.model.forest import NODE, Forest
+from swipewatch.model.forest import NODE, SPLIT_FIELDS, Forest
 from swipewatch.model.layout import fit_model_inputs
 from swipewatch.model.saved import Model
 from swipewatch.schemas import NUMERIC_FEATURES
@@ -104,7 +104,7 @@ class _GrowingTree:
         useful = splits["gain"] > MIN_GAIN
         parents, splits = np.flatnonzero(self.is_open)[useful], splits[useful]
         self.nodes["is_leaf"][parents] = False
-        for field in "feature", "low", "span":
+        for field in SPLIT_FIELDS:
             self.nodes[field][parents] = splits[field]
 
         children = (2 * self.nodes["number"][parents, None] + [0, 1]).ravel()

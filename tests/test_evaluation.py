@@ -1,4 +1,4 @@
-"""Figures worked out by hand, for the operators that judge scores and deliveries."""
+"""Figures worked out by hand, for the operators that assess scores and deliveries."""
 
 import math
 from datetime import timedelta

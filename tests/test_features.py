@@ -92,6 +92,9 @@ def test_history_does_not_depend_on_where_cards_are_cut(spark, configure, piece_
     history = CardHistory(frame(spark, PAYMENT, payments))
     assert_same_rows(history.features().select(*HISTORY), features)
     assert_same_rows(history.states().select("cc_num", "tx_count", "last_amounts"), states)
+    times = [F.min("trans_date_trans_time"), F.max("trans_date_trans_time")]
+    spans = frame(spark, PAYMENT, payments).groupBy("cc_num").agg(*times)
+    assert_same_rows(history.states().select("cc_num", "first_at", "last_at"), spans)
 
 
 def test_periods_continue_from_saved_states_and_load_only_once(spark, configure, tmp_path):
