@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # JDBC follows the zone of the JVM, not that of the session.
+    "spark.driver.defaultJavaOptions": "-Duser.timezone=UTC",
+    "spark.executor.defaultJavaOptions": "-Duser.timezone=UTC",
     # Unlike the default INT96, this encoding has min/max statistics, so time ranges skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The replay filter remembers every transaction number, more than fits on the heap.

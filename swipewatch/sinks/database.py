@@ -50,6 +50,7 @@ class DatabaseTable:
 
     def append(self, rows: DataFrame) -> None:
         """Insert by column name, creating the table if it is absent. NaN and infinities are stored as null."""
+        _require_steady_clock(rows.sparkSession)
         storable = rows.withColumns({name: finite(name) for name, sql_type in rows.dtypes if sql_type == "double"})
         storable.write.format("jdbc").mode("append").options(
             **self._login(),
@@ -98,6 +99,13 @@ class DatabaseScores:
         return self._table.read(self._spark)
 
 
+def _require_steady_clock(spark: SparkSession) -> None:
+    """JDBC sends times on the JVM's own clock, where the end of summer time makes two hours one."""
+    zone = spark._jvm.java.util.TimeZone.getDefault()
+    if zone.observesDaylightTime():
+        raise RuntimeError(f"Times would change in the zone {zone.getID()}; start the JVMs with -Duser.timezone=UTC.")
+
+
 def _in_process_database(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTING_PREFIX}.url: executors cannot reach a database inside this process.")

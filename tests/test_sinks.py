@@ -151,6 +151,17 @@ def test_a_database_takes_columns_by_name_and_gives_values_back_unchanged(spark)
         table.append(rows.withColumn("unexpected", F.lit(1)))
 
 
+def test_a_jvm_with_summer_time_may_not_write_to_a_database(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        with pytest.raises(RuntimeError, match="zone Europe/Paris"):
+            DatabaseTable.from_settings(spark).append(payments_on(spark, "2024-10-27 00:30:00"))
+    finally:
+        zones.setDefault(usual)
+
+
 def test_database_settings_come_from_the_session_and_never_show_the_password(spark, configure, monkeypatch):
     # Address, user and password are made up for the test.
     for name, value in {"url": "jdbc:sample://db.invalid/x", "table": "scores", "user": "tester"}.items():
