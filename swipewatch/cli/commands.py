@@ -31,6 +31,7 @@ from swipewatch.streaming.runner import StreamJob
 from swipewatch.streaming.scorer import ScoreToTable
 from swipewatch.training.selection import settings_grid
 from swipewatch.training.settings import BoostingSettings
+from swipewatch.workspace import materialize
 
 GRID_SETTINGS = {field.name: field.type for field in fields(BoostingSettings) if field.type is not bool}
 
@@ -164,7 +165,9 @@ def _open_store(spark: SparkSession, address: str) -> ScoreStore:
 def _read_store(spark: SparkSession, address: str, wanted: TimeRange | None = None) -> DataFrame:
     """The rows of a store that must exist, so that a mistyped address is not taken for an empty store."""
     if address.startswith("jdbc:"):
-        return DatabaseTable.from_settings(spark, address).read(spark)
+        rows = DatabaseTable.from_settings(spark, address).read(spark)
+        # Fetched once, so that all reports see the same rows while the scorer inserts more.
+        return materialize(rows.where(wanted.holds()) if wanted else rows)
     if not ScoredTable.exists(spark, address):
         return read_scores(spark, address)
     table = ScoredTable(spark, address)

@@ -14,6 +14,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._discardable: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
@@ -68,25 +69,27 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}.")
 
-    def discard(self, own_path: str) -> None:
-        """Remove something that the caller made itself in this run."""
-        self._hadoop.delete(self._path(own_path), True)
-
     @contextmanager
-    def draft(self, parent: str) -> Iterator[str]:
-        """A new path in ``parent`` that readers do not see. What is still there at the end is removed."""
-        path = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
-        try:
-            yield path
-        finally:
-            self.discard(path)
+    def atomic(self, target: str, discardable: bool = False) -> Iterator[str]:
+        """A draft, hidden from readers, that becomes ``target`` if the block succeeds and is removed if not.
 
-    @contextmanager
-    def atomic(self, target: str) -> Iterator[str]:
-        """A draft that becomes ``target`` if the block succeeds, so ``target`` is whole or absent."""
+        So ``target`` is whole or absent. It must not exist yet.
+        """
         target = target.rstrip("/")
         if self.exists(target):
             raise FileExistsError(target)
-        with self.draft(posixpath.dirname(target)) as path:
-            yield path
-            self.rename(path, target)
+        draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
+        self._discardable.add(draft)
+        try:
+            yield draft
+            self.rename(draft, target)
+        finally:
+            self.discard_if_own(draft)
+        if discardable:
+            self._discardable.add(target)
+
+    def discard_if_own(self, path: str) -> None:
+        """Remove a path only if this very object made it as discardable; any other is left alone."""
+        if path in self._discardable:
+            self._hadoop.delete(self._path(path), True)
+            self._discardable.remove(path)

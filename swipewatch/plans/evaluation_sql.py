@@ -85,6 +85,12 @@ WHERE is_fraud IN (0, 1)
 GROUP BY 1, 2
 """
 
+QUALITY_BY_MONTH = f"""
+SELECT data_split, strftime(trans_date_trans_time, '%Y%m')::INTEGER AS month_key, {OUTCOMES}, {PRECISION_AND_RECALL}
+FROM ({scored(LABELLED_FEATURES)})
+GROUP BY 1, 2
+"""
+
 BOOSTING_LOSS_BY_ROUND = f"""
 {walked(LABELLED_FEATURES, "live")}
 SELECT data_split, tree_no, avg(-ln(greatest(if(is_fraud = 1, p, 1 - p), 1e-15))) AS log_loss,

@@ -16,10 +16,11 @@ def valid_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
 
 
 def labelled_split(spark: SparkSession, data_dir: str, split: str, *also: str) -> DataFrame:
-    """Features and label of the labelled rows of one table, with card history over that table."""
+    """Features, label and the columns ``also`` of one table's labelled rows, with card history over that table."""
     return labelled_features(valid_split(spark, data_dir, split), *also)
 
 
-def labelled_splits(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def labelled_splits(spark: SparkSession, data_dir: str, *also: str) -> dict[str, DataFrame]:
     """``labelled_split`` of both tables, by the name of the split."""
-    return dict(zip(SPLITS, concurrently(spark, *(partial(labelled_split, spark, data_dir, name) for name in SPLITS))))
+    per_split = (partial(labelled_split, spark, data_dir, split, *also) for split in SPLITS)
+    return dict(zip(SPLITS, concurrently(spark, *per_split)))

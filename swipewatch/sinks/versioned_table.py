@@ -1,7 +1,7 @@
 """Results that are replaced or upserted: every change is a new numbered folder."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
         self._files = FileSystem(spark, path)
-        self._own: list[int] = []
 
     def numbers(self, before: int | None = None) -> list[int]:
         numbers = sorted(int(name) for name in self._files.names(self._path))
@@ -29,17 +28,14 @@ class Versions:
     def folder(self, number: int) -> str:
         return f"{self._path}/{number:010d}"
 
-    @contextmanager
-    def commit(self, number: int) -> Iterator[str]:
+    def commit(self, number: int) -> AbstractContextManager[str]:
         """A folder to fill, which becomes version ``number`` if the block succeeds."""
-        with self._files.atomic(self.folder(number)) as draft:
-            yield draft
-        self._own.append(number)
+        return self._files.atomic(self.folder(number), discardable=True)
 
     def discard_own(self, before: int) -> None:
         """Remove superseded versions that this object wrote. Those of other runs are left alone."""
-        while self._own and self._own[0] < before:
-            self._files.discard(self.folder(self._own.pop(0)))
+        for number in self.numbers(before):
+            self._files.discard_if_own(self.folder(number))
 
 
 class VersionedTable:

@@ -1,7 +1,7 @@
 """Card history that outlives a micro-batch.
 
 The state lives in tables, not in ``applyInPandasWithState``, which would hand all messages of a very
-busy card to one task. Each step reads the states of the cards it touches and upserts them.
+busy card to one task. Each step upserts the states that it changed.
 """
 
 from datetime import timedelta

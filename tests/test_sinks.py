@@ -51,6 +51,16 @@ def test_a_result_appears_whole_or_not_at_all_and_is_never_overwritten(spark, tm
     assert rows_of(written) == [("a", 1)]
 
 
+def test_nothing_is_removed_but_what_the_same_object_made_to_be_discarded(spark, tmp_path):
+    files, other_run = FileSystem(spark, str(tmp_path)), FileSystem(spark, str(tmp_path))
+    for maker, name, discardable in (files, "own", True), (files, "kept", False), (other_run, "foreign", True):
+        with maker.atomic(f"{tmp_path}/{name}", discardable) as draft:
+            maker.keep_text(f"{draft}/file", name)
+    for path in *tmp_path.iterdir(), tmp_path:
+        files.discard_if_own(str(path))
+    assert files.names(str(tmp_path)) == ["foreign", "kept"]
+
+
 def test_an_append_counts_once_and_matches_columns_by_name(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIR)
     assert table.read().isEmpty()
