@@ -17,6 +17,7 @@ def prediction(probability: ColumnOrName = "fraud_probability", threshold: float
 
 
 def is_flagged() -> Column:
+    """Whether a scored payment is an alert, by the decision stored with it."""
     return F.col("fraud_prediction") == 1
 
 

@@ -163,6 +163,7 @@ class Forest:
 
 
 def probabilities(margins: np.ndarray) -> np.ndarray:
+    """The logistic function; a very low margin gives 0 without a warning."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-margins))
 

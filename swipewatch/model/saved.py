@@ -104,6 +104,7 @@ def require(condition: bool, problem: str) -> None:
 
 
 def check_inputs(inputs: pd.DataFrame) -> None:
+    """Raise ``ModelError`` unless these ``MODEL_INPUT`` rows are sound and few enough to broadcast."""
     require(len(inputs) <= MAX_INPUTS, f"it has more than {MAX_INPUTS} inputs")
     require(inputs.notna().all(axis=None), "an input has a null")
     require(inputs["category_value"].str.len().sum() <= MAX_INPUT_CHARACTERS, "its category values are too long")

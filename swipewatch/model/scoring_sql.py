@@ -42,4 +42,5 @@ def walked(features: str, model: str) -> str:
 
 
 def scored(features: str, model: str = "live") -> str:
+    """The rows of the query ``features`` with the model's probability and decision."""
     return f"{walked(features, model)} SELECT * EXCLUDE (row_no) FROM scores"

@@ -7,6 +7,7 @@ PAYMENT_ORDER = "trans_date_trans_time, idx"
 
 
 def featured(valid: str, order: str = PAYMENT_ORDER, card: str = "cc_num") -> str:
+    """The rows of the query ``valid`` with all features; history is per ``card`` and follows ``order``."""
     lat, lon, shop_lat, shop_lon = (f"radians({finite(name)})" for name in ("lat", "lon", "merch_lat", "merch_long"))
     north_south, east_west = f"sin(({shop_lat} - {lat}) / 2) ** 2", f"sin(({shop_lon} - {lon}) / 2) ** 2"
     haversine = f"{north_south} + cos({lat}) * cos({shop_lat}) * {east_west}"

@@ -55,7 +55,7 @@ class CardHistory:
     """The histories of the cards in ``payments``. Null card numbers together are one card.
 
     History starts afresh for each value of the ``scope`` columns, and continues from the states in
-    ``earlier`` if those are given.
+    ``earlier`` if those are given. ``payments`` is read more than once and must give the same rows each time.
     """
 
     def __init__(

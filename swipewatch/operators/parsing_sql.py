@@ -33,6 +33,7 @@ def parsed(lines: str) -> str:
 
 
 def valid(raw: str) -> str:
+    """The valid rows of the query ``raw``, with time and birth date typed."""
     return f"""
     SELECT * FROM (SELECT * REPLACE ({PAID_AT} AS trans_date_trans_time, {BORN_ON} AS dob) FROM ({raw}))
     WHERE idx IS NOT NULL AND trans_date_trans_time IS NOT NULL AND dob IS NOT NULL

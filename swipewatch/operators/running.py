@@ -30,6 +30,7 @@ def with_running(
 
     ``piece`` divides each group into consecutive stretches of ``order``. Every piece is preceded by
     one lead-in row that sums up the pieces before it, so a window over the piece alone is exact.
+    ``rows`` is read twice and must give the same rows both times.
     """
     all_pieces = Window.partitionBy(*keys)
     earlier_pieces = all_pieces.orderBy("_piece").rowsBetween(*BEFORE_CURRENT)

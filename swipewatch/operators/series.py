@@ -45,33 +45,33 @@ def sliding_totals(payments: DataFrame, length: timedelta = RANGE_LENGTH, every:
     A row enters the totals at one refresh and leaves them at another. The refreshes, numbered from the
     epoch, form blocks of one range length; a row touches at most two, and each block sums up on its own.
     """
-    period, span = micros_of(timedelta(seconds=every)), micros_of(length)
-    block_size = span // period + 1
-    stored, enters, leaves, block = F.unix_micros("inserted_at"), F.col("enters"), F.col("leaves"), F.col("block")
-    stays = (
-        payments.groupBy(
-            floor_div(stored + (period - 1), period).alias("enters"),
-            floor_div(stored + (span + period), period).alias("leaves"),
-        )
-        .agg(*counts())
-        .where(enters < leaves)
-        .withColumn("block", F.explode(F.sequence(round_down(enters, block_size), leaves - 1, F.lit(block_size))))
+    changes = _changes_per_refresh(payments, micros_of(length), micros_of(timedelta(seconds=every)))
+    in_block = Window.partitionBy("block").orderBy("refresh")
+    totals = {name: F.sum(name).over(in_block) for name in COUNTS}
+    return (
+        changes.withColumns(totals | {"until": F.lead("refresh").over(in_block) - 1})
+        .where(F.col("transactions") > 0)
+        .withColumn("refresh", F.explode(F.sequence("refresh", "until")))
+        .select(F.timestamp_seconds(F.col("refresh") * every).alias("refresh_at"), *COUNTS)
     )
+
+
+def _changes_per_refresh(payments: DataFrame, length_micros: int, period_micros: int) -> DataFrame:
+    """Per ``block`` and ``refresh``, by how much the ``COUNTS`` change. Each block starts from 0 and returns to it."""
+    block_size = length_micros // period_micros + 1
+    stored, enters, leaves, block = F.unix_micros("inserted_at"), F.col("enters"), F.col("leaves"), F.col("block")
+    stays = payments.groupBy(
+        (floor_div(stored - 1, period_micros) + 1).alias("enters"),
+        (floor_div(stored + length_micros, period_micros) + 1).alias("leaves"),
+    ).agg(*counts())
     moves = [
         {"refresh": F.greatest(enters, block), "sign": F.lit(1)},
         {"refresh": F.least(leaves, block + block_size), "sign": F.lit(-1)},
     ]
-    changes = (
-        stays.select("*", fan_out(moves))
+    return (
+        stays.where(enters < leaves)
+        .withColumn("block", F.explode(F.sequence(round_down(enters, block_size), leaves - 1, F.lit(block_size))))
+        .select("*", fan_out(moves))
         .groupBy("block", "refresh")
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in COUNTS))
     )
-    in_block = Window.partitionBy("block").orderBy("refresh")
-    levels = changes.withColumns(
-        {"until": F.lead("refresh").over(in_block) - 1} | {name: F.sum(name).over(in_block) for name in COUNTS}
-    )
-    return (
-        levels.where(F.col("transactions") > 0)
-        .withColumn("refresh", F.explode(F.sequence("refresh", "until")))
-        .select(F.timestamp_seconds(F.col("refresh") * every).alias("refresh_at"), *COUNTS)
-    )

@@ -46,10 +46,12 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def valid_transactions(transactions: DataFrame) -> DataFrame:
+    """The valid raw rows, typed, for a job that has no use for the others."""
     return accepted(check_transactions(transactions))
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
+    """The valid messages, parsed and typed, for a job that has no use for the others."""
     return accepted(check_messages(messages))
 
 

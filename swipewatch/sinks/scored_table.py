@@ -57,6 +57,7 @@ def as_scored_payments(rows: DataFrame) -> DataFrame:
 
 
 def open_quarantine(spark: SparkSession, path: str) -> AppendTable:
+    """The table of rejected messages, which keeps their payload so that they can be mended and sent again."""
     return AppendTable(spark, path, QUARANTINED_MESSAGE)
 
 
