@@ -78,9 +78,10 @@ def test_a_table_is_not_opened_with_other_columns(spark, tmp_path):
         ScoredTable(spark, str(tmp_path))
 
 
-def test_scored_files_lie_in_their_utc_month_and_are_sorted(spark, tmp_path):
+@pytest.mark.parametrize("absent", [[], ["inserted_at"]])
+def test_scored_files_lie_in_their_utc_month_and_are_sorted(spark, tmp_path, absent):
     times = ["2024-11-30 23:59:59", "2024-12-01 00:00:00", "2024-11-02 08:00:00", "2024-11-30 23:59:59"]
-    ScoredTable(spark, str(tmp_path)).append(payments_on(spark, *times), "one")
+    ScoredTable(spark, str(tmp_path)).append(payments_on(spark, *times).drop(*absent), "one")
     files = {path.parts[-4]: pq.ParquetFile(path).read(STORE_KEY) for path in tmp_path.rglob("*.parquet")}
     in_files = {month: rows["idx"].to_pylist() for month, rows in files.items()}
     assert in_files == {"month_key=202411": [2, 0, 3], "month_key=202412": [1]}
