@@ -1,4 +1,4 @@
-"""Look rows up in a table with one row per key, however large the table or uneven the keys."""
+"""Look rows up in a table with few rows per key, however large the table or uneven the keys."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -21,10 +21,10 @@ JoinType = Literal["inner", "left"]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, times and text against the broadcast limit."""
+    """Measure a table of numbers, times, text and bytes against the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    text_bytes = (F.zeroifnull(F.octet_length(name)) for name, sql_type in table.dtypes if sql_type == "string")
-    row_bytes = sum(text_bytes, F.lit(_FIELD_BYTES * len(table.columns)))
+    varying = [name for name, sql_type in table.dtypes if sql_type in ("string", "binary")]
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in varying), F.lit(_FIELD_BYTES * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -37,11 +37,20 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequ
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: JoinType
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: JoinType,
+    frequent: list[int] | None = None,
 ) -> DataFrame:
-    """A shuffle join that spreads the rows of frequent keys by ``row_id`` and repeats only their table rows."""
+    """A shuffle join that spreads the rows of frequent keys by ``row_id`` and repeats only their table rows.
+
+    A pass over ``rows`` finds those keys, unless the caller knows their ``xxhash64`` values.
+    """
     key_hash = F.xxhash64(*keys)
-    frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
+    if frequent is None:
+        frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
     salts = F.when(key_hash.isin(frequent), SALTS).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
