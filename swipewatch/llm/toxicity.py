@@ -51,6 +51,7 @@ class ToxicitySettings:
     steps: int = 120
     batch_rows: int = 16
     learning_rate: float = 0.05
+    embedding_rate: float = 0.1
 
 
 class ToxicityClassifier:
@@ -167,10 +168,12 @@ class WindowNetwork:
         optimiser = Adam(weights, settings.learning_rate, settings.steps)
         texts = [examples["text"].filter(pc.equal(examples["label"], label)).combine_chunks() for label in (0, 1)]
         evidence = [self._weigh_evidence(own_clean=1), self._weigh_evidence(own_toxic=1)]
-        for _ in range(settings.steps):
+        for step in range(settings.steps):
+            # Embeddings join in halfway. From the start, they would let the network learn its examples by heart.
+            embedding_rate = settings.embedding_rate * (2 * step >= settings.steps)
             for label in (0, 1):
-                batch = texts[label].take(random.permutation(len(texts[label]))[: settings.batch_rows])
-                self._learn(Terms(batch), label, evidence[label], len(texts[label]) / max(len(examples), 1))
+                batch = Terms(texts[label].take(random.permutation(len(texts[label]))[: settings.batch_rows]))
+                self._learn(batch, label, evidence[label], len(texts[label]) / max(len(examples), 1), embedding_rate)
             optimiser.step()
 
     def _weigh_evidence(self, own_toxic: int = 0, own_clean: int = 0) -> np.ndarray:
@@ -208,7 +211,7 @@ class WindowNetwork:
             margins[part], _ = self._margins(vectors, windows[part])
         return margins
 
-    def _learn(self, terms: Terms, label: int, evidence: np.ndarray, share: float) -> None:
+    def _learn(self, terms: Terms, label: int, evidence: np.ndarray, share: float, embedding_rate: float) -> None:
         """Gather the gradients of the log loss of each text's worst window. Embeddings are sparse and move at once."""
         windows, texts = terms.windows()
         if not len(windows):
@@ -225,4 +228,4 @@ class WindowNetwork:
         by_term = (by_characters / terms.counts[:, None])[terms.owners]
         by_term[terms.firsts] += by_word
         moved = np.flatnonzero((rows >= 0) & (by_term[:, 0] != 0))
-        np.subtract.at(self._embeddings, rows[moved], by_term[moved])
+        np.subtract.at(self._embeddings, rows[moved], embedding_rate * by_term[moved])
