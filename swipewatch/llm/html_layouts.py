@@ -15,15 +15,16 @@ class LayoutMaker:
         self._random = random.Random(seed)
 
     def page(self) -> str:
-        before = self._some(1, 4, self._links, self._links, self._line, self._teaser)
-        after = self._some(1, 4, self._links, self._line, self._line, self._teaser, self._remarks)
+        before = self._some(0, 4, self._links, self._links, self._line, self._teaser)
+        after = self._some(0, 4, self._links, self._line, self._line, self._teaser, self._remarks)
         article = self._mark(self._article(), MAIN_TAGS, MAIN_WORDS)
         return "".join([*map(self._clutter, before), self._neutral(article), *map(self._clutter, after)])
 
     def _article(self) -> str:
         kinds = [self._paragraph] * 10 + [self._heading, self._list, self._table, self._quotation, self._insert]
         parts = self._some(1, self._random.choice([3, 10, 25]), *kinds)
-        return self._element(self._random.choice(["h1", "h1", "h2"]), self._text(2, 12)) + "".join(parts)
+        headline = self._element(self._random.choice(["h1", "h1", "h2"]), self._text(2, 12))
+        return self._random.choice([headline] * 3 + [self._paragraph()]) + "".join(parts)
 
     def _paragraph(self) -> str:
         text = self._text(1, self._random.choice([6, 60, 60, 200]))
