@@ -52,16 +52,15 @@ def to_bins(model: Model) -> tuple[Binning, np.ndarray]:
 
 
 def from_bins(inputs: pd.DataFrame, binning: Binning, nodes: np.ndarray) -> Model:
-    """The model of trained ``NODE`` rows, whose ``inputs`` are numbered in the order of features and bins."""
+    """The model of ``NODE`` rows that were trained on the ``binning_of`` these inputs."""
     slot, threshold = np.zeros(len(nodes), np.int64), np.zeros(len(nodes))
-    first_slots = inputs.groupby("feature")["slot"].min()
     for index in np.unique(nodes["feature"][~nodes["is_leaf"]]):
         at = ~nodes["is_leaf"] & (nodes["feature"] == index)
-        first_slot, position = first_slots[FEATURES[index]], nodes["bin"][at] - 1
+        slots, position = np.sort(inputs["slot"][inputs["feature"] == FEATURES[index]]), nodes["bin"][at] - 1
         if index < len(NUMERIC_FEATURES):
-            slot[at], threshold[at] = first_slot, binning.edges[index][position]
+            slot[at], threshold[at] = slots[0], binning.edges[index][position]
         else:
-            slot[at], threshold[at] = first_slot + position, _ONE_HOT_THRESHOLD
+            slot[at], threshold[at] = slots[position], _ONE_HOT_THRESHOLD
     saved = {
         "tree_no": nodes["tree"] + 1,
         "node_no": nodes["number"],

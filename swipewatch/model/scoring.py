@@ -40,6 +40,10 @@ class TreeScorer(Scorer):
         self._shared = spark.sparkContext.broadcast((vars(binning), nodes))
         super().__init__(_per_row(self._shared, _probabilities, "double"), threshold)
 
+    def margin(self) -> Column:
+        """The sum of the leaves that a row reaches, of which the probability is the logistic."""
+        return _per_row(self._shared, lambda forest, bins: pa.array(forest.margins(bins)), "double")
+
     def explain(self, features: DataFrame) -> DataFrame:
         """One row per input row and ``feature``, with the feature's ``contribution`` to the margin.
 

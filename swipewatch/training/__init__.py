@@ -1,5 +1,5 @@
 """Training boosted trees across the cluster, and choosing their settings.
 
 Spark ML's ``GBTClassifier`` has no L1 or L2 penalty and takes no missing values, and the fraud model needs
-all three. So boosting is a series of Spark jobs here: tasks sum up gradients, and only splits come back.
+all three. So boosting is a series of Spark aggregations here, of which one split per node comes back.
 """

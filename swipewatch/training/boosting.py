@@ -1,44 +1,72 @@
-"""Gradient-boosted trees with L1 and L2 penalties, trained on all rows by distributed histograms.
+"""Gradient-boosted trees with L1 and L2 penalties: one tree at a time, every split the best over all rows.
 
-A tree grows by one level per pass over the data, so growing 200 trees of depth 12 one after another
-would take 2,600 passes. Here the trees overlap: every pass deepens all growing trees, starts a new one
-and finishes the oldest, which takes about 213. A split may thus be chosen on gradients that are a few
-trees old, but leaf values are always fitted to the gradients that all earlier trees leave.
+Growing a tree level by level takes a pass over the data per level. To save passes, the rest of the tree is first
+guessed from a small pilot sample, as in BOAT (Gehrke et al., 1999), and one pass finds the true best split of every
+node of that draft. Wherever the guess was right, the nodes below have been measured already; below a wrong guess the
+next pass tries again. A tree so takes from one pass to one per level. The pilot decides nothing: whatever its size,
+the model is the same.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipewatch.model.conversion import binning_of, from_bins, to_bins
 from swipewatch.model.forest import NODE, SPLIT_FIELDS, Forest
 from swipewatch.model.layout import fit_model_inputs
 from swipewatch.model.saved import Model
-from swipewatch.schemas import NUMERIC_FEATURES
-from swipewatch.training.blocks import TrainingBlocks
+from swipewatch.model.scoring import TreeScorer
+from swipewatch.threads import concurrently
+from swipewatch.training.bins import bin_edges
+from swipewatch.training.histograms import Examples, Split, SplitSearch, TreeRows
+from swipewatch.training.passes import HELD_OUT, BinnedRows, Draft, FitInput
 from swipewatch.training.settings import BoostingSettings
 
 log = logging.getLogger(__name__)
 
-MIN_GAIN = 1e-6
-# Thresholds are chosen from a grid with this many cells per unit of asinh, about 0.4 percent apart.
-GRID_CELLS = 256
+# The most rows that are collected to draft trees on, shared among the models that are fitted together.
+PILOT_ROWS_SETTING = "spark.swipewatch.pilotRows"
+DEFAULT_PILOT_ROWS = 400_000
+
+_NO_ROWS = Row(gradient=0.0, curvature=0.0, size=0.0, loss=0.0, split=None)
+
+
+@dataclass(frozen=True)
+class Training:
+    """What to fit. ``labelled`` has the features, ``idx`` and ``is_fraud``, and is read several times.
+
+    Rows that meet the condition ``held_out`` affect neither preprocessing nor trees. With ``patience``, boosting stops
+    after that many trees without a new lowest loss on them. With a ``start``, its inputs and trees are kept and the
+    new trees follow them.
+    """
+
+    labelled: DataFrame
+    settings: BoostingSettings
+    held_out: Column | None = None
+    patience: int | None = None
+    start: Model | None = None
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A trained model, and the mean log loss of the fitted and the held-out rows after each tree."""
+    """A trained model, and the mean log loss of the fitted and the held-out rows after each new tree.
+
+    ``train_rows`` has the number of rows that each new node was fitted on.
+    """
 
     model: Model
     fit_rows: int
     held_out_rows: int
     fit_losses: list[float]
     held_out_losses: list[float]
+    train_rows: list[int]
+    passes: int
 
     @property
     def best_trees(self) -> int:
@@ -46,132 +74,135 @@ class Fit:
         return int(np.argmin(self.held_out_losses)) + 1
 
 
-def fit_model(
-    labelled: DataFrame, settings: BoostingSettings, held_out: Column | None = None, patience: int | None = None
-) -> Fit:
-    """Fit preprocessing and trees on rows with the features, ``idx`` and ``is_fraud``, read several times.
+def fit_model(labelled: DataFrame, settings: BoostingSettings, **options: object) -> Fit:
+    """Fit one model; the ``options`` are those of ``Training``."""
+    return fit_models([Training(labelled, settings, **options)])[0]
 
-    Rows that meet the condition ``held_out`` affect neither. With ``patience``, boosting stops after that
-    many trees without a new lowest loss on them.
-    """
-    rows = labelled.withColumn("held_out", F.lit(False) if held_out is None else held_out)
-    fit_rows, held_out_rows = rows.agg(F.count_if(~F.col("held_out")), F.count_if("held_out")).first()
-    fitted = rows.where(~F.col("held_out"))
-    inputs = fit_model_inputs(fitted)
-    binning = binning_of(inputs, _bin_edges(fitted, inputs, settings.max_bins))
-
-    fit_losses, held_out_losses = [], []
-    with TrainingBlocks(rows, fit_rows + held_out_rows, binning, settings) as blocks:
-        for fit_loss, held_out_loss in _boost(blocks, settings):
-            fit_losses.append(fit_loss / max(fit_rows, 1))
-            held_out_losses.append(held_out_loss / max(held_out_rows, 1))
-            log.debug("Tree %d: loss %.5f, held out %.5f", len(fit_losses), fit_losses[-1], held_out_losses[-1])
-            if patience is not None and len(held_out_losses) - 1 - np.argmin(held_out_losses) >= patience:
-                break
-    model = from_bins(inputs, binning, np.concatenate(blocks.trees))
-    log.info("Fitted %d trees with %d nodes on %d rows.", len(blocks.trees), len(model.nodes), fit_rows)
-    return Fit(model, fit_rows, held_out_rows, fit_losses, held_out_losses)
+
+def fit_models(trainings: Sequence[Training]) -> list[Fit]:
+    """Fit several models, such as those of a cross-validation, in the same passes."""
+    spark = trainings[0].labelled.sparkSession
+    pilot_rows = int(spark.conf.get(PILOT_ROWS_SETTING, str(DEFAULT_PILOT_ROWS))) // len(trainings)
+    boosters = concurrently(spark, *(partial(_Booster, training) for training in trainings))
+    with BinnedRows([booster.input for booster in boosters]) as rows:
+        pilots = [rows.sample(fit, pilot_rows) for fit in range(len(boosters))]
+        while drafts := {fit: each.draft(pilots[fit]) for fit, each in enumerate(boosters) if not each.is_done}:
+            for fit, measured in rows.measure(drafts).items():
+                finished = boosters[fit].review(drafts[fit], measured)
+                rows.trees[fit] += finished
+                pilots[fit].add_trees(finished)
+    return [booster.result() for booster in boosters]
 
 
 def refit_values(model: Model, labelled: DataFrame, settings: BoostingSettings) -> Model:
     """Keep the model's inputs and splits, and boost its node values again on all of ``labelled``.
 
-    The nodes of the result also tell how many ``train_rows`` end in each leaf.
+    The nodes of the result also tell how many ``train_rows`` reach each.
     """
     binning, nodes = to_bins(model)
-    rows = labelled.withColumn("held_out", F.lit(False))
+    marked = labelled.withColumns({"held_out": F.lit(False), "margin": F.lit(0.0)})
     train_rows = []
-    with TrainingBlocks(rows, rows.count(), binning, replace(settings, subsample=1)) as blocks:
+    with BinnedRows([FitInput(marked, marked.count(), binning, replace(settings, subsample=1))]) as rows:
         for tree in np.split(nodes, Forest(nodes).roots[1:]):
-            measured = blocks.measure([tree])
-            blocks.add_tree(_with_values(tree, measured.leaf_sums, settings))
-            train_rows.append(measured.leaf_rows)
-    values = np.concatenate(blocks.trees)["value"]
-    return Model(model.inputs, model.sorted_nodes().assign(node_value=values, train_rows=np.concatenate(train_rows)))
-
-
-class _GrowingTree:
-    """A tree whose deepest leaves are open as long as they are shallow and heavy enough to split."""
-
-    def __init__(self, index: int, settings: BoostingSettings):
-        self._index = index
-        self._settings = settings
-        self.nodes = self._leaves(np.array([1]))
-        self.is_open = np.array([True])
-
-    def deepen(self, splits: np.ndarray) -> None:
-        """Apply the best split of each open node where it lowers the loss."""
-        useful = splits["gain"] > MIN_GAIN
-        parents, splits = np.flatnonzero(self.is_open)[useful], splits[useful]
-        self.nodes["is_leaf"][parents] = False
-        for field in SPLIT_FIELDS:
-            self.nodes[field][parents] = splits[field]
-
-        children = (2 * self.nodes["number"][parents, None] + [0, 1]).ravel()
-        is_heavy = splits["child_weights"].ravel() >= 2 * self._settings.min_child_weight
-        is_shallow = children < 2**self._settings.max_depth
-        self.is_open = np.concatenate([np.zeros(len(self.nodes), bool), is_heavy & is_shallow])
-        self.nodes = np.concatenate([self.nodes, self._leaves(children)])
-
-    def _leaves(self, numbers: np.ndarray) -> np.ndarray:
-        leaves = np.zeros(len(numbers), NODE)
-        leaves["tree"], leaves["number"], leaves["is_leaf"] = self._index, numbers, True
-        return leaves
-
-
-def _boost(blocks: TrainingBlocks, settings: BoostingSettings) -> Iterator[tuple[float, float]]:
-    """Add trees to ``blocks``, yielding the summed loss of the fitted and the held-out rows after each."""
-    at_once = settings.max_depth + 1 if settings.overlap else 1
-    growing: list[_GrowingTree] = []
-    reported = 0
-    while reported < settings.trees:
-        started = len(blocks.trees) + len(growing)
-        if started < settings.trees and len(growing) < at_once:
-            growing.append(_GrowingTree(started, settings))
-        measured = blocks.measure([tree.nodes for tree in growing], [tree.is_open for tree in growing])
-        if reported < len(blocks.trees):
-            reported += 1
-            yield measured.fit_loss, measured.held_out_loss
-        if growing and not growing[0].is_open.any():
-            blocks.add_tree(_with_values(growing.pop(0).nodes, measured.leaf_sums, settings))
-        open_counts = np.cumsum([tree.is_open.sum() for tree in growing], dtype=int)
-        for tree, splits in zip(growing, np.split(measured.splits, open_counts)):
-            tree.deepen(splits)
-
-
-def _with_values(tree: np.ndarray, leaf_sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """Give every node the step for its rows; those of inner nodes serve to explain scores."""
-    shape, sums = Forest(tree), leaf_sums.copy()
-    for depth in range(shape.depths.max(), 0, -1):
-        level = shape.depths == depth
-        np.add.at(sums, shape.parents[level], sums[level])
-    valued = tree.copy()
-    valued["value"] = settings.learning_rate * settings.newton_step(sums.real, sums.imag)
-    return valued
-
-
-def _bin_edges(rows: DataFrame, inputs: pd.DataFrame, max_bins: int) -> list[np.ndarray]:
-    """Standardized thresholds per numeric feature: quantiles in which both classes weigh the same.
-
-    Plain quantiles would leave the rare frauds with a bin or two. Counting on a fixed grid bounds what is
-    collected and, unlike a sketch, gives the same edges however the rows are divided.
-    """
-    per_cell = (
-        rows.unpivot("is_fraud", list(NUMERIC_FEATURES), "feature", "value")
-        .where(F.isnotnull("value"))
-        .groupBy("feature", F.rint(F.asinh("value") * GRID_CELLS).alias("cell"))
-        .agg(F.sum("is_fraud").alias("frauds"), F.sum(1 - F.col("is_fraud")).alias("others"))
-    )
-    counts = per_cell.toArrow().to_pandas()
-
-    edges = []
-    for scale in inputs[inputs["feature"].isin(NUMERIC_FEATURES)].itertuples():
-        grid = counts[counts["feature"] == scale.feature].sort_values("cell")
-        cell = grid["cell"].to_numpy()
-        between = np.sinh((cell[:-1] + cell[1:]) / (2 * GRID_CELLS))
-        if len(between) >= max_bins:
-            mass = sum(grid[label].cumsum() / max(grid[label].sum(), 1) for label in ("frauds", "others")).to_numpy()
-            quantiles = mass.searchsorted(mass[-1] * np.arange(1, max_bins) / max_bins)
-            between = between[quantiles.clip(max=len(between) - 1)]
-        edges.append(np.unique((between - scale.center) / scale.spread))
-    return edges
+            inner = tree[~tree["is_leaf"]]
+            splits = dict(zip(inner["number"].tolist(), map(Split._make, inner[list(SPLIT_FIELDS)].tolist())))
+            measured = rows.measure({0: Draft(splits)})[0]
+            sums = [measured.get(number, _NO_ROWS) for number in tree["number"]]
+            tree["value"] = _node_values(sums, settings)
+            rows.trees[0].append(tree)
+            train_rows += [int(each.size) for each in sums]
+    return Model(model.inputs, model.sorted_nodes().assign(node_value=nodes["value"], train_rows=train_rows))
+
+
+class _Booster:
+    """The progress of one fit. A node of the growing tree is *settled* once a pass has measured its true rows."""
+
+    def __init__(self, training: Training):
+        self._training, self._settings = training, training.settings
+        labelled, start = training.labelled, training.start
+        held_out = F.lit(False) if training.held_out is None else training.held_out
+        margin = TreeScorer(labelled.sparkSession, start).margin() if start else F.lit(0.0)
+        self._fit_rows, self._held_out_rows = labelled.agg(F.count_if(~held_out), F.count_if(held_out)).first()
+        fitted = labelled.where(~held_out)
+        self._inputs = start.inputs if start else fit_model_inputs(fitted)
+        binning = binning_of(self._inputs, bin_edges(fitted, self._inputs, self._settings.max_bins))
+        rows = labelled.withColumns({"held_out": held_out, "margin": margin})
+        self.input = FitInput(rows, self._fit_rows + self._held_out_rows, binning, self._settings)
+
+        self._trees: list[np.ndarray] = []
+        self._train_rows: list[int] = []
+        self._settled: dict[int, Row] = {}
+        self._fit_losses: list[float] = []
+        self._held_out_losses: list[float] = []
+        self._passes = 0
+
+    @property
+    def is_done(self) -> bool:
+        losses, patience = self._held_out_losses, self._training.patience
+        has_stalled = patience is not None and bool(losses) and len(losses) - 1 - np.argmin(losses) >= patience
+        return len(losses) == self._settings.trees or has_stalled
+
+    def draft(self, pilot: Examples) -> Draft:
+        """The growing tree, completed as the pilot would. After the last tree, only its loss is left to measure."""
+        if len(self._trees) == self._settings.trees:
+            return Draft()
+        tree = self.input.binning.sizes, self._settings, len(self._trees)
+        search = SplitSearch(*tree)
+
+        def is_open(number: int) -> bool:
+            return number not in self._settled and number < 2**self._settings.max_depth
+
+        def split_at(number: int, histogram: np.ndarray | None) -> Split | None:
+            return search.best(histogram) if is_open(number) else _split_of(self._settled.get(number, _NO_ROWS))
+
+        splits = {node.number: node.split for node in TreeRows(pilot, *tree).descend(is_open, split_at)}
+        return Draft({number: split for number, split in splits.items() if split}, frozenset(filter(is_open, splits)))
+
+    def review(self, draft: Draft, measured: Mapping[int, Row]) -> list[np.ndarray]:
+        """Settle the nodes above which the draft was right. Returns the tree if that finishes it, else nothing."""
+        self._passes += 1
+        if len(self._fit_losses) < len(self._trees):
+            self._fit_losses.append(measured.get(1, _NO_ROWS).loss / max(self._fit_rows, 1))
+            self._held_out_losses.append(measured.get(HELD_OUT, _NO_ROWS).loss / max(self._held_out_rows, 1))
+            log.debug("Tree %d: loss %.5f after %d passes", len(self._trees), self._fit_losses[-1], self._passes)
+        if self.is_done:
+            return []
+
+        reached, is_finished = [1], True
+        for number in reached:
+            split = _split_of(self._settled.setdefault(number, measured.get(number, _NO_ROWS)))
+            if split and split == draft.splits.get(number):
+                reached += [2 * number, 2 * number + 1]
+            elif split:
+                is_finished = False
+        return [self._finish_tree()] if is_finished else []
+
+    def result(self) -> Fit:
+        nodes = from_bins(self._inputs, self.input.binning, np.concatenate(self._trees)).nodes
+        if start := self._training.start:
+            nodes = pd.concat([start.nodes, nodes.assign(tree_no=nodes["tree_no"] + start.tree_numbers[-1])])
+        log.info("Fitted %d trees on %d rows in %d passes.", len(self._trees), self._fit_rows, self._passes)
+        model = Model(self._inputs, nodes.reset_index(drop=True))
+        losses = self._fit_losses, self._held_out_losses
+        return Fit(model, self._fit_rows, self._held_out_rows, *losses, self._train_rows, self._passes)
+
+    def _finish_tree(self) -> np.ndarray:
+        numbers, sums = zip(*sorted(self._settled.items()))
+        tree = np.zeros(len(numbers), NODE)
+        tree["tree"], tree["number"], tree["value"] = len(self._trees), numbers, _node_values(sums, self._settings)
+        tree["is_leaf"] = [each.split is None for each in sums]
+        tree[list(SPLIT_FIELDS)] = [_split_of(each) or (0, 0, 0) for each in sums]
+        self._trees.append(tree)
+        self._train_rows += [int(each.size) for each in sums]
+        self._settled = {}
+        return tree
+
+
+def _split_of(measured: Row) -> Split | None:
+    return measured.split and Split(*measured.split)
+
+
+def _node_values(sums: Sequence[Row], settings: BoostingSettings) -> np.ndarray:
+    """The step for each node's rows; those of inner nodes serve to explain scores."""
+    gradients, curvatures = np.array([(each.gradient, each.curvature) for each in sums]).T
+    return settings.learning_rate * settings.newton_step(gradients, curvatures)
