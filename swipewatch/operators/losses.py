@@ -1,15 +1,16 @@
 """What decisions cost. Inputs are scored payments with their ``amt`` and their label."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.functions.columns import fan_out
 from swipewatch.functions.numbers import finite, finite_sum
 from swipewatch.functions.scores import is_flagged
 from swipewatch.functions.times import micros_between, micros_of
-from swipewatch.operators.curves import from_highest_threshold
 from swipewatch.operators.frames import pick_per_key
 from swipewatch.operators.history import TABLE_ORDER
 from swipewatch.operators.pieces import find_pieces
@@ -21,23 +22,32 @@ def cheapest_thresholds(scored: DataFrame, review_costs: Sequence[float]) -> Dat
     """Per ``data_split`` and ``review_cost``, the score at which reviews and missed fraud together cost least.
 
     An alert costs one review, and a missed fraud its amount if that is positive. Ties go to the higher score.
+    If no alert is worth its review, the threshold is infinite.
     """
     at_stake = F.when(F.col("is_fraud") == 1, F.greatest(finite("amt"), F.lit(0.0))).otherwise(0.0)
-    per_threshold = scored.groupBy("data_split", F.col("fraud_probability").alias("threshold")).agg(
-        F.count("*").alias("rows_here"), F.sum(at_stake).alias("at_stake")
+    own_score = {"threshold": "fraud_probability", "rows_here": F.lit(1), "at_stake": at_stake}
+    no_alerts = {"threshold": F.lit(math.inf), "rows_here": F.lit(0), "at_stake": F.lit(0.0)}
+    keys, order = ["data_split"], ["threshold"]
+    per_threshold = materialize(
+        scored.select(*keys, fan_out([own_score, no_alerts]))
+        .groupBy(*keys, *order)
+        .agg(F.sum("rows_here").alias("rows_here"), F.sum("at_stake").alias("at_stake"))
     )
-    cumulative = from_highest_threshold(
-        materialize(per_threshold),
-        flagged=Running(F.sum, "rows_here"),
-        saved=Running(F.sum, "at_stake"),
-        all_at_stake=Running(F.sum, "at_stake", "all"),
+    cumulative = with_running(
+        per_threshold,
+        keys,
+        order,
+        find_pieces(per_threshold, keys, order, order).number,
+        passed=Running(F.sum, "rows_here", "before"),
+        all_rows=Running(F.sum, "rows_here", "all"),
+        missed=Running(F.sum, "at_stake", "before"),
     )
     options = cumulative.select(
         "data_split",
         F.explode(F.lit([float(cost) for cost in review_costs])).alias("review_cost"),
         "threshold",
-        "flagged",
-        F.greatest(F.col("all_at_stake") - F.col("saved"), F.lit(0.0)).alias("missed_amount"),
+        (F.col("all_rows") - F.zeroifnull("passed")).alias("flagged"),
+        F.zeroifnull("missed").alias("missed_amount"),
     ).withColumn("total_cost", F.col("review_cost") * F.col("flagged") + F.col("missed_amount"))
     return pick_per_key(options, ["data_split", "review_cost"], F.min_by, F.struct("total_cost", -F.col("threshold")))
 

@@ -7,10 +7,13 @@ CHEAPEST_THRESHOLD = f"""
 SELECT review_cost, threshold, flagged, missed_amount, review_cost * flagged + missed_amount AS total_cost
 FROM (
     SELECT unnest([1, 5, 25, 100])::DOUBLE AS review_cost, fraud_probability AS threshold,
-           count(*) OVER (ORDER BY fraud_probability DESC) AS flagged,
+           count(is_fraud) OVER (ORDER BY fraud_probability DESC) AS flagged,
            coalesce(sum(amt) FILTER (is_fraud = 1 AND isfinite(amt) AND amt > 0) OVER below, 0) AS missed_amount
-    FROM ({scored(TEST_FEATURES)})
-    WHERE is_fraud IN (0, 1)
+    FROM (
+        SELECT fraud_probability, is_fraud, amt FROM ({scored(TEST_FEATURES)}) WHERE is_fraud IN (0, 1)
+        UNION ALL
+        SELECT DISTINCT 'infinity'::DOUBLE, NULL, NULL FROM ({TEST_FEATURES}) WHERE is_fraud IN (0, 1)
+    )
     WINDOW below AS (ORDER BY fraud_probability RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
 )
 QUALIFY row_number() OVER (PARTITION BY review_cost ORDER BY total_cost, threshold DESC) = 1
