@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -27,17 +28,14 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The folder's entries but those hidden from Spark; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def paths_below(self, folder: str, depth: int) -> list[str]:
-        """The relative paths of what lies exactly so many levels below the folder."""
-        paths = [""]
-        for _ in range(depth):
-            paths = [posixpath.join(path, name) for path in paths for name in self.names(f"{folder}/{path}")]
-        return paths
+        return self.find(folder, "[^_.]*")
+
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths, relative to the folder, that match a glob pattern."""
+        pattern = pattern.rstrip("/")
+        found = self._hadoop.globStatus(self._path(f"{literal_pattern(folder)}/{pattern}"))
+        paths = (status.getPath().toString() for status in found or ())
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths)
 
     def read_bytes(self, path: str) -> bytes:
         with closing(self._hadoop.open(self._path(path))) as stream:
@@ -69,6 +67,22 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), destination):
             raise OSError(f"Could not rename {source} to {target}.")
 
+    def move_out(self, folder: str, entry: str, target: str) -> None:
+        """Rename an entry of a folder. If that folder is discardable, the entry stays so."""
+        self.rename(f"{folder}/{entry}", target)
+        if folder in self._discardable:
+            self._discardable.add(target)
+
+    @contextmanager
+    def scratch(self, parent: str) -> Iterator[str]:
+        """A new path in the parent, hidden from readers. Whatever is there when the block ends is removed."""
+        draft = posixpath.join(parent, f"_draft-{uuid.uuid4().hex}")
+        self._discardable.add(draft)
+        try:
+            yield draft
+        finally:
+            self.discard_if_own(draft)
+
     @contextmanager
     def atomic(self, target: str, discardable: bool = False) -> Iterator[str]:
         """A draft, hidden from readers, that becomes ``target`` if the block succeeds and is removed if not.
@@ -78,13 +92,9 @@ class FileSystem:
         target = target.rstrip("/")
         if self.exists(target):
             raise FileExistsError(target)
-        draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
-        self._discardable.add(draft)
-        try:
+        with self.scratch(posixpath.dirname(target)) as draft:
             yield draft
             self.rename(draft, target)
-        finally:
-            self.discard_if_own(draft)
         if discardable:
             self._discardable.add(target)
 
@@ -93,3 +103,8 @@ class FileSystem:
         if path in self._discardable:
             self._hadoop.delete(self._path(path), True)
             self._discardable.remove(path)
+
+
+def literal_pattern(text: str) -> str:
+    """A glob pattern that matches exactly this text."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.workspace import materialize
@@ -15,6 +15,9 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 HOT_SHARE = 0.001
 SALTS = 256
 
+# The most text values, and the longest, that are spelled out in a filter.
+MAX_LISTED_VALUES, MAX_LISTED_BYTES = 4000, 100
+
 _FIELD_BYTES = 16
 
 JoinType = Literal["inner", "left"]
@@ -28,6 +31,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def is_listed(table: DataFrame, name: str) -> Column:
+    """A condition that every value of the table's text column meets, and by which Parquet skips sorted pages.
+
+    It is simply true if the values are too many or too long to spell out.
+    """
+    openings = table.select(F.hex(F.substring(F.col(name).cast("string").cast("binary"), 1, MAX_LISTED_BYTES)))
+    values = [value for (value,) in openings.distinct().dropna().limit(MAX_LISTED_VALUES + 1).collect()]
+    is_long = any(len(value) == 2 * MAX_LISTED_BYTES for value in values)
+    if is_long or len(values) > MAX_LISTED_VALUES or dict(table.dtypes)[name] != "string":
+        return F.lit(True)
+    literals = ", ".join(f"CAST(X'{value}' AS STRING)" for value in values)
+    return F.expr(f"`{name}` IS NULL OR `{name}` IN ({literals or 'NULL'})")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: JoinType) -> DataFrame:
     """Join on keys that may be null: by broadcast if the table's measured size allows, else by ``salted_join``."""
     table = materialize(table)

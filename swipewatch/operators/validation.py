@@ -34,10 +34,11 @@ def check_messages(messages: DataFrame, also_needed: str | None = None) -> DataF
     return checked.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The valid rows, with time and birth date typed."""
+def accepted(checked: DataFrame, lacking: str | None = None) -> DataFrame:
+    """The valid rows, with time and birth date typed; also those that were rejected only for ``lacking`` a field."""
+    is_valid = F.isnull("reason") | (F.col("reason") == f"no_{lacking}") if lacking else F.isnull("reason")
     typed = {"trans_date_trans_time": F.col("paid_at"), "dob": F.col("born_on")}
-    return checked.where(F.isnull("reason")).withColumns(typed).drop("paid_at", "born_on", "reason", "payload")
+    return checked.where(is_valid).withColumns(typed).drop("paid_at", "born_on", "reason", "payload")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -55,6 +56,12 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return accepted(check_messages(messages))
 
 
+def unfit_for_training(transactions: DataFrame) -> DataFrame:
+    """The raw rows that are invalid or have no label, with their ``reason``."""
+    checked = check_transactions(transactions)
+    return rejected(checked.withColumn("reason", F.coalesce("reason", F.when(~is_labelled(), "no_label"))))
+
+
 def count_flaws(transactions: DataFrame) -> DataFrame:
     """A row per flaw that breaks or distorts a feature, with its ``failed_rows`` among the ``total_rows``."""
     flaws = _flaws()

@@ -1,15 +1,21 @@
 """A Parquet table that only grows, and in which repeating an append adds nothing."""
 
-from collections.abc import Sequence
+import posixpath
+import uuid
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.filesystem import FileSystem
-from swipewatch.operators.frames import conform
+from swipewatch.filesystem import FileSystem, literal_pattern
+from swipewatch.operators.frames import conform, no_rows
 from swipewatch.schemas import Columns, SchemaError, ddl
 
 _DECLARATION = "_columns"
 _STAGED_WRITES = "_writes"
+_MERGE_PREFIX = "write_id=merged-"
+_REPLACED = "_replaced"
 
 
 class AppendTable:
@@ -21,6 +27,8 @@ class AppendTable:
         self.columns = columns
         self.partitions = partitions or {}
         self._files = FileSystem(spark, path)
+        self._every_partition = "*=*/" * len(self.partitions)
+        self._replaced_by = lru_cache(maxsize=4096)(self._read_replaced)
         declared = self._files.keep_text(f"{path}/{_DECLARATION}", ddl(columns))
         if declared != ddl(columns):
             raise SchemaError(f"{path} was created with other columns: {declared}")
@@ -29,36 +37,90 @@ class AppendTable:
     def exists(spark: SparkSession, path: str) -> bool:
         return FileSystem(spark, path).exists(f"{path}/{_DECLARATION}")
 
-    def append(self, rows: DataFrame, write_id: str, **write_options: object) -> None:
+    def append(self, rows: DataFrame, write_id: str) -> None:
         """Add the rows by column name, unless an append with this id has been committed.
 
-        With partitions, the write is committed out of sight and then moved into them; repeating an append
-        that stopped halfway moves the rest.
+        With partitions, the write is staged out of sight and then moved into them. Readers pass it over until
+        all of it has moved, and repeating an append that stopped halfway moves the rest.
         """
         own_folder = f"write_id={write_id}"
-        committed = f"{self.path}/{_STAGED_WRITES}/{own_folder}" if self.partitions else f"{self.path}/{own_folder}"
-        if not self._files.exists(committed):
-            with self._files.atomic(committed) as draft:
-                self._arrange(rows).write.options(**write_options).partitionBy(*self.partitions).parquet(draft)
+        staged = f"{self.path}/{_STAGED_WRITES}/{own_folder}" if self.partitions else f"{self.path}/{own_folder}"
+        if not self._files.exists(staged) and not self.has(write_id):
+            with self._files.atomic(staged, discardable=bool(self.partitions)) as draft:
+                self._write(rows, draft)
         if self.partitions:
-            for partition in self._files.paths_below(committed, depth=len(self.partitions)):
-                self._files.rename(f"{committed}/{partition}", f"{self.path}/{partition}/{own_folder}")
+            for partition in self._files.find(staged, self._every_partition):
+                self._files.move_out(staged, partition, f"{self.path}/{partition}/{own_folder}")
+            self._files.discard_if_own(staged)
+
+    def has(self, write_id: str) -> bool:
+        """Whether rows of that append are in the table, merged or not."""
+        own_folder = f"write_id={write_id}"
+        if self._files.find(self.path, self._every_partition + literal_pattern(own_folder)):
+            return True
+        merges = self._files.find(self.path, f"{self._every_partition}{_MERGE_PREFIX}*")
+        return any(own_folder in self._replaced_by(merge) for merge in merges)
 
     def read(self) -> DataFrame:
-        """The rows committed so far, with partitions and ``write_id``. Later appends do not change the result."""
-        return self._read_folders([self.path])
+        """The rows of all finished appends, with partitions and ``write_id``. Later ones do not change the result."""
+        return self._read_folders(self._live_folders(self._every_partition))
 
     def stream(self, files_per_trigger: int | None = None) -> DataFrame:
-        """All rows, and those of later appends as they are committed."""
+        """The rows of the appends, as they are committed. Merged files are passed over, as they bring nothing new."""
         reader = self.spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(self.path)
+        return reader.parquet(self.path).where(~F.col("_metadata.file_path").contains(f"/{_MERGE_PREFIX}"))
+
+    def merge(self, partition: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all appends of one partition, given by its relative folder, by their rows as arranged.
+
+        One rename commits the merge together with the list of what it replaces, which readers then pass over.
+        Replaced folders are removed if this object wrote them; for those of other runs see ``replaced_folders``.
+        """
+        live = self._live_folders(f"{partition}/")
+        replaced = {name for folder in live for name in (posixpath.basename(folder), *self._replaced_by(folder))}
+        with self._files.atomic(f"{self.path}/{partition}/{_MERGE_PREFIX}{uuid.uuid4().hex}", True) as draft:
+            arrange(self._read_folders(live).select(*self.columns)).write.parquet(draft)
+            self._files.keep_text(f"{draft}/{_REPLACED}", "\n".join(sorted(replaced)))
+        for folder in live:
+            self._files.discard_if_own(f"{self.path}/{folder}")
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that merges have made needless but that another run wrote. They are safe to delete."""
+        folders = self._files.find(self.path, f"{self._every_partition}write_id=*")
+        return [f"{self.path}/{folder}" for folder in sorted(self._replaced_among(folders).intersection(folders))]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        conform(rows, {**self.columns, **self.partitions}).write.partitionBy(*self.partitions).parquet(folder)
+
+    def _live_folders(self, partitions: str) -> list[str]:
+        """The relative folders to read in the partitions that match a pattern.
+
+        An append that had begun in a first listing and has nothing staged after it is whole in a second listing.
+        """
+        pattern = f"{partitions}write_id=*"
+        if not self.partitions:
+            return self._files.find(self.path, pattern)
+        begun = set(map(posixpath.basename, self._files.find(self.path, pattern)))
+        staged = self._files.find(f"{self.path}/{_STAGED_WRITES}", "write_id=*/*=*")
+        finished = begun - set(map(posixpath.dirname, staged))
+        folders = self._files.find(self.path, pattern)
+        whole = [folder for folder in folders if posixpath.basename(folder) in finished or _MERGE_PREFIX in folder]
+        return sorted(set(whole) - self._replaced_among(folders))
+
+    def _replaced_among(self, folders: Sequence[str]) -> set[str]:
+        return {f"{posixpath.dirname(folder)}/{name}" for folder in folders for name in self._replaced_by(folder)}
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are written: the declared columns, and those of the partitions."""
-        return conform(rows, {**self.columns, **self.partitions})
+    def _read_replaced(self, folder: str) -> frozenset[str]:
+        """The names of the folders beside this one that it stands for."""
+        if _MERGE_PREFIX not in folder:
+            return frozenset()
+        return frozenset(self._files.read_bytes(f"{self.path}/{folder}/{_REPLACED}").decode().splitlines())
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        schema = ddl({**self.columns, **self.partitions, "write_id": "string"})
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        columns = {**self.columns, **self.partitions, "write_id": "string"}
+        if not folders:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))

@@ -1,5 +1,8 @@
 """The table of scored payments, and the quarantine for messages that could not be scored."""
 
+import math
+from datetime import date
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +15,13 @@ from swipewatch.operators.frames import conform
 from swipewatch.operators.panels import TimeRange
 from swipewatch.schemas import HISTORY_FEATURES, MESSAGE_ID, ORIGIN, ROW_FEATURES, SCORED_PAYMENT
 from swipewatch.sinks.append_table import AppendTable
+from swipewatch.threads import concurrently
 
 QUARANTINED_MESSAGE = MESSAGE_ID | {"payload": "string", "reason": "string"}
+_MESSAGE_SOURCE = {"file_name": "string", "msg_key": "string"}
 # What tells one stored payment from another, and the order of each file.
 STORE_KEY = ("trans_date_trans_time", "idx")
+ROWS_PER_MERGED_FILE = 2_000_000
 
 
 class ScoreStore(Protocol):
@@ -39,13 +45,29 @@ class ScoredTable(AppendTable):
 
     def read_range(self, time_range: TimeRange) -> DataFrame:
         """The payments stored in the range. Only the folders of its days are listed, however large the table."""
-        months = self._files.names(self.path)
-        days = (f"{self.path}/{month}/inserted_on={day}" for month in months for day in time_range.days())
-        return self._read_folders([day for day in days if self._files.exists(day)]).where(time_range.holds())
+        days = ",".join(map(str, time_range.days()))
+        return self._read_folders(self._live_folders(f"month_key=*/inserted_on={{{days}}}/")).where(time_range.holds())
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def compact(self, today: date, rows_per_file: int = ROWS_PER_MERGED_FILE) -> None:
+        """Merge the many small appends of each month and day before ``today``, unless they are merged already."""
+
+        def compact_day(partition: str) -> None:
+            payments = self._read_folders(self._live_folders(f"{partition}/"))
+            files = max(1, math.ceil(payments.count() / rows_per_file))
+            if len(payments.inputFiles()) > files:
+                self.merge(partition, lambda rows: _sorted_files(rows, files))
+
+        partitions = self._files.find(self.path, "month_key=*/inserted_on=*")
+        closed = [partition for partition in partitions if partition.rpartition("=")[2] < today.isoformat()]
+        concurrently(self.spark, *(partial(compact_day, partition) for partition in closed))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         placed = as_scored_payments(rows).withColumns(_partition_values())
-        return placed.sortWithinPartitions(*self.partitions, *STORE_KEY)
+        placed.sortWithinPartitions(*self.partitions, *STORE_KEY).write.partitionBy(*self.partitions).parquet(folder)
+
+
+def _sorted_files(payments: DataFrame, files: int) -> DataFrame:
+    return payments.repartitionByRange(files, *STORE_KEY, F.spark_partition_id()).sortWithinPartitions(*STORE_KEY)
 
 
 def as_scored_payments(rows: DataFrame) -> DataFrame:
@@ -58,7 +80,13 @@ def as_scored_payments(rows: DataFrame) -> DataFrame:
 
 def open_quarantine(spark: SparkSession, path: str) -> AppendTable:
     """The table of rejected messages, which keeps their payload so that they can be mended and sent again."""
-    return AppendTable(spark, path, QUARANTINED_MESSAGE)
+    return _QuarantineTable(spark, path, QUARANTINED_MESSAGE | _MESSAGE_SOURCE)
+
+
+class _QuarantineTable(AppendTable):
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        unknown = {name: F.lit(None) for name in _MESSAGE_SOURCE if name not in rows.columns}
+        super()._write(rows.withColumns(unknown), folder)
 
 
 @built_once

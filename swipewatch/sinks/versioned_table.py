@@ -1,18 +1,25 @@
 """Results that are replaced or upserted: every change is a new numbered folder."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.filesystem import FileSystem
 from swipewatch.operators.frames import conform, no_rows
-from swipewatch.operators.lookup import look_up
+from swipewatch.operators.lookup import is_listed, look_up
 from swipewatch.schemas import Columns, ddl
 
 COMPACT_AFTER_UPSERTS = 16
 
+_PART = "part"
+# Of one version number, a later kind is written after an earlier one.
+_KINDS = ("changes", "merged", "full")
+
 
 class Versions:
     """Numbered folders under ``path``, each of which appears whole or not at all."""
@@ -32,10 +39,21 @@ class Versions:
         """A folder to fill, which becomes version ``number`` if the block succeeds."""
         return self._files.atomic(self.folder(number), discardable=True)
 
+    def discard(self, number: int) -> None:
+        """Remove a superseded version if this object wrote it. Those of other runs are left alone."""
+        self._files.discard_if_own(self.folder(number))
+
     def discard_own(self, before: int) -> None:
-        """Remove superseded versions that this object wrote. Those of other runs are left alone."""
         for number in self.numbers(before):
-            self._files.discard_if_own(self.folder(number))
+            self.discard(number)
+
+
+class _Layer(NamedTuple):
+    """The rows of one part, at ``path`` in a version's ``folder``, that stand for its versions from ``since`` on."""
+
+    folder: str
+    path: str
+    since: int
 
 
 class VersionedTable:
@@ -43,45 +61,61 @@ class VersionedTable:
 
     A write whose version exists already is skipped, and ``read(before=version)`` gives what that write
     started from. Together they make a retried micro-batch harmless.
+
+    ``part`` is a whole number that never changes for a key. Parts lie in folders of their own, sorted by ``order``,
+    and are read and merged only if a step touches them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.columns = columns
-        self._key = key
+        self._key, self._part, self._order = key, part, order or key
         self._stored_columns = {**columns, "_version": "bigint", "_removed": "boolean"}
-        self._full = Versions(spark, f"{path}/full")
-        self._changes = Versions(spark, f"{path}/changes")
+        self._files = FileSystem(spark, path)
+        self._changes, self._merged, self._full = (Versions(spark, f"{path}/{kind}") for kind in _KINDS)
+        self._layers_in = lru_cache(maxsize=4096)(self._list_layers)
 
     def next_version(self) -> int:
-        return max(self._full.numbers() + self._changes.numbers(), default=-1) + 1
-
-    def read(self, before: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``only`` picks the wanted keys before their versions are shuffled together."""
-        full, changes = self._live_versions(before)
-        folders = [*map(self._full.folder, full), *map(self._changes.folder, changes)]
-        if not folders:
+        return max(self._full.numbers() + self._merged.numbers() + self._changes.numbers(), default=-1) + 1
+
+    def read(
+        self,
+        before: int | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        parts: Callable[[int], bool] = lambda part: True,
+    ) -> DataFrame:
+        """The current rows of the wanted ``parts``. ``only`` picks keys before their versions are shuffled together."""
+        wanted = [layers for part, layers in self._live_layers(before).items() if parts(part)]
+        if not wanted:
             return no_rows(self.spark, self.columns)
-        rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*folders)
-        if only:
-            rows = only(rows)
-        if changes and self._key:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_removed"))
-        return rows.drop("_version", "_removed", "_age")
+        rows = only(self._read_layers([layer for layers in wanted for layer in layers]))
+        if self._key and any(len(layers) > 1 for layers in wanted):
+            rows = self._newest(rows)
+        return rows.where(~F.col("_removed")).drop("_version", "_removed")
 
     def read_keys(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows whose key occurs in ``wanted``; for few keys the table is scanned but not shuffled."""
+        """The rows whose key occurs in ``wanted``. Other parts are not opened, and for few keys nothing is shuffled."""
         keys = wanted.select(*self._key).distinct()
-        return self.read(before, only=lambda rows: look_up(rows, keys, self._key, ["_version"], "inner"))
+        touched = {0} if self._part is None else {part for (part,) in wanted.select(self._part).distinct().collect()}
+
+        def only(rows: DataFrame) -> DataFrame:
+            return look_up(rows.where(is_listed(keys, self._key[0])), keys, self._key, ["_version"], "inner")
+
+        return self.read(before, only, touched.__contains__)
 
     def replace(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the whole table. The full version before it stays, for readers and retries."""
+        """Make ``rows`` the whole table. The version before it stays, for readers and retries."""
         self._write(self._full, rows, version)
-        for previous in self._full.numbers(before=version)[-1:]:
-            self._full.discard_own(before=previous)
-            self._changes.discard_own(before=previous)
+        self._discard_superseded(version)
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Add rows to a table that has no key."""
@@ -90,15 +124,77 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, version: int, remove_if: Column | None = None) -> None:
         """Update or insert one row per key; a row that meets ``remove_if`` removes its key instead."""
         self._write(self._changes, rows, version, remove_if)
-        if len(self._live_versions(None)[1]) >= COMPACT_AFTER_UPSERTS:
-            self.replace(self.read(before=version + 1), version)
-
-    def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        full = self._full.numbers(before)[-1:]
-        return full, [number for number in self._changes.numbers(before) if not full or number > full[0]]
+        crowded = {part: layers for part, layers in self._live_layers().items() if len(layers) > COMPACT_AFTER_UPSERTS}
+        if crowded:
+            self._merge(crowded, version)
+        self._discard_superseded(version)
+
+    def _merge(self, crowded: dict[int, list[_Layer]], version: int) -> None:
+        """Merge the newest layers of these parts. Removed keys are forgotten only if no older layer remains."""
+        chosen = {part: self._worth_merging(layers) for part, layers in crowded.items()}
+        whole = [part for part in crowded if chosen[part] == crowded[part]]
+        rows = self._newest(self._read_layers([layer for layers in chosen.values() for layer in layers]))
+        is_forgotten = F.col("_removed") & (F.lit(0) if self._part is None else self._part).isin(whole)
+        with self._merged.commit(version) as draft:
+            self._save(rows.where(~is_forgotten), draft)
+            for part, layers in chosen.items():
+                self._files.keep_text(f"{self._path_of(part, draft)}/_since", str(layers[0].since))
+
+    def _worth_merging(self, layers: list[_Layer]) -> list[_Layer]:
+        """Old layers that outweigh all newer ones together are spared, so a row is rewritten only a few times."""
+        sizes = [self._files.size(layer.path) for layer in layers]
+        spared = 0
+        while spared < len(layers) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        return layers[spared:]
+
+    def _live_layers(self, before: int | None = None) -> dict[int, list[_Layer]]:
+        """By part, the layers that make up the table, the oldest first."""
+        kinds, live = (self._changes, self._merged, self._full), defaultdict(list)
+        for number, kind in sorted((number, kind) for kind in range(3) for number in kinds[kind].numbers(before)):
+            if kinds[kind] is self._full:
+                live.clear()
+            for part, added in self._layers_in(kinds[kind], number).items():
+                live[part] = [*(layer for layer in live[part] if layer.since < added.since), added]
+        return live
+
+    def _list_layers(self, versions: Versions, number: int) -> dict[int, _Layer]:
+        folder, layers = versions.folder(number), {}
+        names = ["0"] if self._part is None else self._files.names(folder)
+        for part in (int(name.removeprefix(f"{_PART}=")) for name in names):
+            path = self._path_of(part, folder)
+            since = int(self._files.read_bytes(f"{path}/_since")) if versions is self._merged else number
+            layers[part] = _Layer(folder, path, since)
+        return layers
+
+    def _path_of(self, part: int, folder: str) -> str:
+        return folder if self._part is None else f"{folder}/{_PART}={part}"
+
+    def _discard_superseded(self, version: int) -> None:
+        """Drop what neither the table nor a retry of this version needs."""
+        needed = {layer.folder for layers in self._live_layers(version).values() for layer in layers}
+        needed.update(map(self._full.folder, self._full.numbers(before=version)[-1:]))
+        for versions in self._changes, self._merged, self._full:
+            for number in versions.numbers(before=version):
+                if versions.folder(number) not in needed:
+                    versions.discard(number)
+
+    def _read_layers(self, layers: Sequence[_Layer]) -> DataFrame:
+        return self.spark.read.schema(ddl(self._stored_columns)).parquet(*(layer.path for layer in layers))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     def _write(self, versions: Versions, rows: DataFrame, version: int, remove_if: Column | None = None) -> None:
         marks = {"_version": F.lit(version), "_removed": F.lit(False) if remove_if is None else remove_if}
         if version not in versions.numbers():
             with versions.commit(version) as draft:
-                conform(rows.withColumns(marks), self._stored_columns).write.parquet(draft)
+                self._save(conform(rows.withColumns(marks), self._stored_columns), draft)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        if self._part is None:
+            rows.write.parquet(folder)
+        else:
+            ranges = rows.withColumn(_PART, self._part).repartitionByRange(_PART, *self._order)
+            ranges.sortWithinPartitions(_PART, *self._order).write.partitionBy(_PART).parquet(folder)

@@ -3,11 +3,18 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.filesystem import FileSystem
+
 log = logging.getLogger(__name__)
 
+# A property of the calling thread, which the threads of ``concurrently`` inherit.
+_SCRATCH_PROPERTY = "swipewatch.scratch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,5 +39,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that several steps read."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    if scratch := spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY):
+        path = f"{scratch}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    shared_folder(spark)
     return rows.checkpoint()
+
+
+@contextmanager
+def temporary_results(spark: SparkSession, folder: str) -> Iterator[None]:
+    """What is materialized within the block goes under this shared folder, and is removed when the block ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with FileSystem(spark, folder).scratch(folder) as scratch:
+        context.setLocalProperty(_SCRATCH_PROPERTY, scratch)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
