@@ -118,13 +118,17 @@ def amount_panels(cells: DataFrame) -> DataFrame:
 
 def count_panels(payments: DataFrame, step_seconds: int = STEP_SECONDS) -> DataFrame:
     """All six count panels from one scan, as ``PANEL_COUNT`` rows. The two totals are there even if they are 0."""
-    cells = amount_cells(payments, bucket_millis("inserted_at", step_seconds).alias("t"))
+    return panels_of_cells(amount_cells(payments, bucket_millis("inserted_at", step_seconds).alias("t")))
+
+
+def panels_of_cells(cells: DataFrame) -> DataFrame:
+    """The six count panels from ``amount_cells`` whose time ``t`` is a step's start in epoch milliseconds."""
     whole, step = F.lit("all"), F.col("t").cast("string")
     totals = {"total": (whole, "transactions"), "detected": (whole, "frauds")}
     series = {"over_time": (step, "transactions"), "flagged_over_time": (step, "frauds")}
     zeros = ({"panel": panel, "bucket": "all", "transactions": 0} for panel in totals)
     shares = _shares(cells, totals | series | _amount_buckets())
-    return _sum_panels(stack(shares, constant_rows(payments.sparkSession, zeros)))
+    return _sum_panels(stack(shares, constant_rows(cells.sparkSession, zeros)))
 
 
 @built_once

@@ -13,6 +13,7 @@ from swipewatch.operators import panels, series
 from swipewatch.operators.panels import STEP_SECONDS, TimeRange
 from swipewatch.schemas import PAYMENT, SCORE
 from swipewatch.sinks.dashboard import Dashboard
+from swipewatch.sinks.database import DatabaseTable
 from swipewatch.sources.tables import read_store, table_path
 from swipewatch.workspace import run_folder
 
@@ -29,6 +30,21 @@ def refresh_dashboard(
     return dashboard.read()
 
 
+def dashboard_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    time_range: TimeRange = REPORT_RANGE,
+    database: DatabaseTable | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the store into a SQL table, by default that of the session's settings, and refresh the panels from there."""
+    database = database or DatabaseTable.from_settings(spark)
+    database.append(read_store(spark, data_dir))
+    dashboard = Dashboard(spark, output or run_folder(spark, "dashboard"))
+    dashboard.refresh_from_database(database, time_range)
+    return dashboard.read()
+
+
 def total_transactions(spark: SparkSession, data_dir: str, time_range: TimeRange = REPORT_RANGE) -> DataFrame:
     """The number of payments stored in the range, stamped with its end."""
     stamp = F.lit(time_range.end).alias("t")

@@ -97,3 +97,8 @@ SELECT step_seconds, floor(epoch(ts) / step_seconds)::BIGINT * step_seconds * 10
 FROM (SELECT ts, unnest([30, 3600, 86400]) AS step_seconds FROM events WHERE ts IS NOT NULL)
 GROUP BY 1, 2
 """
+
+DASHBOARD_FROM_DATABASE = f"""
+WITH scored_transactions AS (SELECT * REPLACE (if(isfinite(amt), amt, NULL) AS amt) FROM main.scored_transactions)
+{REFRESH_DASHBOARD}
+"""

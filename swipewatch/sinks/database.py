@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.functions.amounts import ALL_AMOUNTS
 from swipewatch.functions.numbers import finite
-from swipewatch.operators.frames import no_rows
+from swipewatch.operators.frames import conform, no_rows
+from swipewatch.operators.panels import TimeRange
 from swipewatch.schemas import MESSAGE_ID, SCORED_PAYMENT
 from swipewatch.sinks.scored_table import as_scored_payments
 from swipewatch.workspace import materialize
@@ -16,11 +18,16 @@ from swipewatch.workspace import materialize
 SETTING_PREFIX = "spark.swipewatch.database"
 PASSWORD_VARIABLE = "SWIPEWATCH_DATABASE_PASSWORD"
 _ROWS_PER_CALL = 10_000
+_IS_FLAGGED = '"fraud_prediction" = 1'
+_UNFLAGGED_COUNT = {"inserted_at": "timestamp", "bar": "int", "transactions": "bigint"}
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """``connections`` is the most that Spark opens at once; ``create_options`` end its ``CREATE TABLE``."""
+    """``connections`` is the most that Spark opens at once; ``create_options`` end its ``CREATE TABLE``.
+
+    ``driver`` names the JDBC driver's class, which is needed if the address alone does not find it.
+    """
 
     url: str
     table: str = "scored_payments"
@@ -28,6 +35,7 @@ class DatabaseTable:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
     create_options: str = ""
+    driver: str | None = None
 
     @classmethod
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> "DatabaseTable":
@@ -46,6 +54,7 @@ class DatabaseTable:
             password=os.environ.get(PASSWORD_VARIABLE),
             connections=int(setting("connections") or cls.connections),
             create_options=setting("createOptions") or cls.create_options,
+            driver=setting("driver"),
         )
 
     def append(self, rows: DataFrame) -> None:
@@ -60,18 +69,34 @@ class DatabaseTable:
             batchsize=_ROWS_PER_CALL,
         ).save()
 
-    def read(self, spark: SparkSession, split_by: str = "idx") -> DataFrame:
-        """Read ranges of an integer column side by side. Filters on the result run in the database."""
-
-        def load(**options: object) -> DataFrame:
-            return spark.read.format("jdbc").options(**self._login(), fetchsize=_ROWS_PER_CALL, **options).load()
+    def read(self, spark: SparkSession, time_range: TimeRange | None = None, only_flagged: bool = False) -> DataFrame:
+        """Read ranges of idx side by side, asking for nothing outside the time range. Filters run in the database."""
+        conditions = [_stored_in(spark, time_range)] if time_range else []
+        wanted = " AND ".join([*conditions, _IS_FLAGGED if only_flagged else "1 = 1"])
+        ends = f'SELECT MIN("idx") low, MAX("idx") high FROM {self.table} WHERE {wanted}'
+        low, high = self._load(spark, query=ends).first()
+        split = {"partitionColumn": "idx", "lowerBound": low or 0, "upperBound": high or 0}
+        rows = f"(SELECT * FROM {self.table} WHERE {wanted}) wanted"
+        return self._load(spark, dbtable=rows, numPartitions=self.connections, **split)
+
+    def count_unflagged(self, spark: SparkSession, time_range: TimeRange) -> DataFrame:
+        """Have the database count the range's unflagged ``transactions`` per ``inserted_at`` and amount ``bar``."""
+        bars = " ".join(f'WHEN "amt" < {edge} THEN {bar}' for bar, edge in enumerate(ALL_AMOUNTS.edges))
+        counts = f"""
+            SELECT stored_at, bar, COUNT(*) transactions FROM (
+                SELECT "inserted_at" stored_at, CASE {bars} ELSE {len(ALL_AMOUNTS.edges)} END bar
+                FROM {self.table}
+                WHERE {_stored_in(spark, time_range)} AND CASE WHEN {_IS_FLAGGED} THEN 1 ELSE 0 END = 0
+            ) unflagged
+            GROUP BY stored_at, bar
+        """
+        return conform(self._load(spark, query=counts).toDF(*_UNFLAGGED_COUNT), _UNFLAGGED_COUNT)
 
-        low, high = load(query=f'SELECT MIN("{split_by}") low, MAX("{split_by}") high FROM {self.table}').first()
-        bounds = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
-        return load(dbtable=self.table, numPartitions=self.connections, **bounds)
+    def _load(self, spark: SparkSession, **options: object) -> DataFrame:
+        return spark.read.format("jdbc").options(**self._login(), fetchsize=_ROWS_PER_CALL, **options).load()
 
     def _login(self) -> dict[str, str]:
-        login = {"url": self.url, "user": self.user, "password": self.password}
+        login = {"url": self.url, "user": self.user, "password": self.password, "driver": self.driver}
         return {name: value for name, value in login.items() if value is not None}
 
 
@@ -99,6 +124,16 @@ class DatabaseScores:
         return self._table.read(self._spark)
 
 
+def _stored_in(spark: SparkSession, time_range: TimeRange) -> str:
+    """The range as a SQL condition, with its ends on the JVM's clock, on which JDBC has stored the times."""
+    java = spark._jvm.java
+    start, end = (
+        java.sql.Timestamp.valueOf(java.time.LocalDateTime.ofInstant(instant, java.time.ZoneId.systemDefault()))
+        for instant in map(java.time.Instant.parse, (time_range.start.isoformat(), time_range.end.isoformat()))
+    )
+    return f"\"inserted_at\" BETWEEN '{start}' AND '{end}'"
+
+
 def _require_steady_clock(spark: SparkSession) -> None:
     """JDBC sends times on the JVM's own clock, where the end of summer time makes two hours one."""
     zone = spark._jvm.java.util.TimeZone.getDefault()

@@ -10,6 +10,7 @@ from swipewatch.operators.panels import TimeRange
 from swipewatch.plans import dashboard
 from swipewatch.schemas import STORED_PAYMENT
 from swipewatch.sinks.dashboard import Dashboard
+from swipewatch.sinks.database import DatabaseTable
 from swipewatch.sinks.scored_table import ScoredTable
 from swipewatch.sources.tables import with_prediction
 from tests.compare import assert_same_rows, rows_of, values_of
@@ -96,3 +97,23 @@ def test_a_refresh_replaces_the_last_and_removes_only_older_ones_of_its_own_run(
     assert_same_rows(this_run.read(), [("total", "all", 0), ("detected", "all", 0)])
     assert this_run.read("alerts").isEmpty()
     assert sorted(int(folder.name) for folder in tmp_path.iterdir()) == [1, 3, 4]
+    assert this_run.replaced_folders() == [f"{tmp_path}/0000000001"]
+
+
+def test_only_counts_and_the_flagged_rows_of_the_range_leave_a_database(spark, tmp_path, monkeypatch):
+    inside = [*(stored(idx, -10_800) for idx in range(50)), stored(50, 0, 0.9, amt=None)]
+    database, fetched = DatabaseTable.from_settings(spark), []
+    database.append(store_of(spark, *inside, stored(-7, -10_801, 0.9), stored(99, 1, 0.9)))
+    load = DatabaseTable._load
+
+    def recording(*arguments, **options):
+        fetched.extend(rows_of(rows := load(*arguments, **options)))
+        return rows
+
+    monkeypatch.setattr(DatabaseTable, "_load", recording)
+    published = Dashboard(spark, str(tmp_path))
+    published.refresh_from_database(database, TimeRange(MIDNIGHT))
+    bounds, flagged, counted = fetched
+    assert (bounds, flagged[0], counted) == ((50, 50), 50, (after(-10_800), 1, 50))
+    assert_same_rows(published.read().where("panel = 'amounts'"), [("amounts", "10-50", 50), ("amounts", "1k+", 1)])
+    assert values_of(published.read("alerts"), "trans_num") == ["t50"]

@@ -1,6 +1,6 @@
 import math
 import threading
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -107,7 +107,7 @@ def test_inserted_at_is_stamped_only_where_a_row_brings_none(spark, tmp_path):
     assert [started < stamp <= datetime.now(UTC) and stamp.microsecond == 0 for stamp in stamped] == [True, True]
 
 
-def test_an_append_that_stopped_between_two_months_is_completed_by_repeating_it(spark, tmp_path, monkeypatch):
+def test_an_append_that_stopped_between_two_months_is_unseen_until_it_is_repeated(spark, tmp_path, monkeypatch):
     table, rows = ScoredTable(spark, str(tmp_path)), payments_on(spark, "2024-11-05", "2024-12-05")
     rename = FileSystem.rename
 
@@ -119,11 +119,56 @@ def test_an_append_that_stopped_between_two_months_is_completed_by_repeating_it(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="Made to fail"):
         patch.setattr(FileSystem, "rename", stop_at_december)
         table.append(rows, "one")
-    assert table.read().count() == 1
+    assert table.read().isEmpty()
+    table.append(rows, "one")
     table.append(rows, "one")
+    assert not list((tmp_path / "_writes").iterdir())
     assert_same_rows(table.read().select("idx", "month_key"), [(0, 202411), (1, 202412)])
 
 
+def test_closed_days_are_merged_once_into_sorted_files_and_the_open_day_is_left(spark, tmp_path):
+    table = ScoredTable(spark, str(tmp_path))
+    for write in "one", "two":
+        rows = [stored(3, -5, amt=math.nan), stored(1, -5, amt=None), stored(2, 5)]
+        table.append(frame(spark, STORED_PAYMENT, rows).coalesce(1), write)
+    before, open_day = rows_of(table.read().drop("write_id")), set(tmp_path.glob("*/*04-08/*/*.parquet"))
+    table.compact(date(2025, 4, 8))
+    (merged,) = tmp_path.glob("*/*04-07/*/*.parquet")
+    assert pq.ParquetFile(merged).read()["idx"].to_pylist() == [1, 1, 3, 3]
+    assert_same_rows(table.read().drop("write_id"), before)
+    table.compact(date(2025, 4, 8))
+    assert set(tmp_path.rglob("*.parquet")) == {merged, *open_day}
+
+
+def test_a_merge_hides_what_another_run_wrote_and_a_failed_one_changes_nothing(spark, tmp_path):
+    for write in "one", "two":
+        ScoredTable(spark, str(tmp_path)).append(payments_on(spark, "2024-11-05"), write)
+    table = ScoredTable(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="Made to fail"):
+        table.merge("month_key=202411/inserted_on=2025-04-08", lambda rows: failing_pairs(spark))
+    assert (table.read().count(), table.replaced_folders()) == (2, [])
+
+    for write in "one", "late":
+        table.compact(date(2025, 4, 9))
+        table.append(payments_on(spark, "2024-11-05"), write)
+    table.compact(date(2025, 4, 9))
+    table.append(payments_on(spark, "2024-11-05"), "late")
+    assert (table.read().count(), len(table.read().inputFiles())) == (3, 1)
+    assert [folder.rpartition("=")[2] for folder in table.replaced_folders()] == ["one", "two"]
+
+
+def test_merging_spares_other_parts_and_large_old_layers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "COMPACT_AFTER_UPSERTS", 2)
+    table = VersionedTable(spark, str(tmp_path), PAIR, ["key"], part=F.col("key").cast("int") % 2)
+    table.upsert(pairs(spark, *((str(key), 0) for key in range(20_000))), 0)
+    for version in range(1, 5):
+        table.upsert(pairs(spark, ("1", version), ("3", -1)), version, remove_if=F.col("value") < 0)
+
+    rewritten = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/merged")
+    assert set(values_of(rewritten, "key")) == {"1", "3"}
+    assert rows_of(table.read().agg(F.count("*"), F.sum("value"))) == [(19_999, 4)]
+
+
 def test_upserts_update_insert_and_remove_and_can_be_repeated(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIR, ["key"])
     table.replace(pairs(spark, ("kept", 1), ("changed", 1), ("removed", 1), (None, 1)), 0)
@@ -177,9 +222,13 @@ def test_database_settings_come_from_the_session_and_never_show_the_password(spa
     # Address, user and password are made up for the test.
     for name, value in {"url": "jdbc:sample://db.invalid/x", "table": "scores", "user": "tester"}.items():
         configure(f"{SETTING_PREFIX}.{name}", value)
+    configure(f"{SETTING_PREFIX}.driver", "sample.Driver")
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up-password")
     table = DatabaseTable.from_settings(spark)
-    assert table == DatabaseTable("jdbc:sample://db.invalid/x", "scores", "tester", "made-up-password")
+    login = "jdbc:sample://db.invalid/x", "scores", "tester", "made-up-password"
+    assert table == DatabaseTable(*login, driver="sample.Driver")
+    with pytest.raises(Exception, match="ClassNotFoundException: sample.Driver"):
+        table.read(spark)
     assert "made-up-password" not in repr(table)
 
 
