@@ -13,13 +13,15 @@ from swipewatch.plans import (
     impact,
     ingest,
     monitoring,
+    retraining,
     scoring,
     storage,
     training,
 )
 from swipewatch.streaming import application, cards, deadline, intake, live_panels, recovery, scorer
 
-_BATCH_MODULES = (ingest, features, training, scoring, evaluation, impact, storage, dashboard, estimates, monitoring)
+_MODEL_MODULES = (features, training, retraining, scoring, evaluation, impact)
+_DATA_MODULES = (ingest, storage, dashboard, estimates, monitoring)
 _STREAMING_MODULES = (scorer, recovery, intake, cards, live_panels, deadline, application)
 
 
@@ -27,7 +29,7 @@ def data_folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     """By name, the public functions of the job modules whose parameters begin with ``spark, data_dir``."""
     return {
         name: function
-        for module in _BATCH_MODULES + _STREAMING_MODULES
+        for module in _MODEL_MODULES + _DATA_MODULES + _STREAMING_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -25,6 +25,8 @@ from swipewatch.threads import concurrently
 LIVE_MODEL = "live"
 CANDIDATE_MODEL = "candidate"
 TRAINED_MODEL = "trained"
+# In a registry, the newest file of this folder names the folder and the model that stand for LIVE_MODEL.
+DEPLOYMENTS = "deployments"
 
 # A model is sent to every executor, so its size is checked whenever one is loaded or built.
 MAX_INPUTS = 50_000
@@ -72,10 +74,14 @@ class Model:
 
 def load_model(spark: SparkSession, folder: str, name: str) -> Model:
     """Read and check the model ``name``; raises ``ModelError`` so that no job starts without a sound one."""
+    files = FileSystem(spark, folder)
+    if name == LIVE_MODEL and (deployments := files.names(f"{folder}/{DEPLOYMENTS}")):
+        version, name = files.read_bytes(f"{folder}/{DEPLOYMENTS}/{deployments[-1]}").decode().split("\n")
+        folder = f"{folder}/{version}"
 
     def read(table: str, max_rows: int) -> pd.DataFrame:
         path = table_path(folder, table)
-        if not FileSystem(spark, path).exists(path):
+        if not files.exists(path):
             raise ModelError(f"{folder} holds no model: {table} is missing.")
         rows = read_table(spark, folder, table).where(F.col("model_name") == name).drop("model_name")
         return rows.limit(max_rows + 1).toArrow().to_pandas()
