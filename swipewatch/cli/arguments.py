@@ -3,14 +3,14 @@
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from swipewatch.catalog import data_folder_jobs
 from swipewatch.cli import commands
 from swipewatch.functions.scores import ALERT_THRESHOLD
 from swipewatch.model.saved import LIVE_MODEL
 from swipewatch.operators.panels import RANGE_LENGTH, REFRESH_SECONDS
-from swipewatch.sources.topic import INTAKE_LIMIT, FolderTopic
+from swipewatch.sources.topic import INTAKE_LIMIT, PARTITIONS, FolderTopic
 from swipewatch.streaming.runner import TRIGGER_SECONDS
 from swipewatch.training.settings import BoostingSettings
 
@@ -54,17 +54,20 @@ def build_parser() -> ArgumentParser:
     add(commands.monitor, "--topic", "--store", "--output")
     _add_model(add(commands.catch_up, "--topic", "--table", "--quarantine"))
     add(commands.clean, "--store", "--output")
+    add(commands.compact, "--table").add_argument("--today", type=date.fromisoformat, help="the open day, in UTC")
+    _add_grid(add(commands.retrain, "--data-dir", "--output"))
     _add_jobs(add(commands.run, "--data-dir"))
     return parser
 
 
 def _add_publishing(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--publication", help="a name under which a folder topic takes these messages only once")
+    parser.add_argument("--partitions", type=int, default=PARTITIONS, help="of the topic" + _DEFAULT)
     parser.add_argument(
         "--messages-per-file",
         type=int,
         default=FolderTopic.messages_per_file,
-        help="for a folder topic, whose streams take whole files" + _DEFAULT,
+        help="for a new folder topic, whose streams take whole files" + _DEFAULT,
     )
     return parser
 
@@ -81,12 +84,15 @@ def _add_threshold(parser: ArgumentParser) -> ArgumentParser:
 
 def _add_training(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--model", default=LIVE_MODEL, help="the name to save the model under" + _DEFAULT)
+    return _add_threshold(_add_grid(parser))
+
+
+def _add_grid(parser: ArgumentParser) -> ArgumentParser:
     group = parser.add_argument_group("boosting", "Several values form a grid, compared by cross-validated recall.")
     for name, kind in commands.GRID_SETTINGS.items():
         default = [getattr(BoostingSettings, name)]
         group.add_argument(f"--{name.replace('_', '-')}", type=kind, nargs="+", default=default, help=_DEFAULT)
-    group.add_argument("--no-overlap", action="store_true", help="grow one tree at a time, in many more passes")
-    return _add_threshold(parser)
+    return parser
 
 
 def _add_model(parser: ArgumentParser) -> ArgumentParser:
@@ -108,7 +114,8 @@ def _add_trigger(parser: ArgumentParser) -> ArgumentParser:
 
 def _add_history(parser: ArgumentParser) -> ArgumentParser:
     scopes = [*commands.BATCHINGS, commands.CARRIED]
-    parser.add_argument("--history", choices=scopes, default=scopes[0], help="the reach of card history" + _DEFAULT)
+    described = "the reach of card history (default: file for a folder topic, else interval)"
+    parser.add_argument("--history", choices=scopes, help=described)
     return parser
 
 

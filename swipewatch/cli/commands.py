@@ -4,6 +4,7 @@ import inspect
 import time
 import uuid
 from argparse import Namespace
+from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import UTC, datetime, timedelta
 
@@ -15,7 +16,7 @@ from swipewatch.model.scoring import Scorer, load_scorer
 from swipewatch.operators import delivery
 from swipewatch.operators.messages import messages_from_lines
 from swipewatch.operators.panels import TimeRange
-from swipewatch.plans import ingest, scoring, storage, training
+from swipewatch.plans import ingest, retraining, scoring, storage, training
 from swipewatch.schemas import RAW_TRANSACTION
 from swipewatch.sinks.dashboard import Dashboard
 from swipewatch.sinks.database import DatabaseScores, DatabaseTable
@@ -33,7 +34,7 @@ from swipewatch.training.selection import settings_grid
 from swipewatch.training.settings import BoostingSettings
 from swipewatch.workspace import materialize
 
-GRID_SETTINGS = {field.name: field.type for field in fields(BoostingSettings) if field.type is not bool}
+GRID_SETTINGS = {field.name: field.type for field in fields(BoostingSettings)}
 
 BATCHINGS = {"interval": IntervalBatches(), "file": FileBatches(), "trigger": TriggerBatches()}
 CARRIED = "carried"
@@ -54,8 +55,8 @@ TABLE_WATCHERS = {
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Send every line of CSV exports but their headers to a topic as a keyed message."""
-    topic = open_topic(args.topic)
+    """Send every line of CSV exports but their headers to a topic as a keyed message, in line order."""
+    topic = replace(open_topic(args.topic), partitions=args.partitions)
     if isinstance(topic, FolderTopic):
         topic = replace(topic, messages_per_file=args.messages_per_file)
     topic.publish(messages_from_lines(csv_files.read_lines(spark, args.exports)), args.publication or uuid.uuid4().hex)
@@ -69,7 +70,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate and fit boosted trees, evaluate them on both inputs, and save model and reports."""
     grid = {name: getattr(args, name) for name in GRID_SETTINGS}
-    candidates = settings_grid(BoostingSettings(overlap=not args.no_overlap), grid)
+    candidates = settings_grid(BoostingSettings(), grid)
     train_rows, test_rows = (_transactions(spark, path, args.format) for path in (args.train, args.test))
     training.run_trainer(train_rows, test_rows, candidates, args.output, args.model, args.threshold)
     for report in "cross_validation", "classification_report":
@@ -84,23 +85,27 @@ def score_table(spark: SparkSession, args: Namespace) -> None:
 
 def score_stream(spark: SparkSession, args: Namespace) -> None:
     """Score a topic's messages as they come, and append them to the store."""
-    scorer, store = _scorer(spark, args), _open_store(spark, args.store)
-    if args.history == CARRIED:
+    scorer, store, topic = _scorer(spark, args), _open_store(spark, args.store), open_topic(args.topic)
+    # Files go into a folder topic all at once, so the intervals of their sending would say nothing.
+    history = args.history or ("file" if isinstance(topic, FolderTopic) else "interval")
+    if history == CARRIED:
         job = cards.ScoreWithCarriedHistory(spark, args.checkpoint, scorer, store)
+        topic = topic if isinstance(topic, FolderTopic) else replace(topic, by_send_order=True)
     else:
-        job = ScoreToTable(spark, args.checkpoint, scorer, BATCHINGS[args.history], store)
-    _run_stream(job, open_topic(args.topic).stream(spark, args.intake_limit), args)
+        job = ScoreToTable(spark, args.checkpoint, scorer, BATCHINGS[history], store)
+    _run_stream(job, topic.stream(spark, args.intake_limit), args, topic.partition_ids(spark))
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep a table about the topic or the scored table up to date, in the stream's own folder."""
-    streams = []
+    streams, partitions = [], ()
     if args.job in TOPIC_WATCHERS:
-        streams.append(open_topic(_needed(args, "topic")).stream(spark, args.intake_limit))
+        topic = open_topic(_needed(args, "topic"))
+        streams, partitions = [topic.stream(spark, args.intake_limit)], topic.partition_ids(spark)
     if args.job in TABLE_WATCHERS:
         streams.append(ScoredTable(spark, _needed(args, "table")).stream())
     job = (TOPIC_WATCHERS | TABLE_WATCHERS)[args.job](spark, args.checkpoint)
-    _run_stream(job, streams[0] if len(streams) == 1 else deadline.sent_and_stored(*streams), args)
+    _run_stream(job, streams[0] if len(streams) == 1 else deadline.sent_and_stored(*streams), args, partitions)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +113,11 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     length, published = timedelta(hours=args.hours), Dashboard(spark, args.output)
     once = [TimeRange(args.now or datetime.now(UTC), length)]
     for time_range in clock_ranges(time.sleep, args.every, length) if args.every else once:
-        published.refresh(_read_store(spark, args.store, time_range), time_range)
+        if args.store.startswith("jdbc:"):
+            published.refresh_from_database(DatabaseTable.from_settings(spark, args.store), time_range)
+        else:
+            published.refresh(_read_store(spark, args.store, time_range), time_range)
+    _list_replaced(published.replaced_folders())
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -131,6 +140,21 @@ def clean(spark: SparkSession, args: Namespace) -> None:
     storage.rewrite_without_copies(_read_store(spark, args.store), args.output)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the scored table's closed days in place."""
+    if not ScoredTable.exists(spark, args.table):
+        raise SystemExit(f"swipewatch: {args.table} is no scored table.")
+    table = ScoredTable(spark, args.table)
+    table.compact(args.today or datetime.now(UTC).date())
+    _list_replaced(table.replaced_folders())
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Retrain on a data folder, and deploy the new model in the registry at --output if it is better."""
+    grid = {name: getattr(args, name) for name in GRID_SETTINGS}
+    retraining.retrain_and_promote(spark, args.data_dir, grid, output=args.output).show()
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run any job of the library on the tables of a data folder."""
     job = data_folder_jobs()[args.job]
@@ -165,17 +189,22 @@ def _open_store(spark: SparkSession, address: str) -> ScoreStore:
 def _read_store(spark: SparkSession, address: str, wanted: TimeRange | None = None) -> DataFrame:
     """The rows of a store that must exist, so that a mistyped address is not taken for an empty store."""
     if address.startswith("jdbc:"):
-        rows = DatabaseTable.from_settings(spark, address).read(spark)
         # Fetched once, so that all reports see the same rows while the scorer inserts more.
-        return materialize(rows.where(wanted.holds()) if wanted else rows)
+        return materialize(DatabaseTable.from_settings(spark, address).read(spark, wanted))
     if not ScoredTable.exists(spark, address):
         return read_scores(spark, address)
     table = ScoredTable(spark, address)
     return table.read_range(wanted) if wanted else table.read()
 
 
-def _run_stream(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    job.run(stream, None if args.once else args.trigger_seconds)
+def _run_stream(job: StreamJob, stream: DataFrame, args: Namespace, partitions: Sequence[int]) -> None:
+    job.run(stream, None if args.once else args.trigger_seconds, partitions)
+
+
+def _list_replaced(folders: Sequence[str]) -> None:
+    """A run removes only what it wrote itself. The rest goes to standard output, for a clean-up to take over."""
+    for folder in folders:
+        print(folder)
 
 
 def _needed(args: Namespace, option: str) -> str:

@@ -16,6 +16,7 @@ from swipewatch.functions.numbers import finite
 from swipewatch.operators.frames import stack
 from swipewatch.operators.pieces import find_pieces
 from swipewatch.operators.running import THROUGH_CURRENT
+from swipewatch.schemas import MESSAGE, TRANSACTION
 
 RECENT_PAYMENTS = 10
 
@@ -50,6 +51,9 @@ TABLE_ORDER = Ordering(("trans_date_trans_time",), ("idx",))
 ARRIVAL_ORDER = Ordering(("sent_at",), ("partition_id", "msg_offset"))
 MESSAGE_ORDER = Ordering(("trans_date_trans_time", "idx", "sent_at"), ARRIVAL_ORDER.row_id)
 
+# All that history needs of a valid message.
+HISTORY_INPUTS = {name: (MESSAGE | TRANSACTION)[name] for name in (*MESSAGE_ORDER.columns, "cc_num", "amt")}
+
 
 class CardHistory:
     """The histories of the cards in ``payments``. Null card numbers together are one card.

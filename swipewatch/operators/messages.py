@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.columns import ColumnOrName, named
 from swipewatch.functions.numbers import floor_div
 from swipewatch.operators.parsing import with_payload
+from swipewatch.operators.pieces import find_pieces
 from swipewatch.operators.running import with_position
 
 KEY_PREFIX = "key-"
@@ -30,6 +31,19 @@ def messages_from_transactions(transactions: DataFrame) -> DataFrame:
     return _keyed(with_payload(transactions), F.lit(None).cast("string"), F.col("idx"), "payload")
 
 
+def in_send_order(messages: DataFrame, partitions: int) -> DataFrame:
+    """Add ``send_no``, which counts from 0 by file and then by number, and a ``partition_id`` that follows the key."""
+    rows = messages.withColumns({"_topic": F.lit(0), "_file": F.coalesce("file_name", F.lit(""))})
+    order = ["_file", "message_no"]
+    numbered = with_position(rows, ["_topic"], order, find_pieces(rows, ["_topic"], order, order).number, "send_no")
+    return numbered.drop("_topic", "_file").withColumn("partition_id", F.pmod("message_no", F.lit(partitions)))
+
+
+def with_offsets(sent: DataFrame) -> DataFrame:
+    """Add ``msg_offset``, which counts each partition's messages from 0 in send order."""
+    return with_position(sent, ["partition_id"], ["send_no"], floor_div("send_no", _LINES_PER_PIECE), "msg_offset")
+
+
 def message_number(key: ColumnOrName = "msg_key") -> Column:
     """The number in a message's key, or null if it holds none."""
     return F.substr(key, F.lit(len(KEY_PREFIX) + 1)).cast("string").try_cast("bigint")

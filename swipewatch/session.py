@@ -11,11 +11,6 @@ SETTINGS = {
     "spark.executor.defaultJavaOptions": "-Duser.timezone=UTC",
     # Unlike the default INT96, this encoding has min/max statistics, so time ranges skip whole files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The replay filter remembers every transaction number, more than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording call sites multiplies the cost of building a plan, which every micro-batch does anew.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,6 +1,7 @@
 """Read a table at rest as a stream, to backfill a streaming job from an archive."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ MIN_FILE_BYTES, MAX_FILE_BYTES = 1 << 20, 128 << 20
 
 ARRIVAL_COLUMNS = {"topic_messages": ARRIVAL_ORDER.columns, "scored_transactions": ("inserted_at",)}
 
+# Spark names a file by its partition and by its number within that.
+_FILE_NAME = re.compile(r"part-(\d+)-.*c(\d+)(?:\.\w+)+$")
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's files as they lie, in no particular order, with a file's worth of bytes per core and trigger."""
@@ -28,31 +32,55 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", intake).parquet(path)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, work_dir: str, only: Sequence[str] = ()) -> DataFrame:
+def replay_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    work_dir: str,
+    only: Sequence[str] = (),
+    intake_limit: int | None = None,
+) -> DataFrame:
     """The table in the order in which its rows arrived, cut into micro-batches at arbitrary points.
 
     The rows are range-partitioned into files under ``work_dir``, once, so a restart reads the same files.
-    A micro-batch takes at most one file per core. ``only`` names the columns wanted beside those of the order.
+    A micro-batch takes at most ``intake_limit`` rows, or else one file per core. ``only`` names the columns
+    wanted beside those of the order.
     """
     folder, source = f"{work_dir}/replay/{name}", table_path(data_dir, name)
-    size = FileSystem(spark, source).size(source)
-    least_batches = int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
-    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, size // (least_batches * MIN_FILE_BYTES)))
-    batches = max(least_batches, math.ceil(size / (files_per_batch * MAX_FILE_BYTES)))
+    files, size = FileSystem(spark, folder), FileSystem(spark, source).size(source)
+    least = least_batches(spark)
+    files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, size // (least * MIN_FILE_BYTES)))
+    batches = max(least, math.ceil(size / (files_per_batch * MAX_FILE_BYTES)))
 
     order = ARRIVAL_COLUMNS[name]
     rows = read_table(spark, data_dir, name).select([*order, *only] if only else "*")
-    if not FileSystem(spark, folder).exists(folder):
+    rows_per_file = int(files.keep_text(f"{work_dir}/replay/_{name}_rows_per_file", str(intake_limit or 0)))
+    if not files.exists(folder):
         # The last key lets rows that arrived at the same moment be divided among files.
-        _write_in_order(rows.repartitionByRange(batches * files_per_batch, *order, F.spark_partition_id()), folder)
+        ranges = rows.repartitionByRange(batches * files_per_batch, *order, F.spark_partition_id())
+        with files.atomic(folder) as draft:
+            write_in_order(ranges.sortWithinPartitions(*order) if rows_per_file else ranges, draft, rows_per_file)
+    if intake_limit:
+        files_per_batch = files_within(intake_limit, rows_per_file)
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _write_in_order(ranges: DataFrame, folder: str) -> None:
-    """Write a file per partition and date it by its number, since a file stream takes the oldest files first."""
+def least_batches(spark: SparkSession) -> int:
+    """The fewest micro-batches in which rows at rest are replayed."""
+    return int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
+
+
+def write_in_order(ranges: DataFrame, folder: str, rows_per_file: int, from_millis: int = 0) -> None:
+    """Write the partitions as files and date them in that order, since a file stream takes the oldest first."""
     files = FileSystem(ranges.sparkSession, folder)
-    with files.atomic(folder) as draft:
-        ranges.write.option("maxRecordsPerFile", 0).parquet(draft)
-        for name in files.names(draft):
-            partition = int(name.split("-")[1])
-            files.set_modified(f"{draft}/{name}", epoch_millis=1000 * (partition + 1))
+    ranges.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    in_order = sorted(files.names(folder), key=lambda name: tuple(map(int, _FILE_NAME.match(name).groups())))
+    for millis, name in enumerate(in_order, from_millis + 1):
+        files.set_modified(f"{folder}/{name}", millis)
+
+
+def files_within(intake_limit: int, rows_per_file: int) -> int:
+    """How many whole files a trigger may take. A limit that even one file may exceed is refused."""
+    if not 0 < rows_per_file <= intake_limit:
+        raise ValueError(f"The stream's files may hold more messages than the intake limit of {intake_limit}.")
+    return intake_limit // rows_per_file

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the alerts of ``application``, over the tables at rest."""
+"""DuckDB SQL for the results of ``application``, over the tables at rest."""
 
 from swipewatch.model.scoring_sql import scored
 from swipewatch.operators.features_sql import PAYMENT_ORDER, featured
@@ -13,3 +13,15 @@ SELECT file_name, 'key-' || message_no AS msg_key, trans_date_trans_time, trans_
        amt AS amount, fraud_probability
 FROM ({scored(_FILE_FEATURES)}) WHERE fraud_prediction = 1
 """
+
+_SENT = f"""
+SELECT *, message_no % 3 AS partition_id,
+       row_number() OVER (PARTITION BY message_no % 3 ORDER BY file_name, message_no) - 1 AS msg_offset
+FROM ({PUBLISHED_LINES})
+"""
+REPLAY_FILES_IN_ORDER = f"""
+SELECT file_name, 'key-' || message_no AS msg_key, partition_id, msg_offset, tx_count_user, amt_mean_user,
+       fraud_probability
+FROM ({_SENT})
+LEFT JOIN ({scored(featured(valid(parsed(PUBLISHED_LINES)), "file_name, message_no"))}) USING (file_name, message_no)
+"""

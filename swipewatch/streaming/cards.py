@@ -1,127 +1,178 @@
 """Card history that outlives a micro-batch.
 
 The state lives in tables, not in ``applyInPandasWithState``, which would hand all messages of a very
-busy card to one task. Each step upserts the states that it changed.
+busy card to one task. The tables are divided into buckets of cards and sorted by card. A step opens only
+the buckets of its own cards, and upserts only the states that it changed.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.columns import ColumnOrName
+from swipewatch.filesystem import FileSystem
 from swipewatch.functions.numbers import floor_div
-from swipewatch.functions.times import micros_between, micros_of
+from swipewatch.functions.times import micros_between, micros_of, month_key
 from swipewatch.model.saved import LIVE_MODEL
 from swipewatch.model.scoring import Scorer, load_scorer
 from swipewatch.operators.features import with_row_features
-from swipewatch.operators.frames import cached, pick_per_key, stack
-from swipewatch.operators.history import ARRIVAL_ORDER, CARD_STATE, MESSAGE_ORDER, CardHistory, merge_states
-from swipewatch.operators.lookup import look_up
+from swipewatch.operators.frames import cached, no_rows, pick_per_key, stack
+from swipewatch.operators.history import (
+    ARRIVAL_ORDER,
+    CARD_STATE,
+    HISTORY_INPUTS,
+    MESSAGE_ORDER,
+    CardHistory,
+    merge_states,
+)
+from swipewatch.operators.lookup import is_listed, look_up
 from swipewatch.operators.validation import accepted, check_messages, rejected, valid_messages
-from swipewatch.schemas import HISTORY_FEATURES, MESSAGE, MESSAGE_ID, SCORE, TRANSACTION, without
+from swipewatch.schemas import HISTORY_FEATURES, MESSAGE_ID, PUBLISHED_MESSAGE, SCORE, without
 from swipewatch.sinks.scored_table import ScoredTable, ScoreStore, open_quarantine
 from swipewatch.sinks.versioned_table import VersionedTable
 from swipewatch.sources.replay import replay_table
+from swipewatch.sources.topic import as_published
+from swipewatch.streaming.holdback import EARLIEST, ArrivalOrder, StepNotes
 from swipewatch.streaming.runner import Step, StreamJob
 from swipewatch.threads import concurrently
 from swipewatch.workspace import materialize, run_folder
 
 CARD_EXPIRY = timedelta(hours=1)
 
-_HISTORY_INPUTS = {name: (MESSAGE | TRANSACTION)[name] for name in (*MESSAGE_ORDER.columns, "cc_num", "amt")}
-_HISTORY_ROW = _HISTORY_INPUTS | HISTORY_FEATURES | {"amounts_before": "array<double>"}
+# A job keeps the number of buckets that it first started with.
+BUCKETS_SETTING = "spark.swipewatch.cardBuckets"
+DEFAULT_BUCKETS = 16
+
+_HISTORY_ROW = HISTORY_INPUTS | HISTORY_FEATURES | {"amounts_before": "array<double>"}
 _UNDATED_STATE = without(CARD_STATE, "first_at", "last_at")
+# More than any month key, so that a bucket and a month fit in one number.
+_MONTH_KEYS = 1_000_000
+
+
+class _CardJob(StreamJob):
+    """A job whose state is divided by ``bucket``, a hash of the card."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        wanted = spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        buckets = int(FileSystem(spark, folder).keep_text(f"{folder}/_card_buckets", wanted))
+        self.bucket = F.pmod(F.xxhash64("cc_num"), F.lit(buckets))
+
 
+class ScoreWithCarriedHistory(_CardJob):
+    """Scores each message with all earlier messages of its card, in the order they were sent."""
 
-class ScoreWithCarriedHistory(StreamJob):
-    """Scores each message with all earlier messages of its card, in the order they arrived."""
+    holds_rows_back = True
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, table: ScoreStore | None = None):
         super().__init__(spark, folder)
         self._scorer = scorer
+        self._arrivals = ArrivalOrder(spark, folder, PUBLISHED_MESSAGE)
         self.table = table or ScoredTable(spark, f"{folder}/scored")
         self.quarantine = open_quarantine(spark, f"{folder}/quarantine")
-        self.states = VersionedTable(spark, f"{folder}/card_states", CARD_STATE, ["cc_num"])
+        self.states = VersionedTable(spark, f"{folder}/card_states", CARD_STATE, ["cc_num"], self.bucket)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return check_messages(stream)
+        return as_published(stream)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            valid = accepted(batch)
-            history = CardHistory(valid, ARRIVAL_ORDER, earlier=self.states.read_keys(valid, before=step.number))
+            if due := self._arrivals.release(batch, step):
+                self._score(due.rows, step)
+
+    def _score(self, messages: DataFrame, step: Step) -> None:
+        with cached(check_messages(messages)) as checked:
+            valid = accepted(checked)
+            earlier = materialize(self.states.read_keys(valid, before=step.number))
+            history = CardHistory(valid, ARRIVAL_ORDER, earlier=earlier)
             concurrently(
                 self.spark,
                 lambda: self.table.append(self._scorer.score(with_row_features(history.features())), step.write_id),
-                lambda: self.quarantine.append(rejected(batch), step.write_id),
+                lambda: self.quarantine.append(rejected(checked), step.write_id),
                 lambda: self.states.upsert(history.states(), step.number),
             )
 
 
-class ActiveCards(StreamJob):
+class ActiveCards(_CardJob):
     """Keeps the state of each card, and forgets a card that has been silent for longer than ``expiry``.
 
-    Time is that of the messages, so the wall clock does not matter.
+    Time is that of the messages, so the wall clock does not matter. Silent cards are swept out once per ``expiry``
+    of that time, and when the stream ends or falls silent; other steps look only at their own cards.
     """
 
+    holds_rows_back = True
+
     def __init__(self, spark: SparkSession, folder: str, expiry: timedelta = CARD_EXPIRY):
         super().__init__(spark, folder)
-        self._expiry_micros = micros_of(expiry)
-        self.table = VersionedTable(spark, f"{folder}/card_states", CARD_STATE, ["cc_num"])
+        self._expiry = micros_of(expiry)
+        self._arrivals = ArrivalOrder(spark, folder, HISTORY_INPUTS)
+        self._clock = StepNotes(spark, f"{folder}/clock", now=EARLIEST)
+        self.table = VersionedTable(spark, f"{folder}/card_states", CARD_STATE, ["cc_num"], self.bucket)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # No silence long enough fits inside one span, so restarts can be found between the spans' states.
-        span = floor_div(F.unix_micros("sent_at"), self._expiry_micros)
-        return valid_messages(stream).select(*ARRIVAL_ORDER.columns, "cc_num", "amt", span.alias("span"))
+        return valid_messages(stream).select(*HISTORY_INPUTS)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            new = CardHistory(batch, ARRIVAL_ORDER, ["span"]).states()
-            # A stored state has no span, so it sorts ahead of the new ones.
-            spans = materialize(stack(new, self.table.read(before=step.number)))
-        states = merge_states(self._since_restart(spans), ["cc_num"], "span", F.count("span").alias("new_spans"))
-        states = states.withColumn("is_expired", self._is_silent("last_at", spans.agg(F.max("last_at")).scalar()))
-        changed = states.where((F.col("new_spans") > 0) | F.col("is_expired"))
-        self.table.upsert(changed, step.number, remove_if=F.col("is_expired"))
+            due, then = self._arrivals.release(batch, step), self._clock.before(step)["now"]
+            now = max(then, due.last) if due else then
+            self._clock.save(step, now=now)
+            changed = self._advanced(due.rows, step) if due else no_rows(self.spark, CARD_STATE)
+            is_expired = F.unix_micros("last_at") < now - self._expiry
+            if step.closing or now // self._expiry > then // self._expiry:
+                silent = self.table.read(before=step.number).where(is_expired)
+                changed = pick_per_key(stack(changed, silent), ["cc_num"], F.max_by, F.col("last_at"))
+            self.table.upsert(changed, step.number, remove_if=is_expired)
+
+    def _advanced(self, messages: DataFrame, step: Step) -> DataFrame:
+        """The new states of the messages' cards."""
+        # No silence long enough fits inside one span, so restarts can be found between the spans' states.
+        in_spans = messages.withColumn("span", floor_div(F.unix_micros("sent_at"), self._expiry))
+        new = CardHistory(in_spans, ARRIVAL_ORDER, ["span"]).states()
+        # A stored state has no span, so it sorts ahead of the new ones.
+        spans = stack(new, self.table.read_keys(messages, before=step.number))
+        return merge_states(self._since_restart(spans), ["cc_num"], "span")
 
     def _since_restart(self, spans: DataFrame) -> DataFrame:
         card = Window.partitionBy("cc_num")
-        restarts = self._is_silent(F.lag("last_at").over(card.orderBy("span")), "first_at")
+        restarts = micros_between(F.lag("last_at").over(card.orderBy("span")), "first_at") > self._expiry
         return (
             spans.withColumn("restart_at", F.when(restarts, F.col("first_at")))
             .withColumn("restart_at", F.max("restart_at").over(card))
             .where(F.isnull("restart_at") | (F.col("first_at") >= F.col("restart_at")))
         )
 
-    def _is_silent(self, since: ColumnOrName, until: ColumnOrName) -> Column:
-        return micros_between(since, until) > self._expiry_micros
-
 
-class EventTimeHistory(StreamJob):
+class EventTimeHistory(_CardJob):
     """Keeps card history in the order of payment. A late message revises the rows of its card that follow it.
 
-    Each row holds the state just ahead of it, so only those rows are read again, never a card's whole past.
+    Each row holds the state just ahead of it, and the table is divided by bucket and month of payment. So a step
+    reads only its own buckets, from the month of their earliest new payment on, and never a card's whole past.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/features", _HISTORY_ROW, list(MESSAGE_ID))
-        self._states = VersionedTable(spark, f"{folder}/card_states", _UNDATED_STATE, ["cc_num"])
+        self._part = self.bucket * _MONTH_KEYS + month_key("trans_date_trans_time")
+        order = ("cc_num", *MESSAGE_ORDER.columns)
+        self.table = VersionedTable(spark, f"{folder}/features", _HISTORY_ROW, list(MESSAGE_ID), self._part, order)
+        self._states = VersionedTable(spark, f"{folder}/card_states", _UNDATED_STATE, ["cc_num"], self.bucket)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_messages(stream).select(*_HISTORY_INPUTS)
+        return valid_messages(stream).select(*HISTORY_INPUTS)
 
     def process(self, batch: DataFrame, step: Step) -> None:
         with cached(batch):
-            overtaken = self._overtaken(batch, step)
+            overtaken, latest = concurrently(
+                self.spark,
+                lambda: materialize(self._overtaken(batch, step)),
+                lambda: materialize(self._states.read_keys(batch, before=step.number)),
+            )
             rewound = overtaken.select(
                 "cc_num", F.col("tx_count_user").alias("tx_count"), F.col("amounts_before").alias("last_amounts")
             )
-            latest = self._states.read_keys(batch, before=step.number)
             earliest = pick_per_key(stack(rewound, latest), ["cc_num"], F.min_by, F.col("tx_count"))
 
-            rows = stack(batch, overtaken.select(*_HISTORY_INPUTS, F.col("tx_count_user").alias("stored_count")))
+            rows = stack(batch, overtaken.select(*HISTORY_INPUTS, F.col("tx_count_user").alias("stored_count")))
             history = CardHistory(rows, MESSAGE_ORDER, earlier=earliest)
             # A row whose count stands has nothing new before it, so its mean stands too.
             changed = history.features(with_amounts_before=True).where(~F.equal_null("tx_count_user", "stored_count"))
@@ -134,14 +185,18 @@ class EventTimeHistory(StreamJob):
     def _overtaken(self, batch: DataFrame, step: Step) -> DataFrame:
         """The stored rows that were paid no earlier than a new message of their card."""
         paid_at = F.col("trans_date_trans_time")
+        first_parts = dict(batch.groupBy(self.bucket).agg(F.min(self._part)).collect())
+
+        def is_touched(part: int) -> bool:
+            return part >= first_parts.get(part // _MONTH_KEYS, part + 1)
 
         def from_first_new(stored: DataFrame) -> DataFrame:
             first_new = batch.groupBy("cc_num").agg(F.min(paid_at).alias("first_new"))
-            recent = stored.where(paid_at >= batch.agg(F.min(paid_at)).scalar())
-            touched = look_up(recent, first_new, ["cc_num"], list(MESSAGE_ID), "inner")
+            likely = stored.where(is_listed(batch, "cc_num"))
+            touched = look_up(likely, first_new, ["cc_num"], list(MESSAGE_ID), "inner")
             return touched.where(paid_at >= F.col("first_new"))
 
-        return materialize(self.table.read(before=step.number, only=from_first_new))
+        return self.table.read(step.number, from_first_new, is_touched)
 
 
 def score_stream_carried_history(

@@ -16,15 +16,26 @@ from swipewatch.operators.lookup import look_up
 from swipewatch.operators.validation import valid_messages
 from swipewatch.schemas import MESSAGE_ID
 from swipewatch.sinks.append_table import AppendTable
-from swipewatch.sinks.versioned_table import VersionedTable
 from swipewatch.sources.replay import replay_table
+from swipewatch.streaming.holdback import (
+    EARLIEST,
+    GRACE_MICROS,
+    Backlog,
+    Holdback,
+    PartitionProgress,
+    StepNotes,
+    Stretch,
+    together,
+)
 from swipewatch.streaming.runner import IDLE_SECONDS, Step, StreamJob
 from swipewatch.threads import concurrently
-from swipewatch.workspace import materialize, run_folder
+from swipewatch.workspace import run_folder
 
 DEADLINE_SECONDS = 60
 OVERDUE_MESSAGE = MESSAGE_ID | {"trans_num": "string", "sent_at": "timestamp"}
 
+_STORED = {"trans_num": "string", "inserted_at": "timestamp"}
+
 
 def sent_and_stored(messages: DataFrame, store: DataFrame) -> DataFrame:
     """The one stream that ``ScoringDeadline`` reads: each row has either ``sent_at`` or ``inserted_at``."""
@@ -33,7 +44,7 @@ def sent_and_stored(messages: DataFrame, store: DataFrame) -> DataFrame:
 
 
 class ScoringDeadline(StreamJob):
-    """Appends overdue messages to ``table``. Each side must come in its own time order; either may run ahead."""
+    """Appends overdue messages to ``table``. The store and each partition must be in time order; any may run ahead."""
 
     holds_rows_back = True
 
@@ -42,23 +53,26 @@ class ScoringDeadline(StreamJob):
         self._seconds = seconds
         self.idle_seconds = seconds + IDLE_SECONDS
         self.table = AppendTable(spark, f"{folder}/overdue", OVERDUE_MESSAGE)
-        self.undecided = VersionedTable(spark, f"{folder}/undecided", OVERDUE_MESSAGE | {"inserted_at": "timestamp"})
+        self._topic = PartitionProgress(spark, f"{folder}/progress")
+        self._undecided = Holdback(spark, f"{folder}/undecided", OVERDUE_MESSAGE)
+        self._stored = Backlog(spark, f"{folder}/stored", _STORED, "inserted_at")
+        self._clock = StepNotes(spark, f"{folder}/clock", store_time=EARLIEST, needed_from=EARLIEST)
 
     def process(self, batch: DataFrame, step: Step) -> None:
+        """Judge the messages whose deadline the store has passed, against the stored rows of just their time."""
+        clock, allowed = self._clock.before(step), self._seconds * 10**6
+        self._stored.forget(before=clock["needed_from"] - GRACE_MICROS)
         with cached(batch):
-            events = stack(batch.withColumn("is_new", F.lit(True)), self.undecided.read(before=step.number))
-            stored = events.where(F.isnotnull("inserted_at")).select("trans_num", "inserted_at")
-            topic_time, store_time = _progress(events)
-            unmatched = materialize(self._unmatched(events.where(F.isnotnull("sent_at")), stored))
-
-            is_overdue = F.lit(step.closing) | (store_time.isNotNull() & ~self._is_by_deadline(store_time))
-            may_still_match = topic_time.isNull() | (F.col("inserted_at") >= bucket_start(topic_time, 1))
-            undecided = stack(unmatched.where(~is_overdue), stored.where(may_still_match).distinct())
-            concurrently(
-                self.spark,
-                lambda: self.table.append(unmatched.where(is_overdue), step.write_id),
-                lambda: self.undecided.replace(undecided, step.number),
-            )
+            sent, topic_time = self._topic.advance(batch.where(F.isnotnull("sent_at")), step)
+            stored = Stretch.of(batch.where(F.isnotnull("inserted_at")).select(*_STORED), "inserted_at")
+            store_time = max(clock["store_time"], stored.last if stored else EARLIEST)
+            self._stored.add(stored, step)
+            self._clock.save(step, store_time=store_time, needed_from=min(topic_time, store_time - allowed))
+
+            if due := self._undecided.release(sent, store_time - allowed, step):
+                times = due.first - 10**6, due.last + allowed
+                nearby = together(stored and stored.between(*times), self._stored.read(*times, step))
+                self.table.append(self._unmatched(due.rows, nearby.rows) if nearby else due.rows, step.write_id)
 
     def _unmatched(self, messages: DataFrame, stored: DataFrame) -> DataFrame:
         """A message's time to be stored covers the end of its own period and the start of the next."""
@@ -94,12 +108,3 @@ def stream_scoring_deadline(spark: SparkSession, data_dir: str, output: str | No
     )
     job.run(sent_and_stored(topic, store))
     return job.table.read().select(*OVERDUE_MESSAGE)
-
-
-def _progress(events: DataFrame) -> list[Column]:
-    """As constants, null if unknown: the time that all delivering partitions have reached, and the store's newest."""
-    partitions = events.groupBy("partition_id").agg(
-        F.max(F.when(F.col("is_new"), F.col("sent_at"))).alias("sent"), F.max("inserted_at").alias("stored")
-    )
-    reached = partitions.agg(F.unix_micros(F.min("sent")), F.unix_micros(F.max("stored"))).first()
-    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in reached]

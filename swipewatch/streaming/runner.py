@@ -1,17 +1,20 @@
 """Run a job with ``foreachBatch`` so that retries change nothing and held-back rows are not forgotten."""
 
+import json
 import logging
 import threading
 import time
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.filesystem import FileSystem
 from swipewatch.operators.frames import no_rows
-from swipewatch.workspace import materialize
+from swipewatch.workspace import materialize, temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -20,17 +23,28 @@ log = logging.getLogger(__name__)
 TRIGGER_SECONDS = 10
 IDLE_SECONDS = 30
 
+# Used unless the session says otherwise. The replay filter remembers more than fits on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_one_start_at_a_time = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Step:
     """One call of a job. A retry has the same ``number`` and ``write_id``; later steps have higher numbers.
 
     A ``closing`` step brings no rows. It says that the stream has ended or fallen silent.
+    ``partitions`` are those that the topic is known to have, whether or not they have delivered.
     """
 
     number: int
     write_id: str
     closing: bool
+    partitions: frozenset[int] = frozenset()
 
 
 class StreamJob(ABC):
@@ -52,18 +66,31 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, step: Step) -> None:
         """Write one step's results, reading state as of before ``step.number`` and saving it under that number."""
 
-    def run(self, stream: DataFrame, trigger_seconds: float | None = None) -> None:
-        """Work off what the stream holds now or, given a trigger period, run until stopped."""
-        with RunningJob(self, stream, trigger_seconds) as running:
+    def run(self, stream: DataFrame, trigger_seconds: float | None = None, partitions: Sequence[int] = ()) -> None:
+        """Work off what the stream holds now or, given a trigger period, run until stopped.
+
+        The job waits for the topic's ``partitions`` from the start. Kafka's need not be named.
+        """
+        with RunningJob(self, stream, trigger_seconds, partitions) as running:
             while not running.wait(TRIGGER_SECONDS):
                 pass
 
+    def run_paced(self, stream: DataFrame, trigger_seconds: float | None) -> None:
+        """Work off what the stream holds, with one micro-batch per trigger period if that is given."""
+        if trigger_seconds is not None:
+            with RunningJob(self, stream, trigger_seconds) as running:
+                running.query.processAllAvailable()
+        self.run(stream)
+
 
 class RunningJob:
     """A started job. Micro-batch n is step 2n, which leaves step 2n + 1 for a closing after it."""
 
-    def __init__(self, job: StreamJob, stream: DataFrame, trigger_seconds: float | None = None):
+    def __init__(
+        self, job: StreamJob, stream: DataFrame, trigger_seconds: float | None = None, partitions: Sequence[int] = ()
+    ):
         self._job = job
+        self._partitions = frozenset(partitions)
         self._is_live = trigger_seconds is not None
         self._checkpoint = f"{job.folder}/checkpoint"
         self._files = FileSystem(job.spark, job.folder)
@@ -81,7 +108,8 @@ class RunningJob:
 
         trigger = {"processingTime": f"{trigger_seconds} seconds"} if self._is_live else {"availableNow": True}
         writer = prepared.writeStream.outputMode(job.output_mode).option("checkpointLocation", self._checkpoint)
-        self.query = writer.trigger(**trigger).foreachBatch(self._process).start()
+        with _one_start_at_a_time, _defaults(stream.sparkSession, STATE_STORE):
+            self.query = writer.trigger(**trigger).foreachBatch(self._process).start()
 
     def __enter__(self) -> "RunningJob":
         return self
@@ -128,7 +156,10 @@ class RunningJob:
 
     def _take_step(self, batch: DataFrame, number: int) -> None:
         started_at = time.monotonic()
-        self._job.process(batch, Step(number, f"{self._stream_id}-{number:010d}", closing=number % 2 == 1))
+        offsets = self._files.read_bytes(f"{self._checkpoint}/offsets/{number // 2}").decode()
+        partitions = self._partitions | kafka_partitions(offsets)
+        with temporary_results(self._job.spark, self._job.folder):
+            self._job.process(batch, Step(number, f"{self._stream_id}-{number:010d}", number % 2 == 1, partitions))
         self._last_step_at = time.monotonic()
         log.info("%s took step %d in %.1f s.", type(self._job).__name__, number, self._last_step_at - started_at)
 
@@ -136,3 +167,26 @@ class RunningJob:
         """The newest micro-batch in Spark's log of those begun (``offsets``) or finished (``commits``)."""
         names = self._files.names(f"{self._checkpoint}/{spark_log}")
         return max((int(name) for name in names if name.isdigit()), default=None)
+
+
+def kafka_partitions(logged_offsets: str) -> set[int]:
+    """The partitions in an entry of Spark's offset log, which after two lines has one line of JSON per source.
+
+    That of a Kafka source maps each topic to the offsets of all its partitions, even of empty ones.
+    """
+    sources = [json.loads(line) for line in logged_offsets.splitlines()[2:] if line.startswith("{")]
+    topics = [offsets for source in sources for offsets in source.values() if isinstance(offsets, dict)]
+    return {int(partition) for offsets in topics for partition in offsets}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the block. A stream that starts within it keeps a copy."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

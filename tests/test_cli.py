@@ -92,6 +92,23 @@ def test_watchers_follow_the_topic_the_table_or_both(spark, swipewatch, home, tm
     assert watcher.table.read().selectExpr(figure).first()[0] == expected
 
 
+def test_compacting_keeps_the_rows_and_lists_what_may_be_deleted(spark, swipewatch, home, tmp_path, capsys):
+    for write in "one", "two":
+        ScoredTable(spark, str(tmp_path)).append(ScoredTable(spark, f"{home}/scored").read(), write)
+    swipewatch(f"compact --table {tmp_path} --today 9999-01-01")
+    assert [folder.rpartition("=")[2] for folder in capsys.readouterr().out.split()] == ["one", "two"]
+    assert ScoredTable(spark, str(tmp_path)).read().count() == 2 * PAYMENTS
+
+
+def test_on_default_settings_rows_are_stored_before_the_stream_ends(spark, swipewatch, home, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *map(line, range(7000))]))
+    swipewatch(f"publish --exports {tmp_path}/export.csv --topic {tmp_path}/topic")
+    places = f"--topic {tmp_path}/topic --store {tmp_path}/scored --checkpoint {tmp_path}/scorer"
+    swipewatch(f"score-stream {places} --models {home}/trained/model --once")
+    per_step = ScoredTable(spark, f"{tmp_path}/scored").read().groupBy("write_id").count().orderBy("write_id")
+    assert values_of(per_step, "count") == [3000, 3000, 1000]
+
+
 def test_any_job_runs_by_name(spark, swipewatch, odd_data, tmp_path):
     swipewatch(f"run validate_training_files --data-dir {odd_data} --output {tmp_path} --result {tmp_path}/result")
     for folder in "report", "result":

@@ -94,11 +94,33 @@ def test_kafka_is_read_from_the_start_and_past_missing_offsets():
     assert "maxOffsetsPerTrigger" not in topic.read_options()
 
 
-def test_messages_survive_the_form_of_kafka_records(spark):
-    records = KafkaTopic.to_records(some_messages(spark, 1), "monday")
-    delivered = records.selectExpr("*", "2 AS partition", "7L AS offset", "now() AS timestamp")
-    messages = KafkaTopic.from_records(delivered)
-
+def test_kafka_records_keep_their_messages_and_the_order_of_sending(spark):
+    topic = KafkaTopic("one:9092", "payments", by_send_order=True)
+    records = topic.to_records(some_messages(spark, 12).repartition(4), "monday")
     assert records.schema["headers"].dataType.simpleString() == "array<struct<key:string,value:binary>>"
+    sent = rows_of(records.selectExpr("partition", "spark_partition_id()", "string(key)"))
+    assert len({row[:2] for row in sent}) == 3
+    assert [key for partition, _, key in sent if partition == 1] == ["key-1", "key-4", "key-7", "key-10"]
+
+    messages = topic.from_records(records.selectExpr("*", "7L AS offset", "now() AS timestamp"))
     assert dict(messages.dtypes) == PUBLISHED_MESSAGE
-    assert rows_of(messages.drop("sent_at")) == [(2, 7, b"key-0", b"line 2", "a.csv")]
+    expected = [(number % 3, 7, b"key-%d" % number, b"line %d" % (number + 2), "a.csv") for number in range(12)]
+    assert rows_of(messages.orderBy("sent_at").drop("sent_at")) == expected
+
+
+def test_a_folder_topic_on_default_settings_keeps_the_default_limit_and_refuses_one_it_cannot_keep(spark, tmp_path):
+    FolderTopic(f"{tmp_path}/topic").publish(some_messages(spark, 7000), "monday")
+    topic = FolderTopic(f"{tmp_path}/topic", messages_per_file=1)
+    batches = micro_batches(topic.stream(spark).selectExpr("sent_at", "string(msg_key)"), tmp_path / "checkpoint")
+    assert max(map(len, batches)) <= 3000
+    assert [key for _, key in sum(batches, [])] == [f"key-{number}" for number in range(7000)]
+    with pytest.raises(ValueError, match="intake limit of 999"):
+        topic.stream(spark, intake_limit=999)
+
+
+def test_a_replay_keeps_an_intake_limit(spark, odd_data, tmp_path):
+    stream = replay_table(spark, odd_data, "topic_messages", str(tmp_path), intake_limit=40)
+    batches = micro_batches(stream.select(*ARRIVAL_ORDER.columns), tmp_path / "checkpoint")
+    at_rest = read_table(spark, odd_data, "topic_messages").select(*ARRIVAL_ORDER.columns)
+    assert max(map(len, batches)) == 40
+    assert sum(batches, []) == sorted(rows_of(at_rest))
