@@ -113,9 +113,11 @@ def frame(spark: SparkSession, columns: schemas.Columns, rows: Iterable[Mapping]
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def write_data_folder(spark: SparkSession, folder: object, **tables: Iterable[Mapping]) -> str:
-    """A data folder with two random models; tables that are not given are empty."""
-    models = {"live": random_model(seed=1, trees=8), "candidate": random_model(seed=2, trees=4)}
+def write_data_folder(
+    spark: SparkSession, folder: object, models: Mapping[str, Model] | None = None, **tables: Iterable[Mapping]
+) -> str:
+    """A data folder, by default with two random models; tables that are not given are empty."""
+    models = models or {"live": random_model(seed=1, trees=8), "candidate": random_model(seed=2, trees=4)}
     for table, part in ("model_inputs", "inputs"), ("model_nodes", "nodes"):
         named = (getattr(model, part).assign(model_name=name) for name, model in models.items())
         tables[table] = pd.concat(named).to_dict("records")

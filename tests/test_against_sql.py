@@ -40,11 +40,16 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "approx_alert_budget_thresholds",
         "approx_amount_quantiles",
         "approx_precision_recall_curve",
+        "compact_scored_table",
+        "continue_boosting",
+        "correct_model_probabilities",
         "cross_validate_recall",
         "encode_transaction_messages",
         "live_dashboard_feed",
         "refit_leaf_values",
+        "retrain_and_promote",
         "search_parameter_grid",
+        "serve_foreign_model_stream",
         "stratified_folds",
         "train_and_serve_stream",
         "train_fraud_model",
