@@ -20,23 +20,27 @@ MAIN_TAGS = frozenset("main article".split())
 MAIN_WORDS = frozenset("main article content post story entry".split())
 CLUTTER_TAGS = frozenset("nav aside header footer form dialog menu button".split())
 CLUTTER_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright footer header login masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert alert aside banner breadcrumb comment complementary consent contentinfo cookie copyright crumbs "
+    "discussion foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply share side sidebar signup social sponsor subscribe teaser toolbar "
+    "topbar widget".split()
 )
 
-# A path has a bit for each of the TEXT_TAGS, followed by its marks: two for their meaning, and hashed names.
+# A path has a bit for each of the TEXT_TAGS, followed by its marks: three for their meaning, and hashed names.
 PLAIN_BITS = len(TEXT_TAGS)
 PATH_BITS = 96
 MAIN = 1 << PLAIN_BITS
 CLUTTER = 2 << PLAIN_BITS
+ARTICLE = 4 << PLAIN_BITS
+FIRST_NAME_BIT = PLAIN_BITS + 3
 
 _TAG_BITS = {tag: 1 << place for place, tag in enumerate(TEXT_TAGS)}
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 _CLOSED_BY |= {"tr": {"tr"}, "p": {*TEXT_TAGS, *CONTAINER_TAGS}}
 # Classes such as "has-sidebar" or "tag-social" say what an element contains or is about, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+# The longer clutter words also count inside a run of letters, as in "cookiebar"; not so in "commentary".
+_CLUTTER_STEM = re.compile(f"(?:{'|'.join(sorted(word for word in CLUTTER_WORDS if len(word) > 5))}|menu)(?!ary)")
 
 
 class Block(NamedTuple):
@@ -59,7 +63,17 @@ def split_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return _narrowed_to_article(parser.blocks)
+
+
+def _narrowed_to_article(blocks: list[Block]) -> list[Block]:
+    """If ``<article>`` elements hold most of the main text, a vaguer mark around them says nothing about the rest."""
+    lengths = Counter()
+    for block in blocks:
+        lengths[block.path & (MAIN | CLUTTER | ARTICLE)] += len(block.text)
+    if not 0 < lengths[MAIN] < lengths[MAIN | ARTICLE]:
+        return blocks
+    return [block if block.path & ARTICLE else block._replace(path=block.path & ~MAIN) for block in blocks]
 
 
 class _BlockParser(HTMLParser):
@@ -129,8 +143,7 @@ def _path_below(path: int, tag: str, attributes: dict[str, str | None]) -> int:
     if not attributes and tag in _TAG_BITS:
         return path
 
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+", _DESCRIPTIVE_CLASS.sub("", names))}
+    words = _words_in(" ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
     marks = words if tag in _TAG_BITS else words | {tag}
     if tag == "main" or attributes.get("role") == "main":
         path &= MAIN - 1
@@ -139,7 +152,14 @@ def _path_below(path: int, tag: str, attributes: dict[str, str | None]) -> int:
     if clutter or "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style") or ""):
         path |= CLUTTER
     elif tag in MAIN_TAGS or words & MAIN_WORDS:
-        path |= MAIN
+        path |= MAIN | ARTICLE if tag == "article" else MAIN
     for mark in marks:
-        path |= 2 * CLUTTER << zlib.crc32(mark.encode()) % (PATH_BITS - PLAIN_BITS - 2)
+        path |= 1 << FIRST_NAME_BIT + zlib.crc32(mark.encode()) % (PATH_BITS - FIRST_NAME_BIT)
     return path
+
+
+def _words_in(names: str) -> set[str]:
+    if not names:
+        return set()
+    names = _DESCRIPTIVE_CLASS.sub("", names)
+    return {*map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", names)), *_CLUTTER_STEM.findall(names.lower())}

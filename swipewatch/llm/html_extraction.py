@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.columns import text_or_empty
-from swipewatch.llm.html_blocks import CLUTTER, MAIN, PATH_BITS, PLAIN_BITS, Block, split_blocks
+from swipewatch.llm.html_blocks import CLUTTER, FIRST_NAME_BIT, MAIN, PATH_BITS, PLAIN_BITS, Block, split_blocks
 from swipewatch.llm.html_layouts import LayoutMaker
 from swipewatch.llm.layers import Adam, Backward, Bidirectional, Linear, Lstm, sigmoid
 from swipewatch.llm.sampling import sample_texts
@@ -153,8 +153,8 @@ def _block_vectors(pages: Sequence[list[Block]]) -> list[np.ndarray]:
     ]
     vectors = np.column_stack(columns).astype(np.float32)
     # The meaning of a mark should outweigh the hashed names, which collide and differ from site to site.
-    vectors[:, PLAIN_BITS : PLAIN_BITS + 2] *= 3
-    vectors[:, PLAIN_BITS + 2 : PATH_BITS] /= 4
+    vectors[:, PLAIN_BITS : FIRST_NAME_BIT] *= 3
+    vectors[:, FIRST_NAME_BIT : PATH_BITS] /= 4
     return np.split(vectors, np.cumsum(lengths[:-1], dtype=int))
 
 

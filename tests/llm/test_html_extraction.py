@@ -58,12 +58,13 @@ def test_blocks(page, texts):
             f"Title {TEXT}",
         ),
         (f"<div>{MENU}</div><div><h1>A title</h1>{BODY}</div><div>{MENU}</div><div>Imprint</div>", f"A title {TEXT}"),
+        (f"<div id='content'><article>{BODY}<p class='COOKIEBAR'>No</article><p>More like this</div>", TEXT),
         (f"<html><body>{BODY}</body></html>", TEXT),
         ("<article><p>Short.</p></article>", "Short."),
         (f"<nav>{MENU}</nav><footer>Imprint</footer>", ""),
         (f"<nav>{MENU * 200}</nav><article>{BODY * 1000}</article><footer>Imprint</footer>", " ".join([TEXT] * 1000)),
     ],
-    ids=["tags", "classes", "unmarked", "bare", "short", "all clutter", "long"],
+    ids=["tags", "classes", "unmarked", "wrapped", "bare", "short", "all clutter", "long"],
 )
 def test_layouts_that_the_sample_never_showed(labeller, page, expected):
     assert main_text(labeller, page) == expected
