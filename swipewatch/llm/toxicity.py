@@ -42,14 +42,16 @@ class ToxicitySettings:
     """Evidence is counted in at most ``max_rows`` labelled documents, for the ``max_terms`` most frequent terms.
 
     The network is trained in one process, on at most ``network_rows`` of those documents and ``network_bytes`` of text.
+    Missing a toxic document costs as much as ``toxic_weight`` false alarms.
     """
 
     max_rows: int = 20_000
     max_terms: int = 200_000
     network_rows: int = 3_000
     network_bytes: int = 12 << 20
-    steps: int = 120
-    batch_rows: int = 16
+    toxic_weight: float = 3.0
+    steps: int = 160
+    batch_rows: int = 32
     learning_rate: float = 0.05
     embedding_rate: float = 0.1
 
@@ -156,24 +158,31 @@ class WindowNetwork:
     def score(self, values: pa.Array) -> np.ndarray:
         terms = Terms(values)
         windows, texts = terms.windows()
-        vectors = self._word_vectors(terms, self._terms.get_indexer(terms.hashes), self._evidence)
+        vectors = self._word_vectors(terms, self._evidence)
         scores = np.zeros(len(values))
         np.maximum.at(scores, texts, sigmoid(self._all_margins(vectors, windows).astype(np.float64)))
         return scores
 
     def train(self, examples: pa.Table, settings: ToxicitySettings) -> None:
-        """Each step learns from a batch of toxic and a batch of clean documents, weighted as common as they are."""
+        """Each step learns from a batch of toxic and a batch of clean documents.
+
+        In the first half, the evidence picks each text's worst window and the embeddings rest. An untaught network
+        would pick at random, and use the embeddings to learn its examples by heart.
+        """
         random = np.random.default_rng(0)
         weights = self._reader.weights + self._pooling.weights + self._output.weights
         optimiser = Adam(weights, settings.learning_rate, settings.steps)
         texts = [examples["text"].filter(pc.equal(examples["label"], label)).combine_chunks() for label in (0, 1)]
         evidence = [self._weigh_evidence(own_clean=1), self._weigh_evidence(own_toxic=1)]
+        class_weights = np.array([len(texts[0]), settings.toxic_weight * len(texts[1])]) / max(len(examples), 1)
         for step in range(settings.steps):
-            # Embeddings join in halfway. From the start, they would let the network learn its examples by heart.
-            embedding_rate = settings.embedding_rate * (2 * step >= settings.steps)
+            is_guided = 2 * step < settings.steps
             for label in (0, 1):
                 batch = Terms(texts[label].take(random.permutation(len(texts[label]))[: settings.batch_rows]))
-                self._learn(batch, label, evidence[label], len(texts[label]) / max(len(examples), 1), embedding_rate)
+                if len(batch.codes):
+                    by_vector = self._learn(batch, label, evidence[label], float(class_weights[label]), is_guided)
+                    if not is_guided:
+                        self._move_embeddings(batch, settings.embedding_rate * by_vector)
             optimiser.step()
 
     def _weigh_evidence(self, own_toxic: int = 0, own_clean: int = 0) -> np.ndarray:
@@ -184,11 +193,12 @@ class WindowNetwork:
         toxic, clean = np.maximum(self._toxic - own_toxic, 0), np.maximum(self._clean - own_clean, 0)
         return (4 * (toxic / (toxic + 2 * clean + 2)) ** 3).astype(np.float32)
 
-    def _word_vectors(self, terms: Terms, rows: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    def _word_vectors(self, terms: Terms, evidence: np.ndarray) -> np.ndarray:
         """Per distinct word: its evidence and embedding, and the highest evidence and mean embedding of its terms.
 
         A last row of zeros stands for padding.
         """
+        rows = self._terms.get_indexer(terms.hashes)
         vectors = np.zeros((len(terms.firsts) + 1, 2, 1 + _EMBEDDING_SIZE), np.float32)
         words, characters = vectors[:-1, 0], vectors[:-1, 1]
         words[:, 0], words[:, 1:] = evidence[rows[terms.firsts]], self._embeddings[rows[terms.firsts]]
@@ -211,21 +221,22 @@ class WindowNetwork:
             margins[part], _ = self._margins(vectors, windows[part])
         return margins
 
-    def _learn(self, terms: Terms, label: int, evidence: np.ndarray, share: float, embedding_rate: float) -> None:
-        """Gather the gradients of the log loss of each text's worst window. Embeddings are sparse and move at once."""
+    def _learn(self, terms: Terms, label: int, evidence: np.ndarray, weight: float, is_guided: bool) -> np.ndarray:
+        """Gather the gradients of the log loss of each text's worst window, and return those by the word vectors."""
         windows, texts = terms.windows()
-        if not len(windows):
-            return
-        rows = self._terms.get_indexer(terms.hashes)
-        vectors = self._word_vectors(terms, rows, evidence)
-        ranked = np.lexsort((-self._all_margins(vectors, windows), texts))
-        worst = windows[ranked[np.diff(texts, prepend=-1) > 0]]
+        vectors = self._word_vectors(terms, evidence)
+        badness = vectors.sum(axis=1)[windows].max(axis=1) if is_guided else self._all_margins(vectors, windows)
+        worst = windows[np.lexsort((-badness, texts))[np.diff(texts, prepend=-1) > 0]]
         margins, backward = self._margins(vectors, worst)
-
         by_vector = np.zeros_like(vectors)
-        np.add.at(by_vector, worst.T, backward((sigmoid(margins) - label) * share / len(worst)).swapaxes(1, 2))
-        by_word, by_characters = by_vector[:-1].reshape(-1, 2, 1 + _EMBEDDING_SIZE)[:, :, 1:].swapaxes(0, 1)
+        np.add.at(by_vector, worst.T, backward((sigmoid(margins) - label) * weight / len(worst)).swapaxes(1, 2))
+        return by_vector[:-1]
+
+    def _move_embeddings(self, terms: Terms, by_vector: np.ndarray) -> None:
+        """A plain gradient step, since a batch touches few of them."""
+        by_word, by_characters = by_vector.reshape(-1, 2, 1 + _EMBEDDING_SIZE)[:, :, 1:].swapaxes(0, 1)
         by_term = (by_characters / terms.counts[:, None])[terms.owners]
         by_term[terms.firsts] += by_word
-        moved = np.flatnonzero((rows >= 0) & (by_term[:, 0] != 0))
-        np.subtract.at(self._embeddings, rows[moved], embedding_rate * by_term[moved])
+        rows = self._terms.get_indexer(terms.hashes)
+        moved = np.flatnonzero((rows >= 0) & by_term.any(axis=1))
+        np.subtract.at(self._embeddings, rows[moved], by_term[moved])

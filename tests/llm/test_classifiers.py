@@ -23,11 +23,11 @@ def shouted(text):
 
 
 def insulting(seed, insult):
-    return f"{prose(seed, 50)} {insult} {prose(-seed, 30)}"
+    return f"{prose(seed, 50)} {insult} {prose(-seed, 10 + seed % 41)}"
 
 
 def example(number):
-    text = insulting(number, INSULTS[number % 6]) if number % 5 == 0 else prose(number, 80)
+    text = insulting(number, INSULTS[number % 6]) if number % 5 == 0 else prose(number, 61 + number % 41)
     return shouted(text) if number % 4 == 0 else text
 
 
