@@ -52,10 +52,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, broadcast_b
 
     schema = f"{texts.drop('text').schema.toDDL()}, {_FREQUENCIES}"
     frequencies = texts.mapInArrow(partial(_document_frequencies, frequent, special), schema)
-    # A document's own row has an empty pre-token and matches nothing; the salt keeps such rows apart.
-    salted = frequencies.withColumn("salt", F.when(F.col("pre_token") == "", F.col("text_hash")).otherwise(0))
-    rare = vocabulary.where(~is_frequent).select("pre_token", F.least("occurrences", F.lit(0)).alias("salt"), "pieces")
-    return _sum_per_row(salted.join(rare, ["pre_token", "salt"], "left"))
+    # A document's own row has no pre-token. To spread such rows out they get a key that no pre-token can equal.
+    keyed = frequencies.withColumn("pre_token", F.coalesce("pre_token", F.concat(F.lit("text "), "text_hash")))
+    return _sum_per_row(keyed.join(vocabulary.select("pre_token", "pieces"), "pre_token", "left"))
 
 
 def _special_strings(definition: dict) -> list[bytes]:
@@ -110,8 +109,6 @@ class _PieceTable:
     def __init__(self, table: pa.Table):
         pre_tokens = table["pre_token"].combine_chunks().cast(pa.large_binary())
         hashes, firsts = np.unique(self._hash(pre_tokens), return_index=True)
-        if len(hashes) < len(table):
-            raise ValueError("Two frequent pre-tokens share a hash; choose a smaller broadcast_bytes.")
         self._index = pd.Index(hashes)
         self._pre_tokens, self._pieces = pre_tokens.take(firsts), table["pieces"].combine_chunks().take(firsts)
 
@@ -142,8 +139,9 @@ def _document_frequencies(
             owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
             pieces = frequent.get().pieces(coded.dictionary)[codes]
 
+            no_pre_tokens = pa.nulls(len(keys), pa.string())
             known = np.bincount(owners, frequencies * pieces, len(texts)).astype(np.int64)
-            yield _frequency_rows(keys, pa.repeat("", len(keys)), known_tokens=known, n_bytes=np.diff(texts.offsets))
+            yield _frequency_rows(keys, no_pre_tokens, known_tokens=known, n_bytes=np.diff(texts.offsets))
             rare = np.flatnonzero(pieces == 0)
             rare_pre_tokens = coded.dictionary.take(codes[rare]).cast(pa.string())
             yield _frequency_rows(keys.take(owners[rare]), rare_pre_tokens, frequency=frequencies[rare])
