@@ -3,15 +3,15 @@
 If two sets are similar enough, then under any order of all shingles their first few shingles have one in common.
 A pair is therefore verified only if its prefixes meet under every one of the orders.
 
-1. Equal texts are one text. A text whose prefix hardly any other prefix touches is done with; that is most texts.
-2. Each remaining text is tried against one central text for each shingle of its prefix. That takes linear time and
-   connects a group of near copies, however large it is.
+1. Equal texts are one text. Only the prefixes of the first order are shuffled; most meet no other, and are done with.
+2. A text is tried against one central text for each shingle of its prefix. That takes linear time and connects a
+   group of near copies, however large it is.
 3. Any link that is still missing joins two different classes, so only pairs across classes are tried.
 
 No pair is given up on, so the classes are exactly those of all links, but pairs inside a class are never listed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
@@ -25,14 +25,12 @@ from swipewatch.llm.columns import text_digest, unused_name
 from swipewatch.llm.components import connected_components
 from swipewatch.llm.counters import count_hashes
 from swipewatch.llm.shingles import HASH_BITS, RARITY_SCALE, GlobalOrders, shingle_hashes, shingle_set
-from swipewatch.llm.tasks import PerWorker, map_texts
+from swipewatch.llm.tasks import PerWorker
 from swipewatch.llm.texts import text_slices
+from swipewatch.operators.frames import no_rows
 from swipewatch.operators.lookup import look_up
 from swipewatch.workspace import materialize
 
-# The first step lengthens a prefix by one shingle in so many, and in return asks for as many more shared ones.
-_EXTENSION = 25
-
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -50,10 +48,9 @@ class JaccardSettings:
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.orders, self.bucket_texts) < 1:
             raise ValueError("percent must be from 1 to 100, and the other settings positive.")
 
-    def least_overlap[Size: (np.ndarray, Column)](self, size: Size) -> Size:
-        """How many shingles a set must share with any partner; no partner is smaller than that either."""
-        scaled = self.percent * size + 99
-        return F.floor(scaled / 100) if isinstance(size, Column) else scaled // 100
+    def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
+        """One more than the number of a set's shingles that a partner may lack."""
+        return (100 - self.percent) * sizes // 100 + 1
 
     def links(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return 100 * overlap >= self.percent * (size + other_size - overlap)
@@ -85,135 +82,141 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
     return marked.where(F.col(stays).isNull()).unionByName(repeated).drop(digest, stays)
 
 
-def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The rows of ``near_duplicate_classes``, with the ``digest`` of their texts."""
-    docs = docs.select("doc_id", "text", text_digest("text").alias("digest"))
-    sets_of = partial(shingle_hashes, size=settings.shingle_words)
-    set_size = map_texts("text", lambda values: np.array([len(each) for each in sets_of(values)]), pa.int64())
-    rows = materialize(docs.select("doc_id", "digest", set_size.alias("n_shingles")))
-    copies = rows.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    texts = materialize(copies.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-
-    counts = count_hashes(docs, lambda values: np.concatenate(sets_of(values)))
-    orders = PerWorker(docs.sparkSession, GlobalOrders.summarise(counts), lambda fields: GlobalOrders(**fields))
-    linkable = _sharing_enough(docs, texts, orders, settings).select("doc_id", "digest")
-    chosen = look_up(docs, linkable, ["doc_id", "digest"], ["doc_id"], "inner").select("doc_id", "text").distinct()
-    roots = _connect(materialize(_with_prefixes(chosen, orders, settings)), settings)
-
-    classes = texts.join(roots, "doc_id", "left").where("copies > 1 OR root IS NOT NULL")
-    classes = classes.select("digest", F.coalesce("root", "doc_id").alias("root"))
-    classified = look_up(rows, classes, ["digest"], ["doc_id"], "left")
-    return classified.select("doc_id", "digest", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
-
-
-def _map_sets(
-    rows: DataFrame, size: int, function: Callable[[pa.RecordBatch, list[np.ndarray]], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Apply a function to slices of rows and the hashed shingle sets of their texts."""
+def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+    """Every link between two different texts: ``doc_id``, the smaller ``other_doc_id``, and their ``similarity``.
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                yield function(batch[part], shingle_hashes(batch["text"][part], size))
-
-    return rows.mapInArrow(apply, schema)
-
-
-def _sharing_enough(docs: DataFrame, texts: DataFrame, orders: PerWorker, settings: JaccardSettings) -> DataFrame:
-    """The ``texts`` that may have a link, found by two aggregations and without any pairs.
-
-    The first k common shingles of linked texts lie in both prefixes if these are made k - 1 longer.
+    A text is named by its smallest id; odd rows are treated as in ``near_duplicate_classes``. A group of near copies
+    has as many links as pairs, so ask for the classes unless the links themselves are needed.
     """
+    join = _SelfJoin(docs, settings)
+    unconnected = no_rows(docs.sparkSession, dict.fromkeys(["doc_id", "root"], dict(docs.dtypes)["doc_id"]))
+    return join.links_among(materialize(_pairs_across_classes(join.postings, unconnected, settings)))
 
-    def long_prefixes(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
-        sizes = np.array([len(each) for each in sets])
-        prefixes = orders.get().prefixes(sets, sizes - settings.least_overlap(sizes) + 1 + sizes // _EXTENSION, 0)
-        return pa.record_batch({"key": prefixes.values, "owner": rows["owner"].take(prefixes.value_parent_indices())})
-
-    owner = F.xxhash64("digest").alias("owner")
-    keys = _map_sets(docs.select(owner, "text"), settings.shingle_words, long_prefixes, "key bigint, owner bigint")
-    owners = keys.groupBy("key").agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-    unshared = owners.where("owner = last_owner").groupBy("owner").agg(F.count("*").alias("unshared"))
-
-    size = F.col("n_shingles")
-    least = settings.least_overlap(size)
-    spare = size - least + F.floor(size / _EXTENSION) - F.floor(least / _EXTENSION)
-    return texts.withColumn("owner", owner).join(unshared, "owner", "left").where(F.zeroifnull("unshared") <= spare)
-
-
-def _with_prefixes(texts: DataFrame, orders: PerWorker, settings: JaccardSettings) -> DataFrame:
-    """Add the set's ``size`` and its prefix under each order. Those that only filter pairs need just 32 bits."""
 
-    def add(rows: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
-        sizes = np.array([len(each) for each in sets])
-        rows = rows.append_column("size", pa.array(sizes))
-        for order in range(settings.orders):
-            prefixes = orders.get().prefixes(sets, sizes - settings.least_overlap(sizes) + 1, order)
-            narrowed = prefixes.cast(pa.list_(pa.int32()), safe=False) if order else prefixes
-            rows = rows.append_column(f"prefix_{order}", narrowed)
-        return rows
-
-    columns = [f"prefix_{order} array<{'int' if order else 'bigint'}>" for order in range(settings.orders)]
-    return _map_sets(texts, settings.shingle_words, add, ", ".join([texts.schema.toDDL(), "size bigint", *columns]))
-
-
-def _connect(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """``doc_id`` and ``root`` of the texts that can reach a smaller id."""
-    central_links = _verify(_pairs_with_centres(texts, settings), texts, settings)
-    roots = connected_components(central_links).toDF("doc_id", "root")
-
-    open_pairs = materialize(_pairs_across_classes(texts, roots, settings))
-    if open_pairs.isEmpty():
-        return roots
-    involved = open_pairs.select(F.explode(F.array("doc_id", "other_doc_id")).alias("doc_id")).distinct()
-    bridges = _verify(open_pairs, look_up(texts, involved, ["doc_id"], ["doc_id"], "inner"), settings)
-    return connected_components(bridges.union(roots)).toDF("doc_id", "root")
-
-
-def _postings(texts: DataFrame, settings: JaccardSettings, *kept: str) -> DataFrame:
-    """A row per shingle of the first prefix, with the number of shingles from it on.
-
-    A key tells how frequent its shingle is, and so into how many ``buckets`` its texts must be dealt.
+def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The rows of ``near_duplicate_classes``, with the ``digest`` of their texts."""
+    join = _SelfJoin(docs, settings)
+    rows, roots = join.rows, join.connect()
+    texts = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    classes = texts.join(roots, "doc_id", "left").where("copies > 1 OR root IS NOT NULL")
+    classes = classes.select("digest", F.coalesce("root", "doc_id").alias("root"))
+    classified = look_up(rows.drop("prefix_0"), classes, ["digest"], ["doc_id"], "left")
+    return classified.selectExpr("doc_id", "digest", "size AS n_shingles", "coalesce(root, doc_id) AS component_id")
+
+
+class _SelfJoin:
+    """Fits the global orders on all of ``docs``, and holds each row's first prefix and the shared ``postings``."""
+
+    def __init__(self, docs: DataFrame, settings: JaccardSettings):
+        self._docs, self._settings = docs, settings
+        counts = count_hashes(docs, lambda values: np.concatenate(shingle_hashes(values, settings.shingle_words)))
+        self._orders = PerWorker(docs.sparkSession, GlobalOrders.summarise(counts), lambda own: GlobalOrders(**own))
+
+        digested = docs.select("doc_id", "text", text_digest("text").alias("digest"))
+        self.rows = materialize(self._with_prefixes(digested, ["doc_id", "digest"], orders=[0]))
+        copies = self.rows.where("size > 0 AND doc_id IS NOT NULL").groupBy("digest", "size")
+        texts = copies.agg(F.min("doc_id").alias("doc_id"), F.first("prefix_0").alias("prefix_0"))
+        self.postings = materialize(_shared_postings(texts, settings))
+
+    def _with_prefixes(self, texts: DataFrame, kept: list[str], orders: Sequence[int]) -> DataFrame:
+        """The columns ``kept``, the ``size`` of each text's set, and its prefixes under these orders."""
+        settings, shared = self._settings, self._orders
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+                sets = shingle_hashes(rows["text"], settings.shingle_words)
+                sizes = np.array([len(each) for each in sets])
+                lengths = settings.prefix_lengths(sizes)
+                prefixes = {f"prefix_{order}": shared.get().prefixes(sets, lengths, order) for order in orders}
+                yield pa.record_batch({name: rows[name] for name in kept} | {"size": sizes} | prefixes)
+
+        added = [f"prefix_{order} array<{'int' if order else 'bigint'}>" for order in orders]
+        return texts.mapInArrow(add, ", ".join([texts.select(*kept).schema.toDDL(), "size bigint", *added]))
+
+    def connect(self) -> DataFrame:
+        """``doc_id`` and ``root`` of the distinct texts that can reach a smaller id."""
+        with_centres = materialize(_distinct_pairs(self.postings.where(_within_reach(self._settings))))
+        roots = connected_components(self.links_among(with_centres).drop("similarity")).toDF("doc_id", "root")
+
+        across = _pairs_across_classes(self.postings, roots, self._settings)
+        untried = materialize(across.join(with_centres, across.columns, "left_anti"))
+        if not untried.count():
+            return roots
+        return connected_components(self.links_among(untried).drop("similarity").union(roots)).toDF("doc_id", "root")
+
+    def links_among(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that pass the filters of all further orders, and then link by their shingles, not their hashes."""
+        settings, further = self._settings, range(1, self._settings.orders)
+        involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
+        texts = look_up(self._docs.select("doc_id", "text"), involved, ["doc_id"], ["text"], "inner").distinct()
+        sides = materialize(self._with_prefixes(texts, texts.columns, further).where("size > 0"))
+
+        def count_common(ones: pa.Array, others: pa.Array) -> pa.Array:
+            sets = (map(partial(shingle_set, size=settings.shingle_words), side.to_pylist()) for side in (ones, others))
+            return pa.array([len(one & other) for one, other in zip(*sets)], pa.int64())
+
+        passes_all = reduce(and_, (_prefixes_agree(order, settings) for order in further), F.lit(True))
+        candidates = _with_both_sides(pairs, sides.drop("text")).where(passes_all).select(*pairs.columns)
+        compared = _with_both_sides(candidates, sides.select("doc_id", F.col("text").cast("binary"), "size"))
+        overlap = F.arrow_udf(count_common, "bigint").asNondeterministic()("text", "other_text")
+        is_link = settings.links(F.col("overlap"), F.col("size"), F.col("other_size"))
+        similarity = "overlap / (size + other_size - overlap) AS similarity"
+        return compared.withColumn("overlap", overlap).where(is_link).selectExpr(*pairs.columns, similarity)
+
+
+def _buckets(settings: JaccardSettings) -> Column:
+    """A key tells how frequent its shingle is, and so into how many buckets its texts must be dealt."""
+    return 1 + F.floor(F.exp(F.shiftrightunsigned("key", HASH_BITS) / RARITY_SCALE) / settings.bucket_texts)
+
+
+def _shared_postings(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """A row per text and prefix shingle that others may have too, with its ``place`` in the prefix.
+
+    Beside it stands its bucket's centre: the text with the fewest rarer shingles, which is the likeliest to link.
     """
-    postings = texts.select("doc_id", "size", *kept, F.posexplode("prefix_0").alias("place", "key"))
-    buckets = 1 + F.floor(F.exp(F.shiftrightunsigned("key", HASH_BITS) / RARITY_SCALE) / settings.bucket_texts)
-    bucket = F.pmod(F.xxhash64("key", "doc_id"), buckets)
-    return postings.withColumns({"rest": F.col("size") - F.col("place"), "buckets": buckets, "bucket": bucket})
+    postings = texts.select("doc_id", "size", F.posexplode("prefix_0").alias("place", "key"))
+    dealt = postings.withColumn("bucket", F.pmod(F.xxhash64("key", "doc_id"), _buckets(settings)))
+    bucket = Window.partitionBy("key", "bucket").orderBy("place", "doc_id")
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centre = {f"other_{name}": F.first(name).over(whole) for name in ("doc_id", "size", "place")}
+    counted = dealt.withColumns(centre | {"sharers": F.count("*").over(whole)})
+    return counted.where((F.col("sharers") > 1) | (_buckets(settings) > 1)).drop("sharers")
 
 
 def _within_reach(settings: JaccardSettings) -> Column:
     """Whether a pair could link if this were its first common shingle; every linked pair has such a shingle."""
-    return settings.links(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
+    return settings.links(F.expr("least(size - place, other_size - other_place)"), F.col("size"), F.col("other_size"))
 
 
-def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in unchanged})
+def _prefixes_agree(order: int, settings: JaccardSettings) -> Column:
+    """Whether two prefixes meet, and what each shows the other set to lack still leaves enough for a link."""
+    one, other = F.col(f"prefix_{order}"), F.col(f"other_prefix_{order}")
 
+    def lacking(own: Column, partner: Column) -> Column:
+        return F.size(F.filter(F.array_except(own, partner), lambda key: key < F.element_at(partner, -1)))
 
-def _pairs_with_centres(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Pair each text of a bucket with the one that has the fewest rarer shingles, which is likeliest to link."""
-    bucket = Window.partitionBy("key", "bucket").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    centre = {f"other_{name}": F.first(name).over(bucket) for name in ("doc_id", "size", "rest")}
-    return _distinct_pairs(_postings(texts, settings).withColumns(centre).where(_within_reach(settings)))
+    overlap = F.least(F.col("size") - lacking(one, other), F.col("other_size") - lacking(other, one))
+    return F.arrays_overlap(one, other) & settings.links(overlap, F.col("size"), F.col("other_size"))
 
 
-def _pairs_across_classes(texts: DataFrame, roots: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _pairs_across_classes(postings: DataFrame, roots: DataFrame, settings: JaccardSettings) -> DataFrame:
     """All pairs within reach that share a prefix shingle but no class yet.
 
     In such a pair at least one text is outside the class of that shingle's centre. Only those outsiders are sent to
     every bucket of the shingle.
     """
-    labelled = look_up(texts.select("doc_id", "size", "prefix_0"), roots, ["doc_id"], ["doc_id"], "left")
-    postings = _postings(labelled.withColumn("root", F.coalesce("root", "doc_id")), settings, "root")
-    summaries = postings.groupBy("key").agg(
+    labelled = look_up(postings.select("key", "bucket", "doc_id", "size", "place"), roots, ["doc_id"], ["key"], "left")
+    labelled = labelled.withColumn("root", F.coalesce("root", "doc_id"))
+    summaries = labelled.groupBy("key").agg(
         (F.min("root") != F.max("root")).alias("is_contested"),
         F.min_by("root", "place").alias("central_root"),
         F.min("size").alias("least_size"),
     )
-    contested = look_up(postings, summaries.where("is_contested").drop("is_contested"), ["key"], ["doc_id"], "inner")
-    hopeful = materialize(contested.where(settings.links(F.col("rest"), F.col("size"), F.col("least_size"))))
+    contested = look_up(labelled, summaries.where("is_contested").drop("is_contested"), ["key"], ["doc_id"], "inner")
+    has_room = settings.links(F.col("size") - F.col("place"), F.col("size"), F.col("least_size"))
+    hopeful = materialize(contested.where(has_room))
 
-    every_bucket = F.explode(F.sequence(F.lit(0), F.col("buckets") - 1))
+    every_bucket = F.explode(F.sequence(F.lit(0), _buckets(settings) - 1))
     outsiders = hopeful.where("root != central_root").withColumn("bucket", every_bucket)
     met = outsiders.join(_as_other(hopeful, "key", "bucket"), ["key", "bucket"])
     return _distinct_pairs(met.where("root != other_root").where(_within_reach(settings)))
@@ -224,16 +227,9 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.where("doc_id != other_doc_id").select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The pairs that pass the filters of the other orders, and then link by their real shingles, not their hashes."""
+def _with_both_sides(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    return pairs.join(texts, "doc_id").join(_as_other(texts), "other_doc_id")
 
-    def count_common(texts: pa.Array, others: pa.Array) -> pa.Array:
-        sets = (map(partial(shingle_set, size=settings.shingle_words), side.to_pylist()) for side in (texts, others))
-        return pa.array([len(one & other) for one, other in zip(*sets)], pa.int64())
 
-    sides = texts.drop("prefix_0")
-    filters = (F.arrays_overlap(f"prefix_{order}", f"other_prefix_{order}") for order in range(1, settings.orders))
-    joined = pairs.join(sides, "doc_id").join(_as_other(sides), "other_doc_id")
-    candidates = joined.where(reduce(and_, filters, F.lit(True)))
-    overlap = F.arrow_udf(count_common, "bigint")(F.col("text").cast("binary"), F.col("other_text").cast("binary"))
-    return candidates.where(settings.links(overlap, F.col("size"), F.col("other_size"))).select(*pairs.columns)
+def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in rows.columns if name not in unchanged})

@@ -60,11 +60,12 @@ class GlobalOrders:
         }
 
     def keys(self, hashes: np.ndarray, order: int) -> np.ndarray:
-        """Numbers that identify the shingles and sort them in that order."""
-        rarity = self.rarity[counter_of(hashes)]
-        if order:
-            rarity = np.maximum(rarity, self.noise)
-        return (rarity.astype(np.uint64) << HASH_BITS | mix(hashes, order) >> (64 - HASH_BITS)).view(np.int64)
+        """Numbers that sort the shingles in that order. The further orders only compare pairs, so 32 bits do."""
+        rarity = self.rarity[counter_of(hashes)].astype(np.uint64)
+        if order == 0:
+            return (rarity << HASH_BITS | mix(hashes) >> (64 - HASH_BITS)).view(np.int64)
+        level = np.minimum((rarity > self.noise) * (1 + rarity // RARITY_SCALE), 15)
+        return (level << 27 | mix(hashes, order) >> 37).astype(np.int32)
 
     def prefixes(self, sets: list[np.ndarray], lengths: np.ndarray, order: int) -> pa.ListArray:
         """For each set, the keys of its first so many shingles in that order."""
