@@ -13,11 +13,12 @@ No pair is given up on, so the classes are exactly those of all links, but pairs
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from swipewatch.llm.columns import text_digest, unused_name
 from swipewatch.llm.components import connected_components
 from swipewatch.llm.counters import count_hashes
 from swipewatch.llm.shingles import HASH_BITS, RARITY_SCALE, GlobalOrders, shingle_hashes, shingle_set
-from swipewatch.llm.tasks import PerWorker
+from swipewatch.llm.tasks import PerWorker, map_texts
 from swipewatch.llm.texts import text_slices
 from swipewatch.operators.frames import no_rows
 from swipewatch.operators.lookup import look_up
@@ -138,7 +139,9 @@ class _SelfJoin:
         with_centres = materialize(_distinct_pairs(self.postings.where(_within_reach(self._settings))))
         roots = connected_components(self.links_among(with_centres).drop("similarity")).toDF("doc_id", "root")
 
-        across = _pairs_across_classes(self.postings, roots, self._settings)
+        # The centre of a shingle's only bucket has met everyone, and so has its only partner.
+        is_done = (_buckets(self._settings) == 1) & F.expr("sharers = 2 OR doc_id = other_doc_id")
+        across = _pairs_across_classes(self.postings.where(~is_done), roots, self._settings)
         untried = materialize(across.join(with_centres, across.columns, "left_anti"))
         if not untried.count():
             return roots
@@ -148,22 +151,33 @@ class _SelfJoin:
         """The pairs that pass the filters of all further orders, and then link by their shingles, not their hashes."""
         settings, further = self._settings, range(1, self._settings.orders)
         involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
-        texts = look_up(self._docs.select("doc_id", "text"), involved, ["doc_id"], ["text"], "inner").distinct()
-        sides = materialize(self._with_prefixes(texts, texts.columns, further).where("size > 0"))
+        texts = look_up(self._docs.select("doc_id", "text"), involved, ["doc_id"], ["text"], "inner")
+        sides = self._with_prefixes(texts, texts.columns, further).where("size > 0")
+        sides = materialize(sides.withColumn("text", map_texts("text", _compress, pa.binary())))
+        # Repeated rows would multiply in the joins; without any, the texts are spared a shuffle.
+        if sides.groupBy("doc_id").count().where("count > 1").count():
+            sides = materialize(sides.distinct())
+
+        def shingles(compressed: pa.BinaryScalar) -> set:
+            return shingle_set(zstandard.decompress(compressed.as_py()), settings.shingle_words)
 
         def count_common(ones: pa.Array, others: pa.Array) -> pa.Array:
-            sets = (map(partial(shingle_set, size=settings.shingle_words), side.to_pylist()) for side in (ones, others))
-            return pa.array([len(one & other) for one, other in zip(*sets)], pa.int64())
+            return pa.array([len(shingles(one) & shingles(other)) for one, other in zip(ones, others)], pa.int64())
 
         passes_all = reduce(and_, (_prefixes_agree(order, settings) for order in further), F.lit(True))
         candidates = _with_both_sides(pairs, sides.drop("text")).where(passes_all).select(*pairs.columns)
-        compared = _with_both_sides(candidates, sides.select("doc_id", F.col("text").cast("binary"), "size"))
+        compared = _with_both_sides(candidates, sides.select("doc_id", "text", "size"))
         overlap = F.arrow_udf(count_common, "bigint").asNondeterministic()("text", "other_text")
         is_link = settings.links(F.col("overlap"), F.col("size"), F.col("other_size"))
         similarity = "overlap / (size + other_size - overlap) AS similarity"
         return compared.withColumn("overlap", overlap).where(is_link).selectExpr(*pairs.columns, similarity)
 
 
+def _compress(texts: pa.Array) -> pa.Array:
+    """Texts are most of what verification shuffles, and Spark's own codec saves only a third of them."""
+    return pa.array(map(zstandard.compress, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
+
+
 def _buckets(settings: JaccardSettings) -> Column:
     """A key tells how frequent its shingle is, and so into how many buckets its texts must be dealt."""
     return 1 + F.floor(F.exp(F.shiftrightunsigned("key", HASH_BITS) / RARITY_SCALE) / settings.bucket_texts)
@@ -180,7 +194,7 @@ def _shared_postings(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     centre = {f"other_{name}": F.first(name).over(whole) for name in ("doc_id", "size", "place")}
     counted = dealt.withColumns(centre | {"sharers": F.count("*").over(whole)})
-    return counted.where((F.col("sharers") > 1) | (_buckets(settings) > 1)).drop("sharers")
+    return counted.where((F.col("sharers") > 1) | (_buckets(settings) > 1))
 
 
 def _within_reach(settings: JaccardSettings) -> Column:
@@ -228,7 +242,10 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _with_both_sides(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    return pairs.join(texts, "doc_id").join(_as_other(texts), "other_doc_id")
+    """Both sides are renamed, so that Spark sees one plan twice and shuffles the texts only once."""
+    one = texts.toDF(*(f"own_{name}" for name in texts.columns))
+    joined = pairs.join(one, F.expr("doc_id = own_doc_id")).drop("own_doc_id").join(_as_other(texts), "other_doc_id")
+    return joined.withColumnsRenamed(dict(zip(one.columns, texts.columns)))
 
 
 def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
