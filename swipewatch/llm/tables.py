@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.filesystem import FileSystem
-from swipewatch.schemas import ddl
 from swipewatch.sources.tables import table_path
 
 TABLES = {
@@ -24,7 +23,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.parquet(path).select(*TABLES[name])
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if FileSystem(spark, path).size(path) < cores * _BYTES_PER_CORE else rows
-
-
-def schema_of(name: str) -> str:
-    return ddl(TABLES[name])
