@@ -88,7 +88,7 @@ def fit_models(trainings: Sequence[Training]) -> list[Fit]:
         pilots = [rows.sample(fit, pilot_rows) for fit in range(len(boosters))]
         while drafts := {fit: each.draft(pilots[fit]) for fit, each in enumerate(boosters) if not each.is_done}:
             for fit, measured in rows.measure(drafts).items():
-                finished = boosters[fit].review(drafts[fit], measured)
+                finished = boosters[fit].settle(drafts[fit], measured)
                 rows.trees[fit] += finished
                 pilots[fit].add_trees(finished)
     return [booster.result() for booster in boosters]
@@ -158,7 +158,7 @@ class _Booster:
         splits = {node.number: node.split for node in TreeRows(pilot, *tree).descend(is_open, split_at)}
         return Draft({number: split for number, split in splits.items() if split}, frozenset(filter(is_open, splits)))
 
-    def review(self, draft: Draft, measured: Mapping[int, Row]) -> list[np.ndarray]:
+    def settle(self, draft: Draft, measured: Mapping[int, Row]) -> list[np.ndarray]:
         """Settle the nodes above which the draft was right. Returns the tree if that finishes it, else nothing."""
         self._passes += 1
         if len(self._fit_losses) < len(self._trees):
