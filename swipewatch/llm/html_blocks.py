@@ -2,7 +2,7 @@
 
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -39,6 +39,7 @@ _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td",
 _CLOSED_BY |= {"tr": {"tr"}, "p": {*TEXT_TAGS, *CONTAINER_TAGS}}
 # Classes such as "has-sidebar" or "tag-social" say what an element contains or is about, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # The longer clutter words also count inside a run of letters, as in "cookiebar"; not so in "commentary".
 _CLUTTER_STEM = re.compile(f"(?:{'|'.join(sorted(word for word in CLUTTER_WORDS if len(word) > 5))}|menu)(?!ary)")
 
@@ -50,18 +51,21 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """``block`` is the place in the stack of the innermost block, which may be this element."""
+
     tag: str
     path: int
-    is_block: bool
-    block_tag: str
+    block: int
     is_textless: bool
 
 
 def split_blocks(html: str) -> list[Block]:
     """The page's runs of text between block boundaries, decoded, trimmed and with single spaces."""
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    parser.feed(_ENDLESS_REFERENCE.sub("&#xFFFD;", html))
+    # A page that was cut inside a tag or a comment must not end with that markup as text.
+    if not re.match("<[A-Za-z/!?]", parser.rawdata):
+        parser.close()
     parser.end_block()
     return _narrowed_to_article(parser.blocks)
 
@@ -84,8 +88,8 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, True, "", False)]
-        self._open: Counter[str] = Counter()
+        self._stack = [_Element("", 0, 0, False)]
+        self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = 0
 
@@ -94,36 +98,31 @@ class _BlockParser(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        while tag in _CLOSED_BY.get(self._stack[-1].block_tag, ()):
-            self.handle_endtag(self._stack[-1].block_tag)
+        while tag in _CLOSED_BY.get(self._stack[self._stack[-1].block].tag, ()):
+            self._close_from(self._stack[-1].block)
 
-        parent = self._stack[-1]
-        is_block = tag in _TAG_BITS or tag in CONTAINER_TAGS
-        path = _path_below(parent.path, tag, dict(attrs))
-        if is_block or path & ~parent.path & CLUTTER:
+        parent, place = self._stack[-1], len(self._stack)
+        path, is_textless = _path_below(parent.path, tag, dict(attrs)), parent.is_textless or tag in TEXTLESS_TAGS
+        if tag in _TAG_BITS or tag in CONTAINER_TAGS or path & ~parent.path & CLUTTER:
             self.end_block()
-            element = _Element(tag, path, True, tag, parent.is_textless or tag in TEXTLESS_TAGS)
+            self._stack.append(_Element(tag, path, place, is_textless))
         else:
-            element = _Element(tag, parent.path, False, parent.block_tag, parent.is_textless or tag in TEXTLESS_TAGS)
-        self._stack.append(element)
-        self._open[tag] += 1
+            self._stack.append(_Element(tag, parent.path, parent.block, is_textless))
+        self._places[tag].append(place)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open[tag]:
-            if tag in ("p", "br"):
-                self.handle_data(" ")
-            return
-        closed = None
-        while closed != tag:
-            if self._stack[-1].is_block:
-                self.end_block()
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
+        """The end of a mere style, such as bold, never ends a block."""
+        if self._places[tag]:
+            place = self._places[tag][-1]
+            if self._stack[place].block in (place, self._stack[-1].block) or tag in TEXTLESS_TAGS:
+                self._close_from(place)
+        elif tag in ("p", "br"):
+            self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_textless:
             self._pieces.append(data)
-            if self._open["a"]:
+            if self._places["a"]:
                 self._linked += len(data)
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
@@ -135,6 +134,12 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(text, self._stack[-1].path, min(self._linked / len(text), 1.0)))
         self._pieces, self._linked = [], 0
 
+    def _close_from(self, place: int) -> None:
+        if self._stack[-1].block >= place:
+            self.end_block()
+        while len(self._stack) > place:
+            self._places[self._stack.pop().tag].pop()
+
 
 def _path_below(path: int, tag: str, attributes: dict[str, str | None]) -> int:
     if tag in ("html", "body"):

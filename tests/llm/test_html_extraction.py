@@ -35,8 +35,9 @@ def main_text(labeller, page):
         ("<div>a<p>b</div>c</span></p>d<table><tr><td>e<td>f<tr><td>g", ["a", "b", "c d", "e", "f", "g"]),
         ("a <![if x]>b<![bogus]> 1 < 2<noscript><p>no</p></noscript>", ["a b 1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<b><p>a</b>b &#" + "9" * 5000 + ";<a href='cut", ["ab \N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["inline", "textless", "unclosed", "stray", "deep"],
+    ids=["inline", "textless", "unclosed", "stray", "deep", "cut"],
 )
 def test_blocks(page, texts):
     assert [block.text for block in split_blocks(page)] == texts
