@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.columns import text_digest, unused_name
 from swipewatch.llm.components import connected_components
 from swipewatch.llm.counters import count_hashes
-from swipewatch.llm.shingles import HASH_BITS, RARITY_SCALE, GlobalOrders, shingle_hashes, shingle_set
+from swipewatch.llm.shingles import HASH_BITS, LEVEL_SCALE, NOISE_LEVELS, GlobalOrders, shingle_hashes, shingle_set
 from swipewatch.llm.tasks import PerWorker, map_texts
 from swipewatch.llm.texts import text_slices
 from swipewatch.operators.frames import no_rows
@@ -111,7 +111,7 @@ class _SelfJoin:
     def __init__(self, docs: DataFrame, settings: JaccardSettings):
         self._docs, self._settings = docs, settings
         counts = count_hashes(docs, lambda values: np.concatenate(shingle_hashes(values, settings.shingle_words)))
-        self._orders = PerWorker(docs.sparkSession, GlobalOrders.summarise(counts), lambda own: GlobalOrders(**own))
+        self._orders = PerWorker(docs.sparkSession, GlobalOrders.levels_of(counts), GlobalOrders)
 
         digested = docs.select("doc_id", "text", text_digest("text").alias("digest"))
         self.rows = materialize(self._with_prefixes(digested, ["doc_id", "digest"], orders=[0]))
@@ -180,7 +180,8 @@ def _compress(texts: pa.Array) -> pa.Array:
 
 def _buckets(settings: JaccardSettings) -> Column:
     """A key tells how frequent its shingle is, and so into how many buckets its texts must be dealt."""
-    return 1 + F.floor(F.exp(F.shiftrightunsigned("key", HASH_BITS) / RARITY_SCALE) / settings.bucket_texts)
+    excess = F.expm1((F.shiftrightunsigned("key", HASH_BITS) - NOISE_LEVELS) / LEVEL_SCALE)
+    return F.greatest(F.ceil(excess / settings.bucket_texts), F.lit(1))
 
 
 def _shared_postings(texts: DataFrame, settings: JaccardSettings) -> DataFrame:

@@ -10,9 +10,11 @@ from swipewatch.llm.counters import counter_of
 from swipewatch.llm.texts import Texts, distinct
 from swipewatch.llm.words import Words, mix, ngram_hashes
 
-# A shingle's key holds the logarithm of its frequency, times RARITY_SCALE, above HASH_BITS bits of its hash.
+# A shingle's key holds its level of frequency above HASH_BITS bits of its hash. Counters that chance explains
+# share the first NOISE_LEVELS. Beyond those come LEVEL_SCALE levels per natural logarithm of the excess.
 HASH_BITS = 48
-RARITY_SCALE = 1024
+NOISE_LEVELS = 255
+LEVEL_SCALE = 1024
 
 _IS_NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
 
@@ -47,25 +49,23 @@ class GlobalOrders:
     noise, and keeps the clearly frequent ones behind them.
     """
 
-    rarity: np.ndarray
-    noise: int
+    levels: np.ndarray
 
     @staticmethod
-    def summarise(counts: np.ndarray) -> dict:
-        """The fields, from the numbers of documents per counter."""
+    def levels_of(counts: np.ndarray) -> np.ndarray:
+        """The level of each counter, from its number of documents."""
         lowest, usual = counts.min(), np.median(counts)
-        return {
-            "rarity": (RARITY_SCALE * np.log1p(counts - lowest, dtype=np.float32)).astype(np.uint16),
-            "noise": int(RARITY_SCALE * np.log1p(usual - lowest + 5 * np.sqrt(usual + 1))),
-        }
+        noise = usual + 5 * np.sqrt(usual + 1)
+        within = NOISE_LEVELS * np.minimum((counts - lowest) / (noise - lowest), 1)
+        return (within + LEVEL_SCALE * np.log1p(np.maximum(counts - noise, 0))).astype(np.uint16)
 
     def keys(self, hashes: np.ndarray, order: int) -> np.ndarray:
         """Numbers that sort the shingles in that order. The further orders only compare pairs, so 32 bits do."""
-        rarity = self.rarity[counter_of(hashes)].astype(np.uint64)
+        levels = self.levels[counter_of(hashes)].astype(np.uint64)
         if order == 0:
-            return (rarity << HASH_BITS | mix(hashes) >> (64 - HASH_BITS)).view(np.int64)
-        level = np.minimum((rarity > self.noise) * (1 + rarity // RARITY_SCALE), 15)
-        return (level << 27 | mix(hashes, order) >> 37).astype(np.int32)
+            return (levels << HASH_BITS | mix(hashes) >> (64 - HASH_BITS)).view(np.int64)
+        coarse = np.minimum((levels > NOISE_LEVELS) * (1 + levels // LEVEL_SCALE), 15)
+        return (coarse << 27 | mix(hashes, order) >> 37).astype(np.int32)
 
     def prefixes(self, sets: list[np.ndarray], lengths: np.ndarray, order: int) -> pa.ListArray:
         """For each set, the keys of its first so many shingles in that order."""
