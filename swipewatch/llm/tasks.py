@@ -41,7 +41,8 @@ def map_texts(
         parts = [pa.array(function(values[part]), result) for part in text_slices(values, slice_bytes)]
         return pa.chunked_array(parts, result).combine_chunks()
 
-    return F.arrow_udf(apply, from_arrow_type(result))(text)
+    # The values are deterministic. The mark only stops Spark from computing them again for every use.
+    return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(text)
 
 
 def read_vocabulary_file(path: str | None, default_name: str) -> bytes:
