@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators.frames import by_split
-from swipewatch.operators.messages import messages_from_lines, messages_from_transactions
+from swipewatch.operators.messages import message_number, messages_from_lines, messages_from_transactions
 from swipewatch.operators.parsing import parse_messages
 from swipewatch.operators.validation import accepted, check_transactions, count_flaws, rejected
 from swipewatch.schemas import MESSAGE_ID, PAYMENT, TRANSACTION
 from swipewatch.sinks.results import write_result
 from swipewatch.sources.csv_files import read_transactions
 from swipewatch.sources.tables import read_splits, read_table
-from swipewatch.sources.topic import FolderTopic
+from swipewatch.sources.topic import BULK_MESSAGES_PER_FILE, FolderTopic
 from swipewatch.workspace import run_folder
 
 
@@ -25,7 +25,7 @@ def encode_transaction_messages(spark: SparkSession, data_dir: str, output: str
     """Publish the test table as keyed CSV messages, to replay it through the scorer."""
     messages = messages_from_transactions(read_table(spark, data_dir, "test_transactions"))
     published = _publish(messages, "test_transactions", output)
-    return published.select(F.col("msg_offset").alias("idx"), "msg_key", "msg_value")
+    return published.select(message_number().alias("idx"), "msg_key", "msg_value")
 
 
 def parse_message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,6 @@ def validate_training_files(spark: SparkSession, data_dir: str, output: str | No
 def _publish(messages: DataFrame, publication: str, output: str | None) -> DataFrame:
     """Publish to a folder topic, and read it back with key and value as text."""
     spark = messages.sparkSession
-    topic = FolderTopic(output or run_folder(spark, "topic"))
+    topic = FolderTopic(output or run_folder(spark, "topic"), BULK_MESSAGES_PER_FILE)
     topic.publish(messages, publication)
     return topic.read(spark).withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
