@@ -3,8 +3,8 @@
 Growing a tree level by level takes a pass over the data per level. To save passes, the rest of the tree is first
 guessed from a small pilot sample, as in BOAT (Gehrke et al., 1999), and one pass finds the true best split of every
 node of that draft. Wherever the guess was right, the nodes below have been measured already; below a wrong guess the
-next pass tries again. A tree so takes from one pass to one per level. The pilot decides nothing: whatever its size,
-the model is the same.
+next pass tries again, and looks less far ahead. A tree so takes one pass if the pilot holds all rows, and about one
+per level if it holds few of them. The pilot decides nothing: whatever its size, the model is the same.
 """
 
 import logging
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipewatch.model.conversion import binning_of, from_bins, to_bins
-from swipewatch.model.forest import NODE, SPLIT_FIELDS, Forest
+from swipewatch.model.forest import MAX_DEPTH, NODE, SPLIT_FIELDS, Forest
 from swipewatch.model.layout import fit_model_inputs
 from swipewatch.model.saved import Model
 from swipewatch.model.scoring import TreeScorer
@@ -135,6 +135,7 @@ class _Booster:
         self._fit_losses: list[float] = []
         self._held_out_losses: list[float] = []
         self._passes = 0
+        self._guessed_levels = self._settings.max_depth
 
     @property
     def is_done(self) -> bool:
@@ -143,7 +144,7 @@ class _Booster:
         return len(losses) == self._settings.trees or has_stalled
 
     def draft(self, pilot: Examples) -> Draft:
-        """The growing tree, completed as the pilot would. After the last tree, only its loss is left to measure."""
+        """The growing tree, continued as the pilot would. After the last tree, only its loss is left to measure."""
         if len(self._trees) == self._settings.trees:
             return Draft()
         tree = self.input.binning.sizes, self._settings, len(self._trees)
@@ -153,7 +154,10 @@ class _Booster:
             return number not in self._settled and number < 2**self._settings.max_depth
 
         def split_at(number: int, histogram: np.ndarray | None) -> Split | None:
-            return search.best(histogram) if is_open(number) else _split_of(self._settled.get(number, _NO_ROWS))
+            if not is_open(number):
+                return _split_of(self._settled.get(number, _NO_ROWS))
+            ancestor = number >> self._guessed_levels
+            return search.best(histogram) if ancestor == 0 or ancestor in self._settled else None
 
         splits = {node.number: node.split for node in TreeRows(pilot, *tree).descend(is_open, split_at)}
         return Draft({number: split for number, split in splits.items() if split}, frozenset(filter(is_open, splits)))
@@ -175,6 +179,8 @@ class _Booster:
                 reached += [2 * number, 2 * number + 1]
             elif split:
                 is_finished = False
+        was_right = draft.splits.keys() <= {number // 2 for number in reached}
+        self._guessed_levels = min(2 * self._guessed_levels + 1, MAX_DEPTH) if was_right else self._guessed_levels // 2
         return [self._finish_tree()] if is_finished else []
 
     def result(self) -> Fit:
