@@ -1,20 +1,26 @@
 """Byte-level BPE encoding and decoding as column functions. Neither needs a shuffle."""
 
 from base64 import b64decode
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.llm.columns import unused_name
 from swipewatch.llm.pre_tokens import split_pre_tokens
 from swipewatch.llm.tasks import PerWorker, map_texts, read_vocabulary_file
 from swipewatch.llm.texts import Texts, slices
 from swipewatch.llm.transducer import MergeTransducer, Utf8Stream
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
+STEP_TOKENS = 1024
+
+Report = Callable[[pa.Array, pa.Array, pa.Array], list[pa.Array]]
 
 _SLICE_BYTES = 4 << 20
 _SLICE_TOKENS = 1 << 19
@@ -33,7 +39,7 @@ class BytePairCodec:
         """The ids of the whole text, as tiktoken gives them without special tokens; none for a null or empty text."""
         return map_texts(text, partial(_encode, self._transducer), pa.list_(pa.int32()), _SLICE_BYTES)
 
-    def decode(self, ids: Column | str, step_tokens: int = 1024) -> Column:
+    def decode(self, ids: Column | str, step_tokens: int = STEP_TOKENS) -> Column:
         """The text of the ids, read as a stream of ``step_tokens`` at a time.
 
         A null list gives the empty text. Null and unknown ids, and bytes that are not UTF-8, give U+FFFD.
@@ -41,22 +47,37 @@ class BytePairCodec:
         tokens = self._tokens
 
         def decode(lists: pa.Array) -> pa.Array:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            parts = [_decode(tokens.get(), lists[part], step_tokens) for part in slices(lengths, _SLICE_TOKENS)]
-            return pa.chunked_array(parts, pa.string()).combine_chunks()
+            return _decode(tokens, step_tokens, lists)
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def round_trip(self, text: Column | str, report: Report, fields: Mapping[str, pa.DataType]) -> Column:
+        """A struct of the ``fields`` that ``report`` makes of the texts, their ids, and what those decode to.
+
+        Unlike ``decode`` of ``encode``, this takes one Python worker per task instead of two.
+        """
+        transducer, tokens = self._transducer, self._tokens
+
+        def both_ways(values: pa.Array) -> pa.Array:
+            ids = _encode(transducer, values)
+            return pa.StructArray.from_arrays(report(values, ids, _decode(tokens, STEP_TOKENS, ids)), list(fields))
+
+        return map_texts(text, both_ways, pa.struct(fields), _SLICE_BYTES)
+
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Every row with its ``token_ids``, their number ``n_tokens``, and whether decoding them ``round_trips``.
 
     These replace columns of the same names. A null text counts as empty.
     """
-    codec = BytePairCodec(docs.sparkSession, ranks_path)
-    encoded = docs.withColumn("token_ids", codec.encode("text"))
-    round_trips = codec.decode("token_ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": round_trips})
+
+    def compare(texts: pa.Array, ids: pa.Array, decoded: pa.Array) -> list[pa.Array]:
+        return [ids, ids.value_lengths().cast(pa.int64()), pc.equal(texts.fill_null(""), decoded)]
+
+    fields = {"token_ids": pa.list_(pa.int32()), "n_tokens": pa.int64(), "round_trips": pa.bool_()}
+    coded = unused_name(docs, "coded")
+    encoded = docs.withColumn(coded, BytePairCodec(docs.sparkSession, ranks_path).round_trip("text", compare, fields))
+    return encoded.withColumns({name: F.col(coded)[name] for name in fields}).drop(coded)
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -82,7 +103,13 @@ def _encode(transducer: PerWorker, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(by_pre_token.offsets.take(offsets), by_pre_token.values)
 
 
-def _decode(tokens: pa.Array, lists: pa.Array, step_tokens: int) -> pa.Array:
+def _decode(tokens: PerWorker, step_tokens: int, lists: pa.Array) -> pa.Array:
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    parts = [_decode_slice(tokens.get(), lists[part], step_tokens) for part in slices(lengths, _SLICE_TOKENS)]
+    return pa.chunked_array(parts, pa.string()).combine_chunks()
+
+
+def _decode_slice(tokens: pa.Array, lists: pa.Array, step_tokens: int) -> pa.Array:
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
     pieces = Texts.of(tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
     stream, texts = Utf8Stream(), []

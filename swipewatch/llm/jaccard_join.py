@@ -26,7 +26,7 @@ from swipewatch.llm.columns import text_digest, unused_name
 from swipewatch.llm.components import connected_components
 from swipewatch.llm.counters import count_hashes
 from swipewatch.llm.shingles import HASH_BITS, LEVEL_SCALE, NOISE_LEVELS, GlobalOrders, shingle_hashes, shingle_set
-from swipewatch.llm.tasks import PerWorker, map_texts
+from swipewatch.llm.tasks import PerWorker
 from swipewatch.llm.texts import text_slices
 from swipewatch.operators.frames import no_rows
 from swipewatch.operators.lookup import look_up
@@ -120,7 +120,7 @@ class _SelfJoin:
         self.postings = materialize(_shared_postings(texts, settings))
 
     def _with_prefixes(self, texts: DataFrame, kept: list[str], orders: Sequence[int]) -> DataFrame:
-        """The columns ``kept``, the ``size`` of each text's set, and its prefixes under these orders."""
+        """The columns ``kept`` (a text compressed), the ``size`` of each set and its prefixes under these orders."""
         settings, shared = self._settings, self._orders
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +129,8 @@ class _SelfJoin:
                 sizes = np.array([len(each) for each in sets])
                 lengths = settings.prefix_lengths(sizes)
                 prefixes = {f"prefix_{order}": shared.get().prefixes(sets, lengths, order) for order in orders}
-                yield pa.record_batch({name: rows[name] for name in kept} | {"size": sizes} | prefixes)
+                columns = {name: _compress(rows[name]) if name == "text" else rows[name] for name in kept}
+                yield pa.record_batch(columns | {"size": sizes} | prefixes)
 
         added = [f"prefix_{order} array<{'int' if order else 'bigint'}>" for order in orders]
         return texts.mapInArrow(add, ", ".join([texts.select(*kept).schema.toDDL(), "size bigint", *added]))
@@ -152,8 +153,8 @@ class _SelfJoin:
         settings, further = self._settings, range(1, self._settings.orders)
         involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
         texts = look_up(self._docs.select("doc_id", "text"), involved, ["doc_id"], ["text"], "inner")
-        sides = self._with_prefixes(texts, texts.columns, further).where("size > 0")
-        sides = materialize(sides.withColumn("text", map_texts("text", _compress, pa.binary())))
+        texts = texts.withColumn("text", F.col("text").cast("binary"))
+        sides = materialize(self._with_prefixes(texts, texts.columns, further).where("size > 0"))
         # Repeated rows would multiply in the joins; without any, the texts are spared a shuffle.
         if sides.groupBy("doc_id").count().where("count > 1").count():
             sides = materialize(sides.distinct())
@@ -175,7 +176,7 @@ class _SelfJoin:
 
 def _compress(texts: pa.Array) -> pa.Array:
     """Texts are most of what verification shuffles, and Spark's own codec saves only a third of them."""
-    return pa.array(map(zstandard.compress, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
+    return pa.array(map(zstandard.compress, texts.fill_null(b"").to_pylist()), pa.binary())
 
 
 def _buckets(settings: JaccardSettings) -> Column:

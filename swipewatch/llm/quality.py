@@ -126,7 +126,7 @@ def _sparse_features(values: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
     cells, counts = np.unique(cells, return_counts=True)
     bounds = np.searchsorted(cells, np.arange(1, len(values)) << HASH_BITS)
     for slots, times, length in zip(np.split(cells % BIAS, bounds), np.split(counts, bounds), words.counts):
-        yield np.append(slots, BIAS), np.append(times / (length + _SMOOTHING_WORDS), 1.0)
+        yield np.int32(np.append(slots, BIAS)), np.float32(np.append(times / (length + _SMOOTHING_WORDS), 1))
 
 
 def _follow_the_regularised_leader(examples: pa.Table, settings: QualitySettings) -> np.ndarray:

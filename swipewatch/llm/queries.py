@@ -1,6 +1,7 @@
 """The corpus operators as jobs on a data folder, each over the whole of its table."""
 
 import hashlib
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,14 +73,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and give digests of the ids and of the text that came back."""
-    codec = BytePairCodec(spark)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    digests = BytePairCodec(spark).round_trip("text", _digests, fields).alias("digests")
+    return read_table(spark, data_dir, "documents").select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +117,11 @@ def _scored(spark: SparkSession, data_dir: str, held_out: Column, score: Column)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    """The SHA-256 of each list's ids as little-endian unsigned 32-bit integers."""
-    packed = (ids.astype("<u4").tobytes() for ids in lists.to_numpy(zero_copy_only=False))
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+def _digests(texts: pa.Array, ids: pa.Array, decoded: pa.Array) -> list[pa.Array]:
+    """The number of ids, their SHA-256 as little-endian unsigned 32-bit integers, and that of the decoded text."""
+
+    def sha256(contents: Iterable[bytes]) -> pa.Array:
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+
+    packed = (own.astype("<u4").tobytes() for own in ids.to_numpy(zero_copy_only=False))
+    return [ids.value_lengths().cast(pa.int64()), sha256(packed), sha256(decoded.cast(pa.binary()).to_pylist())]

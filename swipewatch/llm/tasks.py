@@ -14,6 +14,11 @@ from swipewatch.llm.texts import SLICE_BYTES, text_slices
 
 MAX_VOCABULARY_FILE_BYTES = 256 << 20
 
+# Spark's own bound on a batch is eight times this. Both sides keep the memory of their largest batch, several
+# times over, and outside the executor's heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 class PerWorker[Content, Built]:
     """Broadcasts ``content``, whose size the caller has bounded; each Python worker builds its object only once."""
@@ -35,7 +40,13 @@ def map_texts(
     result: pa.DataType,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """One value per text, from a function that is given a bounded slice of whole texts at a time."""
+    """One value per text, from a function that is given a bounded slice of whole texts at a time.
+
+    Unless the session has its own bound on the bytes of a batch, it gets ``BATCH_BYTES``.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def apply(values: pa.Array) -> pa.Array:
         parts = [pa.array(function(values[part]), result) for part in text_slices(values, slice_bytes)]
