@@ -50,6 +50,7 @@ def map_texts(
 
     def apply(values: pa.Array) -> pa.Array:
         parts = [pa.array(function(values[part]), result) for part in text_slices(values, slice_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, result).combine_chunks()
 
     # The values are deterministic. The mark only stops Spark from computing them again for every use.

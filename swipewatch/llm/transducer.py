@@ -22,13 +22,15 @@ class MergeTransducer:
     forgotten when there are ``max_transitions``.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 340_000):
         self._ranks = ranks
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._unfinished = {token[:end] for token in ranks for end in range(len(token))}
         self._max_transitions = max_transitions
         self._transitions: dict[bytes, tuple[Tokens, bytes]] = {}
         self._merged: dict[bytes, Tokens] = {}
+        # Many transitions have the same output or target, and hold one copy of it between them.
+        self._shared: dict[Tokens | bytes, Tokens | bytes] = {}
         self._single_bytes = [bytes([value]) for value in range(256)]
 
     def feed(self, state: bytes, data: bytes) -> tuple[list[int], bytes]:
@@ -59,10 +61,12 @@ class MergeTransducer:
         if len(self._transitions) >= self._max_transitions:
             self._transitions.clear()
             self._merged.clear()
+            self._shared.clear()
         guesses = [read[:start] for start in range(len(read) + 1) if read[start:] in self._unfinished]
-        settled = commonprefix([self.finish(before) for before in guesses]) if guesses[0] else ()
-        transition = self._transitions[read] = settled, read[sum(map(self._lengths.get, settled)) :]
-        return transition
+        settled = commonprefix([*map(self.finish, guesses[:-1]), self._merge(read)]) if guesses[0] else ()
+        held_back = read[sum(map(self._lengths.get, settled)) :]
+        self._transitions[read] = tuple(self._shared.setdefault(part, part) for part in (settled, held_back))
+        return self._transitions[read]
 
     def _merge(self, data: bytes) -> Tokens:
         """Join the pair of neighbours with the lowest rank, leftmost first, until no pair is a token."""
