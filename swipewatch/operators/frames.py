@@ -35,6 +35,14 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in columns.items()))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,11 +1,13 @@
 """Look rows up in a table with few rows per key, however large the table or uneven the keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.operators.frames import stack, unused_name
 from swipewatch.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.swipewatch.broadcastBytes"
@@ -19,16 +21,21 @@ SALTS = 256
 MAX_LISTED_VALUES, MAX_LISTED_BYTES = 4000, 100
 
 _FIELD_BYTES = 16
+# So many bits of one 64-bit word stand for a key in a Bloom filter.
+_BITS_PER_KEY = 3
 
 JoinType = Literal["inner", "left"]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of numbers, times, text and bytes against the broadcast limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     varying = [name for name, sql_type in table.dtypes if sql_type in ("string", "binary")]
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in varying), F.lit(_FIELD_BYTES * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def is_listed(table: DataFrame, name: str) -> Column:
@@ -53,6 +60,34 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequ
     return salted_join(rows, table, keys, row_id, how)
 
 
+def look_up_sparse(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: JoinType
+) -> DataFrame:
+    """``look_up`` for wide rows of which most have no match, such as documents in a list of copies.
+
+    A table that is too large to broadcast is condensed to a Bloom filter that is not, and only the rows that pass it
+    are shuffled. The fuller the filter, the more pass in vain; the result is the same. ``rows`` is read up to three
+    times and must give the same rows each time, and the keys must have the same types on both sides.
+    """
+    table = materialize(table)
+    if fits_broadcast(table):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+
+    word, bits = _bloom_position(keys, words=max(1, _broadcast_limit(table) // (2 * _FIELD_BYTES)))
+    word_name, bits_name = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    bloom = F.broadcast(materialize(table.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))))
+    passes = (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)
+    joined = salted_join(rows.join(bloom, passes, "left_semi"), table, keys, row_id, how)
+    return joined if how == "inner" else stack(joined, rows.join(bloom, passes, "left_anti"))
+
+
+def _bloom_position(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+    """A key's word in a filter of so many, and its bits there. Each bit is picked by six bits of the key's hash."""
+    *picks, rest = (F.shiftright(F.xxhash64(*keys), 6 * used) for used in range(_BITS_PER_KEY + 1))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), pick.bitwiseAND(63).cast("int")) for pick in picks)
+    return F.pmod(rest, words), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -68,14 +103,14 @@ def salted_join(
     key_hash = F.xxhash64(*keys)
     if frequent is None:
         frequent = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_SHARE).first()[0]
-    salts = F.when(key_hash.isin(frequent), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    salt, salts = unused_name(rows, "_salt"), F.when(key_hash.isin(frequent), SALTS).otherwise(1)
+    salted = rows.withColumn(salt, F.pmod(F.hash(*row_id), salts))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(salted, repeated, [*keys, salt], how).drop(salt)
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
     """A join in which a null key matches a null key."""
-    renamed = {key: f"_table_{key}" for key in keys}
+    renamed = {key: unused_name(rows, f"_table_{key}") for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from swipewatch.operators import pieces
-from swipewatch.operators.lookup import BROADCAST_BYTES_SETTING, fits_broadcast, look_up
+from swipewatch.operators import lookup, pieces
+from swipewatch.operators.lookup import BROADCAST_BYTES_SETTING, fits_broadcast, look_up, look_up_sparse, salted_join
 from swipewatch.operators.pieces import PIECE_ROWS_SETTING, find_pieces
 from swipewatch.operators.running import Running, with_position, with_running
 from tests.compare import assert_same_rows, rows_of
@@ -71,12 +71,13 @@ def test_running_aggregates_equal_those_over_whole_groups(spark, piece_size):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("join", [look_up, look_up_sparse])
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_and_broadcast_lookups_match_each_row_once(spark, configure, broadcast_bytes, how):
+def test_salted_and_broadcast_lookups_match_each_row_once(spark, configure, join, broadcast_bytes, how):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
     keys, table = ["hot"] * 200 + [None, None, "rare", "absent"], {"hot": 1, None: 2, "rare": 3, "unused": 4}
-    result = look_up(
+    result = join(
         frame(spark, {"id": "int", "key": "string"}, [{"id": number, "key": key} for number, key in enumerate(keys)]),
         frame(spark, {"key": "string", "found": "int"}, [{"key": key, "found": found} for key, found in table.items()]),
         ["key"],
@@ -87,6 +88,22 @@ def test_salted_and_broadcast_lookups_match_each_row_once(spark, configure, broa
     assert_same_rows(result, expected)
 
 
+def test_rows_without_a_match_are_spared_the_shuffle_and_keep_their_columns(spark, configure, monkeypatch):
+    shuffled = []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr(lookup, "salted_join", counting)
+    configure(BROADCAST_BYTES_SETTING, 4000)
+    rows = spark.range(10_000).withColumns(dict.fromkeys(["_salt", "_word", "_bits", "_table_id"], F.lit("own")))
+    table = spark.range(0, 10_000, 20).withColumn("listed", F.lit(True))
+    result = look_up_sparse(rows, table, ["id"], ["id"], "left")
+    assert_same_rows(result, [(number, *["own"] * 4, number % 20 == 0 or None) for number in range(10_000)])
+    assert 500 <= shuffled[0] < 700
+
+
 def test_the_broadcast_limit_counts_the_bytes_of_text(spark, configure):
     configure(BROADCAST_BYTES_SETTING, 1000)
     assert fits_broadcast(frame(spark, {"key": "string"}, [{"key": "short"}, {"key": None}]))
