@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.llm.columns import unused_name
 from swipewatch.llm.pre_tokens import split_pre_tokens
 from swipewatch.llm.tasks import PerWorker, map_texts, read_vocabulary_file
 from swipewatch.llm.texts import Texts, slices
 from swipewatch.llm.transducer import MergeTransducer, Utf8Stream
+from swipewatch.operators.frames import unused_name
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 STEP_TOKENS = 1024

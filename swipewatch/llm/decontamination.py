@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.alignment import MATCH, align_locally
-from swipewatch.llm.columns import text_digest, text_or_empty, unused_name
+from swipewatch.llm.columns import text_digest, text_or_empty
 from swipewatch.llm.counters import count_hashes, counter_of
 from swipewatch.llm.texts import spread_out, text_slices
 from swipewatch.llm.words import Words, ngram_hashes
-from swipewatch.operators.lookup import look_up
+from swipewatch.operators.frames import unused_name
+from swipewatch.operators.lookup import look_up, look_up_sparse
 from swipewatch.workspace import materialize
 
 # Items are aligned in overlapping segments. A passage overlaps the next by twice a segment's length, so a copy of a
@@ -82,7 +83,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     digest, leaked = unused_name(docs, "digest"), unused_name(docs, "leaked")
     found = _leaks(docs, benchmark, settings).select("doc_id", "digest", F.lit(True)).distinct()
     rows = docs.withColumn(digest, text_digest("text"))
-    marked = look_up(rows, found.toDF("doc_id", digest, leaked), ["doc_id", digest], ["doc_id"], "left")
+    marked = look_up_sparse(rows, found.toDF("doc_id", digest, leaked), ["doc_id", digest], ["doc_id"], "left")
     return marked.where(F.col(leaked).isNull()).drop(digest, leaked)
 
 

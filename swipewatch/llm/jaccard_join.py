@@ -22,14 +22,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.columns import text_digest, unused_name
+from swipewatch.llm.columns import text_digest
 from swipewatch.llm.components import connected_components
 from swipewatch.llm.counters import count_hashes
 from swipewatch.llm.shingles import HASH_BITS, LEVEL_SCALE, NOISE_LEVELS, GlobalOrders, shingle_hashes, shingle_set
 from swipewatch.llm.tasks import PerWorker
 from swipewatch.llm.texts import text_slices
-from swipewatch.operators.frames import no_rows
-from swipewatch.operators.lookup import look_up
+from swipewatch.operators.frames import no_rows, unused_name
+from swipewatch.operators.lookup import look_up, look_up_sparse
 from swipewatch.workspace import materialize
 
 
@@ -78,7 +78,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSet
         F.max(F.equal_null("doc_id", "component_id")).alias(stays), F.count("*").alias("rows")
     )
     special = fates.where(~F.col(stays) | (F.col("rows") > 1)).drop("rows")
-    marked = look_up(docs.withColumn(digest, text_digest("text")), special, ["doc_id", digest], ["doc_id"], "left")
+    rows = docs.withColumn(digest, text_digest("text"))
+    marked = look_up_sparse(rows, special, ["doc_id", digest], ["doc_id"], "left")
     repeated = marked.where(F.col(stays)).dropDuplicates(["doc_id", digest])
     return marked.where(F.col(stays).isNull()).unionByName(repeated).drop(digest, stays)
 
@@ -152,7 +153,7 @@ class _SelfJoin:
         """The pairs that pass the filters of all further orders, and then link by their shingles, not their hashes."""
         settings, further = self._settings, range(1, self._settings.orders)
         involved = pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct()
-        texts = look_up(self._docs.select("doc_id", "text"), involved, ["doc_id"], ["text"], "inner")
+        texts = look_up_sparse(self._docs.select("doc_id", "text"), involved, ["doc_id"], ["text"], "inner")
         texts = texts.withColumn("text", F.col("text").cast("binary"))
         sides = materialize(self._with_prefixes(texts, texts.columns, further).where("size > 0"))
         # Repeated rows would multiply in the joins; without any, the texts are spared a shuffle.

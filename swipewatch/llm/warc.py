@@ -21,7 +21,7 @@ from swipewatch.filesystem import FileSystem
 from swipewatch.llm.sampling import sample_rows
 from swipewatch.llm.texts import SLICE_BYTES, text_slices
 from swipewatch.llm.warc_format import DICTIONARY_MAGIC, ArchiveError, format_record, read_records, skippable_frame
-from swipewatch.operators.lookup import look_up
+from swipewatch.operators.lookup import look_up_sparse
 
 SUFFIX = ".warc.zst"
 PAGE_ID_HEADER = "WARC-Page-ID"
@@ -61,7 +61,7 @@ def write_archives(
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
     copies = rows.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("sha1")
     originals = copies.agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies")).where("copies > 1")
-    marked = look_up(rows, originals.drop("copies"), ["sha1"], ["page_id"], "left")
+    marked = look_up_sparse(rows, originals.drop("copies"), ["sha1"], ["page_id"], "left")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pack = partial(_pack_archives, _train_dictionary(rows, date), date, archive_bytes)

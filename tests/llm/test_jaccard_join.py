@@ -68,7 +68,9 @@ def test_odd_texts_short_texts_and_the_exact_threshold(spark):
     assert_same_rows(near_duplicate_classes(docs), expected)
 
 
-def test_repeated_rows_and_missing_ids(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 31])
+def test_repeated_rows_and_missing_ids(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
     text, other = prose(1, 100), prose(2, 100)
     rows = [(5, text), (5, text), (None, text), (7, edited(text, [0])), (None, other), (9, None), (9, None), (10, None)]
     docs = with_columns_named(documents(spark, rows), "digest stays rows")
