@@ -52,11 +52,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, broadcast_b
 
     schema = f"{texts.drop('text').schema.toDDL()}, {_FREQUENCIES}"
     frequencies = texts.mapInArrow(partial(_document_frequencies, frequent, special), schema)
-    # A document's own row has no pre-token. To spread such rows out they get a key that no pre-token can equal.
-    keyed = frequencies.withColumn("pre_token", F.coalesce("pre_token", F.concat(F.lit("text "), "text_hash")))
+    keyed = frequencies.withColumn("pre_token", F.coalesce("pre_token", _key_of_own_row()))
     return _sum_per_row(keyed.join(vocabulary.select("pre_token", "pieces"), "pre_token", "left"))
 
 
+def _key_of_own_row() -> Column:
+    """A document's own row has no pre-token. It gets a key that none can equal, and that copies do not share."""
+    return F.concat(F.lit("text "), F.hash("doc_id", "text_hash"))
+
+
 def _special_strings(definition: dict) -> list[bytes]:
     """The tokenizer's added tokens, after a check that it cuts texts as ``split_pre_tokens`` does."""
     cutter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])

@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from swipewatch.llm import token_counts
 from swipewatch.llm.byte_pairs import DEFAULT_RANKS, BytePairCodec, encode_documents, parse_ranks
 from swipewatch.llm.pre_tokens import SPLIT_PATTERN, split_pre_tokens
 from swipewatch.llm.queries import document_token_counts, token_round_trip
@@ -104,6 +105,12 @@ def test_counts_are_the_librarys_whatever_share_is_broadcast(spark, library_coun
     assert_same_rows(counts, [(doc_id, *library_count(text)) for doc_id, text in rows])
 
 
+def test_copies_of_a_text_do_not_meet_on_one_join_key(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "_sum_per_row", lambda joined: joined.groupBy("pre_token").count())
+    rows_per_key = count_tokens(documents(spark, enumerate(["the same text"] * 300)))
+    assert rows_per_key.agg(F.max("count")).first()[0] == 1
+
+
 def test_a_tokenizer_that_cuts_differently_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
