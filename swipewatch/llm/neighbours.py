@@ -2,7 +2,8 @@
 
 Every vector is filed under its likeliest partition. A query goes to several of its likeliest partitions and is compared
 exactly with all that is filed there. How many is not guessed: a sample of the queries is first answered by brute
-force, which shows how many partitions the wanted recall takes.
+force, which shows how many partitions the wanted recall takes. The index grows with the table: a partition that holds
+several blocks of vectors is partitioned again, by a router of its own.
 
 A vector that is null, zero, or has a null or non-finite component takes no part; nor does one without an id, or of
 another length than most have. Rows that share an id are one neighbour, as near as the nearest of them.
@@ -10,8 +11,9 @@ another length than most have. Rows that share an id are one neighbour, as near
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +21,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.routing import Router
-from swipewatch.llm.sampling import sample_rows
+from swipewatch.llm.routing import Router, RouterTree
+from swipewatch.llm.sampling import sample_groups, sample_rows
 from swipewatch.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _MATCHES = "query_id bigint, vec_id bigint, score double, partition int"
-_SAMPLE_ROWS_PER_PARTITION = 32
 _QUERIES_AT_ONCE = 128
 _ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """At most ``partitions`` are learned from ``sample_rows`` vectors, and ``trial_queries`` measure the recall.
+    """A router learns at most ``partitions`` from ``sample_rows`` vectors, and ``trial_queries`` measure the recall.
 
+    With two levels of routers, an index has at most the square of ``partitions``, and one row of weights for each.
     A task compares about ``block_rows`` vectors with as many queries, however full or popular their partition is.
     """
 
@@ -56,10 +58,10 @@ class PartitionedIndex:
 
         rows = self._comparable(vectors)
         sample = sample_rows(rows, ["vec_id"], settings.sample_rows).toArrow()["embedding"]
-        units = np.unique(_units(_matrix(sample, self._dimensions)), axis=0)
-        self._router = Router(units, min(settings.partitions, max(1, len(units) // _SAMPLE_ROWS_PER_PARTITION)))
-        self.rows = materialize(self._routed(rows, 1))
-        self._filed = self._rows_per_partition(self.rows)
+        top = Router.fit(_units(_matrix(sample, self._dimensions)), settings.partitions)
+        self._file(rows, RouterTree(top, {}))
+        if inner := self._fit_inner_routers():
+            self._file(self.rows.drop("partition"), RouterTree(top, inner))
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each row of ``queries``.
@@ -68,7 +70,7 @@ class PartitionedIndex:
         ``probes`` is the number of partitions to look in; by default it is measured with ``probes_for_recall``.
         """
         probes = max(probes or self.probes_for_recall(queries, k), self._probes_to_fill(k))
-        routed = materialize(self._routed(self._comparable(queries), probes))
+        routed = materialize(self._routed(self._comparable(queries), partial(self._router.rank, most=probes)))
         row_blocks, query_blocks = self._blocks(self._filed), self._blocks(self._rows_per_partition(routed))
 
         cell = ("partition", "row_block", "query_block")
@@ -89,12 +91,33 @@ class PartitionedIndex:
 
         truth = _best(self.rows.mapInArrow(brute_force, _MATCHES), k).collect()
         routes = self._router.rank(_units(_matrix(trial["embedding"], dimensions)), self._router.partitions)
-        route_of = dict(zip(trial["vec_id"].to_pylist(), routes.tolist()))
-        needed = np.sort([route_of[match.query_id].index(match.partition) + 1 for match in truth] or [1])
+        places = dict(zip(trial["vec_id"].to_pylist(), routes.argsort(axis=1)))
+        needed = np.sort([places[match.query_id][match.partition] + 1 for match in truth] or [1])
         probes = int(needed[math.ceil(self._settings.recall * len(needed)) - 1])
         log.info("%d of %d partitions give a recall of %.3f.", probes, routes.shape[1], np.mean(needed <= probes))
         return probes
 
+    def _file(self, vectors: DataFrame, router: RouterTree) -> None:
+        self._router = router
+        self.rows = materialize(self._routed(vectors, lambda units: router.homes(units)[:, None]))
+        self._filed = self._rows_per_partition(self.rows)
+
+    def _fit_inner_routers(self) -> dict[int, Router]:
+        """For each partition of two blocks or more, a router that a task has fitted on a sample of it."""
+        settings, dimensions = self._settings, self._dimensions
+        wanted = np.minimum(self._filed // settings.block_rows, settings.partitions)
+        crowded = self.rows.where(F.col("partition").isin(np.flatnonzero(wanted > 1).tolist()))
+        sizes = F.lit(self._filed)[F.col("partition")]
+        samples = sample_groups(crowded, ["vec_id"], "partition", sizes, settings.sample_rows).groupBy("partition")
+
+        def fit(sample: pa.Table) -> pa.Table:
+            partition = sample["partition"][:1]
+            router = Router.fit(_units(_matrix(sample["embedding"], dimensions)), wanted[partition[0].as_py()])
+            return pa.table({"partition": partition, "weights": [router.weights.tobytes()]})
+
+        fitted = samples.applyInArrow(fit, "partition int, weights binary").collect()
+        return {own: Router(np.frombuffer(weights, np.float32).reshape(-1, dimensions + 1)) for own, weights in fitted}
+
     def _probes_to_fill(self, k: int) -> int:
         """So many partitions that even the emptiest ones hold ``k`` others together."""
         return 1 + int(np.searchsorted(np.cumsum(np.sort(self._filed)), k + 1))
@@ -102,12 +125,12 @@ class PartitionedIndex:
     def _comparable(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors).where(F.size("embedding") == self._dimensions)
 
-    def _routed(self, vectors: DataFrame, probes: int) -> DataFrame:
-        """Each vector once for each of its likeliest partitions."""
-        router, dimensions = self._router, self._dimensions
+    def _routed(self, vectors: DataFrame, partitions_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """Each vector once for each of the partitions that the function names for it."""
+        dimensions = self._dimensions
 
         def route(embeddings: pa.Array) -> pa.Array:
-            routes = router.rank(_units(_matrix(embeddings, dimensions)), probes).astype(np.int32)
+            routes = partitions_of(_units(_matrix(embeddings, dimensions))).astype(np.int32)
             return pa.ListArray.from_arrays(np.arange(len(routes) + 1) * routes.shape[1], routes.ravel())
 
         return vectors.withColumn("partition", F.explode(F.arrow_udf(route, "array<int>")("embedding")))

@@ -5,45 +5,90 @@ then extends the parts to all of space and says for any vector where its neighbo
 """
 
 import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
 
 from swipewatch.llm.layers import Adam, Linear, softmax
+from swipewatch.llm.texts import slices
 
 GRAPH_NEIGHBOURS = 10
 IMBALANCE = 0.1
 
+_SAMPLE_ROWS_PER_PARTITION = 32
 _SWEEPS = 6
 _TRAINING_STEPS = 100
 _ROWS_AT_ONCE = 512
+_CHANCES_AT_ONCE = 1 << 20
 
 
+@dataclass(frozen=True)
 class Router:
-    """The classifier: one weight per partition and dimension."""
+    """The classifier. Each partition has a row of ``weights``: one per dimension, and its bias."""
 
-    def __init__(self, units: np.ndarray, partitions: int):
-        self.partitions = partitions
-        self._classifier = Linear(units.shape[1], partitions, np.random.default_rng(0), scale=0.0)
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, units: np.ndarray, most_partitions: int) -> "Router":
+        """Learn as many partitions as the distinct vectors allow; with few or none of them, that is one."""
+        units = np.unique(units, axis=0)
+        partitions = min(most_partitions, max(1, len(units) // _SAMPLE_ROWS_PER_PARTITION))
+        classifier = Linear(units.shape[1], partitions, np.random.default_rng(0), scale=0.0)
         if partitions > 1:
-            graph = neighbour_graph(units, min(GRAPH_NEIGHBOURS, len(units) - 1))
-            self._train(units, graph, balanced_parts(units, graph, partitions))
+            graph = neighbour_graph(units, GRAPH_NEIGHBOURS)
+            _train(classifier, units, graph, balanced_parts(units, graph, partitions))
+        return cls(np.hstack([weight.value for weight in classifier.weights]))
+
+    @property
+    def partitions(self) -> int:
+        return len(self.weights)
+
+    def chances(self, units: np.ndarray) -> np.ndarray:
+        """By partition and vector, the expected share of the vector's neighbours there."""
+        return softmax(self.weights[:, :-1] @ units.T + self.weights[:, -1:])
+
+
+class RouterTree:
+    """The ``top`` router cuts space into regions. Each is one partition, unless an ``inner`` router cuts it again."""
+
+    def __init__(self, top: Router, inner: Mapping[int, Router]):
+        self._top, self._inner = top, inner
+        self._sizes = np.array([inner[region].partitions if region in inner else 1 for region in range(top.partitions)])
+        self._firsts = np.cumsum(self._sizes) - self._sizes
+        self.partitions = int(self._sizes.sum())
+
+    def homes(self, units: np.ndarray) -> np.ndarray:
+        """For each vector, the likeliest partition of its likeliest region."""
+        regions = self._top.chances(units).argmax(axis=0)
+        homes = self._firsts[regions]
+        for region in self._inner.keys() & set(regions.tolist()):
+            homes[regions == region] += self._inner[region].chances(units[regions == region]).argmax(axis=0)
+        return homes
 
     def rank(self, units: np.ndarray, most: int) -> np.ndarray:
-        """For each vector, its ``most`` likeliest partitions, the likeliest first."""
-        margins, _ = self._classifier(units.T)
-        return margins.argmax(axis=0)[:, None] if most == 1 else np.argsort(-margins.T, kind="stable")[:, :most]
-
-    def _train(self, units: np.ndarray, graph: np.ndarray, parts: np.ndarray) -> None:
-        """The label is soft: how a vector and its neighbours are spread over the parts."""
-        around = np.column_stack([parts, parts[graph]])
-        wanted = np.zeros((self.partitions, len(units)), np.float32)
-        np.add.at(wanted, (around, np.arange(len(units))[:, None]), 1 / around.shape[1])
-        inputs = np.ascontiguousarray(units.T, np.float32)
-        optimiser = Adam(self._classifier.weights, 0.3, _TRAINING_STEPS)
-        for _ in range(_TRAINING_STEPS):
-            margins, backward = self._classifier(inputs)
-            backward((softmax(margins) - wanted) / len(units))
-            optimiser.step()
+        """For each vector, its ``most`` likeliest partitions of all regions, the likeliest first."""
+        ranked = np.empty((len(units), min(most, self.partitions)), np.int32)
+        for part in slices(np.full(len(units), self.partitions), _CHANCES_AT_ONCE):
+            chances = np.repeat(self._top.chances(units[part]), self._sizes, axis=0)
+            for region, router in self._inner.items():
+                first = self._firsts[region]
+                chances[first : first + router.partitions] *= router.chances(units[part])
+            ranked[part] = np.argsort(-chances.T, kind="stable")[:, :most]
+        return ranked
+
+
+def _train(classifier: Linear, units: np.ndarray, graph: np.ndarray, parts: np.ndarray) -> None:
+    """The label is soft: how a vector and its neighbours are spread over the parts."""
+    around = np.column_stack([parts, parts[graph]])
+    wanted = np.zeros((len(classifier.bias.value), len(units)), np.float32)
+    np.add.at(wanted, (around, np.arange(len(units))[:, None]), 1 / around.shape[1])
+    inputs = np.ascontiguousarray(units.T, np.float32)
+    optimiser = Adam(classifier.weights, 0.3, _TRAINING_STEPS)
+    for _ in range(_TRAINING_STEPS):
+        margins, backward = classifier(inputs)
+        backward((softmax(margins) - wanted) / len(units))
+        optimiser.step()
 
 
 def neighbour_graph(units: np.ndarray, neighbours: int) -> np.ndarray:

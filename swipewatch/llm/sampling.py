@@ -15,10 +15,17 @@ def sample_rows(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFram
 
     A filter first thins the rows out, as otherwise every partition would send ``max_rows`` of its own.
     """
-    share = (2 * max_rows + 64) / max(rows.count(), 1)
+    share = _thinned_rows(max_rows) / max(rows.count(), 1)
     return rows.where(_draw(keys) < share * _DRAWS).orderBy(_draw(keys)).limit(max_rows)
 
 
+def sample_groups(rows: DataFrame, keys: Sequence[str], group: str, group_rows: Column, max_rows: int) -> DataFrame:
+    """``sample_rows`` of each group, given its size as ``group_rows``. No group is shuffled whole."""
+    drawn = rows.where(_draw(keys) < _thinned_rows(max_rows) / F.greatest(group_rows, F.lit(1)) * _DRAWS)
+    place = F.row_number().over(Window.partitionBy(group).orderBy(_draw(keys)))
+    return drawn.withColumn("_place", place).where(F.col("_place") <= max_rows).drop("_place")
+
+
 def sample_texts(rows: DataFrame, keys: Sequence[str], text: str, max_rows: int, max_bytes: int) -> DataFrame:
     """As ``sample_rows``, with at most ``max_bytes`` of text in all, so that the result may be collected.
 
@@ -41,5 +48,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return texts.groupBy("doc_id", "label").agg(text_or_empty(F.min("text")).alias("text"))
 
 
+def _thinned_rows(max_rows: int) -> int:
+    """How many rows a filter should let through on average, so that ``max_rows`` are all but certain."""
+    return 2 * max_rows + 64
+
+
 def _draw(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_DRAWS))

@@ -52,6 +52,19 @@ def test_clustered_vectors_need_few_partitions(spark):
     assert recall(rows_of(index.search(queries, 5)), list(brute_force(matrix, range(0, 3000, 7)))) >= 0.9
 
 
+def test_crowded_partitions_are_cut_again_so_that_a_query_meets_few_vectors(spark):
+    matrix = clusters(3200)
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    index = PartitionedIndex(vectors, IndexSettings(partitions=4, sample_rows=320, trial_queries=60, block_rows=100))
+    sizes = [size for _, size in rows_of(index.rows.groupBy("partition").count())]
+    queries = vectors.where("vec_id % 7 = 0")
+    assert sum(sizes) == 3200
+    assert len(sizes) > 10
+    assert max(sizes) <= 400
+    assert index.probes_for_recall(queries, 5) <= 3
+    assert recall(rows_of(index.search(queries, 5)), list(brute_force(matrix, range(0, 3200, 7)))) >= 0.9
+
+
 def test_probing_everything_in_small_blocks_is_exact_also_among_many_copies(spark):
     matrix = clusters(600)
     matrix[::3] = matrix[0]
