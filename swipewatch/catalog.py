@@ -12,6 +12,7 @@ from swipewatch.plans import (
     features,
     impact,
     ingest,
+    investigation,
     monitoring,
     retraining,
     scoring,
@@ -21,7 +22,7 @@ from swipewatch.plans import (
 from swipewatch.streaming import application, cards, deadline, intake, live_panels, recovery, scorer
 
 _MODEL_MODULES = (features, training, retraining, scoring, evaluation, impact)
-_DATA_MODULES = (ingest, storage, dashboard, estimates, monitoring)
+_DATA_MODULES = (ingest, storage, dashboard, estimates, monitoring, investigation)
 _STREAMING_MODULES = (scorer, recovery, intake, cards, live_panels, deadline, application)
 
 
