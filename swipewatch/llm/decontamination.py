@@ -5,6 +5,7 @@
 2. Documents are cut into overlapping passages. A bit filter of fixed size keeps only passages that may hold a seed, so
    clean text is never shuffled.
 3. Passages are joined to items on their seeds, and each pair is aligned word by word by Smith-Waterman.
+   Seeds that the same segments have form a family, which a passage meets once however many of them it holds.
 """
 
 from collections.abc import Iterator
@@ -37,7 +38,7 @@ _ALIGNMENT = "struct<points: int, first: int, end: int>"
 class LeakSettings:
     """A seed has ``seed_words`` words whose chance to meet is at most 2 to the power of minus ``seed_bits``.
 
-    At most ``max_sharers`` segments have it. A segment without such n-grams still gets its ``least_seeds`` rarest.
+    Any number of segments may have it. A segment without such n-grams still gets its ``least_seeds`` rarest.
 
     An alignment is a copy if it earns the points of ``telling_words`` literal words, or ``least_score`` of those of a
     literal copy of the segment. A few words prove nothing, though: it must be worth ``least_words``, or be all of a
@@ -46,7 +47,6 @@ class LeakSettings:
 
     seed_words: int = 3
     seed_bits: float = 28.0
-    max_sharers: int = 100
     least_seeds: int = 3
     least_score: float = 0.5
     telling_words: int = 13
@@ -91,13 +91,15 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     docs = docs.select("doc_id", text_digest("text").alias("digest"), text_or_empty("text").alias("text"))
     items = materialize(_segments(benchmark.select("item_id", text_or_empty("text").alias("text")), docs, settings))
     segments = items.select("segment", "segment_words", "seeds").distinct()
-    seeds = materialize(_telling_seeds(segments, settings))
+    seeds = materialize(_seed_families(segments))
     sightings = materialize(_passages(docs, seeds, settings))
 
     # Copies of a passage and of a segment are aligned once.
     passages = sightings.select("passage", "passage_words", "seeds").distinct()
     passage_seeds = passages.select("passage", F.explode("seeds").alias("seed"))
-    seeded = look_up(passage_seeds, seeds, ["seed"], ["passage"], "inner")
+    families, members = seeds.select("seed", "family").distinct(), seeds.select("family", "segment").distinct()
+    met = look_up(passage_seeds, families, ["seed"], ["passage"], "inner").select("passage", "family").distinct()
+    seeded = look_up(met, members, ["family"], ["passage"], "inner")
     pairs = seeded.select("passage", "segment").distinct().join(passages.drop("seeds"), "passage")
     copies = _aligned(look_up(pairs, segments.drop("seeds"), ["segment"], ["passage"], "inner"), settings)
 
@@ -154,13 +156,13 @@ def _segments(items: DataFrame, docs: DataFrame, settings: LeakSettings) -> Data
     return segments.withColumn("segment", F.xxhash64("segment_words"))
 
 
-def _telling_seeds(segments: DataFrame, settings: LeakSettings) -> DataFrame:
-    """``segment`` and ``seed``. Wording that very many items share is left to those that have nothing of their own."""
+def _seed_families(segments: DataFrame) -> DataFrame:
+    """Every ``segment`` with every ``seed`` of it, and the seed's ``family``: a digest of all segments that have it."""
     seeds = segments.select("segment", F.explode("seeds").alias("seed"))
-    formulaic = seeds.groupBy("seed").agg(F.count("*").alias("sharers")).where(F.col("sharers") > settings.max_sharers)
-    seeds = look_up(seeds, formulaic, ["seed"], ["segment"], "left")
-    ranked = seeds.withColumn("rank", F.row_number().over(Window.partitionBy("segment").orderBy("sharers", "seed")))
-    return ranked.where(F.col("sharers").isNull() | (F.col("rank") <= settings.least_seeds)).select("segment", "seed")
+    # Sums of hashes stand for the set, so that the segments of a seed are never gathered in one task.
+    sums = (F.sum(each.cast("decimal(28, 0)")) for each in (F.col("segment"), F.xxhash64("segment")))
+    families = seeds.groupBy("seed").agg(F.unhex(F.md5(F.concat_ws(" ", *sums))).alias("family"))
+    return look_up(seeds, families, ["seed"], ["segment"], "inner")
 
 
 def _passages(docs: DataFrame, seeds: DataFrame, settings: LeakSettings) -> DataFrame:

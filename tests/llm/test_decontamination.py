@@ -75,6 +75,24 @@ def test_an_item_is_found_however_common_its_words_and_its_copies_are(spark):
     assert_same_rows(leaks.select("doc_id", "item_id"), [*((doc_id, 0) for doc_id in range(300)), (301, 9)])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_wording_that_many_items_share_is_a_copy_of_each(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    # The items and their edited copies are made up for the test.
+    items = [(number, f"{ITEM} {prose(('own', number), 10)}") for number in range(150)]
+    template = prose("template", 40)
+    items += [(number, edited(template, [20], number)) for number in range(150, 251)]
+    texts = [edited(items[7][1], range(40, 50)), f"{prose(1, 9)} {ITEM}", template, " ".join(ITEM.split()[:6])]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark_of(spark, items))
+    expected = [
+        *((0, number, 40 / 50, 0, 40) for number in range(150)),
+        *((1, number, 40 / 50, 9, 49) for number in range(150)),
+        *((2, number, (2 * 39 - 1) / 80, 0, 40) for number in range(150, 251)),
+    ]
+    assert leaks.count() == len(expected)
+    assert_same_rows(leaks, expected)
+
+
 def test_each_row_is_judged_by_its_own_text(spark):
     clean = [(1, prose(1, 50)), (None, prose(2, 50)), (2, None)]
     docs = with_columns_named(documents(spark, [(1, ITEM), (1, ITEM), (None, ITEM), *clean]), "digest leaked item_id")
