@@ -1,42 +1,74 @@
 """Validate JSON values against JSON Schemas that are themselves data, with Spark's own functions only."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHECKED_KEYWORDS = (
     "type enum const required properties additionalProperties items minimum maximum exclusiveMinimum exclusiveMaximum "
-    "minLength maxLength minItems maxItems"
+    "minLength maxLength minItems maxItems pattern multipleOf uniqueItems $ref allOf anyOf oneOf not"
 ).split()
 ANNOTATIONS = "$schema $id $comment title description default examples format deprecated readOnly writeOnly".split()
 
-_NODES = "array<struct<path: string, value: variant, rule: variant>>"
+_DEFINITIONS = ["$defs", "definitions"]
+_CHOOSING = ["anyOf", "oneOf", "not"]
+
+# A node is a value with one rule for it. Its branch names the alternative of a choice that it belongs to, and is empty
+# outside all choices. Its refs are those that were followed since the last step into the value.
+_NODES = "array<struct<path: string, value: variant, rule: variant, branch: string, refs: array<string>>>"
+_FOUND = "array<struct<branch: string, text: string>>"
+_CHOICES = "array<struct<branch: string, path: string, keyword: string, branches: array<string>>>"
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
     """What is wrong with a variant ``value`` by a variant ``schema``, as sorted texts like ``$.days: maximum``.
 
-    Values are followed to any depth. A keyword that is neither checked nor an annotation is reported as
-    ``unchecked``, so that nothing passes unseen. If the value or the schema is null, there are no violations.
+    Values are followed to any depth. A ``$ref`` is a JSON pointer from the schema's root, and a ``pattern`` is in
+    Java's syntax. So that nothing passes unseen, ``unchecked`` is reported for a keyword that is neither checked nor an
+    annotation, a ``$ref`` that leads nowhere or in a circle, and a malformed ``pattern``. If the value or the schema is
+    null, there are no violations.
     """
 
-    def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _violations)))
-        return _state(F.flatten(F.transform(state["nodes"], _children)), found)
+    def descend(state: Column, level: Column) -> Column:
+        def of_nodes(work: Callable[[Column, Column], Column]) -> Column:
+            return F.flatten(F.transform(state["nodes"], lambda node, at: work(node, F.concat_ws(" ", level, at))))
+
+        nodes = of_nodes(lambda node, name: F.concat(_children(node), _further_rules(node, name, schema)))
+        found = F.concat(state["found"], of_nodes(lambda node, _: _violations(node, schema)))
+        deeper = _state(nodes, found, F.concat(of_nodes(_choices), state["choices"]))
+        return F.when(F.size(state["nodes"]) > 0, deeper).otherwise(state)
+
+    # A schema cannot be deeper than it has opening braces. By references it may start again at each depth of the value.
+    text = F.to_json(schema)
+    starts = F.when(text.contains('"$ref"'), 1 + F.regexp_count(F.to_json(value), F.lit(r"[{\[]"))).otherwise(1)
+    depth = 1 + F.zeroifnull(F.regexp_count(text, F.lit(r"\{"))).cast("bigint")
+
+    def walk(state: Column, number: Column) -> Column:
+        levels = F.sequence(number * depth, (number + 1) * depth - 1)
+        return F.when(F.size(state["nodes"]) > 0, F.aggregate(levels, state, descend)).otherwise(state)
 
-    # A schema cannot be deeper than it has opening braces.
-    levels = F.sequence(F.lit(0), F.zeroifnull(F.regexp_count(F.to_json(schema), F.lit(r"\{"))))
-    start = _state(F.array(_node(F.lit("$"), value, schema)), F.array())
-    return F.sort_array(F.aggregate(levels, start, descend)["found"])
+    start = _state(F.array(_node(F.lit("$"), value, schema, F.lit(""))), F.array(), F.array())
+    return F.aggregate(F.sequence(F.lit(1), F.coalesce(starts, F.lit(1))), start, walk, _decided)
 
 
-def _state(nodes: Column, found: Column) -> Column:
-    """The values of one depth that have a rule, and the violations above them."""
+def _state(nodes: Column, found: Column, choices: Column) -> Column:
+    """The nodes of one level that have a rule, and the violations and choices above them, the deepest choice first."""
     ruled = F.filter(nodes, lambda node: node["value"].isNotNull() & node["rule"].isNotNull())
-    return F.struct(ruled, found).cast(f"struct<nodes: {_NODES}, found: array<string>>")
+    return F.struct(ruled, found, choices).cast(f"struct<nodes: {_NODES}, found: {_FOUND}, choices: {_CHOICES}>")
 
 
-def _node(path: Column, value: Column, rule: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), rule.alias("rule"))
+def _node(path: Column, value: Column, rule: Column, branch: Column, refs: Column | None = None) -> Column:
+    refs = F.array().cast("array<string>") if refs is None else refs
+    return _struct(path=path, value=value, rule=rule, branch=branch, refs=refs)
+
+
+def _finding(branch: Column, path: Column, what: Column) -> Column:
+    return _struct(branch=branch, text=F.concat_ws(": ", path, what))
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def _get(variant: Column, keyword: str, sql_type: str) -> Column:
@@ -54,25 +86,114 @@ def _children(node: Column) -> Column:
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_get(rule, "properties", "map<string, variant>"), entry["key"])
         own_rule = F.coalesce(declared, _get(rule, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], own_rule)
+        return _node(F.concat_ws(".", path, entry["key"]), entry["value"], own_rule, node["branch"])
 
     def element(item: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", path, place), item, _get(rule, "items", "variant"))
+        return _node(F.format_string("%s[%d]", path, place), item, _get(rule, "items", "variant"), node["branch"])
 
     members = F.transform(F.map_entries(_get(value, "", "map<string, variant>")), member)
     return _or_none(F.coalesce(members, F.transform(_get(value, "", "array<variant>"), element)))
 
 
-def _violations(node: Column) -> Column:
-    value, rule = node["value"], node["rule"]
+def _further_rules(node: Column, name: Column, schema: Column) -> Column:
+    """Nodes for the other rules that the same value must meet, and for the alternatives of its choices."""
+    path, value, rule, branch, refs = (node[field] for field in ("path", "value", "rule", "branch", "refs"))
+
+    def alternatives(keyword: Column) -> Column:
+        def alternative(own_rule: Column, place: Column) -> Column:
+            return _node(path, value, own_rule, _branch(name, keyword, place), refs)
+
+        return F.transform(_alternatives(rule, keyword), alternative)
+
+    referred = _node(path, value, _referred(node, schema), branch, F.array_append(refs, _get(rule, "$ref", "string")))
+    demanded = F.transform(_get(rule, "allOf", "array<variant>"), lambda each: _node(path, value, each, branch, refs))
+    return F.concat(F.array(referred), _or_none(demanded), F.flatten(F.transform(_choosing(rule), alternatives)))
+
+
+def _referred(node: Column, schema: Column) -> Column:
+    """The rule that the node's ``$ref`` points at; null if there is none, or if it has led here already."""
+
+    def step(rule: Column, token: Column) -> Column:
+        key = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        member = F.try_element_at(_get(rule, "", "map<string, variant>"), key)
+        return F.coalesce(member, F.get(_get(rule, "", "array<variant>"), key.try_cast("int")))
+
+    ref = _get(node["rule"], "$ref", "string")
+    tokens = F.regexp_extract_all(F.try_url_decode(F.replace(ref, F.lit("+"), F.lit("%2B"))), F.lit("/([^/]*)"))
+    return F.when(ref.rlike("^#(/|$)") & ~F.array_contains(node["refs"], ref), F.aggregate(tokens, schema, step))
+
+
+def _keywords(rule: Column) -> Column:
+    return _or_none(F.map_keys(_get(rule, "", "map<string, variant>")))
+
+
+def _choosing(rule: Column) -> Column:
+    return F.filter(_keywords(rule), lambda keyword: keyword.isin(_CHOOSING))
+
+
+def _alternatives(rule: Column, keyword: Column) -> Column:
+    listed = F.try_element_at(_get(rule, "", "map<string, variant>"), keyword)
+    return F.coalesce(_get(listed, "", "array<variant>"), F.array(listed))
+
+
+def _branch(name: Column, keyword: Column, place: Column) -> Column:
+    return F.concat_ws(" ", name, keyword, place)
+
+
+def _choices(node: Column, name: Column) -> Column:
+    def choice(keyword: Column) -> Column:
+        branches = F.transform(_alternatives(node["rule"], keyword), lambda _, place: _branch(name, keyword, place))
+        return _struct(branch=node["branch"], path=node["path"], keyword=keyword, branches=branches)
+
+    return F.transform(_choosing(node["rule"]), choice)
+
+
+def _decided(state: Column) -> Column:
+    """Decide the choices from the inside out, by how many of their branches have no violation."""
+
+    def decide(found: Column, choice: Column) -> Column:
+        met, keyword = F.size(F.array_except(choice["branches"], found["branch"])), choice["keyword"]
+        holds = F.when(keyword == "anyOf", met > 0).when(keyword == "oneOf", met == 1).otherwise(met == 0)
+        failure = _finding(choice["branch"], choice["path"], keyword)
+        return F.when(holds, found).otherwise(F.array_append(found, failure))
+
+    found = F.filter(F.aggregate(state["choices"], state["found"], decide), lambda each: each["branch"] == "")
+    return F.sort_array(F.array_distinct(found["text"]))
+
+
+def _violations(node: Column, schema: Column) -> Column:
+    """What is unchecked belongs to no branch, so that no choice hides it."""
+    path, value, rule = node["path"], node["value"], node["rule"]
     names = F.map_keys(_get(value, "", "map<string, variant>"))
     missing = F.array_except(_get(rule, "required", "array<string>"), names)
-    keywords = F.map_keys(_get(rule, "", "map<string, variant>"))
-    unchecked = F.array_except(keywords, F.lit([*CHECKED_KEYWORDS, *ANNOTATIONS]))
+    unknown = F.filter(_keywords(rule), lambda keyword: ~keyword.isin(*CHECKED_KEYWORDS, *ANNOTATIONS, *_DEFINITIONS))
+    usable = {"$ref": _referred(node, schema), "pattern": _pattern(rule)}
+    unusable = (F.when(_get(rule, key, "variant").isNotNull() & each.isNull(), key) for key, each in usable.items())
+    unchecked = _prefixed("unchecked", F.concat(unknown, F.array_compact(F.array(*unusable))))
     # As a lambda argument the value is turned into text once instead of once per check.
     broken = F.transform(F.array(F.to_json(value)), lambda text: _broken_keywords(value, text, rule))[0]
-    found = F.concat(broken, _prefixed("required", missing), _prefixed("unchecked", unchecked))
-    return F.transform(found, lambda what: F.concat_ws(": ", node["path"], what))
+    wrong = F.concat(broken, _prefixed("required", missing))
+    return F.concat(
+        F.transform(wrong, lambda what: _finding(node["branch"], path, what)),
+        F.transform(unchecked, lambda what: _finding(F.lit(""), path, what)),
+    )
+
+
+def _pattern(rule: Column) -> Column:
+    """The rule's pattern; null if it does not compile, since matching would then fail the whole job."""
+    pattern = _get(rule, "pattern", "string")
+    return F.when(pattern.isNotNull(), F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+
+
+def _is_multiple(text: Column, factor: Column) -> Column:
+    """Of two numbers as JSON: in decimals, where 0.3 is a multiple of 0.1, unless they fit no decimal type."""
+    doubles = text.try_cast("double"), factor.try_cast("double")
+
+    def remainder(scale: int) -> Column:
+        number, divisor = (each.try_cast(f"decimal(38, {scale})") for each in (text, factor))
+        return F.when((number == doubles[0]) & (divisor == doubles[1]), F.try_mod(number, divisor).cast("double"))
+
+    return F.when(factor.isNotNull(), F.coalesce(*map(remainder, (36, 18, 0)), F.try_mod(*doubles)) == 0)
 
 
 def _prefixed(prefix: str, names: Column) -> Column:
@@ -82,8 +203,9 @@ def _prefixed(prefix: str, names: Column) -> Column:
 def _broken_keywords(value: Column, text: Column, rule: Column) -> Column:
     """A check is null, and so not broken, where its keyword is absent or is about another type."""
     number = text.try_cast("double")
-    length = F.when(text.startswith('"'), F.length(_get(value, "", "string")))
-    items = F.array_size(_get(value, "", "array<variant>"))
+    string, elements = F.when(text.startswith('"'), _get(value, "", "string")), _get(value, "", "array<variant>")
+    length, items = F.length(string), F.array_size(elements)
+    different_items = F.array_size(F.array_distinct(F.transform(elements, lambda item: F.to_json(item))))
     kind = F.when(number.isNotNull(), "number")
     for opening, name in {"{": "object", "[": "array", '"': "string", "n": "null"}.items():
         kind = kind.when(text.startswith(opening), name)
@@ -103,5 +225,8 @@ def _broken_keywords(value: Column, text: Column, rule: Column) -> Column:
         "maxLength": length <= _get(rule, "maxLength", "double"),
         "minItems": items >= _get(rule, "minItems", "double"),
         "maxItems": items <= _get(rule, "maxItems", "double"),
+        "pattern": F.regexp_like(string, _pattern(rule)),
+        "multipleOf": _is_multiple(text, F.to_json(_get(rule, "multipleOf", "variant"))),
+        "uniqueItems": F.when(_get(rule, "uniqueItems", "boolean"), different_items == items),
     }
     return F.array_compact(F.array(*(F.when(~check, keyword) for keyword, check in holds.items())))

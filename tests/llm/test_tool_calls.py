@@ -134,11 +134,43 @@ def test_schema_keywords(spark):
         ({"enum": ["1", None]}, 1, ["$: enum"]),
         ({"const": None}, False, ["$: const"]),
         ({"maxLength": 1, "minLength": 1, "minimum": 9}, "🙂", []),
-        ({"maxLength": 1, "pattern": "a", "description": "d"}, "12", ["$: maxLength", "$: unchecked pattern"]),
+        ({"maxLength": 1, "pattern": "a", "description": "d"}, "12", ["$: maxLength", "$: pattern"]),
+        ({"maxItems": 0, "contains": {}}, [1], ["$: maxItems", "$: unchecked contains"]),
         ({"minItems": 1, "required": ["a"]}, [], ["$: minItems"]),
         ({"additionalProperties": {"maxItems": 1}}, {"a": [1, 2]}, ["$.a: maxItems"]),
         (nested, [{}, {"a": [None, True, 0]}], ["$[1].a[2]: type"]),
     ]
+    assert_violations(spark, cases)
+
+
+def test_patterns_references_and_combined_schemas(spark):
+    optional = {"anyOf": [{"type": "null"}, {"type": "object", "properties": {"a": {"minimum": 1}}}]}
+    either = {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}
+    tree = {"anyOf": [{"type": "integer"}, {"type": "array", "items": {"$ref": "#"}}]}
+    named = {"$defs": {"a/b c+": {"allOf": [{"minimum": 1}]}}, "items": {"$ref": "#/$defs/a~1b%20c+/allOf/0"}}
+    cases = [
+        ({"items": {"pattern": "b+$"}}, ["abb", "ba", 1], ["$[1]: pattern"]),
+        ({"pattern": "("}, "a", ["$: unchecked pattern"]),
+        ({"items": {"multipleOf": 0.1}}, [0.3, 0.35, 1e-30, "0.35", -7], ["$[1]: multipleOf", "$[2]: multipleOf"]),
+        ({"items": {"multipleOf": 2}}, [10**30, 10**30 + 1, 1e300], ["$[1]: multipleOf"]),
+        ({"uniqueItems": True}, [1, "1", True, None, [1]], []),
+        ({"uniqueItems": True}, [{"a": 1, "b": None}, {"b": None, "a": 1.0}], ["$: uniqueItems"]),
+        ({"uniqueItems": False}, [1, 1], []),
+        ({"allOf": [{"minimum": 2}, {"type": "integer"}, True]}, 1.5, ["$: minimum", "$: type"]),
+        ({"items": optional}, [None, {"a": 1}, {"a": 0}, 3], ["$[2]: anyOf", "$[3]: anyOf"]),
+        ({"items": either}, [2, 3, 5, 6], ["$[2]: oneOf", "$[3]: oneOf"]),
+        ({"items": {"not": either}}, [2, 5, 6], ["$[0]: not"]),
+        ({"not": {"not": False}}, 1, ["$: not"]),
+        (tree, json.loads(f"{'[' * 30}1{']' * 30}"), []),
+        (tree, json.loads(f"{'[' * 30}1.5{']' * 30}"), ["$: anyOf"]),
+        (named, [1, 0], ["$[1]: minimum"]),
+        ({"anyOf": [{"contains": {}}, True]}, [], ["$: unchecked contains"]),
+        *(({"$ref": ref}, 1, ["$: unchecked $ref"]) for ref in ("#", "#/absent", "#anchor", "other.json#")),
+    ]
+    assert_violations(spark, cases)
+
+
+def assert_violations(spark, cases):
     rows = table(spark, {"rule": "string", "value": "string"}, [map(json.dumps, case[:2]) for case in cases])
     found = rows_of(rows.select(schema_violations(F.parse_json("value"), F.parse_json("rule"))))
     assert [violations for (violations,) in found] == [expected for *_, expected in cases]
