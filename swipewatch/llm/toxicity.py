@@ -33,13 +33,16 @@ WINDOW_STRIDE = 24
 NGRAM_BYTES = 5
 
 _EMBEDDING_SIZE = 3
+_SHARED_ROWS = 1 << 18
 _STATE_SIZE = 8
 _WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Evidence is counted in at most ``max_rows`` labelled documents, for the ``max_terms`` most frequent terms.
+    """Evidence is counted in at most ``max_rows`` labelled documents, and kept for every term of a toxic one.
+
+    Other terms have no evidence. The ``max_terms`` most frequent get embeddings of their own, and the rest share some.
 
     The network is trained in one process, on at most ``network_rows`` of those documents and ``network_bytes`` of text.
     Missing a toxic document costs as much as ``toxic_weight`` false alarms.
@@ -57,7 +60,7 @@ class ToxicitySettings:
 
 
 class ToxicityClassifier:
-    """Its size is bounded by ``max_terms``."""
+    """Its size is bounded by ``max_terms`` and the vocabulary of the sample's toxic documents."""
 
     def __init__(self, spark: SparkSession, network: "WindowNetwork"):
         self._network = PerWorker(spark, cloudpickle.dumps(network), cloudpickle.loads)
@@ -124,7 +127,7 @@ class Terms:
 
 
 def _count_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The most frequent terms, with the numbers of ``toxic`` and of ``clean`` documents that have them."""
+    """The terms that get rows of their own, with the numbers of ``toxic`` and of ``clean`` documents that have them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,18 +141,20 @@ def _count_terms(examples: DataFrame, max_terms: int) -> pa.Table:
     # Copies of a text are no further evidence.
     counts = examples.select("text", "label").distinct().mapInArrow(count, "term bigint, toxic bigint, clean bigint")
     totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    documents = F.col("toxic") + F.col("clean")
-    return totals.where(documents > 1).orderBy(documents.desc(), "term").limit(max_terms).toArrow()
+    totals = materialize(totals)
+    frequent = totals.where((F.col("toxic") == 0) & (F.col("clean") > 1)).orderBy(F.desc("clean"), "term")
+    return totals.where(F.col("toxic") > 0).union(frequent.limit(max_terms)).toArrow()
 
 
 class WindowNetwork:
-    """The model itself. In its tables the last row, which stays zero, stands for every unknown term."""
+    """The model itself. Its tables have a row for each of ``terms``, then the rows that all others share by hash."""
 
     def __init__(self, terms: pa.Table):
         random = np.random.default_rng(0)
         self._terms = pd.Index(terms["term"].to_numpy().view(np.uint64))
-        self._toxic, self._clean = (np.append(terms[name].to_numpy(), 0) for name in ("toxic", "clean"))
-        self._embeddings = np.zeros((len(terms) + 1, _EMBEDDING_SIZE), np.float32)
+        counts = (terms[name].to_numpy().astype(np.int32) for name in ("toxic", "clean"))
+        self._toxic, self._clean = (np.pad(each, (0, _SHARED_ROWS)) for each in counts)
+        self._embeddings = np.zeros((len(terms) + _SHARED_ROWS, _EMBEDDING_SIZE), np.float32)
         self._reader = Bidirectional(Gru, 2 * (1 + _EMBEDDING_SIZE), _STATE_SIZE, random)
         self._pooling = AttentionPooling(2 * _STATE_SIZE, random)
         self._output = Linear(2 * _STATE_SIZE, 1, random, scale=0.0)
@@ -193,12 +198,16 @@ class WindowNetwork:
         toxic, clean = np.maximum(self._toxic - own_toxic, 0), np.maximum(self._clean - own_clean, 0)
         return (4 * (toxic / (toxic + 2 * clean + 2)) ** 3).astype(np.float32)
 
+    def _rows(self, terms: Terms) -> np.ndarray:
+        own = self._terms.get_indexer(terms.hashes)
+        return np.where(own >= 0, own, len(self._terms) + (terms.hashes % _SHARED_ROWS).astype(np.int64))
+
     def _word_vectors(self, terms: Terms, evidence: np.ndarray) -> np.ndarray:
         """Per distinct word: its evidence and embedding, and the highest evidence and mean embedding of its terms.
 
         A last row of zeros stands for padding.
         """
-        rows = self._terms.get_indexer(terms.hashes)
+        rows = self._rows(terms)
         vectors = np.zeros((len(terms.firsts) + 1, 2, 1 + _EMBEDDING_SIZE), np.float32)
         words, characters = vectors[:-1, 0], vectors[:-1, 1]
         words[:, 0], words[:, 1:] = evidence[rows[terms.firsts]], self._embeddings[rows[terms.firsts]]
@@ -237,6 +246,5 @@ class WindowNetwork:
         by_word, by_characters = by_vector.reshape(-1, 2, 1 + _EMBEDDING_SIZE)[:, :, 1:].swapaxes(0, 1)
         by_term = (by_characters / terms.counts[:, None])[terms.owners]
         by_term[terms.firsts] += by_word
-        rows = self._terms.get_indexer(terms.hashes)
-        moved = np.flatnonzero((rows >= 0) & by_term.any(axis=1))
-        np.subtract.at(self._embeddings, rows[moved], by_term[moved])
+        moved = np.flatnonzero(by_term.any(axis=1))
+        np.subtract.at(self._embeddings, self._rows(terms)[moved], by_term[moved])

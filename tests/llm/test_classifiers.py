@@ -11,7 +11,7 @@ from swipewatch.llm import queries
 from swipewatch.llm.quality import QualityClassifier, QualitySettings
 from swipewatch.llm.sampling import labelled_sample, sample_texts
 from swipewatch.llm.tables import TABLES, read_table
-from swipewatch.llm.toxicity import WINDOW_STRIDE, WINDOW_WORDS, Terms, ToxicityClassifier
+from swipewatch.llm.toxicity import WINDOW_STRIDE, WINDOW_WORDS, Terms, ToxicityClassifier, ToxicitySettings
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_columns_named
 
@@ -85,6 +85,13 @@ def test_a_new_form_of_an_insult_is_recognised_by_its_characters(spark, toxicity
     assert known_stem > 0.7 > other
 
 
+def test_rare_insults_are_found_when_common_terms_fill_the_vocabulary(spark, lessons):
+    crowded = ToxicityClassifier.fit(*lessons, settings=ToxicitySettings(max_terms=3))
+    clean, *toxic = scores(crowded, spark, [prose("new", 80), *(insulting(902, insult) for insult in INSULTS)])
+    assert min(toxic) > 0.7
+    assert clean < 0.3
+
+
 @pytest.mark.parametrize("length", [1, WINDOW_WORDS, WINDOW_WORDS + 1, WINDOW_WORDS + WINDOW_STRIDE, 500])
 def test_windows_overlap_and_cover_every_word(length):
     windows, texts = Terms(pa.array(["", " ".join(f"w{place}" for place in range(length))])).windows()
